@@ -1,16 +1,23 @@
-"""The headline findings, read from the star schema.
+"""The four headline findings, read from the star schema.
 
 Means are not weighted by discharges. Rankings put nulls first and break ties by their keys, so they repeat exactly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargemart.functions.expressions import named
-from chargemart.functions.money import rounded_mean
-from chargemart.warehouse.marts import star_mean, totals_by_hospital
+from chargemart.analytics.outliers import PEER_KEY, exceeds_peer_mean, ratio_to_peer_mean
+from chargemart.functions.money import rounded_mean, rounded_ratio
+from chargemart.operators.joins import join_lookup
+from chargemart.operators.per_key import top_per_key
+from chargemart.session import checkpoint
+from chargemart.warehouse.clean import CHARGE, PAIR_KEY
+from chargemart.warehouse.marts import star_count, star_mean, star_sum, totals_by_hospital
+
+_RATIO = "ratio_to_state_avg"
+_RATIO_DIGITS = 24
 
 
 def widest_spread(report: DataFrame, n: int = 10) -> DataFrame:
@@ -21,11 +28,9 @@ def widest_spread(report: DataFrame, n: int = 10) -> DataFrame:
     return (
         report.groupBy("drg_code", "drg_description")
         .agg(
-            *named(
-                national_volume="sum(total_discharges)",
-                national_avg_charge=rounded_mean("avg_charge", scale=0),
-                max_spread_usd="CAST(max(max_charge) - min(min_charge) AS decimal(12,0))",
-            )
+            F.sum("total_discharges").alias("national_volume"),
+            rounded_mean("avg_charge", scale=0).alias("national_avg_charge"),
+            (F.max("max_charge") - F.min("min_charge")).cast("decimal(12,0)").alias("max_spread_usd"),
         )
         .orderBy(F.desc_nulls_first("max_spread_usd"), "drg_code", "drg_description")
         .limit(n)
@@ -38,12 +43,10 @@ def cost_by_rating(fact: DataFrame, hospitals: DataFrame) -> DataFrame:
         totals_by_hospital(fact, hospitals, [], ["rating_tier"])
         .groupBy("rating_tier")
         .agg(
-            *named(
-                hospitals="count(*)",
-                avg_charge=star_mean("avg_submitted_charge", scale=0),
-                avg_medicare_payment=star_mean("avg_medicare_payment", scale=0),
-                avg_medicare_pct=star_mean("medicare_pct_of_charge", precision=18, scale=1),
-            )
+            F.count("*").alias("hospitals"),
+            star_mean(CHARGE, scale=0).alias("avg_charge"),
+            star_mean("avg_medicare_payment", scale=0).alias("avg_medicare_payment"),
+            star_mean("medicare_pct_of_charge", precision=18, scale=1).alias("avg_medicare_pct"),
         )
         .orderBy(F.desc_nulls_first("avg_charge"), "rating_tier")
     )
@@ -55,15 +58,79 @@ def costliest_states(report: DataFrame, hospitals: DataFrame, n: int = 15) -> Da
     Hospitals are counted in the dimension, since the report counts a hospital once for every DRG it bills.
     """
     means = report.groupBy("state").agg(
-        *named(
-            avg_charge=rounded_mean("avg_charge", scale=0),
-            avg_medicare_pct=rounded_mean("avg_medicare_pct", precision=18, scale=1),
-        )
+        rounded_mean("avg_charge", scale=0).alias("avg_charge"),
+        rounded_mean("avg_medicare_pct", precision=18, scale=1).alias("avg_medicare_pct"),
+    )
+    counts = (
+        hospitals.where("provider_ccn IS NOT NULL")
+        .groupBy(F.col("state").alias("home"))
+        .agg(F.count_distinct("provider_ccn").alias("hospitals"))
     )
-    counts = hospitals.groupBy(*named(home="state")).agg(*named(hospitals="count(DISTINCT provider_ccn)"))
     return (
-        means.join(counts, F.expr("state <=> home"))
+        means.join(counts, F.equal_null("state", "home"))
         .select("state", "hospitals", "avg_charge", "avg_medicare_pct")
         .orderBy(F.desc_nulls_first("avg_charge"), "state")
         .limit(n)
     )
+
+
+def _groups_with_outliers(fact: DataFrame, hospitals: DataFrame, factor: int) -> DataFrame:
+    """Each DRG and state whose dearest charge is an outlier, with its totals and that charge's ``top_ratio``."""
+    dearest = F.col("dearest")
+    return (
+        totals_by_hospital(fact.where("drg_code IS NOT NULL"), hospitals, ["drg_code"], ["state"])
+        .groupBy(*PEER_KEY)
+        .agg(
+            star_sum(CHARGE).alias("peer_total"),
+            star_count(CHARGE).alias("peer_rows"),
+            F.max("greatest_charge").alias("dearest"),
+        )
+        .where(exceeds_peer_mean(dearest, factor))
+        .withColumn("top_ratio", ratio_to_peer_mean(dearest, _RATIO_DIGITS))
+    )
+
+
+def _leading_charges(fact: DataFrame, groups: DataFrame, factor: int, n: int) -> DataFrame:
+    """The charges that would rank among the first ``n`` outliers if their hospital lay in the given ``state``.
+
+    Every group has a row at its top ratio, so the ``n``-th best of those is a floor for the result, and only the
+    few groups that can reach it are searched. A zero mean gives a null ratio, which ranks first. Ratios to a
+    negative mean rise as charges fall, up to ``factor``.
+    """
+    best = groups.orderBy(F.desc_nulls_first("top_ratio")).take(n)
+
+    def reaches_floor(ratio: Column) -> Column:
+        if not best or len(best) < n:
+            return F.lit(True)
+        return (F.col("peer_total") == 0) | (ratio >= F.lit(best[-1].top_ratio))
+
+    contenders = groups.where(reaches_floor(F.greatest("top_ratio", F.lit(factor))))
+    charge = F.col(CHARGE)
+    leading = (
+        join_lookup(fact.select(*PAIR_KEY, CHARGE), contenders, ["drg_code"])
+        .withColumn(_RATIO, ratio_to_peer_mean(charge, _RATIO_DIGITS))
+        .where(exceeds_peer_mean(charge, factor) & reaches_floor(F.col(_RATIO)))
+    )
+    return top_per_key(leading, ["provider_ccn", "state"], [F.desc_nulls_first(_RATIO), "drg_code", CHARGE], n)
+
+
+def charge_outliers(fact: DataFrame, hospitals: DataFrame, drgs: DataFrame, factor: int = 3, n: int = 20) -> DataFrame:
+    """The ``n`` charges furthest above ``factor`` times the mean of their DRG and state, themselves included.
+
+    As in any star join, a charge counts and is listed once per matching dimension row. For the means those rows
+    are only a weight. They are joined to the leading charges alone, and since rows that differ in one thing only
+    sort by that thing, none after the first ``n`` of a kind can reach the result.
+    """
+    of_hospital = ["hospital_name", "city", "state", "overall_rating"]
+    ranking = [F.desc_nulls_first(_RATIO), *PAIR_KEY, *of_hospital]
+    located = checkpoint(hospitals.where("state IS NOT NULL").select("provider_ccn", *of_hospital))
+    groups = checkpoint(_groups_with_outliers(fact, located, factor))
+    names = top_per_key(located, ["provider_ccn", "state"], of_hospital, n, "name_no")
+    leaders = _leading_charges(fact, groups, factor, n).join(names, ["provider_ccn", "state"])
+    state_avg = rounded_ratio(F.col("peer_total"), F.col("peer_rows"), scale=0)
+    return (
+        drgs.join(F.broadcast(leaders.orderBy(*ranking, CHARGE).limit(n)), "drg_code")
+        .orderBy(*ranking, "drg_description", CHARGE)
+        .limit(n)
+        .select(*of_hospital, "drg_code", "drg_description", CHARGE, state_avg.alias("state_avg"), _RATIO)
+    )

@@ -4,75 +4,93 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargemart.functions.expressions import named
-from chargemart.functions.money import fraction, total
+from chargemart.analytics.outliers import in_cities
+from chargemart.functions.money import dollar_total, for_all_discharges, fraction
 from chargemart.operators.joins import join_lookup
 from chargemart.session import checkpoint
-from chargemart.warehouse.history import BY_PAIR, run_after
+from chargemart.warehouse.clean import CHARGE, PAIR_KEY
+from chargemart.warehouse.history import run_by_run, value_in_run_before
 
-_BILLED = "avg_submitted_charge * total_discharges"
-_PAID = "avg_medicare_payment * total_discharges"
 
-
-def hospital_price_index(prices: DataFrame) -> DataFrame:
-    """What each hospital of a clean run bills and is paid, over what its cases would cost at national prices."""
+def _beside_national_prices(prices: DataFrame, *keep: str) -> DataFrame:
+    """The prices with discharges: what was ``billed`` and ``paid``, and what the same cases come to nationally."""
     cases = checkpoint(
-        prices.where("total_discharges > 0").selectExpr(
-            "provider_ccn", "drg_code", "total_discharges", f"{_BILLED} AS billed", f"{_PAID} AS paid"
+        prices.where("total_discharges > 0").select(
+            *PAIR_KEY,
+            *keep,
+            "total_discharges",
+            for_all_discharges(CHARGE).alias("billed"),
+            for_all_discharges("avg_medicare_payment").alias("paid"),
         )
     )
+    discharges = F.sum("total_discharges")
     national = cases.groupBy("drg_code").agg(
-        *named(
-            national_charge=fraction("sum(billed)", "sum(total_discharges)"),
-            national_payment=fraction("sum(paid)", "sum(total_discharges)"),
-        )
+        fraction(F.sum("billed"), discharges).alias("national_charge"),
+        fraction(F.sum("paid"), discharges).alias("national_payment"),
     )
+    return join_lookup(cases, national, ["drg_code"]).select(
+        *cases.columns,
+        for_all_discharges("national_charge").alias("billed_nationally"),
+        for_all_discharges("national_payment").alias("paid_nationally"),
+    )
+
+
+def _hospital_totals(cases: DataFrame, *keys: str) -> DataFrame:
+    summed = ("total_discharges", "billed", "billed_nationally")
+    return cases.groupBy("provider_ccn", *keys).agg(*(F.sum(column).alias(column) for column in summed))
+
+
+def hospital_price_index(prices: DataFrame) -> DataFrame:
+    """What each hospital of a clean run bills and is paid, over what its cases would cost at national prices."""
     return (
-        join_lookup(cases, national, ["drg_code"])
+        _beside_national_prices(prices)
         .groupBy("provider_ccn")
         .agg(
-            *named(
-                drgs="count(*)",
-                total_discharges="sum(total_discharges)",
-                billed=total("billed"),
-                charge_index=fraction("sum(billed)", "sum(national_charge * total_discharges)"),
-                medicare_index=fraction("sum(paid)", "sum(national_payment * total_discharges)"),
-            )
+            F.count("*").alias("drgs"),
+            F.sum("total_discharges").alias("total_discharges"),
+            dollar_total("billed").alias("billed"),
+            fraction(F.sum("billed"), F.sum("billed_nationally")).alias("charge_index"),
+            fraction(F.sum("paid"), F.sum("paid_nationally")).alias("medicare_index"),
         )
     )
 
 
 def state_and_tier_price_index(prices: DataFrame) -> DataFrame:
     """The mean charge per discharge of each state and rating tier, against national prices for the same cases."""
-    cases = checkpoint(
-        prices.where("total_discharges > 0").selectExpr(
-            "provider_ccn", "drg_code", "state", "rating_tier", "total_discharges", f"{_BILLED} AS billed"
-        )
-    )
-    national = cases.groupBy("drg_code").agg(*named(national_charge=fraction("sum(billed)", "sum(total_discharges)")))
-    hospitals = (
-        join_lookup(cases, national, ["drg_code"])
-        .groupBy("provider_ccn", "state", *named(tier="rating_tier"))
+    cases = _beside_national_prices(prices.withColumnRenamed("rating_tier", "tier"), "state", "tier")
+    hospitals = _hospital_totals(cases, "state", "tier")
+    discharges, billed, expected = F.sum("total_discharges"), F.sum("billed"), F.sum("billed_nationally")
+    return (
+        hospitals.unpivot(hospitals.drop("state", "tier").columns, ["state", "tier"], "group_kind", "group_value")
+        .groupBy("group_kind", "group_value")
         .agg(
-            *named(
-                discharges="sum(total_discharges)", billed="sum(billed)", expected="sum(national_charge * total_discharges)"
-            )
+            F.count_distinct("provider_ccn").alias("hospitals"),
+            discharges.alias("total_discharges"),
+            fraction(billed, discharges).alias("weighted_charge"),
+            fraction(expected, discharges).alias("expected_charge"),
+            fraction(billed, expected).alias("charge_index"),
         )
     )
+
+
+def city_concentration(prices: DataFrame) -> DataFrame:
+    """For each city of a clean run, how few hospitals share its discharges and how dear it is for its mix of cases.
+
+    ``concentration`` is the Herfindahl index: the sum of the hospitals' squared shares, which is 1 for a monopoly.
+    """
+    cases = in_cities(_beside_national_prices(prices, "provider_state", "provider_city"))
+    discharges = F.sum("total_discharges")
     return (
-        hospitals.unpivot(["provider_ccn", "discharges", "billed", "expected"], ["state", "tier"], "group_kind", "group_value")
-        .groupBy("group_kind", "group_value")
+        _hospital_totals(cases, "state", "city")
+        .groupBy("state", "city")
         .agg(
-            *named(
-                hospitals="count(DISTINCT provider_ccn)",
-                total_discharges="sum(discharges)",
-                weighted_charge=fraction("sum(billed)", "sum(discharges)"),
-                expected_charge=fraction("sum(expected)", "sum(discharges)"),
-                charge_index=fraction("sum(billed)", "sum(expected)"),
-            )
+            F.count("*").alias("hospitals"),
+            discharges.alias("total_discharges"),
+            (F.sum(F.col("total_discharges") ** 2) / discharges**2).alias("concentration"),
+            fraction(F.sum("billed"), F.sum("billed_nationally")).alias("charge_index"),
         )
     )
 
@@ -82,22 +100,13 @@ def state_charge_trend(clean: DataFrame, calendar: Sequence[str]) -> DataFrame:
 
     Each link compares only the hospital and DRG pairs present in both runs, weighted by the earlier discharges.
     """
-    earlier = f"lag(struct(run_date, avg_submitted_charge AS charge, total_discharges AS discharges)) {BY_PAIR}"
-    matched = clean.selectExpr("*", f"{earlier} AS earlier").selectExpr(
-        "provider_state AS state",
-        "run_date",
-        "avg_submitted_charge AS charge",
-        f"if({run_after('earlier.run_date', calendar)} = run_date, earlier, NULL) AS old",
-    )
-    links = (
-        matched.where("state IS NOT NULL")
-        .groupBy("state", "run_date")
-        .agg(
-            *named(
-                matched_pairs="count(old)",
-                link_ratio=fraction("sum(charge * old.discharges)", "sum(old.charge * old.discharges)"),
-            )
-        )
+    old = F.col("old")
+    at_new_prices, at_old_prices = (F.sum(charge * old["total_discharges"]) for charge in (F.col(CHARGE), old[CHARGE]))
+    growth_so_far = F.product(F.coalesce("link_ratio", F.lit(1.0))).over(run_by_run("state"))
+    return (
+        clean.withColumn("old", value_in_run_before(F.struct(CHARGE, "total_discharges"), PAIR_KEY, calendar))
+        .where("provider_state IS NOT NULL")
+        .groupBy(F.col("provider_state").alias("state"), "run_date")
+        .agg(F.count(old).alias("matched_pairs"), fraction(at_new_prices, at_old_prices).alias("link_ratio"))
+        .withColumn("chained_index", 100 * growth_so_far)
     )
-    so_far = Window.partitionBy("state").orderBy("run_date")
-    return links.withColumn("chained_index", 100 * F.product(F.expr("coalesce(link_ratio, 1)")).over(so_far))

@@ -1,170 +1,125 @@
-"""Charges that stand far from those of their peers: the same DRG in the same state or city."""
+"""Charges of a clean run that stand far from those of their peers: the same DRG in the same state or city."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargemart.functions.expressions import named
+from chargemart.functions.expressions import whole_quotient
 from chargemart.functions.labels import place_name
-from chargemart.functions.money import fraction, rounded_ratio, total
+from chargemart.functions.money import dollar_total, for_all_discharges, fraction, rounded_ratio
 from chargemart.operators.joins import join_lookup
-from chargemart.operators.per_key import top_per_key
 from chargemart.operators.ranking import amount_at, amount_positions
 from chargemart.session import checkpoint
+from chargemart.warehouse.clean import CHARGE, PAIR_KEY
 
 PEER_KEY = ("drg_code", "state")
 
-_CHARGE = "avg_submitted_charge"
 
+def exceeds_peer_mean(charge: Column, factor: int) -> Column:
+    """Whether ``charge`` is strictly above ``factor`` times ``peer_total / peer_rows``, tested without dividing."""
+    return charge * F.col("peer_rows") > factor * F.col("peer_total")
 
-def _above_peer_mean(factor: int) -> str:
-    """Whether a charge is strictly above ``factor`` times the exact mean, tested without dividing."""
-    return f"{_CHARGE} * peer_rows > {factor} * peer_total"
 
+def ratio_to_peer_mean(charge: Column, precision: int) -> Column:
+    """``charge`` over the exact mean ``peer_total / peer_rows``, to two decimals; null for a zero mean."""
+    return rounded_ratio(charge * F.col("peer_rows"), F.col("peer_total"), precision)
 
-def _peer_prices(prices: DataFrame) -> DataFrame:
-    """The clean charges that have a state, narrowed and checkpointed so that they can meet their own statistics."""
-    located = prices.selectExpr("provider_ccn", "drg_code", "provider_state AS state", "total_discharges", _CHARGE)
-    return checkpoint(located.where("state IS NOT NULL"))
-
-
-def charge_outliers(fact: DataFrame, hospitals: DataFrame, drgs: DataFrame, factor: int = 3, n: int = 20) -> DataFrame:
-    """The ``n`` charges furthest above ``factor`` times the mean of their DRG and state, themselves included.
-
-    As in any star join, a charge counts and is listed once per matching dimension row. Those rows are carried as
-    a weight until the leading outliers are known, and only the leaders are joined to the dimensions.
-    """
-    charges = fact.where(f"drg_code IS NOT NULL AND {_CHARGE} IS NOT NULL").select("provider_ccn", "drg_code", _CHARGE)
-    located = hospitals.where("state IS NOT NULL")
-    weights = located.groupBy("provider_ccn", "state").agg(*named(copies="count(*)"))
-    placed = checkpoint(join_lookup(charges, weights, ["provider_ccn"]))
-    peers = placed.groupBy(*PEER_KEY).agg(*named(peer_total=f"sum({_CHARGE} * copies)", peer_rows="sum(copies)"))
-    outliers = checkpoint(
-        join_lookup(placed, peers, PEER_KEY)
-        .where(_above_peer_mean(factor))
-        .selectExpr(
-            "provider_ccn",
-            *PEER_KEY,
-            _CHARGE,
-            f"{rounded_ratio('peer_total', 'peer_rows', scale=0)} AS state_avg",
-            f"{rounded_ratio(f'{_CHARGE} * peer_rows', 'peer_total', precision=24)} AS ratio_to_state_avg",
-        )
-    )
 
-    # Every outlier yields at least one row, so the result lies within the first n values of the leading sort
-    # keys; and among rows that differ in one thing only, none after the first n can reach it.
-    leading = [F.desc_nulls_first("ratio_to_state_avg"), "provider_ccn", "drg_code"]
-    standing = "struct(ratio_to_state_avg, provider_ccn, drg_code)"
-    podium = outliers.orderBy(*leading).limit(n).selectExpr(f"{standing} AS standing")
-    leaders = outliers.join(F.broadcast(podium), F.expr(f"{standing} = standing"), "left_semi")
-    leaders = top_per_key(leaders, ["provider_ccn", *PEER_KEY, "ratio_to_state_avg"], [_CHARGE], n, "_charge_no")
-    names = top_per_key(located, ["provider_ccn", "state"], ["hospital_name", "city", "overall_rating"], n, "_name_no")
-    descriptions = top_per_key(drgs, ["drg_code"], ["drg_description"], n, "_description_no")
-
-    shown = ["hospital_name", "city", "state", "overall_rating", "drg_code", "drg_description", _CHARGE, "state_avg"]
-    return (
-        leaders.join(names, ["provider_ccn", "state"])
-        .join(descriptions, "drg_code")
-        .orderBy(*leading, *shown)
-        .limit(n)
-        .select(*shown, "ratio_to_state_avg")
-    )
+def _peer_prices(prices: DataFrame) -> DataFrame:
+    """The charges that have a state, narrowed and checkpointed so that they can meet their own statistics."""
+    located = prices.withColumnRenamed("provider_state", "state").where("state IS NOT NULL")
+    return checkpoint(located.select(*PAIR_KEY, "state", "total_discharges", CHARGE))
 
 
 def outlier_scorecard(prices: DataFrame, factor: int = 3) -> DataFrame:
-    """Each hospital of a clean run that charges over ``factor`` times a peer mean: how often and by how much."""
+    """Each hospital that charges over ``factor`` times a peer mean: how often and by how much."""
     prices = _peer_prices(prices)
-    peers = prices.groupBy(*PEER_KEY).agg(*named(peer_total=f"sum({_CHARGE})", peer_rows="count(*)"))
-    is_outlier = _above_peer_mean(factor)
-    ratio = rounded_ratio(f"{_CHARGE} * peer_rows", "peer_total", precision=18)
-    excess = fraction(f"{_CHARGE} * peer_rows - peer_total", "peer_rows")
+    peers = prices.groupBy(*PEER_KEY).agg(F.sum(CHARGE).alias("peer_total"), F.count("*").alias("peer_rows"))
+    charge, peer_rows = F.col(CHARGE), F.col("peer_rows")
+    is_outlier = exceeds_peer_mean(charge, factor)
+    worst_first = F.struct((-ratio_to_peer_mean(charge, precision=18)).alias("negated_ratio"), "drg_code")
+    worst = F.min(F.when(is_outlier, worst_first))
+    excess = fraction(charge * peer_rows - F.col("peer_total"), peer_rows)
     return (
         join_lookup(prices, peers, PEER_KEY)
         .groupBy("provider_ccn")
         .agg(
-            *named(
-                drgs="count(*)",
-                outlier_drgs=f"count_if({is_outlier})",
-                worst=f"min(if({is_outlier}, struct(-{ratio} AS negated_ratio, drg_code), NULL))",
-                excess_billed=f"sum(if({is_outlier}, {excess} * total_discharges, NULL))",
-            )
+            F.count("*").alias("drgs"),
+            F.count_if(is_outlier).alias("outlier_drgs"),
+            worst["drg_code"].alias("worst_drg"),
+            (-worst["negated_ratio"]).alias("worst_ratio"),
+            F.sum(F.when(is_outlier, for_all_discharges(excess))).alias("excess_billed"),
         )
         .where("outlier_drgs > 0")
-        .selectExpr(
-            "provider_ccn",
-            "drgs",
-            "outlier_drgs",
-            "worst.drg_code AS worst_drg",
-            "-worst.negated_ratio AS worst_ratio",
-            "excess_billed",
-        )
     )
 
 
 def quartile_outliers(prices: DataFrame, min_peers: int = 5) -> DataFrame:
-    """The charges of a clean run beyond Tukey's fences, which one extreme charge cannot move as it does a mean."""
+    """The charges beyond Tukey's fences, which one extreme charge cannot move as it does a mean."""
     prices = _peer_prices(prices)
+    peers = F.col("group_rows")
     quartiles = (
-        amount_positions(prices, PEER_KEY, _CHARGE)
-        .where(f"group_rows >= {min_peers}")
+        amount_positions(prices, PEER_KEY, CHARGE)
+        .where(peers >= min_peers)
         .groupBy(*PEER_KEY)
         .agg(
-            *named(
-                peers="max(group_rows)",
-                q1=amount_at(_CHARGE, "(group_rows - 1) div 4"),
-                q3=amount_at(_CHARGE, "(3 * group_rows - 1) div 4"),
-            )
+            F.max(peers).alias("peers"),
+            amount_at(CHARGE, whole_quotient(peers - 1, 4)).alias("q1"),
+            amount_at(CHARGE, whole_quotient(3 * peers - 1, 4)).alias("q3"),
         )
     )
-    margin = "1.5 * (q3 - q1)"
-    side = f"CASE WHEN {_CHARGE} > q3 + {margin} THEN 'high' WHEN {_CHARGE} < q1 - {margin} THEN 'low' END"
+    charge, q1, q3 = F.col(CHARGE), F.col("q1"), F.col("q3")
+    margin = (q3 - q1) * Decimal("1.5")
+    side = F.when(charge > q3 + margin, "high").when(charge < q1 - margin, "low")
     return (
         join_lookup(prices, quartiles, PEER_KEY)
-        .selectExpr("provider_ccn", *PEER_KEY, _CHARGE, "peers", "q1", "q3", f"{side} AS side")
+        .select(*PAIR_KEY, "state", CHARGE, "peers", "q1", "q3", side.alias("side"))
         .where("side IS NOT NULL")
     )
 
 
 def median_cap_savings(prices: DataFrame) -> DataFrame:
-    """What each state's payers would save if no charge of a clean run exceeded its peers' (lower) median."""
+    """What each state's payers would save if no charge exceeded its peers' (lower) median."""
     prices = _peer_prices(prices)
-    positions = amount_positions(prices, PEER_KEY, _CHARGE)
-    caps = positions.groupBy(*PEER_KEY).agg(*named(cap=amount_at(_CHARGE, "(group_rows - 1) div 2")))
+    median = amount_at(CHARGE, whole_quotient(F.col("group_rows") - 1, 2))
+    caps = amount_positions(prices, PEER_KEY, CHARGE).groupBy(*PEER_KEY).agg(median.alias("cap"))
+    above_cap = F.col(CHARGE) - F.col("cap")
     return (
         join_lookup(prices, caps, PEER_KEY)
         .groupBy("state")
         .agg(
-            *named(
-                charge_rows="count(*)",
-                capped_rows=f"count_if({_CHARGE} > cap)",
-                billed=total(f"{_CHARGE} * total_discharges"),
-                savings=total(f"greatest({_CHARGE} - cap, 0) * total_discharges"),
-            )
+            F.count("*").alias("charge_rows"),
+            F.count_if(above_cap > 0).alias("capped_rows"),
+            dollar_total(for_all_discharges(CHARGE)).alias("billed"),
+            dollar_total(F.when(above_cap > 0, for_all_discharges(above_cap))).alias("savings"),
         )
-        .selectExpr("*", f"{fraction('savings', 'billed')} AS savings_share")
+        .withColumn("savings_share", fraction(F.col("savings"), F.col("billed")))
     )
 
 
+def in_cities(prices: DataFrame) -> DataFrame:
+    """The charges whose place is known, with its ``state`` and its ``city`` in one spelling."""
+    places = {"state": F.col("provider_state"), "city": place_name(F.col("provider_city"))}
+    return prices.withColumns(places).dropna(subset=list(places))
+
+
 def city_price_gaps(prices: DataFrame) -> DataFrame:
-    """The cheapest and dearest hospital for each DRG that several hospitals of one city bill in a clean run."""
+    """The cheapest and dearest hospital for each DRG that several hospitals of one city bill."""
+    least, greatest = F.min(CHARGE), F.max(CHARGE)
     return (
-        prices.selectExpr("*", "provider_state AS state", f"{place_name('provider_city')} AS city")
-        .where("state IS NOT NULL AND city IS NOT NULL")
+        in_cities(prices)
         .groupBy("state", "city", "drg_code")
         .agg(
-            *named(
-                hospitals="count(*)",
-                min_charge=f"min({_CHARGE})",
-                max_charge=f"max({_CHARGE})",
-                cheapest_ccn=f"min(struct({_CHARGE}, provider_ccn)).provider_ccn",
-                dearest_ccn=f"min(struct(-{_CHARGE}, provider_ccn)).provider_ccn",
-            )
+            F.count("*").alias("hospitals"),
+            least.alias("min_charge"),
+            greatest.alias("max_charge"),
+            F.min(F.struct(CHARGE, "provider_ccn"))["provider_ccn"].alias("cheapest_ccn"),
+            F.min(F.struct(-F.col(CHARGE), "provider_ccn"))["provider_ccn"].alias("dearest_ccn"),
+            rounded_ratio(greatest, least, precision=18).alias("price_ratio"),
+            (greatest >= 10 * least).alias("tenfold"),
         )
         .where("hospitals > 1")
-        .selectExpr(
-            "*",
-            f"{rounded_ratio('max_charge', 'min_charge', precision=18)} AS price_ratio",
-            "max_charge >= 10 * min_charge AS tenfold",
-        )
     )

@@ -2,60 +2,70 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from chargemart.functions.expressions import named
+from chargemart.functions.expressions import whole_quotient
 from chargemart.functions.money import fraction
 from chargemart.operators.joins import join_lookup
 from chargemart.operators.ranking import amount_at, amount_positions
-from chargemart.session import checkpoint
+from chargemart.session import checkpoint, run_together
+from chargemart.warehouse.clean import CHARGE, PAIR_KEY
 
-_CHARGE = "avg_submitted_charge"
-_PERCENTS = (10, 25, 50, 75, 90)
+_EXACT_PERCENTS = (10, 25, 50, 75, 90)
+_SKETCHED_PERCENTS = (50, 90, 99)
 
 
-def _interpolated(percent: int) -> str:
+def _interpolated(percent: int) -> Column:
     """Aggregate over positions: the percentile, worked out in decimals so that only the last cast is inexact."""
-    hundredths = f"{percent} * (group_rows - 1)"
-    lower = amount_at(_CHARGE, f"{hundredths} div 100")
-    upper = amount_at(_CHARGE, f"({hundredths} + 99) div 100")
-    return f"CAST({lower} + ({upper} - {lower}) * max({hundredths} % 100) * 0.01 AS double)"
+    hundredths = percent * (F.col("group_rows") - 1)
+    position = whole_quotient(hundredths, 100)
+    lower, upper = amount_at(CHARGE, position), amount_at(CHARGE, position + 1)
+    return (lower + (upper - lower) * F.max(hundredths % 100).cast("int") / 100).cast("double")
 
 
 def drg_percentiles(prices: DataFrame) -> DataFrame:
     """Exact, linearly interpolated charge percentiles of each DRG in a clean run."""
+    percentiles = (_interpolated(percent).alias(f"p{percent}") for percent in _EXACT_PERCENTS)
     return (
-        amount_positions(prices, ["drg_code"], _CHARGE)
+        amount_positions(prices, ["drg_code"], CHARGE)
         .groupBy("drg_code")
-        .agg(*named(hospitals="max(group_rows)", **{f"p{percent}": _interpolated(percent) for percent in _PERCENTS}))
-        .selectExpr("*", "p90 / p10 AS p90_to_p10")
+        .agg(F.max("group_rows").alias("hospitals"), *percentiles)
+        .withColumn("p90_to_p10", F.col("p90") / F.col("p10"))
     )
 
 
 def percentile_ranks(prices: DataFrame) -> DataFrame:
     """The exact rank of each charge of a clean run within its DRG, nationally and in its state; ties share a rank."""
-    shown = ["provider_ccn", "drg_code", "state", _CHARGE]
+    shown = [*PAIR_KEY, "state", CHARGE]
     prices = checkpoint(prices.withColumnRenamed("provider_state", "state").select(*shown))
-    national = amount_positions(prices, ["drg_code"], _CHARGE).selectExpr(
-        "drg_code",
-        _CHARGE,
-        "below + 1 AS national_rank",
-        f"coalesce({fraction('below', 'group_rows - 1')}, 0) AS national_percentile",
+    # Inside a struct a null state is a join key like any other, so its rows still find their national rank.
+    prices = prices.withColumn("place", F.struct("state"))
+    national, in_state = run_together(
+        prices.sparkSession,
+        lambda: amount_positions(prices, ["drg_code"], CHARGE),
+        lambda: amount_positions(prices, ["drg_code", "place"], CHARGE),
     )
-    in_state = amount_positions(prices.where("state IS NOT NULL"), ["drg_code", "state"], _CHARGE).selectExpr(
-        "drg_code", "state", _CHARGE, "below + 1 AS state_rank"
+    below = F.col("below")
+    percentile = F.coalesce(fraction(below, F.col("group_rows") - 1), F.lit(0.0))
+    ranks = national.select(
+        "drg_code", CHARGE, (below + 1).alias("national_rank"), percentile.alias("national_percentile")
+    ).join(in_state.select("drg_code", "place", CHARGE, "below"), ["drg_code", CHARGE])
+    return join_lookup(prices, ranks, ["drg_code", "place", CHARGE]).select(
+        *shown, "national_rank", "national_percentile", F.when(F.isnotnull("state"), below + 1).alias("state_rank")
     )
-    ranked = join_lookup(prices, national, ["drg_code", _CHARGE])
-    ranked = join_lookup(ranked, in_state, ["drg_code", "state", _CHARGE], "left")
-    return ranked.select(*shown, "national_rank", "national_percentile", "state_rank")
 
 
 def approximate_quantiles(charges: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Median and tail charges of each DRG from mergeable sketches, within ``1 / accuracy`` of the true rank."""
-    quantiles = f"approx_percentile({_CHARGE}, array(0.5, 0.9, 0.99), {accuracy})"
+    quantiles = F.percentile_approx(CHARGE, [percent / 100 for percent in _SKETCHED_PERCENTS], accuracy)
     return (
-        charges.where(f"drg_code IS NOT NULL AND {_CHARGE} > 0")
+        charges.where(F.isnotnull("drg_code") & (F.col(CHARGE) > 0))
         .groupBy("drg_code")
-        .agg(*named(charge_rows="count(*)", min_charge=f"min({_CHARGE})", max_charge=f"max({_CHARGE})", q=quantiles))
-        .selectExpr("drg_code", "charge_rows", "min_charge", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99", "max_charge")
+        .agg(
+            F.count("*").alias("charge_rows"),
+            F.min(CHARGE).alias("min_charge"),
+            *(quantiles[index].alias(f"p{percent}") for index, percent in enumerate(_SKETCHED_PERCENTS)),
+            F.max(CHARGE).alias("max_charge"),
+        )
     )

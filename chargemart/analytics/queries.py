@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chargemart.analytics import headlines, indexes, outliers, percentiles, ratings, revenue
+from chargemart.warehouse.history import snapshot_changes
 from chargemart.warehouse.models import Models
 
 
@@ -28,7 +29,7 @@ def costliest_states(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_charge_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most extreme of the charges above three times their state's mean for the DRG."""
     models = Models.of(spark, data_dir)
-    return outliers.charge_outliers(models.fact, models.dim_hospital, models.dim_drg)
+    return headlines.charge_outliers(models.fact, models.dim_hospital, models.dim_drg)
 
 
 def hospital_outlier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +77,11 @@ def state_and_tier_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return indexes.state_and_tier_price_index(Models.of(spark, data_dir).current_prices)
 
 
+def city_market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether cities with less competition are dearer: each city's concentration beside its price index."""
+    return indexes.city_concentration(Models.of(spark, data_dir).latest_charges)
+
+
 def state_charge_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each state's charges moved from run to run, for the same hospitals and DRGs."""
     models = Models.of(spark, data_dir)
@@ -132,3 +138,9 @@ def hospital_top_revenue_drgs(spark: SparkSession, data_dir: str) -> DataFrame:
 def markup_by_ownership_and_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current markup over Medicare payments, by owner and setting."""
     return revenue.markup_by_ownership_and_area(Models.of(spark, data_dir).current_prices)
+
+
+def billing_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each DRG's change in billed dollars from run to run, split into price, volume, added and removed listings."""
+    models = Models.of(spark, data_dir)
+    return revenue.billing_bridge(snapshot_changes(models.clean_charges, models.clean_run_dates))

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from chargemart.functions.expressions import named
-from chargemart.functions.labels import RATING_TIERS, rating_tier
+from chargemart.analytics.outliers import PEER_KEY
+from chargemart.functions.expressions import sum_or_zero
+from chargemart.functions.labels import NOT_RATED, RATING_TIERS, rating_tier
 from chargemart.functions.money import rounded_mean, rounded_ratio
-from chargemart.operators.per_key import top_per_key
-from chargemart.operators.ranking import amount_positions
+from chargemart.operators.joins import join_lookup
+from chargemart.operators.per_key import count_per_key, top_per_key
+from chargemart.operators.ranking import amount_positions, sum_before
 from chargemart.session import checkpoint
-from chargemart.warehouse.history import BY_FACILITY
-
-_CHARGE = "avg_submitted_charge"
-_STARS = range(1, 6)
+from chargemart.warehouse.clean import CHARGE
+from chargemart.warehouse.history import run_by_run
 
 
 def cost_by_rating_as_of_run(clean: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -23,35 +24,31 @@ def cost_by_rating_as_of_run(clean: DataFrame, snapshots: DataFrame) -> DataFram
     forward: an as-of join in one short window.
     """
     totals = clean.groupBy("provider_ccn", "run_date").agg(
-        *named(charge_rows="count(*)", charged=f"sum({_CHARGE})", paid="sum(avg_medicare_payment)")
+        F.count("*").alias("charges"), F.sum(CHARGE).alias("charged"), F.sum("avg_medicare_payment").alias("paid")
     )
-    tiers = snapshots.selectExpr("provider_ccn", "run_date", f"{rating_tier('overall_rating')} AS tier")
-    last_tier = "last(tier, true) OVER (PARTITION BY provider_ccn ORDER BY run_date RANGE UNBOUNDED PRECEDING)"
+    tiers = snapshots.select("provider_ccn", "run_date", rating_tier(F.col("overall_rating")).alias("tier"))
+    up_to_this_run = run_by_run("provider_ccn").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    charges = F.sum("charges")
     return (
         totals.unionByName(tiers, allowMissingColumns=True)
-        .selectExpr("*", f"coalesce({last_tier}, {rating_tier('NULL')}) AS rating_tier")
-        .where("charge_rows IS NOT NULL")
+        .withColumn("rating_tier", F.coalesce(F.last("tier", ignorenulls=True).over(up_to_this_run), F.lit(NOT_RATED)))
+        .where("charges IS NOT NULL")
         .groupBy("run_date", "rating_tier")
         .agg(
-            *named(
-                hospitals="count(*)",
-                charge_rows="sum(charge_rows)",
-                avg_charge=rounded_ratio("sum(charged)", "sum(charge_rows)"),
-                avg_medicare_payment=rounded_ratio("sum(paid)", "sum(charge_rows)"),
-            )
+            F.count("*").alias("hospitals"),
+            charges.alias("charge_rows"),
+            rounded_ratio(F.sum("charged"), charges).alias("avg_charge"),
+            rounded_ratio(F.sum("paid"), charges).alias("avg_medicare_payment"),
         )
     )
 
 
 def rating_transitions(snapshots: DataFrame) -> DataFrame:
     """How many facilities went from one tier to another, or stayed, since the last run that listed them."""
-    tier = rating_tier("overall_rating")
-    return (
-        snapshots.selectExpr("run_date", f"lag({tier}) {BY_FACILITY} AS from_tier", f"{tier} AS to_tier")
-        .where("from_tier IS NOT NULL")
-        .groupBy("run_date", "from_tier", "to_tier")
-        .agg(*named(hospitals="count(*)"))
-    )
+    tier = rating_tier(F.col("overall_rating"))
+    earlier_tier = F.lag(tier).over(run_by_run("provider_ccn"))
+    moves = snapshots.select("run_date", earlier_tier.alias("from_tier"), tier.alias("to_tier"))
+    return count_per_key(moves.where("from_tier IS NOT NULL"), moves.columns, "hospitals")
 
 
 def match_coverage(prices: DataFrame, hospitals: DataFrame) -> DataFrame:
@@ -60,88 +57,82 @@ def match_coverage(prices: DataFrame, hospitals: DataFrame) -> DataFrame:
     A billing provider counts in the least state its charges name, and any other in the state of its listing.
     """
     billing = prices.groupBy("provider_ccn").agg(
-        *named(billing_state="min(provider_state)", discharges="sum(total_discharges)", bills="true")
-    )
-    listed = hospitals.where("provider_ccn IS NOT NULL").selectExpr(
-        "provider_ccn", "state AS listed_state", "overall_rating", "true AS listed"
+        F.min("provider_state").alias("billing_state"), F.sum("total_discharges").alias("discharges")
     )
+    bills, is_listed = F.isnotnull("discharges"), F.isnotnull("run_date")
     return (
-        billing.join(listed, "provider_ccn", "full")
-        .groupBy(*named(state="if(bills, billing_state, listed_state)"))
+        billing.join(hospitals.where("provider_ccn IS NOT NULL"), "provider_ccn", "full")
+        .groupBy(F.when(bills, F.col("billing_state")).otherwise(F.col("state")).alias("state"))
         .agg(
-            *named(
-                matched="count_if(bills AND listed)",
-                charges_only="count_if(listed IS NULL)",
-                info_only="count_if(bills IS NULL)",
-                total_discharges="coalesce(sum(discharges), 0)",
-                unrated_discharges="coalesce(sum(discharges) FILTER (WHERE overall_rating IS NULL), 0)",
-            )
+            F.count_if(bills & is_listed).alias("matched"),
+            F.count_if(~is_listed).alias("charges_only"),
+            F.count_if(~bills).alias("info_only"),
+            sum_or_zero("discharges").alias("total_discharges"),
+            sum_or_zero(F.when(F.isnull("overall_rating"), F.col("discharges"))).alias("unrated_discharges"),
         )
     )
 
 
 def tier_price_premium(prices: DataFrame) -> DataFrame:
     """The mean charge of the four tiers side by side for each DRG and state, and what High costs over Low."""
-    means = {
-        f"{tier.lower().replace(' ', '_')}_charge": rounded_mean(f"if(rating_tier = '{tier}', {_CHARGE}, NULL)")
-        for tier in RATING_TIERS
-    }
+
+    def mean_of(tier: str) -> Column:
+        charge = F.when(F.col("rating_tier") == tier, F.col(CHARGE))
+        return rounded_mean(charge).alias(f"{tier.lower().replace(' ', '_')}_charge")
+
     return (
         prices.where("state IS NOT NULL")
-        .groupBy("drg_code", "state")
-        .agg(*named(hospitals="count(*)", **means))
-        .selectExpr("*", "high_charge - low_charge AS high_premium")
+        .groupBy(*PEER_KEY)
+        .agg(F.count("*").alias("hospitals"), *map(mean_of, RATING_TIERS))
+        .withColumn("high_premium", F.col("high_charge") - F.col("low_charge"))
     )
 
 
 def cheapest_high_rated(prices: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` cheapest high-rated hospitals for each DRG and state, and their saving on the mean of all tiers."""
-    peers = ["drg_code", "state"]
-    shown = ["provider_ccn", "hospital_name", "city", "overall_rating", _CHARGE]
-    prices = checkpoint(prices.where("state IS NOT NULL").select(*peers, *shown, "rating_tier"))
-    cheapest = top_per_key(prices.where("rating_tier = 'High'"), peers, [_CHARGE, "provider_ccn"], n, "price_rank")
-    means = prices.groupBy(*peers).agg(*named(state_avg=rounded_mean(_CHARGE)))
-    return cheapest.join(means, peers).selectExpr(
-        *peers, "price_rank", *shown, "state_avg", f"state_avg - {_CHARGE} AS saving"
-    )
+    shown = ["provider_ccn", "hospital_name", "city", "overall_rating", CHARGE]
+    prices = checkpoint(prices.where("state IS NOT NULL").select(*PEER_KEY, *shown, "rating_tier"))
+    cheapest = top_per_key(prices.where("rating_tier = 'High'"), PEER_KEY, [CHARGE, "provider_ccn"], n, "price_rank")
+    means = prices.groupBy(*PEER_KEY).agg(rounded_mean(CHARGE).alias("state_avg"))
+    saving = (F.col("state_avg") - F.col(CHARGE)).alias("saving")
+    return cheapest.join(means, list(PEER_KEY)).select(*PEER_KEY, "price_rank", *shown, "state_avg", saving)
+
+
+def _centred_rank(below: Column, ties: Column, group_rows: Column) -> Column:
+    """The mean rank of tied rows, less the mean rank of their whole group."""
+    return below + (ties - group_rows) / 2
 
 
 def _rank_correlations(rated: DataFrame) -> DataFrame:
-    """Spearman's coefficient per DRG, from the positions of its distinct charges; no row is ever ranked.
+    """Spearman's coefficient per DRG, from the positions of its distinct ratings and charges; no row is ever ranked.
 
-    With mid-ranks centred on zero, it is the sum of their products over the root of their sums of squares.
+    With ranks centred on zero, it is the sum of their products over the root of their sums of squares.
     """
-    positions = amount_positions(
-        rated, ["drg_code"], _CHARGE, **{f"rated_{star}": f"count_if(overall_rating = {star})" for star in _STARS}
-    )
-    charge_rank = "(below + (ties - group_rows) / 2)"
-    sums = positions.groupBy("drg_code").agg(
-        *named(
-            charge_squares=f"sum(ties * pow({charge_rank}, 2))",
-            **{f"rated_{star}": f"sum(rated_{star})" for star in _STARS},
-            **{f"charge_ranks_{star}": f"sum(rated_{star} * {charge_rank})" for star in _STARS},
-        )
+    ties, star_key = F.col("ties"), ["drg_code", "overall_rating"]
+    fewer_stars = sum_before("ties", ["drg_code"], "overall_rating")
+    star_rank = _centred_rank(fewer_stars, ties, F.sum(ties).over(Window.partitionBy("drg_code")))
+    stars = count_per_key(rated, star_key, "ties").select(*star_key, star_rank.alias("star_rank"))
+    charges = amount_positions(
+        join_lookup(rated, stars, star_key),
+        ["drg_code"],
+        CHARGE,
+        F.sum("star_rank").alias("star_ranks"),
+        F.sum(F.col("star_rank") ** 2).alias("star_squares"),
     )
-
-    def star_rank(star: int) -> str:
-        """Half the difference between the rows rated lower and those rated higher."""
-        terms = (f"{'+' if other < star else '-'} rated_{other}" for other in _STARS if other != star)
-        return f"(({' '.join(terms)}) / 2)"
-
-    products = " + ".join(f"{star_rank(star)} * charge_ranks_{star}" for star in _STARS)
-    star_squares = " + ".join(f"rated_{star} * pow({star_rank(star)}, 2)" for star in _STARS)
-    coefficient = f"try_divide({products}, sqrt(charge_squares * ({star_squares})))"
-    return sums.selectExpr("drg_code", f"round({coefficient}, 6) AS rank_correlation")
+    charge_rank = _centred_rank(F.col("below"), ties, F.col("group_rows"))
+    spreads = F.sqrt(F.sum("star_squares") * F.sum(ties * charge_rank**2))
+    coefficient = F.try_divide(F.sum(F.col("star_ranks") * charge_rank), spreads)
+    return charges.groupBy("drg_code").agg(F.round(coefficient, 6).alias("rank_correlation"))
 
 
 def rating_price_correlation(prices: DataFrame, min_hospitals: int = 3) -> DataFrame:
     """Pearson's and Spearman's correlation of stars and charge for each DRG; null where either never varies."""
-    rated = checkpoint(prices.where("overall_rating BETWEEN 1 AND 5").select("drg_code", "overall_rating", _CHARGE))
-    both_vary = f"min(overall_rating) < max(overall_rating) AND min({_CHARGE}) < max({_CHARGE})"
-    pearson = f"try_divide(covar_pop(overall_rating, {_CHARGE}), stddev_pop(overall_rating) * stddev_pop({_CHARGE}))"
+    rated = checkpoint(prices.where("overall_rating BETWEEN 1 AND 5").select("drg_code", "overall_rating", CHARGE))
+    both_vary = (F.min("overall_rating") < F.max("overall_rating")) & (F.min(CHARGE) < F.max(CHARGE))
+    pearson = F.try_divide(F.covar_pop("overall_rating", CHARGE), F.stddev_pop("overall_rating") * F.stddev_pop(CHARGE))
     return (
         rated.groupBy("drg_code")
-        .agg(*named(hospitals="count(*)", linear_correlation=f"if({both_vary}, round({pearson}, 6), NULL)"))
-        .where(f"hospitals >= {min_hospitals}")
+        .agg(F.count("*").alias("hospitals"), F.when(both_vary, F.round(pearson, 6)).alias("linear_correlation"))
+        .where(F.col("hospitals") >= min_hospitals)
         .join(_rank_correlations(rated), "drg_code")
     )

@@ -3,14 +3,39 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chargemart.functions.expressions import named
 from chargemart.functions.labels import area, drg_prefix
-from chargemart.functions.money import fraction, rounded_ratio, total
+from chargemart.functions.money import dollar_total, for_all_discharges, fraction, rounded_ratio
 from chargemart.operators.per_key import top_per_key
 from chargemart.session import checkpoint
+from chargemart.warehouse.clean import CHARGE, PAIR_KEY
 
-_REVENUE = "avg_total_payment * total_discharges"
+
+def _subtotals(prices: DataFrame, by_drg: bool) -> DataFrame:
+    """The half of the cube that is grouped by DRG, or the half that is not."""
+    cells = prices.groupBy("drg_code" if by_drg else "provider_ccn", "state", "rating_tier").agg(
+        F.count("*").alias("prices"),
+        F.sum("total_discharges").alias("discharges"),
+        F.sum(CHARGE).alias("charged"),
+        F.min(CHARGE).alias("least_charge"),
+        F.max(CHARGE).alias("greatest_charge"),
+        F.sum("avg_medicare_payment").alias("paid"),
+    )
+    always = ["drg_code"] if by_drg else []
+    levels = [[*always, *level] for level in ([], ["state"], ["rating_tier"], ["state", "rating_tier"])]
+    price_rows = F.sum("prices")
+    return cells.groupingSets(levels, *levels[-1]).agg(
+        F.lit(by_drg).alias("by_drg"),
+        (F.grouping("state") == 0).alias("by_state"),
+        (F.grouping("rating_tier") == 0).alias("by_tier"),
+        (price_rows if by_drg else F.count_distinct("provider_ccn")).alias("hospital_count"),
+        F.sum("discharges").alias("total_discharges"),
+        rounded_ratio(F.sum("charged"), price_rows).alias("avg_charge"),
+        F.min("least_charge").alias("min_charge"),
+        F.max("greatest_charge").alias("max_charge"),
+        rounded_ratio(F.sum("paid"), price_rows).alias("avg_medicare_payment"),
+    )
 
 
 def dashboard_totals(prices: DataFrame) -> DataFrame:
@@ -21,101 +46,74 @@ def dashboard_totals(prices: DataFrame) -> DataFrame:
     the cube is then expanded from cells instead of prices.
     """
     prices = checkpoint(
-        prices.select(
-            "provider_ccn",
-            "drg_code",
-            "state",
-            "rating_tier",
-            "total_discharges",
-            "avg_submitted_charge",
-            "avg_medicare_payment",
-        )
+        prices.select(*PAIR_KEY, "state", "rating_tier", "total_discharges", CHARGE, "avg_medicare_payment")
     )
-
-    def subtotals(cell_key: str, by_drg: bool, hospital_count: str) -> DataFrame:
-        cells = prices.groupBy(cell_key, "state", "rating_tier").agg(
-            *named(
-                price_rows="count(*)",
-                discharges="sum(total_discharges)",
-                charged="sum(avg_submitted_charge)",
-                least_charge="min(avg_submitted_charge)",
-                greatest_charge="max(avg_submitted_charge)",
-                paid="sum(avg_medicare_payment)",
-            )
-        )
-        fixed = ["drg_code"] if by_drg else []
-        levels = [[*fixed, *level] for level in ([], ["state"], ["rating_tier"], ["state", "rating_tier"])]
-        return cells.groupingSets(levels, *levels[-1]).agg(
-            *named(
-                by_drg=str(by_drg),
-                by_state="grouping(state) = 0",
-                by_tier="grouping(rating_tier) = 0",
-                hospital_count=hospital_count,
-                total_discharges="sum(discharges)",
-                avg_charge=rounded_ratio("sum(charged)", "sum(price_rows)"),
-                min_charge="min(least_charge)",
-                max_charge="max(greatest_charge)",
-                avg_medicare_payment=rounded_ratio("sum(paid)", "sum(price_rows)"),
-            )
-        )
-
-    within_drgs = subtotals("drg_code", True, "sum(price_rows)")
-    across_drgs = subtotals("provider_ccn", False, "count(DISTINCT provider_ccn)")
+    cube = _subtotals(prices, by_drg=True).unionByName(_subtotals(prices, by_drg=False), allowMissingColumns=True)
     flags = ["by_drg", "by_state", "by_tier"]
-    return within_drgs.unionByName(across_drgs, allowMissingColumns=True).selectExpr(
-        *flags, f"* EXCEPT ({', '.join(flags)})"
-    )
+    return cube.select(*flags, *cube.drop(*flags).columns)
 
 
 def service_line_revenue(prices: DataFrame) -> DataFrame:
     """Estimated revenue and unpaid charges of a clean run for each group of DRGs that share a description prefix."""
     lines = checkpoint(
-        prices.groupBy(*named(drg_prefix=drg_prefix("drg_description"))).agg(
-            *named(
-                drgs="count(DISTINCT drg_code)",
-                hospitals="count(DISTINCT provider_ccn)",
-                total_discharges="sum(total_discharges)",
-                est_total_revenue=total(_REVENUE),
-                unpaid_charges=total("(avg_submitted_charge - avg_medicare_payment) * total_discharges"),
-            )
+        prices.groupBy(drg_prefix(F.col("drg_description")).alias("drg_prefix")).agg(
+            F.count_distinct("drg_code").alias("drgs"),
+            F.count_distinct("provider_ccn").alias("hospitals"),
+            F.sum("total_discharges").alias("total_discharges"),
+            dollar_total(for_all_discharges("avg_total_payment")).alias("est_total_revenue"),
+            dollar_total(for_all_discharges(F.col(CHARGE) - F.col("avg_medicare_payment"))).alias("unpaid_charges"),
         )
     )
-    all_revenue = lines.selectExpr("sum(est_total_revenue)").scalar()
-    return lines.withColumn("all_revenue", all_revenue).selectExpr(
-        *lines.columns, f"{fraction('est_total_revenue', 'all_revenue')} AS revenue_share"
-    )
+    all_revenue = lines.agg(F.sum("est_total_revenue")).scalar()
+    return lines.withColumn("revenue_share", fraction(F.col("est_total_revenue"), all_revenue))
 
 
 def top_revenue_drgs(prices: DataFrame, n: int = 5) -> DataFrame:
     """Each hospital's ``n`` DRGs with the most estimated revenue in a clean run, and their share of its total."""
     earning = checkpoint(
-        prices.where("avg_total_payment > 0").selectExpr(
-            "provider_ccn", "drg_code", "drg_description", f"{_REVENUE} AS est_total_revenue"
+        prices.where("avg_total_payment > 0").select(
+            *PAIR_KEY, "drg_description", for_all_discharges("avg_total_payment").alias("est_total_revenue")
         )
     )
-    best = top_per_key(earning, ["provider_ccn"], ["est_total_revenue DESC", "drg_code"], n, "revenue_rank")
-    totals = earning.groupBy("provider_ccn").agg(*named(all_revenue="sum(est_total_revenue)"))
-    return best.join(totals, "provider_ccn").selectExpr(
-        "provider_ccn",
-        "revenue_rank",
-        "drg_code",
-        "drg_description",
-        "est_total_revenue",
-        f"{fraction('est_total_revenue', 'all_revenue')} AS revenue_share",
+    revenue = F.col("est_total_revenue")
+    best = top_per_key(earning, ["provider_ccn"], [revenue.desc(), "drg_code"], n, "revenue_rank")
+    totals = earning.groupBy("provider_ccn").agg(F.sum(revenue).alias("all_revenue"))
+    share = fraction(revenue, F.col("all_revenue"))
+    return best.join(totals, "provider_ccn").select(
+        "provider_ccn", "revenue_rank", "drg_code", "drg_description", revenue, share.alias("revenue_share")
     )
 
 
 def markup_by_ownership_and_area(prices: DataFrame) -> DataFrame:
     """Dollars billed per dollar that Medicare pays, by kind of owner and urban or rural setting."""
     return (
-        prices.groupBy("ownership", *named(area=area("ruca_code")))
+        prices.groupBy("ownership", area(F.col("ruca_code")).alias("area"))
         .agg(
-            *named(
-                hospitals="count(DISTINCT provider_ccn)",
-                total_discharges="sum(total_discharges)",
-                billed=total("avg_submitted_charge * total_discharges"),
-                medicare_paid=total("avg_medicare_payment * total_discharges"),
-            )
+            F.count_distinct("provider_ccn").alias("hospitals"),
+            F.sum("total_discharges").alias("total_discharges"),
+            dollar_total(for_all_discharges(CHARGE)).alias("billed"),
+            dollar_total(for_all_discharges("avg_medicare_payment")).alias("medicare_paid"),
         )
-        .selectExpr("*", f"{fraction('billed', 'medicare_paid')} AS markup")
+        .withColumn("markup", fraction(F.col("billed"), F.col("medicare_paid")))
+    )
+
+
+def billing_bridge(changes: DataFrame) -> DataFrame:
+    """Why each DRG's billed dollars moved from one run to the next, from the change feed between snapshots.
+
+    The move is split exactly into new prices at the old volumes, new volumes at the new prices, and the dollars
+    of the hospitals that began or ceased to list the DRG.
+    """
+    old_charge, new_charge = F.col("old_charge"), F.col("new_charge")
+    old_discharges, new_discharges = F.col("old_discharges"), F.col("new_discharges")
+    effects = {
+        "price_effect": (new_charge - old_charge) * old_discharges,
+        "volume_effect": new_charge * (new_discharges - old_discharges),
+        "added_effect": F.when(old_charge.isNull(), new_charge * new_discharges),
+        "removed_effect": F.when(new_charge.isNull(), -old_charge * old_discharges),
+    }
+    whole_change = sum(F.coalesce(effect, F.lit(0)) for effect in effects.values())
+    return changes.groupBy("run_date", "drg_code").agg(
+        *(dollar_total(effect).alias(name) for name, effect in effects.items()),
+        dollar_total(whole_change).alias("billed_change"),
     )

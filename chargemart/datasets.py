@@ -12,6 +12,7 @@ LINEAGE_COLUMNS = ("_source_file", "_run_date", "_loaded_at")
 
 RUN_KEY = ("dataset", "run_date")
 SCAN_KEY = ("dataset", "run_date", "source_id")
+RAW_CHARGE_KEY = ("rndrng_prvdr_ccn", "drg_cd", "_run_date")
 
 
 class Run(NamedTuple):
@@ -97,6 +98,9 @@ API_RESPONSES = "api_responses"
 LANDED_FILES = "landed_files"
 RUN_MANIFESTS = "run_manifests"
 
+# The columns that hold a whole JSON page in each value.
+PAGE_TEXT_COLUMNS = ("body", "file_text")
+
 SCHEMAS = {
     API_RESPONSES: (
         "response_id bigint, source_id bigint, dataset string, run_date string, source_url string, "

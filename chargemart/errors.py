@@ -27,6 +27,10 @@ class RowCountError(ChargemartError):
         return cls(f"{written} rows of run {run_date} were written to {table}, but it holds {stored}")
 
 
+class LayoutError(ChargemartError):
+    """A table whose runs are to be replaced in place is not partitioned by run."""
+
+
 class NothingPublishedError(ChargemartError):
     """No version of the tables that were asked for has been published."""
 

@@ -1,5 +1 @@
-"""Column-level building blocks.
-
-They take and return Spark SQL expression text, so they nest freely, fit ``selectExpr``, ``where`` and
-``spark.sql`` alike, and always run inside the JVM.
-"""
+"""Column functions for numbers, money, labels and JSON pages. All are built-in expressions that run in the JVM."""

@@ -1,41 +1,38 @@
-"""Glue between SQL expression text and the DataFrame API."""
+"""Small additions to ``pyspark.sql.functions``."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import operator
+from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def named(**expressions: str) -> list[Column]:
-    """One column per keyword, for ``select`` and ``agg``."""
-    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+def all_of(conditions: Iterable[Column]) -> Column:
+    """The conjunction of ``conditions``; true if there are none."""
+    return reduce(operator.and_, conditions, F.lit(True))
 
 
-def literal(value: str | int | float) -> str:
-    """``value`` as a SQL literal."""
-    if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    return str(value)
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The disjunction of ``conditions``; false if there are none."""
+    return reduce(operator.or_, conditions, F.lit(False))
 
 
-def is_in(expression: str, values: Iterable[str | int | float]) -> str:
-    """Whether ``expression`` is one of ``values``; false if there are none."""
-    listed = ", ".join(map(literal, values))
-    return f"{expression} IN ({listed})" if listed else "false"
+def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
+    """SQL's ``div``: exact whole-number division, where ``/`` would go through a double."""
+    return F.call_function("div", dividend, F.lit(divisor))
 
 
-def all_of(conditions: Iterable[str]) -> str:
-    """The conjunction of ``conditions``; true if there are none."""
-    return "(" + (" AND ".join(f"({condition})" for condition in conditions) or "true") + ")"
+def sum_or_zero(value: Column | str) -> Column:
+    """Aggregate: the sum of the non-null values, or 0 if there are none."""
+    return F.coalesce(F.sum(value), F.lit(0))
 
 
-def any_of(conditions: Iterable[str]) -> str:
-    """The disjunction of ``conditions``; false if there are none."""
-    return "(" + (" OR ".join(f"({condition})" for condition in conditions) or "false") + ")"
-
+def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with an expensive ``value`` computed once however often ``use`` refers to it.
 
-def let(name: str, value: str, body: str) -> str:
-    """``body`` with ``name`` bound to ``value``, which is evaluated once however often the body uses it."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+    Naming the value in a column of its own is not enough, since Spark inlines columns into filters.
+    """
+    return F.transform(F.array(value), use)[0]

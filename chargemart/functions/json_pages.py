@@ -6,83 +6,93 @@ unquoted numbers (``1.50`` becomes ``1.5``). A raw zone can afford none of that.
 
 from __future__ import annotations
 
-from chargemart.functions.expressions import let
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from chargemart.functions.expressions import evaluated_once
 
 # How much of each record to build: nothing (to count), its text values, or its values with their JSON types.
 SKIPPED_RECORD = "struct<unused: string>"
 TEXT_RECORD = "map<string, string>"
 TYPED_RECORD = "map<string, variant>"
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
 # Unquoted numbers that parsing would respell: those with a fraction or an exponent, and minus zero.
 _FRAGILE_NUMBER = r"(?:-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++(?:[eE][+-]?[0-9]++)?|[eE][+-]?[0-9]++)|-0)"
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Group 1 is everything up to the next such value, stepping over whole strings so as not to look inside them.
 _UP_TO_FRAGILE_NUMBER = rf'\G((?:{_JSON_STRING}|[^":]++|:(?!\s*+{_FRAGILE_NUMBER}))*+:\s*+)({_FRAGILE_NUMBER})'
 _UNQUOTED_MARK = "<unquoted number>"
 
 
-def _quote_fragile_numbers(text: str, mark: str = "") -> str:
-    quoted = f"""regexp_replace({text}, r'{_UP_TO_FRAGILE_NUMBER}', '$1"{mark}$2"')"""
-    return rf"if({text} RLIKE r':\s*+{_FRAGILE_NUMBER}', {quoted}, {text})"
+def _quote_fragile_numbers(text: Column, mark: str = "") -> Column:
+    quoted = F.regexp_replace(text, _UP_TO_FRAGILE_NUMBER, f'$1"{mark}$2"')
+    return F.when(text.rlike(rf":\s*+{_FRAGILE_NUMBER}"), quoted).otherwise(text)
+
+
+def _is_object(text: Column) -> Column:
+    return text.rlike(r"\A\s*+\{")
+
 
+def _has_only_objects(records: Column) -> Column:
+    return F.forall(records, F.isnotnull)
 
-def parse_whole(text: str, data_type: str) -> str:
+
+def parse_whole(text: Column, data_type: str) -> Column:
     """``text`` as one JSON value of ``data_type``, or null if it is anything more, less or else.
 
     The text is put in an envelope whose last member is only reached if the text ends where its value ends.
     """
-    enveloped = f"""concat('{{"content":[', {text}, '],"end_of_envelope":true}}')"""
-    schema = f"content array<{data_type}>, end_of_envelope boolean, fault string"
-    intact = "envelope.fault IS NULL AND envelope.end_of_envelope AND array_size(envelope.content) = 1"
-    return let("envelope", f"from_json({enveloped}, '{schema}', {_STRICT})", f"if({intact}, envelope.content[0], NULL)")
 
+    def unpack(envelope: Column) -> Column:
+        content = envelope["content"]
+        intact = envelope["fault"].isNull() & envelope["end_of_envelope"] & (F.array_size(content) == 1)
+        return F.when(intact, content[0])
 
-def _only_objects(records: str) -> str:
-    return f"forall({records}, item -> item IS NOT NULL)"
+    enveloped = F.concat(F.lit('{"content":['), text, F.lit('],"end_of_envelope":true}'))
+    schema = f"content array<{data_type}>, end_of_envelope boolean, fault string"
+    return evaluated_once(F.from_json(enveloped, schema, _STRICT), unpack)
 
 
-def page_records(text: str, record_type: str = TEXT_RECORD) -> str:
+def page_records(text: Column, record_type: str = TEXT_RECORD) -> Column:
     """The records of a page, or null unless ``text`` is a JSON array of objects."""
-    return let("items", parse_whole(text, f"array<{record_type}>"), f"if({_only_objects('items')}, items, NULL)")
+    items = parse_whole(text, f"array<{record_type}>")
+    return evaluated_once(items, lambda records: F.when(_has_only_objects(records), records))
 
 
-def verbatim_records(text: str) -> str:
+def verbatim_records(text: Column) -> Column:
     """Like :func:`page_records`, with every unquoted number kept in its own spelling."""
     return page_records(_quote_fragile_numbers(text))
 
 
-def _is_object(body: str) -> str:
-    return rf"{body} RLIKE r'\A\s*+\{{'"
-
-
-def body_outline(body: str) -> str:
+def body_outline(body: Column) -> Column:
     """A struct of the ``shape`` and ``record_count`` of a response body.
 
     The shape is ``array`` for a bare array of objects, ``wrapped`` for an object with one under ``results``,
     ``no_results`` for an object where that member is missing or null, and ``invalid`` (with no count) otherwise.
     """
 
-    def outline(shape: str, count: str) -> str:
-        return f"named_struct('shape', '{shape}', 'record_count', CAST({count} AS bigint))"
-
-    invalid = outline("invalid", "NULL")
-    of_object = let(
-        "wrapper",
-        parse_whole(body, f"struct<results: array<{SKIPPED_RECORD}>>"),
-        f"CASE WHEN wrapper IS NULL THEN {invalid} WHEN wrapper.results IS NULL THEN {outline('no_results', '0')} "
-        f"WHEN {_only_objects('wrapper.results')} THEN {outline('wrapped', 'array_size(wrapper.results)')} "
-        f"ELSE {invalid} END",
-    )
-    of_array = let(
-        "bare",
-        page_records(body, SKIPPED_RECORD),
-        f"if(bare IS NULL, {invalid}, {outline('array', 'array_size(bare)')})",
-    )
-    return f"if({_is_object(body)}, {of_object}, {of_array})"
-
-
-def bare_page(body: str) -> str:
-    """The text of the record array in a valid body: the body itself, or its ``results`` with values untouched."""
-    results = f"from_json({_quote_fragile_numbers(body, _UNQUOTED_MARK)}, 'results string').results"
-    return f"""if({_is_object(body)}, regexp_replace({results}, '"{_UNQUOTED_MARK}([^"]++)"', '$1'), {body})"""
+    def outline(shape: str, count: Column | int | None) -> Column:
+        return F.struct(F.lit(shape).alias("shape"), F.lit(count).cast("bigint").alias("record_count"))
+
+    def of_array(records: Column) -> Column:
+        return F.when(_has_only_objects(records), outline("array", F.array_size(records)))
+
+    def of_object(wrapper: Column) -> Column:
+        records = wrapper["results"]
+        without_results = F.when(wrapper.isNotNull() & records.isNull(), outline("no_results", 0))
+        return without_results.when(_has_only_objects(records), outline("wrapped", F.array_size(records)))
+
+    as_array = evaluated_once(parse_whole(body, f"array<{SKIPPED_RECORD}>"), of_array)
+    as_object = evaluated_once(parse_whole(body, f"struct<results: array<{SKIPPED_RECORD}>>"), of_object)
+    return F.coalesce(F.when(_is_object(body), as_object).otherwise(as_array), outline("invalid", None))
+
+
+def bare_page(body: Column) -> Column:
+    """The text of the record array in a valid body: the body itself, or its ``results`` with values untouched.
+
+    Taking ``results`` out writes it anew, so its fragile numbers make that trip as marked strings.
+    """
+    results = F.from_json(_quote_fragile_numbers(body, _UNQUOTED_MARK), "results string")["results"]
+    return F.when(_is_object(body), F.regexp_replace(results, f'"{_UNQUOTED_MARK}([^"]++)"', "$1")).otherwise(body)

@@ -2,43 +2,55 @@
 
 from __future__ import annotations
 
-RATING_TIERS = ("High", "Average", "Low", "Not Rated")
+import string
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+NOT_RATED = "Not Rated"
+RATING_TIERS = ("High", "Average", "Low", NOT_RATED)
 
 # What dbt_utils writes for a null part of a surrogate key; using it keeps keys equal to those of dbt projects.
 NULL_KEY_PART = "_dbt_utils_surrogate_key_null_"
 
+_CCN_DIGITS = 6
+
 
-def surrogate_key(*parts: str) -> str:
+def surrogate_key(*parts: Column) -> Column:
     """Lower-case hex MD5 of the parts joined by hyphens."""
-    spelled = ", ".join(f"coalesce(CAST({part} AS string), '{NULL_KEY_PART}')" for part in parts)
-    return f"md5(concat_ws('-', {spelled}))"
+    return F.md5(F.concat_ws("-", *(F.coalesce(part.cast("string"), F.lit(NULL_KEY_PART)) for part in parts)))
+
+
+def repaired_ccn(ccn: Column) -> Column:
+    """A hospital id without surrounding spaces, and with any leading zeros that a spreadsheet dropped put back."""
+    trimmed = F.trim(ccn)
+    return F.when(F.length(trimmed) < _CCN_DIGITS, F.lpad(trimmed, _CCN_DIGITS, "0")).otherwise(trimmed)
 
 
-def rating_tier(rating: str) -> str:
+def rating_tier(rating: Column) -> Column:
     """High for four stars or more, Average for three, Low for two or fewer, Not Rated for null."""
-    return (
-        f"CASE WHEN {rating} IS NULL THEN 'Not Rated' WHEN {rating} > 3 THEN 'High' "
-        f"WHEN {rating} < 3 THEN 'Low' ELSE 'Average' END"
-    )
+    return F.when(rating.isNull(), NOT_RATED).when(rating > 3, "High").when(rating < 3, "Low").otherwise("Average")
 
 
-def drg_prefix(description: str) -> str:
+def drg_prefix(description: Column) -> Column:
     """The service line of a DRG: its description up to the first space, or all but the last sign of a single word."""
-    return (
-        f"if(contains({description}, ' '), substring_index({description}, ' ', 1), "
-        f"substring({description}, 1, length({description}) - 1))"
-    )
+    all_but_last = F.substring(description, 1, F.length(description) - 1)
+    return F.when(description.contains(" "), F.substring_index(description, " ", 1)).otherwise(all_but_last)
 
 
-def area(ruca_code: str) -> str:
+def area(ruca_code: Column) -> Column:
     """The urban or rural setting named by the whole part of a RUCA code."""
-    primary = f"substring_index({ruca_code}, '.', 1)"
+    primary = F.substring_index(ruca_code, ".", 1)
     return (
-        f"CASE WHEN {primary} IN ('1', '2', '3') THEN 'metro' WHEN {primary} IN ('4', '5', '6') THEN 'large_town' "
-        f"WHEN {primary} IN ('7', '8', '9') THEN 'small_town' WHEN {primary} = '10' THEN 'rural' ELSE 'unknown' END"
+        F.when(primary.isin("1", "2", "3"), "metro")
+        .when(primary.isin("4", "5", "6"), "large_town")
+        .when(primary.isin("7", "8", "9"), "small_town")
+        .when(primary == "10", "rural")
+        .otherwise("unknown")
     )
 
 
-def place_name(text: str) -> str:
+def place_name(text: Column) -> Column:
     """``text`` without surrounding spaces and with only a to z upper-cased; null if nothing is left."""
-    return f"nullif(translate(trim({text}), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '')"
+    trimmed = F.trim(text)
+    return F.when(trimmed != "", F.translate(trimmed, string.ascii_lowercase, string.ascii_uppercase))

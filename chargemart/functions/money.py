@@ -2,29 +2,39 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def rounded_ratio(numerator: str, denominator: str, precision: int = 12, scale: int = 2) -> str:
+from chargemart.functions.expressions import sum_or_zero
+
+
+def rounded_ratio(numerator: Column, denominator: Column, precision: int = 12, scale: int = 2) -> Column:
     """The exact quotient rounded once, half away from zero; null for a zero denominator.
 
     ``round(a / b)`` is rounded twice, since Spark's decimal division keeps as few as six digits. Cutting the
     quotient off one digit past ``scale`` leaves the final cast as the only rounding.
     """
     shift = 10 ** (scale + 1)
-    shifted = f"({numerator}) * {shift}"
-    cut_off = f"try_divide({shifted} - try_mod({shifted}, {denominator}), {denominator})"
-    return f"CAST({cut_off} / {shift} AS decimal({precision},{scale}))"
+    shifted = numerator * shift
+    cut_off = F.try_divide(shifted - F.try_mod(shifted, denominator), denominator)
+    return (cut_off / shift).cast(f"decimal({precision},{scale})")
 
 
-def rounded_mean(amount: str, precision: int = 12, scale: int = 2) -> str:
+def rounded_mean(amount: Column | str, precision: int = 12, scale: int = 2) -> Column:
     """Aggregate: the mean of the non-null amounts, rounded once; null if there are none."""
-    return rounded_ratio(f"sum({amount})", f"count({amount})", precision, scale)
+    return rounded_ratio(F.sum(amount), F.count(amount), precision, scale)
 
 
-def fraction(numerator: str, denominator: str) -> str:
+def fraction(numerator: Column, denominator: Column) -> Column:
     """The unrounded quotient as a double; null for a zero denominator."""
-    return f"try_divide(CAST({numerator} AS double), CAST({denominator} AS double))"
+    return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
-def total(amount: str) -> str:
+def dollar_total(amount: Column | str) -> Column:
     """Aggregate: the exact sum of the amounts as ``decimal(38,2)``; 0 if there are none."""
-    return f"CAST(coalesce(sum({amount}), 0) AS decimal(38,2))"
+    return sum_or_zero(amount).cast("decimal(38,2)")
+
+
+def for_all_discharges(amount: Column | str) -> Column:
+    """A row's mean amount per stay times its ``total_discharges``."""
+    return (F.col(amount) if isinstance(amount, str) else amount) * F.col("total_discharges")

@@ -1,44 +1,68 @@
 """Strict reading of numbers that arrive as text.
 
-Spark's casts are too lenient on their own (they take non-ASCII digits and control characters), so each type has a
-test of the spelling and a conversion. Conversions never raise, but mean something only where the test holds.
+Spark's casts are too lenient on their own (they take non-ASCII digits and control characters), so each kind of
+number pairs its conversion with a test of the spelling.
 """
 
 from __future__ import annotations
 
-_WHOLE_NUMERAL = r"\A\s*[+-]?[0-9]+\s*\z"
-_DECIMAL_NUMERAL = r"\A\s*[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\s*\z"
-# Nearly every amount is spelled like this, and is then known to fit without being converted.
-_PLAIN_AMOUNT = r"\A[0-9]{1,9}+(?:\.[0-9]*+)?+\z"
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def to_integer(text: str) -> str:
-    """``text`` as a 32-bit integer."""
-    return f"try_cast({text} AS int)"
 
+@dataclass(frozen=True)
+class NumberFormat:
+    """One kind of number.
 
-def is_integer(text: str) -> str:
-    """Whether ``text`` is null or ASCII digits that fit 32 bits; a sign and surrounding white space are allowed."""
-    return f"({text} IS NULL OR ({text} RLIKE r'{_WHOLE_NUMERAL}' AND {to_integer(text)} IS NOT NULL))"
+    ``numeral`` matches every allowed spelling. ``usual`` matches the common ones, which are known without being
+    converted to fit ``data_type``. ``convert`` never raises, but means something only for readable text.
+    """
+
+    data_type: str
+    numeral: str
+    usual: str
+    convert: Callable[[Column], Column]
+
+    def is_readable(self, text: Column) -> Column:
+        """Whether ``text`` is null or a numeral that fits; a sign and surrounding ASCII white space are allowed."""
+        return text.isNull() | (text.rlike(rf"\A\s*+[+-]?{self.numeral}\s*+\z") & self.convert(text).isNotNull())
 
 
-def to_amount(text: str) -> str:
-    """``text`` as ``decimal(12,2)``, rounded half away from zero.
+def _to_integer(text: Column) -> Column:
+    return text.try_cast("int")
+
+
+def _to_amount(text: Column) -> Column:
+    """Round to cents, half away from zero.
 
     A numeral with an exponent is sized up as a double first, because the decimal cast stalls or throws on
     exponents such as ``1e-999999999``. The value itself never passes through a double.
     """
-    exact = f"try_cast({text} AS decimal(12,2))"
-    magnitude = f"abs(try_cast({text} AS double))"
-    return (
-        f"CASE WHEN NOT (contains({text}, 'e') OR contains({text}, 'E')) THEN {exact} "
-        f"WHEN {magnitude} < 1e-3 THEN 0.00 WHEN {magnitude} < 1e11 THEN {exact} END"
-    )
-
-
-def is_amount(text: str) -> str:
-    """Whether ``text`` is null or a decimal numeral with at most ten whole digits once rounded to cents."""
-    return (
-        f"({text} IS NULL OR {text} RLIKE r'{_PLAIN_AMOUNT}' "
-        f"OR ({text} RLIKE r'{_DECIMAL_NUMERAL}' AND {to_amount(text)} IS NOT NULL))"
-    )
+    has_exponent = text.contains("e") | text.contains("E")
+    magnitude = F.abs(text.try_cast("double"))
+    harmless = F.when(~has_exponent, text).when(magnitude < 1e-3, "0").when(magnitude < 1e11, text)
+    return harmless.try_cast("decimal(12,2)")
+
+
+# Usual integers are never negative, and usual amounts are a dollar or more.
+INTEGER = NumberFormat("int", numeral="[0-9]++", usual="[0-9]{1,9}+", convert=_to_integer)
+AMOUNT = NumberFormat(
+    "decimal(12,2)",
+    numeral=r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?",
+    usual=r"[1-9][0-9]{0,8}+(?:\.[0-9]*+)?+",
+    convert=_to_amount,
+)
+
+
+def all_usual(texts: Sequence[Column], formats: Sequence[NumberFormat]) -> Column:
+    """Whether every text is present and has the usual spelling of its format; never null.
+
+    This takes one match per row, and spares nearly all rows the tests and casts of each value.
+    """
+    separator = F.lit("|")
+    joined = F.concat(*(part for text in texts for part in (text, separator)))
+    pattern = "".join(rf"{number_format.usual}\|" for number_format in formats)
+    return F.coalesce(joined.rlike(rf"\A{pattern}\z"), F.lit(False))

@@ -2,56 +2,67 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from itertools import count
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chargemart.datasets import API_RESPONSES, SCAN_KEY, SCHEMAS, Dataset
-from chargemart.functions.expressions import named
-from chargemart.functions.json_pages import body_outline
-from chargemart.session import checkpoint, utc_today
+from chargemart.ingest.landing import replace_scans
+from chargemart.ingest.scans import SCAN_COLUMNS, records_received
+from chargemart.operators.runs import runs_in
+from chargemart.session import checkpoint, spread, utc_today
 from chargemart.sources.batches import BatchTable
-from chargemart.sources.files import spread
 from chargemart.sources.lake import Lake, small_table
 from chargemart.sources.web import PageClient
 
-SCAN_COLUMNS = (*SCAN_KEY, "source_url", "page_size")
+Sender = Callable[[DataFrame], DataFrame]
+
 _SCAN_SCHEMA = "dataset string, run_date string, source_id bigint, source_url string, page_size int"
+_FIRST_WAVE_PAGES = 4
+_WIDEST_WAVE_PAGES = 4096
+
+
+def plan_scans(spark: SparkSession, dataset: Dataset, urls: Sequence[str], run_date: str | None = None) -> DataFrame:
+    """A scan of each of the dataset's addresses, with sources numbered from 0, dated today (UTC) by default."""
+    run_date = run_date or utc_today()
+    scans = [(dataset.name, run_date, source_id, url, dataset.page_size) for source_id, url in enumerate(urls)]
+    return small_table(spark, scans, _SCAN_SCHEMA)
 
 
-def single_scan(spark: SparkSession, dataset: Dataset, url: str, run_date: str | None = None) -> DataFrame:
-    """The scan list for a dataset that has one source, dated today (UTC) by default."""
-    return small_table(spark, [(dataset.name, run_date or utc_today(), 0, url, dataset.page_size)], _SCAN_SCHEMA)
+def _waves(max_pages: int) -> Iterator[range]:
+    """The page numbers from 0 on, up to ``max_pages`` unless that is 0, in stretches that double in length."""
+    start, width = 0, _FIRST_WAVE_PAGES
+    while not max_pages or start < max_pages:
+        yield range(start, min(start + width, max_pages) if max_pages else start + width)
+        start, width = start + width, min(2 * width, _WIDEST_WAVE_PAGES)
 
 
-def fetch_scans(
-    scans: DataFrame,
-    max_pages: int = 0,
-    send: Callable[[DataFrame], DataFrame] = PageClient().send,
-    first_wave: int = 4,
-    widest_wave: int = 4096,
-) -> DataFrame:
+def fetch_scans(scans: DataFrame, max_pages: int = 0, send: Sender = PageClient().send) -> DataFrame:
     """Fetch every scan in ``scans`` to its end, or ``max_pages`` pages if that is not 0; return the response log.
 
-    Pages are asked for in waves that double in width. The pages of a wave are spread over all tasks, so a large
-    source does not fall to one of them, and a scan joins the next wave only if all its pages came back full. Each
-    wave is stored before it is looked at, so a lost executor never causes a finished page to be fetched again.
+    Pages are asked for in waves. The pages of a wave are spread over all tasks, so a large source does not fall
+    to one of them, and a scan joins the next wave only if all its pages came back full. Each wave is stored
+    before it is looked at, so a lost executor never causes a finished wave to be fetched again.
     """
     if max_pages < 0:
         raise ValueError("max_pages cannot be negative")
     log = BatchTable(Lake.for_output(scans.sparkSession), API_RESPONSES, SCHEMAS[API_RESPONSES])
-    is_full = f"http_status = 200 AND {body_outline('body')}.record_count >= page_size"
-    unfinished, start = scans.select(*SCAN_COLUMNS).distinct(), 0
-    for wave in count():
-        width = min(first_wave << wave, widest_wave, max_pages - start if max_pages else widest_wave)
-        offsets = f"explode(sequence({start}L * page_size, {start + width - 1}L * page_size, page_size)) AS page_offset"
-        answers = log.write(send(spread(unfinished.selectExpr("*", offsets), *SCAN_KEY, "page_offset")), wave)
-        full_pages = answers.where(is_full).groupBy(*SCAN_COLUMNS).agg(*named(full_pages="count(*)"))
-        unfinished, start = full_pages.where(f"full_pages = {width}").drop("full_pages"), start + width
-        if start == max_pages:
-            break
-        unfinished = checkpoint(unfinished)
+    page_size = F.col("page_size").cast("bigint")
+    is_full = records_received() >= page_size
+    unfinished = scans.select(*SCAN_COLUMNS).distinct()
+    for wave_no, wave in enumerate(_waves(max_pages)):
+        offsets = F.sequence(wave[0] * page_size, wave[-1] * page_size, page_size)
+        requests = spread(unfinished.withColumn("page_offset", F.explode(offsets)), *SCAN_KEY, "page_offset")
+        full_pages = log.write(send(requests), wave_no).where(is_full).groupBy(*SCAN_COLUMNS).count()
+        unfinished = checkpoint(full_pages.where(F.col("count") == len(wave)).drop("count"))
         if unfinished.isEmpty():
             break
     return log.read().drop("batch_id")
+
+
+def fetch_into(lake: Lake, scans: DataFrame, max_pages: int = 0, send: Sender = PageClient().send) -> DataFrame:
+    """Fetch ``scans``, store their responses in ``api_responses`` over those of any earlier try, and return them."""
+    responses = fetch_scans(scans, max_pages, send)
+    replace_scans(lake, API_RESPONSES, responses, scans, runs_in(scans))
+    return responses

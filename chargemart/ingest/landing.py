@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from chargemart.datasets import LANDED_FILES, RUN_KEY, RUN_MANIFESTS, SCAN_KEY, Run, dataset_named
-from chargemart.functions.expressions import literal
+from chargemart.datasets import LANDED_FILES, RUN_KEY, RUN_MANIFESTS, SCAN_KEY, Run
 from chargemart.ingest.records import MANIFEST_NAME, page_name
 from chargemart.ingest.scans import failed_scans, page_texts, scan_summaries, walk_scans
 from chargemart.operators.joins import join_lookup
-from chargemart.operators.runs import only_runs, runs_in
+from chargemart.operators.runs import only_dataset, only_runs, runs_in
 from chargemart.session import checkpoint, run_together, utc_now
 from chargemart.sources.lake import Lake
 
@@ -28,29 +28,28 @@ def replace_scans(lake: Lake, table: str, rows: DataFrame, scans: DataFrame, run
     if lake.exists(table):
         same_runs = only_runs(lake.read(table, rows.schema), runs)
         rows = rows.unionByName(join_lookup(same_runs, scans.select(*SCAN_KEY), SCAN_KEY, "left_anti"))
-    lake.replace_partitions(table, rows, RUN_KEY, runs)
+    lake.replace_partitions(table, rows, RUN_KEY, even_if_empty=runs)
+
+
+def _as_files(rows: DataFrame, name: Column, text: Column) -> DataFrame:
+    return rows.select(
+        *SCAN_KEY, name.alias("file_name"), text.alias("file_text"), F.current_timestamp().alias("modified_at")
+    )
 
 
 def page_files(pages: DataFrame) -> DataFrame:
     """Pages, which have a scan key, ``page_no`` and ``file_text``, as rows of the zone."""
-    return pages.selectExpr(
-        *SCAN_KEY, f"{page_name('page_no')} AS file_name", "file_text", "current_timestamp() AS modified_at"
-    )
+    return _as_files(pages, page_name(F.col("page_no")), F.col("file_text"))
 
 
 def write_manifests(lake: Lake, scans: DataFrame) -> None:
     """Give each of ``scans``, whose pages have landed, a manifest file, and then announce it in ``run_manifests``."""
-    manifests = scans.selectExpr(
-        "source_id", *RUN_KEY, "source_url", "page_count", "row_count", f"{literal(utc_now())} AS ingested_at"
-    )
-    content = "struct(dataset, run_date, source_url, page_count AS pages, row_count AS `rows`, ingested_at)"
-    files = manifests.selectExpr(
-        *SCAN_KEY,
-        f"'{MANIFEST_NAME}' AS file_name",
-        f"to_json({content}, map('pretty', 'true')) AS file_text",
-        "current_timestamp() AS modified_at",
+    manifests = scans.select(
+        "source_id", *RUN_KEY, "source_url", "page_count", "row_count", F.lit(utc_now()).alias("ingested_at")
     )
-    lake.append(LANDED_FILES, files, RUN_KEY)
+    counts = F.col("page_count").alias("pages"), F.col("row_count").alias("rows")
+    text = F.to_json(F.struct(*RUN_KEY, "source_url", *counts, "ingested_at"), {"pretty": "true"})
+    lake.append(LANDED_FILES, _as_files(manifests, F.lit(MANIFEST_NAME), text), RUN_KEY)
     lake.append(RUN_MANIFESTS, manifests)
 
 
@@ -61,7 +60,7 @@ def ingest(responses: DataFrame, lake: Lake, dataset: str | None = None, max_pag
     it did read but no manifest, which keeps its run from being loaded, and is listed in ``failed_scans``.
     """
     if dataset is not None:
-        responses = responses.where(f"dataset = '{dataset_named(dataset).name}'")
+        responses = only_dataset(responses, dataset)
     pages = walk_scans(responses, max_pages)
     scans = checkpoint(scan_summaries(pages))
     runs = runs_in(scans)

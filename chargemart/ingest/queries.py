@@ -6,19 +6,18 @@ To load in place, pass the same folder for both.
 
 from __future__ import annotations
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chargemart.datasets import API_RESPONSES, DATASETS, HOSPITAL_INFO, INPATIENT, LANDED_FILES, RUN_KEY, Dataset
+from chargemart.datasets import API_RESPONSES, HOSPITAL_INFO, INPATIENT, LANDED_FILES, RUN_KEY, Dataset
 from chargemart.errors import NoRunError
-from chargemart.functions.expressions import literal, named
 from chargemart.ingest import archive, audit, export, landing, load, scans
-from chargemart.operators.runs import latest_runs, only_runs, runs_in
+from chargemart.operators.per_key import count_per_key
+from chargemart.operators.runs import latest_runs, only_dataset, only_runs, runs_in
 from chargemart.quality.loads import run_sizes, stored_lineage
 from chargemart.session import checkpoint, run_together
 from chargemart.sources.database import open_database
-from chargemart.sources.lake import Lake, small_table
+from chargemart.sources.lake import Lake
 
 
 def unwrap_response_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +39,7 @@ def failed_scans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scan_paged(lake: Lake, out: Lake, dataset: Dataset) -> DataFrame:
-    responses = lake.read(API_RESPONSES).where(f"dataset = '{dataset.name}'")
+    responses = only_dataset(lake.read(API_RESPONSES), dataset.name)
     pages = scans.walk_scans(responses)
     out.replace(f"failed_{dataset.name}_scans", scans.failed_scans(pages))
     return scans.scan_records(responses, pages, dataset)
@@ -61,6 +60,11 @@ def audit_landed_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_folders(Lake(spark, data_dir).read(LANDED_FILES))
 
 
+def unloadable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The very pages to repair or fetch again before a rejected run can load, with any field that is new."""
+    return audit.unloadable_pages(Lake(spark, data_dir).read(LANDED_FILES))
+
+
 def page_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that landed pages hold in each run, to spot new or respelled ones."""
     return audit.field_drift(Lake(spark, data_dir).read(LANDED_FILES))
@@ -79,12 +83,17 @@ def archive_latest_runs(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def _stored_run(lake: Lake, dataset: Dataset, run_date: str) -> DataFrame:
-    return lake.read_or_empty(dataset.table).where(f"_run_date = {literal(run_date)}").selectExpr(*dataset.raw_columns)
+    return lake.read_or_empty(dataset.table).where(F.col("_run_date") == run_date)
 
 
 def _load_into_copy(lake: Lake, out: Lake, dataset: Dataset, run_date: str | None) -> DataFrame:
-    load.copy_raw_tables(lake, out, [dataset])
-    verdict = load.load_run(lake.read(LANDED_FILES), out, dataset.name, run_date)
+    files = lake.read(LANDED_FILES)
+    verdict, _ = run_together(
+        lake.spark,
+        lambda: load.check_run(files, dataset.name, run_date),
+        lambda: load.copy_raw_tables(lake, out, [dataset]),
+    )
+    load.store_runs(files, out, [verdict])
     return _stored_run(out, dataset, verdict.run_date)
 
 
@@ -110,7 +119,7 @@ def restore_archived_charges(
     destination = out.folder("archive")
     archive.archive_run(Lake(spark, data_dir).read(LANDED_FILES), destination, INPATIENT.name, run_date)
     files = archive.read_run_folders(spark, f"{destination}/{archive.KEY_PREFIX}", INPATIENT.name, run_date)
-    return _stored_run(out, INPATIENT, load.load_run(checkpoint(files), out, INPATIENT.name).run_date)
+    return _stored_run(out, INPATIENT, load.load_run(files, out, INPATIENT.name).run_date)
 
 
 def reload_landed_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -119,31 +128,12 @@ def reload_landed_runs(spark: SparkSession, data_dir: str, out_dir: str | None =
     files = lake.read(LANDED_FILES)
     before, verdicts, _ = run_together(
         spark,
-        lambda: checkpoint(stored_lineage(lake).groupBy(*RUN_KEY).agg(*named(rows_before="count(*)"))),
+        lambda: checkpoint(count_per_key(stored_lineage(lake), RUN_KEY, "rows_before")),
         lambda: load.check_runs(files, runs_in(files)),
         lambda: load.copy_raw_tables(lake, out),
     )
     load.store_runs(files, out, verdicts)
-    landed = small_table(
-        spark,
-        [(verdict.dataset, verdict.run_date, verdict.accepted) for verdict in verdicts],
-        "dataset string, run_date string, accepted boolean",
-    )
-    outcome = (
-        "CASE WHEN accepted IS NULL THEN 'kept' WHEN NOT accepted THEN 'rejected' "
-        "WHEN rows_before > 0 THEN 'replaced' ELSE 'added' END"
-    )
-    return (
-        before.join(landed, list(RUN_KEY), "full")
-        .join(run_sizes(stored_lineage(out)), list(RUN_KEY), "left")
-        .selectExpr(
-            *RUN_KEY,
-            f"{outcome} AS outcome",
-            "coalesce(rows_before, 0) AS rows_before",
-            "coalesce(stored_rows, 0) AS rows_after",
-            "coalesce(providers, 0) AS providers_after",
-        )
-    )
+    return load.reload_outcomes(before, verdicts, run_sizes(stored_lineage(out)))
 
 
 def write_run_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -155,9 +145,5 @@ def write_run_pages(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def export_raw_to_database(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Copy both raw tables to a relational database run by run, and measure each run as the database returns it."""
-    lake, out = Lake(spark, data_dir), Lake.for_output(spark, out_dir)
-    datasets = DATASETS.values()
-    with open_database(spark, out.folder("database")) as database:
-        run_together(spark, *(partial(database.replace_runs, dataset, lake.read(dataset.table)) for dataset in datasets))
-        arrived = (export.run_contents(database.read(dataset), dataset) for dataset in datasets)
-        return checkpoint(reduce(DataFrame.union, arrived))
+    with open_database(spark, Lake.for_output(spark, out_dir).folder("database")) as database:
+        return export.export_raw_tables(Lake(spark, data_dir), database)

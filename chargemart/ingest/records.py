@@ -4,25 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from chargemart.datasets import DATASETS, Dataset
-from chargemart.functions.expressions import is_in, literal
+from chargemart.functions.expressions import any_of
 from chargemart.functions.json_pages import verbatim_records
+from chargemart.operators.runs import only_dataset
 
 MANIFEST_NAME = "_manifest.json"
-IS_PAGE = "(startswith(file_name, 'page_') AND endswith(file_name, '.json'))"
 
 
-def page_name(page_no: str) -> str:
+def page_name(page_no: Column) -> Column:
     """The file name of a page: ``page_0000.json`` for the first."""
-    return f"format_string('page_%04d.json', {page_no})"
+    return F.format_string("page_%04d.json", page_no)
 
 
-def is_known_field(name: str) -> str:
+def is_page() -> Column:
+    """Whether a landed file is named ``page_*.json``."""
+    name = F.col("file_name")
+    return name.startswith("page_") & name.endswith(".json")
+
+
+def is_known_field(name: Column) -> Column:
     """Whether the field ``name``, in any case, is a source column of the row's ``dataset``."""
-    cases = " ".join(f"WHEN '{d.name}' THEN {is_in(f'lower({name})', d.columns)}" for d in DATASETS.values())
-    return f"CASE dataset {cases} END"
+    column = F.lower(name)
+    return any_of((F.col("dataset") == dataset.name) & column.isin(*dataset.columns) for dataset in DATASETS.values())
 
 
 def page_rows(pages: DataFrame, dataset: Dataset, keep: Sequence[str]) -> DataFrame:
@@ -30,17 +37,21 @@ def page_rows(pages: DataFrame, dataset: Dataset, keep: Sequence[str]) -> DataFr
 
     Fields are matched by lower-cased name. Values stay text as sent; missing fields and JSON nulls are null.
     """
-    fields = (f"get(_values, CAST(array_position(_names, '{name}') AS int) - 1) AS {name}" for name in dataset.columns)
-    return (
-        pages.selectExpr(*keep, f"posexplode({verbatim_records('file_text')}) AS (record_no, _record)")
-        .selectExpr("*", "transform(map_keys(_record), name -> lower(name)) AS _names", "map_values(_record) AS _values")
-        .selectExpr(*keep, "record_no", *fields)
-    )
+
+    def field(name: str) -> Column:
+        return F.get("_values", F.array_position("_names", name).cast("int") - 1).alias(name)
+
+    records = pages.select(*keep, F.posexplode(verbatim_records(F.col("file_text"))).alias("record_no", "_record"))
+    members = {"_names": F.transform(F.map_keys("_record"), F.lower), "_values": F.map_values("_record")}
+    return records.withColumns(members).select(*keep, "record_no", *map(field, dataset.columns))
 
 
 def raw_rows(files: DataFrame, dataset: Dataset, loaded_at: str) -> DataFrame:
     """The records in the dataset's landed pages as rows of its raw table, with their lineage."""
-    pages = files.where(f"dataset = '{dataset.name}' AND {IS_PAGE}")
-    return page_rows(pages, dataset, ["file_name", "run_date"]).selectExpr(
-        *dataset.columns, "file_name AS _source_file", "run_date AS _run_date", f"{literal(loaded_at)} AS _loaded_at"
+    pages = only_dataset(files, dataset.name).where(is_page())
+    return page_rows(pages, dataset, ["file_name", "run_date"]).select(
+        *dataset.columns,
+        F.col("file_name").alias("_source_file"),
+        F.col("run_date").alias("_run_date"),
+        F.lit(loaded_at).alias("_loaded_at"),
     )

@@ -2,68 +2,80 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from chargemart.datasets import SCAN_KEY, Dataset
-from chargemart.functions.expressions import named
+from chargemart.functions.expressions import sum_or_zero, whole_quotient
 from chargemart.functions.json_pages import bare_page, body_outline
 from chargemart.ingest.records import page_rows
 from chargemart.operators.joins import join_lookup
+from chargemart.operators.runs import only_dataset
 from chargemart.session import checkpoint
-from chargemart.sources.web import IS_RETRYABLE, MAX_RETRIES
+from chargemart.sources.web import MAX_RETRIES, is_retryable, succeeded
+
+# What identifies a scan, and what stays the same throughout it.
+SCAN_COLUMNS = (*SCAN_KEY, "source_url", "page_size")
 
 
 def unwrap_bodies(responses: DataFrame) -> DataFrame:
     """The ``shape`` and ``record_count`` of each distinct successful response. Bodies are not shuffled."""
-    outline = f"inline(array({body_outline('body')}))"
-    return responses.where("http_status = 200").selectExpr("response_id", "dataset", outline).distinct()
+    outlined = responses.where(succeeded()).withColumn("outline", body_outline(F.col("body")))
+    return outlined.select("response_id", "dataset", "outline.*").distinct()
+
+
+def records_received() -> Column:
+    """The number of records in a logged response; null unless it succeeded and has a valid body."""
+    return F.when(succeeded(), body_outline(F.col("body"))["record_count"])
+
+
+def _page_answers(responses: DataFrame) -> DataFrame:
+    """The answer to each page: its first attempt, within the retry limit, that isn't worth retrying.
+
+    Page 0 and the page after each logged one are listed even without an answer, so that a gap shows up as a row.
+    """
+    page_no = whole_quotient(F.col("page_offset"), F.col("page_size"))
+    answer = F.struct("attempt", "response_id", "http_status", records_received().alias("record_count"))
+    final = responses.where((F.col("attempt") <= MAX_RETRIES + 1) & ~is_retryable())
+    expected = responses.select(*SCAN_COLUMNS, F.explode(F.array(F.lit(0), page_no + 1)).alias("page_no"))
+    return (
+        final.select(*SCAN_COLUMNS, page_no.alias("page_no"), answer.alias("answer"))
+        .unionByName(expected, allowMissingColumns=True)
+        .groupBy(*SCAN_COLUMNS, "page_no")
+        .agg(F.min("answer").alias("answer"))
+        .select(*SCAN_COLUMNS, "page_no", "answer.response_id", "answer.http_status", "answer.record_count")
+    )
 
 
 def walk_scans(responses: DataFrame, max_pages: int = 0) -> DataFrame:
     """One row for each page that a scan reads, from page 0 to its last, with the scan's ``status``.
 
-    A page's answer is its first attempt, within the retry limit, that isn't worth retrying. A scan is
-    ``complete`` at its first short page or after ``max_pages`` pages (0 for no cap). It has ``failed`` if it first
-    meets a page with no answer, a refusal or an invalid body; that page alone has no ``record_count``.
-
-    No scan is walked in order. Every logged page also opens a slot for the next one, so that a gap shows up as
-    an empty slot, and the end is then simply the least page that isn't full.
+    A scan is ``complete`` at its first short page or after ``max_pages`` pages (0 for no cap). It has ``failed`` if
+    it first meets a page with no answer, a refusal or an invalid body; that page alone has no ``record_count``.
+    No scan is walked in order, or by one task: its end is simply the least page that isn't full.
     """
     if max_pages < 0:
         raise ValueError("max_pages cannot be negative")
-    scan = [*SCAN_KEY, "source_url", "page_size"]
-    record_count = f"if(http_status = 200, {body_outline('body')}.record_count, NULL)"
-    answer = f"struct(attempt, response_id, http_status, {record_count} AS record_count)"
-    is_answer = f"attempt <= {MAX_RETRIES + 1} AND NOT {IS_RETRYABLE}"
-    page_no = "page_offset div page_size"
-    slots = f"stack(3, {page_no}, if({is_answer}, {answer}, NULL), {page_no} + 1, NULL, 0L, NULL) AS (page_no, answer)"
-    pages = checkpoint(
-        responses.selectExpr(*scan, slots)
-        .groupBy(*scan, "page_no")
-        .agg(*named(answer="min(answer)"))
-        .selectExpr(*scan, "page_no", "answer.response_id", "answer.http_status", "answer.record_count")
-    )
-    at_cap = f"page_no = {max_pages - 1}"
-    ends = (
-        pages.where(f"record_count IS NULL OR record_count < page_size OR {at_cap}")
-        .groupBy(*SCAN_KEY)
-        .agg(*named(last_page="min(page_no)", status="if(min_by(record_count IS NULL, page_no), 'failed', 'complete')"))
-    )
+    pages = checkpoint(_page_answers(responses))
+    has_failed = F.isnull("record_count")
+    is_last = has_failed | (F.col("record_count") < F.col("page_size")) | (F.col("page_no") == max_pages - 1)
+    status = F.when(F.min_by(has_failed, "page_no"), "failed").otherwise("complete")
+    ends = pages.where(is_last).groupBy(*SCAN_KEY).agg(F.min("page_no").alias("last_page"), status.alias("status"))
     return join_lookup(pages, ends, SCAN_KEY).where("page_no <= last_page").drop("last_page", "page_size")
 
 
 def scan_summaries(pages: DataFrame) -> DataFrame:
     """One row per scan of :func:`walk_scans`, with the non-empty pages and the records it read."""
     return pages.groupBy(*SCAN_KEY, "source_url", "status").agg(
-        *named(page_count="count_if(record_count > 0)", row_count="coalesce(sum(record_count), 0)")
+        F.count_if(F.col("record_count") > 0).alias("page_count"), sum_or_zero("record_count").alias("row_count")
     )
 
 
 def failed_scans(pages: DataFrame) -> DataFrame:
     """One row per failed scan of :func:`walk_scans`, with the page at which it failed and why."""
-    reason = "CASE WHEN http_status IS NULL THEN 'no_answer' WHEN http_status = 200 THEN 'invalid_body' ELSE 'refused' END"
-    return pages.where("record_count IS NULL").selectExpr(
-        *SCAN_KEY, "source_url", "page_no AS failed_page", "http_status", f"{reason} AS reason"
+    reason = F.when(F.isnull("http_status"), "no_answer").when(succeeded(), "invalid_body").otherwise("refused")
+    return pages.where("record_count IS NULL").select(
+        *SCAN_KEY, "source_url", F.col("page_no").alias("failed_page"), "http_status", reason.alias("reason")
     )
 
 
@@ -71,13 +83,15 @@ def page_texts(responses: DataFrame, pages: DataFrame) -> DataFrame:
     """The non-empty ``pages`` with their records as a bare JSON array in ``file_text``.
 
     Bodies are shuffled once, by response, which both drops their copies and spreads a large source over all tasks.
+    The hint keeps Spark from broadcasting them on the strength of their compressed size.
     """
-    bodies = responses.where("http_status = 200").select("response_id", "body").dropDuplicates(["response_id"])
+    key = [*SCAN_KEY, "response_id"]
+    bodies = responses.where(succeeded()).select(*key, "body").dropDuplicates(key)
     wanted = pages.where("record_count > 0").hint("merge")
-    return bodies.join(wanted, "response_id").selectExpr(*SCAN_KEY, "page_no", f"{bare_page('body')} AS file_text")
+    return bodies.join(wanted, key).select(*SCAN_KEY, "page_no", bare_page(F.col("body")).alias("file_text"))
 
 
 def scan_records(responses: DataFrame, pages: DataFrame, dataset: Dataset) -> DataFrame:
     """The records of the dataset's complete scans, as text columns, with the page and position of each."""
-    complete = pages.where(f"status = 'complete' AND dataset = '{dataset.name}'")
+    complete = only_dataset(pages, dataset.name).where("status = 'complete'")
     return page_rows(page_texts(responses, complete), dataset, ["run_date", "source_id", "page_no"])

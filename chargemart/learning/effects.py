@@ -13,12 +13,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from chargemart.functions.expressions import named
+from chargemart.functions.expressions import sum_or_zero
+from chargemart.functions.labels import surrogate_key
 from chargemart.operators.joins import join_lookup
 from chargemart.session import checkpoint
 from chargemart.sources.lake import small_table
+from chargemart.warehouse.clean import CHARGE, PAIR_KEY
 
 # Up to this many DRGs the system is summed in one pass and solved directly. Medicare has fewer than 800.
 DIRECT_SOLVE_DRGS = 1500
@@ -35,17 +38,18 @@ class PriceEffects:
 
     def factors(self) -> DataFrame:
         """Both kinds of effect as multipliers: a hospital's is relative to the average, a DRG's is in dollars."""
-        of_hospitals = self.hospitals.selectExpr("'hospital'", "provider_ccn", "charge_rows", "exp(h)")
-        of_drgs = self.drgs.selectExpr("'drg'", "drg_code", "charge_rows", "exp(d)")
+        of_hospitals = self.hospitals.select(F.lit("hospital"), "provider_ccn", "charge_rows", F.exp("h"))
+        of_drgs = self.drgs.select(F.lit("drg"), "drg_code", "charge_rows", F.exp("d"))
         return of_hospitals.union(of_drgs).toDF("kind", "code", "charge_rows", "factor")
 
     def estimate(self, pairs: DataFrame) -> DataFrame:
         """Add an ``estimated_charge`` to each hospital and DRG. One that was not seen is taken to be average."""
-        known = join_lookup(pairs, self.drgs.select("drg_code", "d"), ["drg_code"], "left")
+        usual_d = self.drgs.agg(F.avg("d")).scalar()
+        log_charge = F.coalesce("h", F.lit(0.0)) + F.coalesce("d", usual_d, F.lit(0.0))
         return (
-            known.join(self.hospitals.select("provider_ccn", "h"), "provider_ccn", "left")
-            .withColumn("usual_d", self.drgs.selectExpr("avg(d)").scalar())
-            .selectExpr(*pairs.columns, "exp(coalesce(h, 0) + coalesce(d, usual_d, 0)) AS estimated_charge")
+            join_lookup(pairs, self.drgs.select("drg_code", "d"), ["drg_code"], "left")
+            .join(self.hospitals.select("provider_ccn", "h"), "provider_ccn", "left")
+            .select(*pairs.columns, F.exp(log_charge).alias("estimated_charge"))
         )
 
 
@@ -72,10 +76,10 @@ def _solve_directly(rows: DataFrame, drg_rows: Sequence[tuple[str, int]]) -> Dat
 
     summed = (
         rows.groupBy("provider_ccn")
-        .agg(*named(cases="collect_list(struct(drg_code, log_charge))"))
+        .agg(F.collect_list(F.struct("drg_code", "log_charge")).alias("cases"))
         .mapInArrow(share_of_system, "cell bigint, value double")
         .groupBy("cell")
-        .agg(*named(value="sum(value)"))
+        .agg(F.sum("value").alias("value"))
         .toArrow()
     )
     system = np.zeros((size, size + 1))
@@ -86,52 +90,53 @@ def _solve_directly(rows: DataFrame, drg_rows: Sequence[tuple[str, int]]) -> Dat
 
 
 def _beyond_hospitals(rows: DataFrame, value: str) -> DataFrame:
-    """Per DRG, the sum of what is left of ``value`` once each hospital has taken its shrunk mean."""
-    by_hospital = "OVER (PARTITION BY provider_ccn)"
-    left = f"{value} - sum({value}) {by_hospital} / (count(*) {by_hospital} + 1) AS remainder"
-    return rows.selectExpr("drg_code", left).groupBy("drg_code").agg(*named(charge_rows="count(*)", remainder="sum(remainder)"))
+    """Per DRG, the ``remainder`` of ``value`` once each hospital has taken its shrunk mean."""
+    hospital = Window.partitionBy("provider_ccn")
+    shrunk_mean = F.sum(value).over(hospital) / (F.count("*").over(hospital) + 1)
+    return (
+        rows.withColumn("remainder", F.col(value) - shrunk_mean)
+        .groupBy("drg_code")
+        .agg(F.count("*").alias("charge_rows"), F.sum("remainder").alias("remainder"))
+    )
 
 
 def _solve_iteratively(rows: DataFrame) -> DataFrame:
     """Conjugate gradients with every vector in a table, for any number of DRGs; one pass over the rows per step."""
 
-    def error(vectors: DataFrame) -> float:
-        return vectors.selectExpr("coalesce(sum(residual * residual / charge_rows), 0)").first()[0]
+    def total(vectors: DataFrame, value: Column) -> float:
+        return vectors.agg(sum_or_zero(value)).first()[0]
 
-    state = checkpoint(
-        _beyond_hospitals(rows, "log_charge").selectExpr(
-            "drg_code", "charge_rows", "0D AS d", "remainder AS residual", "remainder / charge_rows AS direction"
-        )
-    )
-    remaining = at_start = error(state)
-    while remaining > at_start * _RELATIVE_ERROR**2:
+    residual, direction, remainder = F.col("residual"), F.col("direction"), F.col("remainder")
+    downhill = residual / F.col("charge_rows")
+    start = _beyond_hospitals(rows, "log_charge").withColumnRenamed("remainder", "residual")
+    state = checkpoint(start.withColumns({"d": F.lit(0.0), "direction": downhill}))
+    error = first_error = total(state, residual * downhill)
+    while error > first_error * _RELATIVE_ERROR**2:
         directed = join_lookup(rows, state.select("drg_code", "direction"), ["drg_code"])
         state = checkpoint(state.join(_beyond_hospitals(directed, "direction").drop("charge_rows"), "drg_code"))
-        step = remaining / state.selectExpr("sum(direction * remainder)").first()[0]
-        state = state.selectExpr(
-            "drg_code", "charge_rows", f"d + {step}D * direction AS d", f"residual - {step}D * remainder AS residual", "direction"
-        )
-        earlier, remaining = remaining, error(state)
-        turned = f"residual / charge_rows + {remaining / earlier}D * direction AS direction"
-        state = state.selectExpr("* EXCEPT (direction)", turned)
+        step = error / total(state, direction * remainder)
+        state = state.withColumns({"d": F.col("d") + step * direction, "residual": residual - step * remainder})
+        earlier_error, error = error, total(state, residual * downhill)
+        state = state.withColumn("direction", downhill + error / earlier_error * direction).drop("remainder")
     return state.select("drg_code", "charge_rows", "d")
 
 
 def fit_price_effects(prices: DataFrame, direct_solve_drgs: int = DIRECT_SOLVE_DRGS) -> PriceEffects:
     """Fit both effects to a clean run, which has one positive charge per hospital and DRG."""
-    rows = checkpoint(prices.selectExpr("provider_ccn", "drg_code", "ln(avg_submitted_charge) AS log_charge"))
+    rows = checkpoint(prices.select(*PAIR_KEY, F.ln(CHARGE).alias("log_charge")))
     drg_rows = rows.groupBy("drg_code").count().orderBy("drg_code").take(direct_solve_drgs + 1)
     drgs = _solve_directly(rows, drg_rows) if 0 < len(drg_rows) <= direct_solve_drgs else _solve_iteratively(rows)
+    level = F.sum(F.col("log_charge") - F.col("d")) / (F.count("*") + 1)
     hospitals = (
         join_lookup(rows, drgs.select("drg_code", "d"), ["drg_code"])
         .groupBy("provider_ccn")
-        .agg(*named(charge_rows="count(*)", h="sum(log_charge - d) / (count(*) + 1)"))
+        .agg(F.count("*").alias("charge_rows"), level.alias("h"))
     )
     return PriceEffects(hospitals, drgs)
 
 
 def estimate_hidden_prices(prices: DataFrame) -> DataFrame:
     """Hide an eighth of a clean run's pairs, and estimate their charges from their keys and the other pairs alone."""
-    hidden = "md5(concat(provider_ccn, '-', drg_code)) < '2'"
-    prices = checkpoint(prices.select("provider_ccn", "drg_code", "avg_submitted_charge"))
-    return fit_price_effects(prices.where(f"NOT {hidden}")).estimate(prices.where(hidden))
+    hidden = surrogate_key(*map(F.col, PAIR_KEY)) < "2"
+    prices = checkpoint(prices.select(*PAIR_KEY, CHARGE))
+    return fit_price_effects(prices.where(~hidden)).estimate(prices.where(hidden))

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chargemart.functions.expressions import named
 from chargemart.functions.labels import place_name
 from chargemart.operators.components import connected_components
 from chargemart.operators.joins import join_lookup
 from chargemart.operators.neighbours import nearest_neighbours
 from chargemart.session import checkpoint
+from chargemart.warehouse.clean import PAIR_KEY
+
+_PHONE_DIGITS = 10
 
 
 def case_mix_peers(prices: DataFrame, peers: int = 5, quality: float = 0.9) -> DataFrame:
@@ -17,27 +20,22 @@ def case_mix_peers(prices: DataFrame, peers: int = 5, quality: float = 0.9) -> D
 
     Each peer's similarity is at least ``quality`` times that of the best possible peer of its rank.
     """
-    cases = prices.where("total_discharges > 0").selectExpr(
-        "provider_ccn AS id", "drg_code AS dimension", "total_discharges AS weight"
-    )
-    return nearest_neighbours(cases, peers, quality).selectExpr(
-        "id AS provider_ccn", "neighbour AS peer_ccn", "rank AS peer_rank", "similarity"
-    )
+    cases = prices.where("total_discharges > 0").select(*PAIR_KEY, "total_discharges").toDF("id", "dimension", "weight")
+    found = nearest_neighbours(cases, peers, quality).select("id", "neighbour", "rank", "similarity")
+    return found.withColumnsRenamed({"id": "provider_ccn", "neighbour": "peer_ccn", "rank": "peer_rank"})
 
 
 def _contacts(raw: DataFrame) -> DataFrame:
     """Each facility's distinct phones and sites over all runs, and a null ``contact`` so that none goes missing."""
-    phone = "if(length(digits) = 10 AND digits != '0000000000', concat('phone ', digits), NULL)"
-    site = "concat('site ', length(zip), ' ', zip, street)"
+    digits = F.regexp_replace("telephone_number", "[^0-9]", "")
+    is_phone = (F.length(digits) == _PHONE_DIGITS) & (digits != "0" * _PHONE_DIGITS)
+    phone = F.when(is_phone, F.concat(F.lit("phone "), digits))
+    # The length shows where the postal code ends, whatever signs it and the street hold.
+    zip_code = place_name(F.col("zip_code"))
+    site = F.concat(F.length(zip_code).cast("string"), F.lit(" "), zip_code, place_name(F.col("address")))
     return (
         raw.where("facility_id IS NOT NULL")
-        .selectExpr(
-            "facility_id",
-            "regexp_replace(telephone_number, '[^0-9]', '') AS digits",
-            f"{place_name('address')} AS street",
-            f"{place_name('zip_code')} AS zip",
-        )
-        .selectExpr("facility_id", f"explode(array({phone}, {site}, NULL)) AS contact")
+        .select("facility_id", F.explode(F.array(phone, site, F.lit(None))).alias("contact"))
         .distinct()
     )
 
@@ -51,16 +49,16 @@ def linked_facilities(raw: DataFrame) -> DataFrame:
     shared = (
         contacts.where("contact IS NOT NULL")
         .groupBy("contact")
-        .agg(*named(first_holder="min(facility_id)", holders="count(*)"))
+        .agg(F.min("facility_id").alias("first_holder"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
-    roots = connected_components(join_lookup(contacts, shared, ["contact"]), "facility_id", "first_holder")
+    links = join_lookup(contacts, shared, ["contact"])
+    followers = connected_components(links, "facility_id", "first_holder").toDF("facility_id", "group_id")
+    sizes = followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     members = (
         contacts.where("contact IS NULL")
-        .join(roots.withColumnRenamed("node", "facility_id"), "facility_id", "left")
-        .selectExpr("facility_id", "coalesce(root, facility_id) AS group_id")
-    )
-    sizes = roots.groupBy(*named(group_id="root")).agg(*named(group_size="count(*) + 1"))
-    return join_lookup(members, sizes, ["group_id"], "left").selectExpr(
-        "facility_id", "group_id", "coalesce(group_size, 1) AS group_size"
+        .join(followers, "facility_id", "left")
+        .withColumn("group_id", F.coalesce("group_id", "facility_id"))
     )
+    sized = join_lookup(members, sizes, ["group_id"], "left").fillna({"group_size": 1})
+    return sized.select("facility_id", "group_id", "group_size")

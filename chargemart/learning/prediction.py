@@ -2,110 +2,135 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable
 
-from pyspark.ml import Estimator, Pipeline
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from chargemart.functions.expressions import literal, named
+from chargemart.functions.expressions import sum_or_zero
 from chargemart.functions.labels import area
 from chargemart.operators.joins import join_lookup
 from chargemart.session import checkpoint
-
-# Three hospitals in sixteen, chosen by a hash so that a hospital stays on its side from run to run.
-IS_HELD_OUT = "md5(provider_ccn) < '3'"
+from chargemart.warehouse.clean import CHARGE, PAIR_KEY
 
 # The most frequent attribute values get a weight of their own; rarer and unseen ones share the intercept.
 _TRAITS_WITH_WEIGHTS = 500
+_LEAST_CHARGE, _GREATEST_CHARGE = 0.01, 1e10
+
+
+def is_held_out() -> Column:
+    """Three hospitals in sixteen, chosen by a hash so that a hospital stays on its side from run to run."""
+    return F.md5("provider_ccn") < "3"
 
 
-def _with_inputs(rows: DataFrame, keep: Sequence[str], numbers: Mapping[str, str], traits: Sequence[str]) -> DataFrame:
-    """The columns in ``keep`` with a model's inputs, checkpointed because fitting reads them many times."""
-    tokens = ", ".join(f"concat_ws('=', '{position}', {trait})" for position, trait in enumerate(traits))
-    inputs = (f"{expression} AS {name}" for name, expression in numbers.items())
-    return checkpoint(rows.selectExpr(*keep, *inputs, f"array({tokens}) AS traits"))
+def _traits(*columns: str) -> Column:
+    return F.array(*(F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in columns)).alias("traits")
 
 
-def _fit_score(learner: Estimator, training: DataFrame, numbers: Sequence[str]) -> str:
-    """Fit a linear model to ``label`` and return its score as a SQL expression, so that scoring needs no UDF."""
+def _fit(learner: Estimator, training: DataFrame, numbers: Iterable[str]) -> PipelineModel:
+    """Learn ``label`` from the columns in ``numbers`` and a flag for each common entry of ``traits``."""
     flags = CountVectorizer(inputCol="traits", outputCol="trait_flags", vocabSize=_TRAITS_WITH_WEIGHTS)
     features = VectorAssembler(inputCols=[*numbers, "trait_flags"], outputCol="features")
-    traits, _, model = Pipeline(stages=[flags, features, learner]).fit(training).stages
-    weights = dict(zip([*numbers, *traits.vocabulary], model.coefficients.toArray().tolist(), strict=True))
-    trait_weights = f"map({', '.join(f'{literal(trait)}, {weights[trait]}D' for trait in traits.vocabulary)})"
-    of_traits = f"aggregate(traits, 0D, (score, trait) -> score + coalesce(try_element_at({trait_weights}, trait), 0))"
-    return " + ".join([f"{model.intercept}D", *(f"{weights[name]}D * {name}" for name in numbers), of_traits])
+    return Pipeline(stages=[flags, features, learner]).fit(training)
+
+
+def _beside_drg_figures(prices: DataFrame, *figures: Column) -> DataFrame:
+    """The prices with ``log_charge`` and ``log_payment``, their DRG's mean of the latter and its other ``figures``."""
+    logs = {"log_charge": F.ln(CHARGE), "log_payment": F.ln("avg_medicare_payment")}
+    prices = checkpoint(prices.drop("drg_description", "hospital_name", "city", "run_date").withColumns(logs))
+    drgs = prices.groupBy("drg_code").agg(F.avg("log_payment").alias("drg_log_payment"), *figures)
+    return join_lookup(prices, drgs, ["drg_code"])
 
 
-def _beside_drg_means(prices: DataFrame, **means: str) -> DataFrame:
-    prices = checkpoint(prices.drop("drg_description", "hospital_name", "city", "run_date"))
-    return join_lookup(prices, prices.groupBy("drg_code").agg(*named(**means)), ["drg_code"])
+def _charge_inputs(prices: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The prices with the inputs of the charge model, and the names of those that are numbers.
+
+    The DRG enters through what Medicare pays for it and through its markup at the other training hospitals. A
+    row's own charge is left out of that markup, so training rows know no more than held-out ones, and a markup
+    seen at few hospitals counts for less.
+    """
+    known_charge = F.when(~is_held_out(), F.col("log_charge"))
+    priced = _beside_drg_figures(
+        prices, F.count(known_charge).alias("known_rows"), sum_or_zero(known_charge).alias("known_total")
+    )
+    others = F.col("known_rows") - known_charge.isNotNull().cast("int")
+    others_total = F.col("known_total") - F.coalesce(known_charge, F.lit(0.0))
+    log_payment, drg_log_payment = F.col("log_payment"), F.col("drg_log_payment")
+    beyond_medicare = F.ln("avg_total_payment") - log_payment
+    hospital = Window.partitionBy("provider_ccn")
+    numbers = {
+        "log_payment": log_payment,
+        "drg_log_payment": drg_log_payment,
+        "drg_log_markup": (others_total - others * drg_log_payment) / (others + 1),
+        "drg_rarity": 1 / (others + 1),
+        "hospital_payment_level": F.avg(log_payment - drg_log_payment).over(hospital),
+        "log_total_over_medicare": F.coalesce(beyond_medicare, F.lit(0.0)),
+        "lacks_total_payment": beyond_medicare.isNull(),
+        "log_discharges": F.log1p("total_discharges"),
+        "log_hospital_volume": F.log1p(F.sum("total_discharges").over(hospital)),
+    }
+    rows = priced.withColumns({**numbers, "area": area(F.col("ruca_code"))}).select(
+        *PAIR_KEY,
+        CHARGE,
+        known_charge.alias("label"),
+        *numbers,
+        _traits("state", "area", "ownership", "hospital_type", "overall_rating"),
+    )
+    return checkpoint(rows), list(numbers)
 
 
 def predict_charges(prices: DataFrame) -> DataFrame:
     """The actual and predicted charge of every price of the held-out hospitals.
 
-    A ridge regression of the log charge on payments, volume, place, owner and rating. What Medicare pays for a
-    DRG nationally stands in for the DRG, so no input is derived from any charge, and new DRGs need no special case.
+    A ridge regression of the log charge on procedure, payments, volume, place, owner and rating. With nothing to
+    learn from, the prediction is the Medicare payment.
     """
-    by_hospital = "OVER (PARTITION BY provider_ccn)"
+    rows, numbers = _charge_inputs(prices)
+    training, held_out = rows.where("label IS NOT NULL"), rows.where("label IS NULL")
+    if training.isEmpty():
+        scored = held_out.withColumn("prediction", F.col("log_payment"))
+    else:
+        scored = _fit(LinearRegression(solver="normal", regParam=1e-3), training, numbers).transform(held_out)
+    predicted = F.least(F.greatest(F.exp("prediction"), F.lit(_LEAST_CHARGE)), F.lit(_GREATEST_CHARGE))
+    return scored.select(*PAIR_KEY, CHARGE, predicted.alias("predicted_charge"))
+
+
+def _rating_inputs(prices: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The hospitals with the inputs of the rating model, and the names of those that are numbers."""
     numbers = {
-        "log_payment": "ln(avg_medicare_payment)",
-        "usual_log_payment": "drg_log_payment",
-        "hospital_payment_level": f"avg(ln(avg_medicare_payment) - drg_log_payment) {by_hospital}",
-        "log_total_over_medicare": "if(avg_total_payment > 0, ln(avg_total_payment) - ln(avg_medicare_payment), 0)",
-        "lacks_total_payment": "if(avg_total_payment > 0, 0, 1)",
-        "log_discharges": "log1p(total_discharges)",
-        "log_hospital_volume": f"log1p(sum(total_discharges) {by_hospital})",
+        "charge_level": F.avg(F.col("log_charge") - F.col("drg_log_charge")),
+        "payment_level": F.avg(F.col("log_payment") - F.col("drg_log_payment")),
+        "log_volume": F.log1p(F.sum("total_discharges")),
+        "log_drgs": F.ln(F.count("*")),
     }
-    shown = ["provider_ccn", "drg_code", "avg_submitted_charge"]
-    rows = _with_inputs(
-        _beside_drg_means(prices, drg_log_payment="avg(ln(avg_medicare_payment))"),
-        [*shown, f"{IS_HELD_OUT} AS held_out"],
-        numbers,
-        ["state", area("ruca_code"), "ownership", "hospital_type", "overall_rating"],
+    rating, is_high = F.col("overall_rating"), F.col("is_high")
+    hospitals = (
+        _beside_drg_figures(prices, F.avg("log_charge").alias("drg_log_charge"))
+        .groupBy("provider_ccn", "ownership", F.when(rating.between(1, 5), rating >= 4).alias("is_high"))
+        .agg(F.min("state").alias("state"), *(number.alias(name) for name, number in numbers.items()))
     )
-    training = rows.where("NOT held_out").selectExpr("*", "ln(avg_submitted_charge) AS label")
-    held_out = rows.where("held_out")
-    if training.isEmpty():
-        return held_out.selectExpr(*shown, "exp(log_payment) AS predicted_charge")
-    log_charge = _fit_score(LinearRegression(solver="normal", regParam=1e-3), training, list(numbers))
-    return held_out.selectExpr(*shown, f"least(greatest(exp({log_charge}), 1e-2), 1e10) AS predicted_charge")
+    subset = F.when(is_high.isNull(), "unrated").when(is_held_out(), "test").otherwise("train")
+    rows = hospitals.select("provider_ccn", subset.alias("subset"), is_high, *numbers, _traits("state", "ownership"))
+    return checkpoint(rows), list(numbers)
 
 
 def predict_high_rating(prices: DataFrame) -> DataFrame:
     """Each hospital's probability of having four or five stars, from its prices, volume, owner and state.
 
     A logistic regression is fitted to the ``train`` hospitals; ``test`` and ``unrated`` ones are only scored.
+    Unless those include both outcomes, every hospital gets their smoothed share of high ratings.
     """
-    priced = _beside_drg_means(
-        prices, drg_log_charge="avg(ln(avg_submitted_charge))", drg_log_payment="avg(ln(avg_medicare_payment))"
-    )
-    measures = {
-        "charge_level": "avg(ln(avg_submitted_charge) - drg_log_charge)",
-        "payment_level": "avg(ln(avg_medicare_payment) - drg_log_payment)",
-        "log_volume": "log1p(sum(total_discharges))",
-        "log_drgs": "ln(count(*))",
-    }
-    hospitals = priced.groupBy("provider_ccn").agg(
-        *named(
-            is_high="max(if(overall_rating BETWEEN 1 AND 5, overall_rating >= 4, NULL))",
-            state="min(state)",
-            ownership="min(ownership)",
-            **measures,
-        )
-    )
-    subset = f"CASE WHEN is_high IS NULL THEN 'unrated' WHEN {IS_HELD_OUT} THEN 'test' ELSE 'train' END AS subset"
-    rows = _with_inputs(
-        hospitals, ["provider_ccn", subset, "is_high"], {name: name for name in measures}, ["state", "ownership"]
-    )
-    shown = ["provider_ccn", "subset", "is_high"]
-    training = rows.where("subset = 'train'").selectExpr("*", "if(is_high, 1D, 0D) AS label")
-    high_share = training.selectExpr("coalesce(avg(label), 0.5D)").first()[0]
-    if high_share in (0, 1) or training.isEmpty():
-        return rows.selectExpr(*shown, f"{high_share}D AS high_probability")
-    log_odds = _fit_score(LogisticRegression(regParam=1e-2, tol=1e-4), training, list(measures))
-    return rows.selectExpr(*shown, f"1 / (1 + exp(-({log_odds}))) AS high_probability")
+    rows, numbers = _rating_inputs(prices)
+    training = rows.where("subset = 'train'").withColumn("label", F.col("is_high").cast("double"))
+    high, rated = training.agg(F.count_if("is_high"), F.count("*")).first()
+    if 0 < high < rated:
+        rows = _fit(LogisticRegression(regParam=1e-2, tol=1e-4), training, numbers).transform(rows)
+        probability = vector_to_array(F.col("probability"))[1]
+    else:
+        probability = F.lit((high + 1) / (rated + 2))
+    return rows.select("provider_ccn", "subset", "is_high", probability.alias("high_probability"))

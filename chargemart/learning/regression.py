@@ -6,17 +6,15 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chargemart.functions.expressions import named
+from chargemart.functions.expressions import sum_or_zero
+from chargemart.functions.labels import NOT_RATED
 from chargemart.sources.lake import small_table
+from chargemart.warehouse.clean import CHARGE
 
-# The tier 'Average' is the base that the others are compared with.
-TERMS = {
-    "tier_high": "if(rating_tier = 'High', 1D, 0D)",
-    "tier_low": "if(rating_tier = 'Low', 1D, 0D)",
-    "tier_not_rated": "if(rating_tier = 'Not Rated', 1D, 0D)",
-    "log_discharges": "log1p(total_discharges)",
-}
+# The tier 'Average' is the base that these are compared with.
+_TIER_TERMS = {"tier_high": "High", "tier_low": "Low", "tier_not_rated": NOT_RATED}
 
 # Variation per row, and independence of the terms, below which there is only floating-point noise.
 _NO_VARIANCE = 1e-24
@@ -39,17 +37,15 @@ def rating_price_regression(prices: DataFrame) -> DataFrame:
     The intercepts are never estimated: by the Frisch-Waugh-Lovell theorem the coefficients follow from the
     covariances within those groups, which one aggregation adds up into a five by five matrix.
     """
-    variables = {**TERMS, "log_charge": "ln(avg_submitted_charge)"}
-    products = {f"{a}_by_{b}": f"count(*) * covar_pop({a}, {b})" for a, b in combinations_with_replacement(variables, 2)}
-    rows, *sums = (
-        prices.select("drg_code", "state", *named(**variables))
-        .groupBy("drg_code", "state")
-        .agg(*named(charge_rows="count(*)", **products))
-        .selectExpr(*(f"coalesce(sum({column}), 0)" for column in ("charge_rows", *products)))
-        .first()
-    )
+    terms = {term: (F.col("rating_tier") == tier).cast("double") for term, tier in _TIER_TERMS.items()}
+    terms["log_discharges"] = F.log1p("total_discharges")
+    variables = {**terms, "log_charge": F.ln(CHARGE)}
+    pairs = combinations_with_replacement(variables, 2)
+    products = ((F.count("*") * F.covar_pop(a, b)).alias(f"{a}_by_{b}") for a, b in pairs)
+    groups = prices.withColumns(variables).groupBy("drg_code", "state").agg(F.count("*").alias("rows"), *products)
+    rows, *sums = groups.agg(*map(sum_or_zero, groups.drop("drg_code", "state").columns)).first()
     upper = np.zeros((len(variables), len(variables)))
     upper[np.triu_indices_from(upper)] = sums
     coefficients = _solve(upper + np.triu(upper, 1).T, rows)
-    fitted = [(term, coefficient, rows) for term, coefficient in zip(TERMS, coefficients, strict=True)]
+    fitted = [(term, coefficient, rows) for term, coefficient in zip(terms, coefficients, strict=True)]
     return small_table(prices.sparkSession, fitted, "term string, coefficient double, charge_rows bigint")

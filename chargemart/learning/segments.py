@@ -6,54 +6,59 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from chargemart.functions.expressions import named
 from chargemart.session import checkpoint
+from chargemart.warehouse.clean import CHARGE
 
-FEATURES = {
-    "log_volume": "log1p(sum(total_discharges))",
-    "log_charge": "avg(ln(avg_submitted_charge))",
-    "log_markup": "avg(ln(avg_submitted_charge) - ln(avg_medicare_payment))",
-}
+FEATURES = ("log_volume", "log_charge", "log_markup")
 
 # Averaging equal logs leaves differences of this order, which must not be scaled up into a feature.
 _NOISE = 1e-13
 
 
+def _profiles(prices: DataFrame) -> DataFrame:
+    return prices.groupBy("provider_ccn").agg(
+        F.log1p(F.sum("total_discharges")).alias("log_volume"),
+        F.avg(F.ln(CHARGE)).alias("log_charge"),
+        F.avg(F.ln(CHARGE) - F.ln("avg_medicare_payment")).alias("log_markup"),
+    )
+
+
 def _standardised(hospitals: DataFrame) -> DataFrame:
-    """Add ``features``: the profile in standard deviations from the mean, with 0 for what never varies."""
-    moments = hospitals.selectExpr(*(f"array(avg({name}), stddev_pop({name}))" for name in FEATURES)).first()
+    """Add ``point``: the profile in standard deviations from the mean, with 0 for what never varies."""
+    moments = hospitals.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
     scaled = (
-        f"({name} - {mean}D) / {deviation}D" if (deviation or 0) > _NOISE else "0D"
+        (F.col(name) - mean) / deviation if (deviation or 0) > _NOISE else F.lit(0.0)
         for name, (mean, deviation) in zip(FEATURES, moments, strict=True)
     )
-    return hospitals.selectExpr("*", f"array({', '.join(scaled)}) AS features")
+    return hospitals.withColumn("point", F.array(*scaled))
 
 
-def _assigned(points: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
-    """Add the ``segment`` of the nearest centre and the squared ``distance`` to it."""
+def _nearest(centres: Sequence[Sequence[float]]) -> Column:
+    """A struct of the squared ``distance`` from a ``point`` to the nearest centre, and that centre's ``segment``."""
 
-    def option(segment: int, centre: Sequence[float]) -> str:
-        distance = " + ".join(f"pow(features[{axis}] - {float(value)}D, 2)" for axis, value in enumerate(centre))
-        return f"struct({distance} AS distance, {segment} AS segment)"
+    def option(segment: int, centre: Sequence[float]) -> Column:
+        distance = sum((F.col("point")[axis] - float(value)) ** 2 for axis, value in enumerate(centre))
+        return F.struct(distance.alias("distance"), F.lit(segment).alias("segment"))
 
-    options = ", ".join(option(segment, centre) for segment, centre in enumerate(centres))
-    return points.selectExpr("*", f"inline(array(array_min(array({options}))))")
+    return F.array_min(F.array(*(option(segment, centre) for segment, centre in enumerate(centres))))
 
 
 def cluster_hospitals(prices: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Each hospital of a clean run with its volume, charge level and markup, and the segment they put it in."""
-    points = _standardised(checkpoint(prices.groupBy("provider_ccn").agg(*named(**FEATURES))))
+    points = _standardised(checkpoint(_profiles(prices)))
     if points.isEmpty():
-        return points.selectExpr("provider_ccn", *FEATURES, "0 AS segment")
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.02).fit(points.select(array_to_vector("features").alias("features")))
+        return points.select("provider_ccn", *FEATURES, F.lit(0).alias("segment"))
+    vectors = points.select(array_to_vector(F.col("point")).alias("features"))
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.02).fit(vectors)
     centres = [centre for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes, strict=False) if size]
 
     # Among few distinct hospitals k-means can leave segments empty; the worst-fitting hospital then founds one.
     while len(centres) < segments:
-        worst = _assigned(points, centres).selectExpr("max(struct(distance, features)) AS worst").first().worst
-        if worst.distance <= _NOISE**2:
+        distance, point = points.agg(F.max(F.struct(_nearest(centres)["distance"], "point"))).first()[0]
+        if distance <= _NOISE**2:
             break
-        centres.append(worst.features)
-    return _assigned(points, centres).select("provider_ccn", *FEATURES, "segment")
+        centres.append(point)
+    return points.select("provider_ccn", *FEATURES, _nearest(centres)["segment"].alias("segment"))

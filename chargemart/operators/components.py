@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chargemart.functions.expressions import named
 from chargemart.operators.joins import join_lookup
 from chargemart.session import checkpoint
 
@@ -39,29 +39,32 @@ def _collapse_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def _is_settled(links: DataFrame) -> bool:
     """Whether every node has one root at most, and no root has one itself."""
-    mentions = links.selectExpr("stack(2, node, true, root, false) AS (name, has_root)")
-    return mentions.groupBy("name").agg(*named(unsettled="any(has_root) AND count(*) > 1")).where("unsettled").isEmpty()
+    mentions = links.unpivot([], ["node", "root"], "role", "name")
+    unsettled = F.bool_or(F.col("role") == "node") & (F.count("*") > 1)
+    return mentions.groupBy("name").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
 def _least_roots(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(*named(least_root="min(root)"))
+    return links.groupBy("node").agg(F.min("root").alias("least_root"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each link on from its root to that root's own least root."""
     onward = _least_roots(links).withColumnRenamed("node", "root")
-    return join_lookup(links, onward, ["root"], "left").selectExpr("node", "coalesce(least_root, root) AS root")
+    return join_lookup(links, onward, ["root"], "left").select("node", F.coalesce("least_root", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave each node its least root, and tie its other roots to that one."""
+    node, root, least_root = F.col("node"), F.col("root"), F.col("least_root")
     with_least = join_lookup(links, _least_roots(links), ["node"])
-    return with_least.selectExpr("if(root = least_root, node, root) AS node", "least_root AS root")
+    return with_least.select(F.when(root == least_root, node).otherwise(root).alias("node"), least_root.alias("root"))
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """The least ``root`` of the component of every other ``node`` that ``edges`` connect. Nodes are text."""
-    links = edges.selectExpr(f"greatest({left}, {right}) AS node", f"least({left}, {right}) AS root").where("node != root")
+    downward = edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
+    links = downward.where("node != root")
     while True:
         links = checkpoint(links.distinct().mapInArrow(_collapse_locally, "node string, root string"))
         if _is_settled(links):

@@ -4,32 +4,34 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from chargemart.functions.expressions import any_of, named
+from chargemart.functions.expressions import sum_or_zero
 from chargemart.session import checkpoint
 
 BROADCAST_BYTES = "spark.chargemart.broadcastBytes"
 HOT_KEY_ROWS = "spark.chargemart.hotKeyRows"
 _DEFAULTS = {BROADCAST_BYTES: 32 * 1024 * 1024, HOT_KEY_ROWS: 200_000}
 
-# Bounds both the broadcast list of hot keys and the pieces per key. A key that misses the list holds less than
-# this fraction's inverse of all rows, and is joined unsalted.
-_MAX_SPREAD = 10_000
+_BYTES_PER_FIELD = 16
+_BUCKETS = 65_536
 
 
 def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
-def _field_bytes(field: StructField) -> str:
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        return f"16L + coalesce(octet_length(`{field.name}`), 0)"
-    if isinstance(field.dataType, AtomicType):
-        return "16L"
-    return f"16L + coalesce(octet_length(to_json(`{field.name}`)), 0)"
+def _size_in_bytes(rows: DataFrame) -> int:
+    """What ``rows`` take in memory, which Spark's estimates from compressed files can miss by far."""
+    row_bytes = F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("bigint")
+    for field in rows.schema:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif not isinstance(field.dataType, AtomicType):
+            row_bytes += F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
+    return rows.agg(sum_or_zero(row_bytes)).first()[0]
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -39,26 +41,34 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     ``rows`` are not shuffled; beyond that the join is a :func:`salted_join`.
     """
     lookup = checkpoint(lookup)
-    (size,) = lookup.selectExpr(f"coalesce(sum({' + '.join(map(_field_bytes, lookup.schema))}), 0)").first()
-    if size <= _setting(rows, BROADCAST_BYTES):
+    if _size_in_bytes(lookup) <= _setting(rows, BROADCAST_BYTES):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how)
 
 
+def _hot_buckets(rows: DataFrame, bucket: Column) -> DataFrame:
+    """The buckets with far more than their share of ``rows``, and the number of ``_pieces`` to cut each into."""
+    sizes = checkpoint(rows.groupBy(bucket.alias("_bucket")).count())
+    even_share = sizes.agg(sum_or_zero("count")).first()[0] // _BUCKETS
+    piece_rows = max(even_share, _setting(rows, HOT_KEY_ROWS))
+    return sizes.select("_bucket", F.floor(F.col("count") / piece_rows).alias("_pieces")).where("_pieces > 1")
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """A shuffle join that cuts each hot key of ``rows`` into pieces of about ``spark.chargemart.hotKeyRows``.
+    """A shuffle join that cuts each hot key of ``rows`` into pieces of ``spark.chargemart.hotKeyRows`` or more.
 
-    Only the lookup rows of hot keys are copied, once per piece. A row's piece follows from its input partition,
-    so identical rows spread out too, and a task that is run again sends its rows to the same place.
+    Keys are counted in 65,536 hash buckets, which bounds both the count's shuffle and the broadcast of its
+    outcome. Only the lookup rows of hot buckets are copied, once per piece. A row's piece follows from its input
+    partition, so identical rows spread out too, and a task that is run again sends its rows to the same place.
     """
-    keys = list(keys)
-    piece_rows = _setting(rows, HOT_KEY_ROWS)
-    sizes = rows.groupBy(*keys).agg(*named(_pieces=f"least(ceil(count(*) / {piece_rows}), {_MAX_SPREAD})"))
-    hot = F.broadcast(checkpoint(sizes.where("_pieces > 1").orderBy(F.desc("_pieces"), *keys).limit(_MAX_SPREAD)))
-
-    matches_nothing = any_of(f"{key} IS NULL" for key in keys)
-    piece = f"if({matches_nothing}, spark_partition_id(), spark_partition_id() % coalesce(_pieces, 1))"
-    every_piece = "explode(sequence(0, coalesce(_pieces, 1) - 1))"
-    salted = rows.join(hot, keys, "left").selectExpr("*", f"{piece} AS _piece").drop("_pieces")
-    copies = lookup.join(hot, keys, "left").selectExpr("*", f"{every_piece} AS _piece").drop("_pieces")
+    bucket = F.pmod(F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)), F.lit(_BUCKETS))
+    hot = F.broadcast(_hot_buckets(rows, bucket))
+    pieces = F.coalesce("_pieces", F.lit(1))
+
+    def with_piece(side: DataFrame, piece: Column) -> DataFrame:
+        marked = side.withColumn("_bucket", bucket).join(hot, "_bucket", "left")
+        return marked.select(*side.columns, piece.alias("_piece"))
+
+    salted = with_piece(rows, F.spark_partition_id() % pieces)
+    copies = with_piece(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copies.hint("merge"), [*keys, "_piece"], how).drop("_piece")

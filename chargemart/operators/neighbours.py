@@ -15,30 +15,36 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from chargemart.functions.expressions import named
+from chargemart.functions.expressions import whole_quotient
 from chargemart.operators.joins import join_lookup
-from chargemart.operators.per_key import top_per_key
+from chargemart.operators.per_key import count_per_key, top_per_key
 from chargemart.operators.ranking import number_rows
 from chargemart.session import checkpoint
 
+_DECIMALS = 6
 _REACH_BANDS = 8
 _VECTOR = ("id", "dimensions", "weights")
+# Vectors meet in cells: one dimension, and one band of the offered vectors' reach at it.
 _CELL = ("dimension", "band")
 
 
 def _unit_vectors(entries: DataFrame) -> DataFrame:
     """One row per id, with its dimensions, weights and reaches ordered from the heaviest weight down."""
-    holders = entries.groupBy("dimension").agg(*named(holders="count(*)"))
-    norm = "sqrt(sum(weight * weight) OVER (PARTITION BY id))"
-    so_far = "sqrt(sum(weight * weight) OVER (PARTITION BY id ORDER BY holders DESC, dimension))"
+    holders = count_per_key(entries, ["dimension"], "holders")
+    vector = Window.partitionBy("id")
+    weight = F.col("weight")
+    norm = F.sqrt(F.sum(weight * weight).over(vector))
+    norm_so_far = F.sqrt(F.sum(weight * weight).over(vector.orderBy(F.desc("holders"), "dimension")))
     return (
         join_lookup(entries, holders, ["dimension"])
-        .selectExpr("id", "dimension", f"weight / {norm} AS weight", f"{so_far} / {norm} AS reach")
+        .select("id", "dimension", (weight / norm).alias("weight"), (norm_so_far / norm).alias("reach"))
         .groupBy("id")
-        .agg(*named(entries="sort_array(collect_list(struct(weight, dimension, reach)), false)"))
-        .selectExpr("id", "entries.dimension AS dimensions", "entries.weight AS weights", "entries.reach AS reaches")
+        .agg(F.sort_array(F.collect_list(F.struct("weight", "dimension", "reach")), asc=False).alias("entries"))
+        .select("id", "entries.dimension", "entries.weight", "entries.reach")
+        .toDF(*_VECTOR, "reaches")
     )
 
 
@@ -61,7 +67,7 @@ def _compare_in_tiles(members: DataFrame, tile_key: list[str], k: int) -> DataFr
         itself = pc.index_in(seekers["id"], offers["id"].combine_chunks()).fill_null(-1).to_numpy()
         cosines[itself >= 0, itself[itself >= 0]] = 0
         # Among equals the lesser id wins, so the choice does not depend on the order in which rows arrive.
-        preference = np.arange(len(offers)) - np.rint(cosines * 1e6) * len(offers)
+        preference = np.arange(len(offers)) - np.rint(cosines * 10**_DECIMALS) * len(offers)
         best = np.argpartition(preference, k)[:, :k] if len(offers) > k else np.argsort(preference)
         rows, columns = np.repeat(np.arange(len(seekers)), best.shape[1]), best.ravel()
         return pa.table(
@@ -69,50 +75,58 @@ def _compare_in_tiles(members: DataFrame, tile_key: list[str], k: int) -> DataFr
         )
 
     found = members.groupBy(*tile_key).applyInArrow(compare, "id string, neighbour string, cosine double")
-    return found.selectExpr("id", "neighbour", "round(cosine, 6) AS similarity").where("similarity > 0")
+    return found.select("id", "neighbour", F.round("cosine", _DECIMALS).alias("similarity")).where("similarity > 0")
 
 
 def _search_blocks(vectors: DataFrame, k: int, tile_rows: int) -> DataFrame:
-    ordered = number_rows(vectors.selectExpr(*_VECTOR, "dimensions[0] AS heaviest"), ["heaviest"], ["dimensions", "id"])
-    blocks = ordered.selectExpr("*", f"row_no div {tile_rows} AS block", "true AS seeking", "true AS offered")
+    with_heaviest = vectors.select(*_VECTOR, F.col("dimensions")[0].alias("heaviest"))
+    blocks = number_rows(with_heaviest, ["heaviest"], ["dimensions", "id"]).withColumns(
+        {"block": whole_quotient(F.col("row_no"), tile_rows), "seeking": F.lit(True), "offered": F.lit(True)}
+    )
     return _compare_in_tiles(blocks, ["heaviest", "block"], k)
 
 
-def _search_above_bars(vectors: DataFrame, bars: DataFrame, k: int, tile_rows: int) -> DataFrame:
-    def band(reach: str) -> str:
-        return f"least(floor({reach} * {_REACH_BANDS}), {_REACH_BANDS - 1})"
+def _cell_members(vectors: DataFrame, unsettled: DataFrame) -> DataFrame:
+    """Every vector offered in its own cells, and every unsettled one seeking in the cells that could beat its bar."""
 
-    postings = "inline(arrays_zip(dimensions, reaches)) AS (dimension, reach)"
-    offers = vectors.selectExpr(*_VECTOR, postings).selectExpr(
-        *_VECTOR, "dimension", f"{band('reach')} AS band", "false AS seeking"
-    )
+    def band(reach: Column) -> Column:
+        return F.least(F.floor(reach * _REACH_BANDS), F.lit(_REACH_BANDS - 1))
+
+    postings = F.inline(F.arrays_zip("dimensions", "reaches")).alias("dimension", "reach")
+    promising_bands = F.explode(F.sequence(band(F.col("bar") / F.col("reach")), F.lit(_REACH_BANDS - 1)))
+    offers = vectors.select(*_VECTOR, postings).withColumns({"band": band(F.col("reach")), "seeking": F.lit(False)})
     seekers = (
-        checkpoint(vectors.join(bars, "id", "left").fillna({"bar": 0.0}).where("bar < 1"))
-        .selectExpr(*_VECTOR, "bar", postings)
+        unsettled.select(*_VECTOR, "bar", postings)
         .where("reach >= bar")
-        .selectExpr(
-            *_VECTOR, "dimension", f"explode(sequence({band('bar / reach')}, {band('1')})) AS band", "true AS seeking"
-        )
+        .select(*_VECTOR, "dimension", promising_bands.alias("band"), F.lit(True).alias("seeking"))
     )
-    members = seekers.union(offers)
+    return seekers.unionByName(offers.drop("reach"))
 
-    # A crowded cell becomes a grid of tiles: each seeker is sent along one row of it, each offer along one column.
-    grids = members.groupBy(*_CELL).agg(
-        *named(
-            grid_rows=f"ceil(count_if(seeking) / {tile_rows})", grid_columns=f"ceil(count_if(NOT seeking) / {tile_rows})"
+
+def _search_cells(members: DataFrame, k: int, tile_rows: int) -> DataFrame:
+    """A crowded cell becomes a grid of tiles: each seeker is sent along one row of it, each offer along one column."""
+    seeking, grid_rows, grid_columns = F.col("seeking"), F.col("grid_rows"), F.col("grid_columns")
+    grids = (
+        members.groupBy(*_CELL)
+        .agg(
+            F.ceil(F.count_if(seeking) / tile_rows).alias("grid_rows"),
+            F.ceil(F.count_if(~seeking) / tile_rows).alias("grid_columns"),
         )
+        .where("grid_rows > 0 AND grid_columns > 0")
     )
-    own_line = "pmod(xxhash64(id), if(seeking, grid_rows, grid_columns))"
+    own_line = F.pmod(F.xxhash64("id"), F.when(seeking, grid_rows).otherwise(grid_columns))
+    line_length = F.when(seeking, grid_columns).otherwise(grid_rows)
+    step = F.col("step")
     tiles = (
-        join_lookup(members, grids.where("grid_rows > 0 AND grid_columns > 0"), _CELL)
-        .selectExpr("*", "explode(sequence(0, if(seeking, grid_columns, grid_rows) - 1)) AS other_line")
-        .selectExpr(
+        join_lookup(members, grids, _CELL)
+        .withColumn("step", F.explode(F.sequence(F.lit(0), line_length - 1)))
+        .select(
             *_VECTOR,
             *_CELL,
-            f"if(seeking, {own_line}, other_line) AS tile_row",
-            f"if(seeking, other_line, {own_line}) AS tile_column",
+            F.when(seeking, own_line).otherwise(step).alias("tile_row"),
+            F.when(seeking, step).otherwise(own_line).alias("tile_column"),
             "seeking",
-            "NOT seeking AS offered",
+            (~seeking).alias("offered"),
         )
     )
     return _compare_in_tiles(tiles, [*_CELL, "tile_row", "tile_column"], k)
@@ -126,10 +140,14 @@ def nearest_neighbours(entries: DataFrame, k: int = 5, quality: float = 0.9, til
     """
     if not 0 < quality <= 1:
         raise ValueError("quality must be above 0 and at most 1")
-    entries = checkpoint(entries.selectExpr("id", "dimension", "CAST(weight AS double) AS weight"))
+    entries = checkpoint(entries.select("id", "dimension", F.col("weight").cast("double")))
     vectors = checkpoint(_unit_vectors(entries))
     nearby = checkpoint(_search_blocks(vectors, k, tile_rows))
-    bars = nearby.groupBy("id").agg(*named(bar=f"if(count(*) < {k}, 0, (min(similarity) - 1e-6) / {quality})"))
-    candidates = nearby.union(_search_above_bars(vectors, bars, k, tile_rows))
-    distinct = candidates.groupBy("id", "neighbour").agg(*named(similarity="max(similarity)"))
-    return top_per_key(distinct, ["id"], ["similarity DESC", "neighbour"], k)
+
+    weakest = F.when(F.count("*") == k, F.min("similarity") - 10**-_DECIMALS)
+    bars = nearby.groupBy("id").agg((weakest / quality).alias("bar"))
+    unsettled = checkpoint(vectors.join(bars, "id", "left").fillna({"bar": 0.0}).where("bar < 1"))
+    further = _search_cells(_cell_members(vectors, unsettled), k, tile_rows)
+
+    found = nearby.union(further).groupBy("id", "neighbour").agg(F.max("similarity").alias("similarity"))
+    return top_per_key(found, ["id"], [F.desc("similarity"), "neighbour"], k)

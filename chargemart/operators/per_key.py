@@ -1,31 +1,44 @@
-"""Choosing the first rows of each key."""
+"""Choosing and counting the rows of each key. Null is a key like any other."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+Order = Sequence[Column | str]
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int, rank: str = "rank") -> DataFrame:
-    """The first ``n`` rows of each key under the SQL sort terms ``order``, numbered from 1 in column ``rank``.
+
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, n: int, rank: str = "rank") -> DataFrame:
+    """The first ``n`` rows of each key under ``order``, numbered from 1 in column ``rank``.
 
     Spark plans a filtered ``row_number`` as a partial group limit ahead of the shuffle: each input task sends at
-    most ``n`` rows per key, however many it holds. Null is a key like any other.
+    most ``n`` rows per key, however many it holds.
     """
-    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
-    return rows.selectExpr("*", f"row_number() OVER ({window}) AS {rank}").where(f"{rank} <= {n}")
+    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return numbered.where(F.col(rank) <= n)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order = ()) -> DataFrame:
     """One row per key: the first under ``order``, then the least by all columns in turn, nulls first.
 
     Since every column takes part, the choice never depends on the order or partitioning of the input.
     """
-    tie_breakers = [f"`{column}`" for column in rows.columns if column not in keys]
+    tie_breakers = [column for column in rows.columns if column not in keys]
     return top_per_key(rows, keys, [*order, *tie_breakers] or keys, 1, "_rank").drop("_rank")
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], time: str, then: Sequence[str] = ()) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], time: str, then: Order = ()) -> DataFrame:
     """The row with the greatest ``time`` for each key; ties are settled by ``then`` and :func:`first_per_key`."""
-    return first_per_key(rows, keys, [f"{time} DESC", *then])
+    return first_per_key(rows, keys, [F.desc(time), *then])
+
+
+def count_per_key(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Each key with its number of rows in column ``name``."""
+    return rows.groupBy(*keys).agg(F.count("*").alias(name))
+
+
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that have more than one row, with their ``row_count``."""
+    return count_per_key(rows, keys, "row_count").where("row_count > 1")

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from chargemart.functions.expressions import named
 from chargemart.operators.joins import join_lookup
 from chargemart.session import checkpoint
 
@@ -15,11 +15,13 @@ _BAND_DOLLARS = 1000
 _POSITION_BITS = 33
 
 
-def _sum_before(value: str, partition: Sequence[str], order: str) -> str:
-    return f"sum({value}) OVER (PARTITION BY {', '.join(partition)} ORDER BY {order} ROWS UNBOUNDED PRECEDING) - {value}"
+def sum_before(value: str, keys: Sequence[str], order: str) -> Column:
+    """Window: the sum of ``value`` over the earlier rows of the same key; 0 for the first."""
+    so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(value).over(so_far) - F.col(value)
 
 
-def amount_positions(rows: DataFrame, keys: Sequence[str], amount: str, **measures: str) -> DataFrame:
+def amount_positions(rows: DataFrame, keys: Sequence[str], amount: str, *measures: Column) -> DataFrame:
     """Where each distinct amount stands in its group. Keys and amounts must not be null.
 
     One row per group and amount, with ``ties`` (rows that hold it), ``below`` (rows that hold less),
@@ -27,28 +29,28 @@ def amount_positions(rows: DataFrame, keys: Sequence[str], amount: str, **measur
     groups are cut into bands of 1,000 dollars that are counted up separately, so no window holds more than one
     band's 100,000 distinct cents or one group's band totals.
     """
-    amounts = rows.groupBy(*keys, amount).agg(*named(ties="count(*)", **measures))
-    amounts = checkpoint(amounts.selectExpr("*", f"{amount} div {_BAND_DOLLARS} AS _band"))
+    band_key = [*keys, "_band"]
+    amounts = checkpoint(
+        rows.groupBy(*keys, amount)
+        .agg(F.count("*").alias("ties"), *measures)
+        .withColumn("_band", F.floor(F.col(amount).cast("double") / _BAND_DOLLARS))
+    )
     bands = (
-        amounts.groupBy(*keys, "_band")
-        .agg(*named(_band_rows="sum(ties)"))
-        .selectExpr(
-            *keys,
-            "_band",
-            f"{_sum_before('_band_rows', keys, '_band')} AS _below_band",
-            f"sum(_band_rows) OVER (PARTITION BY {', '.join(keys)}) AS group_rows",
+        amounts.groupBy(*band_key)
+        .agg(F.sum("ties").alias("_band_rows"))
+        .select(
+            *band_key,
+            sum_before("_band_rows", keys, "_band").alias("_below_band"),
+            F.sum("_band_rows").over(Window.partitionBy(*keys)).alias("group_rows"),
         )
     )
-    within_band = amounts.selectExpr("*", f"{_sum_before('ties', [*keys, '_band'], amount)} AS _below_in_band")
-    return (
-        within_band.join(bands, [*keys, "_band"])
-        .selectExpr(*keys, amount, "ties", "_below_band + _below_in_band AS below", "group_rows", *measures)
-    )
+    below = F.col("_below_band") + sum_before("ties", band_key, amount)
+    return amounts.join(bands, band_key).withColumn("below", below).drop("_band", "_below_band")
 
 
-def amount_at(amount: str, position: str) -> str:
+def amount_at(amount: str, position: Column) -> Column:
     """Aggregate over :func:`amount_positions`: the amount at ``position`` of its sorted group, counting from 0."""
-    return f"max(if(below <= {position} AND {position} < below + ties, {amount}, NULL))"
+    return F.max(F.when(F.col("below") <= position, F.col(amount)))
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], number: str = "row_no") -> DataFrame:
@@ -58,16 +60,16 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], numb
     partitions before it end. Equal rows are spread by the partition they came from. The sorted rows are
     checkpointed because range boundaries are sampled, and must not move between counting and numbering.
     """
-    sort = [*keys, *order]
     placed = checkpoint(
-        rows.selectExpr("*", "spark_partition_id() AS _origin")
-        .repartitionByRange(*sort, "_origin")
-        .sortWithinPartitions(*sort)
-        .selectExpr("* EXCEPT (_origin)", "monotonically_increasing_id() AS _id")
-    ).selectExpr("*", f"shiftright(_id, {_POSITION_BITS}) AS _range")
-    starts = (
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*keys, *order, "_origin")
+        .sortWithinPartitions(*keys, *order)
+        .select(*rows.columns, F.monotonically_increasing_id().alias("_id"))
+    ).withColumn("_range", F.shiftright("_id", _POSITION_BITS))
+    shifts = (
         placed.groupBy(*keys, "_range")
-        .agg(*named(_rows="count(*)", _first_id="min(_id)"))
-        .selectExpr(*keys, "_range", f"{_sum_before('_rows', keys, '_range')} - _first_id AS _shift")
+        .agg(F.count("*").alias("_rows"), F.min("_id").alias("_first_id"))
+        .select(*keys, "_range", (sum_before("_rows", keys, "_range") - F.col("_first_id")).alias("_shift"))
     )
-    return join_lookup(placed, starts, [*keys, "_range"]).selectExpr(*rows.columns, f"_id + _shift AS {number}")
+    shifted = join_lookup(placed, shifts, [*keys, "_range"])
+    return shifted.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(number))

@@ -9,10 +9,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chargemart.datasets import RUN_KEY, Run
+from chargemart.datasets import RUN_KEY, Run, dataset_named
 from chargemart.errors import NoRunError
-from chargemart.functions.expressions import any_of, literal
+from chargemart.functions.expressions import any_of
 
 
 def run_dates(rows: DataFrame, column: str = "_run_date") -> list[str]:
@@ -20,9 +21,14 @@ def run_dates(rows: DataFrame, column: str = "_run_date") -> list[str]:
     return sorted(str(day) for (day,) in rows.select(column).distinct().collect())
 
 
+def rows_per_run(raw: DataFrame) -> dict[str, int]:
+    """The number of rows in each run of a raw table."""
+    return dict(raw.groupBy("_run_date").count().collect())
+
+
 def resolve_run(rows: DataFrame, run_date: str | None = None, column: str = "_run_date") -> str:
     """``run_date`` if it occurs in ``rows``, or by default the greatest that does; otherwise an error."""
-    found = run_dates(rows.where(f"{column} = {literal(run_date)}") if run_date else rows, column)
+    found = run_dates(rows.where(F.col(column) == run_date) if run_date else rows, column)
     if not found:
         raise NoRunError(f"there is no run of {run_date}" if run_date else "there are no runs")
     return found[-1]
@@ -30,7 +36,12 @@ def resolve_run(rows: DataFrame, run_date: str | None = None, column: str = "_ru
 
 def select_run(rows: DataFrame, run_date: str | None = None, column: str = "_run_date") -> DataFrame:
     """The rows of the named run, by default of the latest."""
-    return rows.where(f"{column} = {literal(resolve_run(rows, run_date, column))}")
+    return rows.where(F.col(column) == resolve_run(rows, run_date, column))
+
+
+def only_dataset(rows: DataFrame, dataset: str) -> DataFrame:
+    """Of a table that holds both datasets, the rows of the named one."""
+    return rows.where(F.col("dataset") == dataset_named(dataset).name)
 
 
 def runs_in(rows: DataFrame) -> list[Run]:
@@ -45,4 +56,5 @@ def latest_runs(rows: DataFrame) -> list[Run]:
 
 def only_runs(rows: DataFrame, runs: Iterable[Run]) -> DataFrame:
     """The rows that belong to one of ``runs``."""
-    return rows.where(any_of(f"dataset = {literal(name)} AND run_date = {literal(day)}" for name, day in runs))
+    dataset, run_date = F.col("dataset"), F.col("run_date")
+    return rows.where(any_of((dataset == run.dataset) & (run_date == run.run_date) for run in runs))

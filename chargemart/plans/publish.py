@@ -18,7 +18,9 @@ from chargemart.warehouse import marts
 _RELEASES = "marts"
 
 
-def publish_marts(charges: DataFrame, hospitals: DataFrame, lake: Lake, rules: Sequence[Rule] = RELEASE_RULES) -> Status:
+def publish_marts(
+    charges: DataFrame, hospitals: DataFrame, lake: Lake, rules: Sequence[Rule] = RELEASE_RULES
+) -> Status:
     """Build the four marts from one clean run, with one dimension row per key, and publish them if ``rules`` pass.
 
     The test results and the verdict are stored beside the marts they describe.
@@ -26,11 +28,15 @@ def publish_marts(charges: DataFrame, hospitals: DataFrame, lake: Lake, rules: S
     releases = Releases(lake, _RELEASES)
     draft = releases.draft()
     charges = checkpoint(charges)
+
+    def store_dimension(name: str, rows: DataFrame, key: str) -> DataFrame:
+        return draft.replace(name, first_per_key(rows, [key]))
+
     fact, dim_hospital, dim_drg = run_together(
         lake.spark,
         lambda: draft.replace(marts.FACT, marts.fact_charges(charges)),
-        lambda: draft.replace(marts.DIM_HOSPITAL, first_per_key(marts.dim_hospital(charges, hospitals), ["provider_ccn"])),
-        lambda: draft.replace(marts.DIM_DRG, first_per_key(marts.dim_drg(charges), ["drg_code"])),
+        lambda: store_dimension(marts.DIM_HOSPITAL, marts.dim_hospital(charges, hospitals), "provider_ccn"),
+        lambda: store_dimension(marts.DIM_DRG, marts.dim_drg(charges), "drg_code"),
     )
     tables = {marts.FACT: fact, marts.DIM_HOSPITAL: dim_hospital, marts.DIM_DRG: dim_drg}
     tables[marts.REPORT] = draft.replace(marts.REPORT, marts.charge_variation(fact, dim_hospital, dim_drg))

@@ -7,9 +7,9 @@ with the same folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chargemart.datasets import API_RESPONSES
-from chargemart.functions.expressions import is_in
 from chargemart.ingest.load import copy_raw_tables
 from chargemart.operators.runs import run_dates, select_run
 from chargemart.plans import build, publish, refresh, upsert
@@ -58,5 +58,5 @@ def upsert_fact_by_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     raw, out = Lake(spark, data_dir).raw_charges(), Lake.for_output(spark, out_dir)
     calendar = run_dates(raw)
     for runs in (calendar[:-1], calendar[-1:]):
-        upsert.merge_runs(clean_charges(raw.where(is_in("_run_date", runs))), out)
+        upsert.merge_runs(clean_charges(raw.where(F.col("_run_date").isin(runs))), out)
     return upsert.merged_fact(out)

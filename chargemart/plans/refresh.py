@@ -5,9 +5,9 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chargemart.datasets import DATASETS, HOSPITAL_INFO, INPATIENT, LANDED_FILES, RUN_KEY
-from chargemart.functions.expressions import named
 from chargemart.ingest.archive import archive_files
 from chargemart.ingest.landing import ingest
 from chargemart.ingest.load import check_runs, store_runs
@@ -22,10 +22,11 @@ REFRESH_JOB = "refresh"
 
 def _scan_problems(scans: DataFrame) -> list[str]:
     """A line for each run with scans that failed or, as a source does during an outage, came back empty."""
+    has_failed = F.col("status") == "failed"
     troubled = (
-        scans.where("status = 'failed' OR row_count = 0")
+        scans.where(has_failed | (F.col("row_count") == 0))
         .groupBy(*RUN_KEY)
-        .agg(*named(failed="count_if(status = 'failed')", empty="count_if(status = 'complete')"))
+        .agg(F.count_if(has_failed).alias("failed"), F.count_if(~has_failed).alias("empty"))
     )
     return sorted(
         f"{run.dataset} {run.run_date}: {run.failed} scans failed and {run.empty} have no records"
@@ -42,7 +43,7 @@ def refresh(responses: DataFrame, lake: Lake, archive_dir: str, latest_only: boo
     """
     runs = latest_runs(responses)
     scans = ingest(only_runs(responses, runs), lake)
-    files = only_runs(lake.read(LANDED_FILES), runs)
+    files = only_runs(lake.read_or_empty(LANDED_FILES), runs)
     _, verdicts, problems = run_together(
         lake.spark,
         lambda: archive_files(files, archive_dir),

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chargemart.functions.expressions import named
 from chargemart.sources.lake import Lake
 from chargemart.sources.releases import Releases
-from chargemart.warehouse.clean import MEASURES, PAIR_KEY
+from chargemart.warehouse.clean import MEASURES, PAIR_KEY, PRICE_KEY
 from chargemart.warehouse.marts import FACT, fact_charges
 
 _RELEASES = "merged_fact"
@@ -20,27 +20,25 @@ def merge_runs(clean: DataFrame, lake: Lake) -> None:
     and any number of times. The merged table takes the place of the old one only when it is complete.
     """
     releases = Releases(lake, _RELEASES)
-    values = ["run_date", *MEASURES]
-    rows = clean.selectExpr(*PAIR_KEY, *values, "array(run_date) AS run_dates", "true AS is_new")
+    rows = clean.select(*PRICE_KEY, *MEASURES, F.array("run_date").alias("run_dates"), F.lit(True).alias("is_new"))
     if stored := releases.current():
-        rows = rows.union(stored.read(FACT).selectExpr(*PAIR_KEY, *values, "run_dates", "false AS is_new"))
+        rows = rows.union(stored.read(FACT).withColumn("is_new", F.lit(False)).select(*rows.columns))
     merged = rows.groupBy(*PAIR_KEY).agg(
-        *named(
-            newest=f"max(struct(run_date, is_new, {', '.join(MEASURES)}))",
-            run_dates="sort_array(array_distinct(flatten(collect_list(run_dates))))",
-        )
+        F.max(F.struct("run_date", "is_new", *MEASURES)).alias("newest"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("run_dates")))).alias("run_dates"),
     )
     draft = releases.draft()
-    draft.replace(FACT, fact_charges(merged.selectExpr(*PAIR_KEY, "newest.*", "run_dates"), "run_dates"))
+    draft.replace(FACT, fact_charges(merged.select(*PAIR_KEY, "newest.*", "run_dates"), "run_dates"))
     releases.publish(draft)
 
 
 def merged_fact(lake: Lake) -> DataFrame:
     """The stored fact, with when each pair was first seen, in how many runs, and whether the newest run has it."""
     stored = Releases(lake, _RELEASES).require_current().read(FACT)
-    return stored.withColumn("newest_run", stored.selectExpr("max(run_date)").scalar()).selectExpr(
-        "* EXCEPT (run_dates, newest_run)",
-        "run_dates[0] AS first_run_date",
-        "CAST(array_size(run_dates) AS bigint) AS runs_seen",
-        "run_date = newest_run AS is_current",
-    )
+    newest_run = stored.agg(F.max("run_date")).scalar()
+    history = {
+        "first_run_date": F.array_min("run_dates"),
+        "runs_seen": F.array_size("run_dates").cast("bigint"),
+        "is_current": F.col("run_date") == newest_run,
+    }
+    return stored.withColumns(history).drop("run_dates")

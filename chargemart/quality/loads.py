@@ -4,47 +4,41 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from chargemart.datasets import DATASETS, RUN_KEY, SCAN_KEY
-from chargemart.functions.expressions import named
+from chargemart.operators.per_key import count_per_key
 from chargemart.sources.lake import Lake
 
 
 def stored_lineage(lake: Lake) -> DataFrame:
     """The dataset, run, time of loading and provider of every row in both raw tables; an absent table has none."""
     tables = (
-        lake.read_or_empty(dataset.table).selectExpr(
-            f"'{dataset.name}' AS dataset",
-            "_run_date AS run_date",
-            "_loaded_at AS loaded_at",
-            f"{dataset.provider_column} AS provider",
-        )
-        for dataset in DATASETS.values()
+        lake.read_or_empty(dataset.table).select(F.lit(name), "_run_date", "_loaded_at", dataset.provider_column)
+        for name, dataset in DATASETS.items()
     )
-    return reduce(DataFrame.union, tables)
+    return reduce(DataFrame.union, tables).toDF(*RUN_KEY, "loaded_at", "provider")
 
 
 def run_sizes(lineage: DataFrame) -> DataFrame:
     """The ``stored_rows`` and distinct ``providers`` of each run."""
-    providers = lineage.groupBy(*RUN_KEY, "provider").agg(*named(provider_rows="count(*)"))
-    return providers.groupBy(*RUN_KEY).agg(*named(stored_rows="sum(provider_rows)", providers="count(provider)"))
+    return lineage.groupBy(*RUN_KEY).agg(
+        F.count("*").alias("stored_rows"), F.count_distinct("provider").alias("providers")
+    )
 
 
 def reconcile(lineage: DataFrame, manifests: DataFrame) -> DataFrame:
     """Each run's stored rows against the rows that the newest manifest of each of its scans claims."""
     claimed = (
         manifests.groupBy(*SCAN_KEY)
-        .agg(*named(claimed="max(struct(ingested_at, row_count)).row_count"))
-        .selectExpr(*RUN_KEY, "claimed", "0L AS stored")
-    )
-    stored = lineage.groupBy(*RUN_KEY).agg(*named(claimed="0L", stored="count(*)"))
-    return (
-        claimed.union(stored)
+        .agg(F.max(F.struct("ingested_at", "row_count")).alias("newest"))
         .groupBy(*RUN_KEY)
-        .agg(*named(manifest_rows="sum(claimed)", stored_rows="sum(stored)"))
-        .selectExpr("*", "stored_rows - manifest_rows AS difference", "stored_rows = manifest_rows AS reconciled")
+        .agg(F.sum("newest.row_count").alias("manifest_rows"))
     )
+    runs = claimed.join(count_per_key(lineage, RUN_KEY, "stored_rows"), list(RUN_KEY), "full").fillna(0)
+    difference = F.col("stored_rows") - F.col("manifest_rows")
+    return runs.withColumns({"difference": difference, "reconciled": difference == 0})
 
 
 def unreconciled_runs(reconciliation: DataFrame) -> list[str]:
@@ -56,15 +50,16 @@ def unreconciled_runs(reconciliation: DataFrame) -> list[str]:
 
 
 def load_history(lineage: DataFrame) -> DataFrame:
-    """Each load of each run: its size, its number, how many days late it came and whether a later run overtook it."""
-    loads = lineage.groupBy(*RUN_KEY, "loaded_at").agg(*named(row_count="count(*)"))
-    later_runs = (
-        "PARTITION BY dataset ORDER BY unix_date(CAST(run_date AS date)) DESC "
-        "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    )
-    return loads.selectExpr(
+    """Each load of each run: its size, its number, how many days late it came and whether a later run overtook it.
+
+    A load stamps all its rows alike, so the windows here see one row per load.
+    """
+    run_day, loaded_at = F.col("run_date").cast("date"), F.col("loaded_at")
+    newest_first = Window.partitionBy("dataset").orderBy(F.unix_date(run_day).desc())
+    later_runs = newest_first.rangeBetween(Window.unboundedPreceding, -1)
+    return count_per_key(lineage, [*RUN_KEY, "loaded_at"], "row_count").select(
         "*",
-        "row_number() OVER (PARTITION BY dataset, run_date ORDER BY loaded_at) AS load_no",
-        "datediff(CAST(loaded_at AS date), CAST(run_date AS date)) AS days_late",
-        f"coalesce(min(loaded_at) OVER ({later_runs}) < loaded_at, false) AS out_of_order",
+        F.row_number().over(Window.partitionBy(*RUN_KEY).orderBy(loaded_at)).alias("load_no"),
+        F.datediff(loaded_at.cast("date"), run_day).alias("days_late"),
+        F.coalesce(F.min(loaded_at).over(later_runs) < loaded_at, F.lit(False)).alias("out_of_order"),
     )

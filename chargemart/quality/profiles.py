@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from chargemart.datasets import INPATIENT, Dataset
-from chargemart.functions.expressions import all_of, named
+from chargemart.datasets import INPATIENT, RAW_CHARGE_KEY, Dataset
+from chargemart.functions.expressions import all_of, sum_or_zero
 from chargemart.operators.joins import join_lookup
-
-RAW_CHARGE_KEY = ("rndrng_prvdr_ccn", "drg_cd", "_run_date")
+from chargemart.operators.per_key import count_per_key, repeated_keys
 
 # 2^14 registers give a standard error of about 0.8 percent.
 _SKETCH_BITS = 14
@@ -19,62 +19,56 @@ _SKETCHED = {"hospitals": ("rndrng_prvdr_ccn",), "drgs": ("drg_cd",), "pairs": (
 
 def profile_raw(raw: DataFrame) -> DataFrame:
     """One row with the size of the raw charges, their exact numbers of hospitals and DRGs, and their span of runs."""
+    # The least and greatest of text would make Spark sort the table; those of dates fit a hash aggregate.
+    run_date = F.col("_run_date").cast("date")
     return raw.agg(
-        *named(
-            total_rows="count(*)",
-            hospitals="count(DISTINCT rndrng_prvdr_ccn)",
-            drgs="count(DISTINCT drg_cd)",
-            min_run_date="CAST(min(CAST(_run_date AS date)) AS string)",
-            max_run_date="CAST(max(CAST(_run_date AS date)) AS string)",
-        )
+        F.count("*").alias("total_rows"),
+        F.count_distinct("rndrng_prvdr_ccn").alias("hospitals"),
+        F.count_distinct("drg_cd").alias("drgs"),
+        F.min(run_date).cast("string").alias("min_run_date"),
+        F.max(run_date).cast("string").alias("max_run_date"),
     )
 
 
 def run_summaries(raw: DataFrame) -> DataFrame:
     """Per run of the raw charges, its row count and a HyperLogLog sketch of its hospitals, DRGs and their pairs."""
 
-    def sketch(columns: Sequence[str]) -> str:
+    def sketch(columns: Sequence[str]) -> Column:
         # Sketches skip empty text, so they are fed hashes.
-        complete = all_of(f"{column} IS NOT NULL" for column in columns)
-        return f"hll_sketch_agg(if({complete}, xxhash64({', '.join(columns)}), NULL), {_SKETCH_BITS})"
+        return F.hll_sketch_agg(F.when(all_of(map(F.isnotnull, columns)), F.xxhash64(*columns)), _SKETCH_BITS)
 
-    sketches = {name: sketch(columns) for name, columns in _SKETCHED.items()}
-    return raw.groupBy(*named(run_date="_run_date")).agg(*named(total_rows="count(*)", **sketches))
+    return raw.groupBy(F.col("_run_date").alias("run_date")).agg(
+        F.count("*").alias("total_rows"), *(sketch(columns).alias(name) for name, columns in _SKETCHED.items())
+    )
 
 
 def approximate_profile(summaries: DataFrame) -> DataFrame:
     """The estimates of each run in :func:`run_summaries`, and under a null run date those of all runs together."""
     overall = summaries.agg(
-        *named(total_rows="coalesce(sum(total_rows), 0)", **{name: f"hll_union_agg({name})" for name in _SKETCHED})
+        sum_or_zero("total_rows").alias("total_rows"), *(F.hll_union_agg(name).alias(name) for name in _SKETCHED)
     )
-    return summaries.unionByName(overall, allowMissingColumns=True).selectExpr(
-        "run_date", "total_rows", *(f"hll_sketch_estimate({name}) AS {name}" for name in _SKETCHED)
+    return summaries.unionByName(overall, allowMissingColumns=True).select(
+        "run_date", "total_rows", *(F.hll_sketch_estimate(name).alias(name) for name in _SKETCHED)
     )
 
 
 def column_profile(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """Nulls, blanks, distinct values and the greatest length of every source column, per run."""
-    values = (
-        raw.unpivot("_run_date", list(dataset.columns), "column_name", "value")
-        .groupBy("_run_date", "column_name", "value")
-        .agg(*named(occurrences="count(*)"))
-    )
-    return values.groupBy(*named(table_name=f"'{dataset.table}'", run_date="_run_date"), "column_name").agg(
-        *named(
-            row_count="sum(occurrences)",
-            null_count="sum(if(value IS NULL, occurrences, 0))",
-            blank_count="sum(if(trim(value) = '', occurrences, 0))",
-            distinct_count="count(value)",
-            max_length="max(length(value))",
+    cells = raw.unpivot(F.col("_run_date").alias("run_date"), list(dataset.columns), "column_name", "value")
+    occurrences = F.col("occurrences")
+    return (
+        count_per_key(cells, cells.columns, "occurrences")
+        .groupBy(F.lit(dataset.table).alias("table_name"), "run_date", "column_name")
+        .agg(
+            F.sum(occurrences).alias("row_count"),
+            sum_or_zero(F.when(F.isnull("value"), occurrences)).alias("null_count"),
+            sum_or_zero(F.when(F.trim("value") == "", occurrences)).alias("blank_count"),
+            F.count("value").alias("distinct_count"),
+            F.max(F.length("value")).alias("max_length"),
         )
     )
 
 
-def repeated_keys(rows: DataFrame, keys: Sequence[str] = RAW_CHARGE_KEY) -> DataFrame:
-    """The keys that have more than one row, with their ``row_count``; null is a value."""
-    return rows.groupBy(*keys).agg(*named(row_count="count(*)")).where("row_count > 1")
-
-
 def duplicate_keys(rows: DataFrame, keys: Sequence[str] = RAW_CHARGE_KEY, n: int = 10) -> DataFrame:
     """The first ``n`` repeated keys, as a quick look after a load."""
     return repeated_keys(rows, keys).orderBy(*keys).limit(n)
@@ -85,13 +79,13 @@ def conflicting_keys(raw: DataFrame) -> DataFrame:
 
     Repeats are found on the keys alone, so only the few rows behind them are compared in full.
     """
+    versions = F.count_distinct(F.struct(*INPATIENT.columns))
     return (
-        join_lookup(raw, repeated_keys(raw), RAW_CHARGE_KEY)
+        join_lookup(raw, repeated_keys(raw, RAW_CHARGE_KEY), RAW_CHARGE_KEY)
         .groupBy(*RAW_CHARGE_KEY, "row_count")
         .agg(
-            *named(
-                versions=f"count(DISTINCT struct({', '.join(INPATIENT.columns)}))", loads="count(DISTINCT _loaded_at)"
-            )
+            versions.alias("versions"),
+            (versions > 1).alias("conflicting"),
+            F.count_distinct("_loaded_at").alias("loads"),
         )
-        .selectExpr(*RAW_CHARGE_KEY, "row_count", "versions", "versions > 1 AS conflicting", "loads")
     )

@@ -85,6 +85,12 @@ def dimension_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return violations.dimension_fanout(models.fact, dimensions)
 
 
+def damaged_provider_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hospital ids in the charges that lost their rating to a stray space or to dropped leading zeros."""
+    models = Models.of(spark, data_dir)
+    return violations.damaged_provider_keys(models.stage_charges, models.stage_hospitals)
+
+
 def profile_raw_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-row sanity check of the raw charges."""
     return profiles.profile_raw(Lake(spark, data_dir).raw_charges())

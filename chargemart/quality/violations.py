@@ -2,57 +2,62 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from chargemart.functions.expressions import any_of, literal, named
+from chargemart.functions.expressions import sum_or_zero
+from chargemart.functions.labels import repaired_ccn
+from chargemart.operators.per_key import count_per_key, repeated_keys
 from chargemart.quality.rules import Rule
 from chargemart.warehouse.staging import Staging
 
 
+def _once_per_fault(rows: DataFrame, faults: Iterable[tuple[Column, str, Column]]) -> DataFrame:
+    """Each row once per fault whose condition it meets, with that fault's ``column_name`` and ``bad_value``."""
+    entries = (
+        F.struct(condition.alias("_found"), F.lit(column).alias("column_name"), value.alias("bad_value"))
+        for condition, column, value in faults
+    )
+    return rows.select("*", F.inline(F.array(*entries))).where("_found").drop("_found")
+
+
 def failing_rows(rows: DataFrame, rules: Sequence[Rule], value_type: str = "string") -> DataFrame:
     """Each row once per row-level rule it breaks, with that rule's ``column_name`` and ``bad_value``; one scan."""
-    entries = ", ".join(
-        f"{rule.condition}, {literal(rule.column)}, try_cast(`{rule.column}` AS {value_type})" for rule in rules
-    )
-    return (
-        rows.where(any_of(rule.condition for rule in rules))
-        .selectExpr("*", f"stack({len(rules)}, {entries}) AS (_broken, column_name, bad_value)")
-        .where("_broken")
-        .drop("_broken")
-    )
+
+    def fault(rule: Rule) -> tuple[Column, str, Column]:
+        broken = rule.condition()
+        return broken, rule.column, F.when(broken, F.col(rule.column).try_cast(value_type))
+
+    return _once_per_fault(rows, map(fault, rules))
 
 
 def failing_values(tables: Mapping[str, DataFrame], rules: Sequence[Rule], value_column: str) -> DataFrame:
     """The values that break value-level rules, as text in ``value_column``, with their table, column and count."""
-    listings = (
-        rule.violations(tables[rule.table]).selectExpr(
-            f"{literal(rule.table)} AS table_name",
-            f"{literal(rule.column)} AS column_name",
-            f"CAST(`{rule.column}` AS string) AS {value_column}",
+
+    def listing(rule: Rule) -> DataFrame:
+        return rule.violations(tables[rule.table]).select(
+            F.lit(rule.table).alias("table_name"),
+            F.lit(rule.column).alias("column_name"),
+            F.col(rule.column).cast("string").alias(value_column),
             "occurrences",
         )
-        for rule in rules
-    )
-    return reduce(DataFrame.union, listings)
+
+    return reduce(DataFrame.union, map(listing, rules))
 
 
 def unreadable_values(raw: DataFrame, staging: Staging) -> DataFrame:
     """Each text of a raw table that cannot be typed, exactly as stored, counted per column and run."""
-    entries = ", ".join(f"{test}, '{column}', {column}" for column, test in staging.number_tests.items())
-    return (
-        raw.where(f"NOT {staging.readable}")
-        .selectExpr(
-            f"'{staging.dataset.table}' AS table_name",
-            "_run_date AS run_date",
-            f"stack({len(staging.number_tests)}, {entries}) AS (readable, column_name, raw_value)",
-        )
-        .where("NOT readable")
-        .groupBy("table_name", "column_name", "run_date", "raw_value")
-        .agg(*named(occurrences="count(*)"))
+    faults = ((~is_readable, column, F.col(column)) for column, is_readable in staging.number_tests().items())
+    values = _once_per_fault(raw.where(~staging.is_usual()), faults).select(
+        F.lit(staging.dataset.table).alias("table_name"),
+        "column_name",
+        F.col("_run_date").alias("run_date"),
+        F.col("bad_value").alias("raw_value"),
     )
+    return count_per_key(values, values.columns, "occurrences")
 
 
 def dimension_fanout(fact: DataFrame, dimensions: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
@@ -60,23 +65,39 @@ def dimension_fanout(fact: DataFrame, dimensions: Mapping[str, tuple[DataFrame,
 
     ``dimensions`` maps a name to the table and its key column. The fact is scanned once for all of them.
     """
-    repeated = reduce(
-        DataFrame.union,
-        (
-            rows.groupBy(*named(dimension=literal(name), key_value=key))
-            .agg(*named(dimension_rows="count(*)"))
-            .where("dimension_rows > 1")
-            for name, (rows, key) in dimensions.items()
-        ),
+    key = ["dimension", "key_value"]
+    repeated = (
+        repeated_keys(rows.select(F.lit(name), column).toDF(*key), key) for name, (rows, column) in dimensions.items()
     )
-    keys = ", ".join(f"{literal(name)}, {key}" for name, (_, key) in dimensions.items())
+    foreign_keys = [F.col(column).alias(name) for name, (_, column) in dimensions.items()]
     facts = (
-        fact.selectExpr(f"stack({len(dimensions)}, {keys}) AS (dimension, key_value)", "total_discharges")
-        .groupBy("dimension", "key_value")
-        .agg(*named(fact_rows="count(*)", discharges="coalesce(sum(total_discharges), 0)"))
+        fact.unpivot("total_discharges", foreign_keys, *key)
+        .groupBy(*key)
+        .agg(F.count("*").alias("fact_rows"), sum_or_zero("total_discharges").alias("discharges"))
+    )
+    extra_copies = F.col("row_count") - 1
+    return facts.join(reduce(DataFrame.union, repeated), key).select(
+        *key,
+        F.col("row_count").alias("dimension_rows"),
+        "fact_rows",
+        (F.col("fact_rows") * extra_copies).alias("extra_rows"),
+        (F.col("discharges") * extra_copies).alias("extra_discharges"),
+    )
+
+
+def damaged_provider_keys(charges: DataFrame, hospitals: DataFrame) -> DataFrame:
+    """The ids in staged charges that match no listed hospital, but would once spaces and leading zeros are put right.
+
+    Keys compare exactly everywhere else, so each of these shows up as an extra hospital without a rating.
+    """
+    billing = charges.groupBy("provider_ccn").agg(
+        F.count("*").alias("charge_rows"), sum_or_zero("total_discharges").alias("total_discharges")
     )
-    return repeated.join(facts, ["dimension", "key_value"]).selectExpr(
-        "* EXCEPT (discharges)",
-        "fact_rows * (dimension_rows - 1) AS extra_rows",
-        "discharges * (dimension_rows - 1) AS extra_discharges",
+    listed = hospitals.select(F.col("provider_ccn").alias("listed_ccn"), "hospital_name")
+    return (
+        billing.withColumn("listed_ccn", repaired_ccn(F.col("provider_ccn")))
+        .where("listed_ccn != provider_ccn")
+        .join(hospitals, "provider_ccn", "left_anti")
+        .join(listed, "listed_ccn")
+        .select("provider_ccn", "listed_ccn", "hospital_name", "charge_rows", "total_discharges")
     )

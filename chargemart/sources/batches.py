@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chargemart.operators.per_key import top_per_key
-from chargemart.sources.lake import Lake
+from chargemart.sources.lake import Lake, parquet_writer
 
 
 @dataclass(frozen=True)
@@ -27,19 +28,19 @@ class BatchTable:
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store one batch and return it as read back."""
         folder = f"{self.lake.path(self.name)}/batch_id={batch_id}"
-        rows.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", list(self.partition_by))
+        parquet_writer(rows, self.partition_by).parquet(folder, mode="overwrite")
         return self.lake.spark.read.schema(self.schema).parquet(folder)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before the given one, with their ``batch_id``."""
         rows = self.lake.read_or_empty(self.name, f"{self.schema}, batch_id bigint")
-        return rows if before is None else rows.where(f"batch_id < {before}")
+        return rows if before is None else rows.where(F.col("batch_id") < before)
 
-    def current(self, keys: Sequence[str], before: int | None = None) -> DataFrame:
+    def current(self, keys: Sequence[str]) -> DataFrame:
         """The row that each key was given last."""
-        return newest_batch(self.read(before), keys)
+        return newest_batch(self.read(), keys)
 
 
 def newest_batch(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Of rows read from a keyed :class:`BatchTable`, the last one written for each key."""
-    return top_per_key(rows, keys, ["batch_id DESC"], 1, "_age").drop("_age", "batch_id")
+    return top_per_key(rows, keys, [F.desc("batch_id")], 1, "_age").drop("_age", "batch_id")

@@ -10,10 +10,11 @@ from urllib.parse import unquote, urlsplit
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chargemart.datasets import Dataset
 from chargemart.errors import RowCountError, SettingError
-from chargemart.functions.expressions import is_in
+from chargemart.operators.runs import rows_per_run
 from chargemart.session import is_local
 from chargemart.sources.paths import to_uri
 
@@ -48,7 +49,8 @@ class Database:
 
     def create_table(self, dataset: Dataset) -> None:
         """Create the dataset's table unless it can already be read."""
-        types = dict.fromkeys(dataset.raw_columns, self._text_type) | {"_run_date": "VARCHAR(10)", "_slice": "VARCHAR(10)"}
+        labels = dict.fromkeys(["_run_date", "_slice"], "VARCHAR(10)")
+        types = dict.fromkeys(dataset.raw_columns, self._text_type) | labels
         columns = ", ".join(f'"{name}" {column_type}' for name, column_type in types.items())
         with self._connect() as connection, closing(connection.createStatement()) as statement:
             try:
@@ -65,8 +67,8 @@ class Database:
 
     def append(self, dataset: Dataset, raw: DataFrame) -> None:
         """Insert raw rows in batches, one transaction per task."""
-        its_slice = f"CAST(pmod(monotonically_increasing_id(), {self.connections}) AS string) AS _slice"
-        writer = raw.selectExpr(*dataset.raw_columns, its_slice).write
+        its_slice = (F.monotonically_increasing_id() % self.connections).cast("string")
+        writer = raw.select(*dataset.raw_columns, its_slice.alias("_slice")).write
         writer.options(batchsize=BATCH_ROWS, numPartitions=self.connections)
         writer.jdbc(self.url, dataset.table, "append", dict(self.properties))
 
@@ -90,14 +92,14 @@ class Database:
         the runs concerned are written again; a count that stays wrong is an error.
         """
         self.create_table(dataset)
-        expected = dict(raw.groupBy("_run_date").count().collect())
+        expected = rows_per_run(raw)
         pending, stored = sorted(expected), {}
         for _ in range(_WRITE_ATTEMPTS):
             if not pending:
                 break
             log.info("writing runs %s to %s", ", ".join(pending), dataset.table)
             self._delete_runs(dataset, pending)
-            self.append(dataset, raw.where(is_in("_run_date", pending)))
+            self.append(dataset, raw.where(F.col("_run_date").isin(pending)))
             stored = self.run_counts(dataset)
             pending = [run_date for run_date in pending if stored.get(run_date, 0) != expected[run_date]]
         if pending:

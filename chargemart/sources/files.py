@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
+from chargemart.session import spread
 from chargemart.sources.paths import to_uri
 
 _BATCH_BYTES = 16 * 1024 * 1024
@@ -35,21 +36,16 @@ def _under(root: str, key: str) -> str:
 
 def _put(file_system: fs.FileSystem, path: str, content: pa.Buffer) -> None:
     """Store one file so that readers see all of it or none. Object stores do so by themselves."""
-    has_folders = file_system.type_name in ("local", "hdfs")
-    draft = f"{path}.{uuid.uuid4().hex}.tmp" if has_folders else path
+    has_folders, folder = file_system.type_name in ("local", "hdfs"), posixpath.dirname(path)
+    draft = f"{folder}/.{uuid.uuid4().hex}.tmp" if has_folders else path
     if has_folders:
-        file_system.create_dir(posixpath.dirname(path))
+        file_system.create_dir(folder)
     with file_system.open_output_stream(draft, compression=None) as stream:
         stream.write(content)
     if has_folders:
         file_system.move(draft, path)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out to all cores. For small rows that each stand for much work, which Spark would keep together."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
-
-
 def write_files(files: DataFrame, root: str) -> int:
     """Store each row's binary ``content`` as ``root/key``, over any file of that name, and return their number.
 

@@ -7,17 +7,27 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from chargemart.datasets import HOSPITAL_INFO, INPATIENT, SCHEMAS
+from chargemart.datasets import HOSPITAL_INFO, INPATIENT, PAGE_TEXT_COLUMNS, SCHEMAS
+from chargemart.errors import LayoutError
 from chargemart.session import shared_folder
 from chargemart.sources import paths
 
 # Keeps one micro-batch of a long backlog to a size that a restart can afford to redo.
 _BYTES_PER_BATCH = 512 * 1024**3
 
+# Parquet's defaults assume small values. With pages of a few megabytes they would make row groups that a task
+# must unpack into a gigabyte of memory.
+_PAGE_TEXT_OPTIONS = {
+    "parquet.block.size": 16 * 1024**2,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 16,
+    **{f"parquet.enable.dictionary#{column}": False for column in PAGE_TEXT_COLUMNS},
+}
+
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows of bookkeeping as a DataFrame, handed over through Arrow so that no Python worker starts."""
@@ -26,9 +36,15 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def parquet_writer(rows: DataFrame, partition_by: Sequence[str], overwrite_mode: str = "static") -> DataFrameWriter:
+    """A writer that suits ``rows``, and overwrites as ``overwrite_mode`` says whatever the session's default."""
+    options = _PAGE_TEXT_OPTIONS if set(rows.columns) & set(PAGE_TEXT_COLUMNS) else {}
+    return rows.write.partitionBy(*partition_by).options(partitionOverwriteMode=overwrite_mode, **options)
+
+
 @dataclass(frozen=True)
 class Lake:
-    """Named tables under ``root``."""
+    """Named tables under ``root``. Each table may have one writer at a time."""
 
     spark: SparkSession
     root: str
@@ -53,10 +69,12 @@ class Lake:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.path(table))
 
-    def read_or_empty(self, table: str, schema: str | StructType | None = None) -> DataFrame:
-        """Like :meth:`read`, with no rows if the table has not been written yet."""
-        schema = schema or SCHEMAS[table]
-        return self.read(table, schema) if self.exists(table) else small_table(self.spark, [], schema)
+    def read_or_empty(self, table: str, schema: str | None = None) -> DataFrame:
+        """Like :meth:`read`, with the columns in their declared order and no rows if the table is not there yet."""
+        declared = StructType.fromDDL(schema or SCHEMAS[table])
+        if not self.exists(table):
+            return small_table(self.spark, [], declared)
+        return self.read(table, declared).select(*declared.names)
 
     def raw_charges(self) -> DataFrame:
         return self.read(INPATIENT.table)
@@ -73,30 +91,33 @@ class Lake:
             location = self.folder("{" + table + "}.parquet")
         return self.spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(location)
 
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` in place of the table's earlier version, and return them as read back."""
-        rows.write.option("partitionOverwriteMode", "static").parquet(self.path(table), "overwrite", list(partition_by))
-        stored = self.read(table, rows.schema)
-        return stored.selectExpr(*rows.columns) if partition_by else stored
+        parquet_writer(rows, ()).parquet(self.path(table), mode="overwrite")
+        return self.read(table, rows.schema)
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add ``rows`` to the table, creating it if absent."""
-        rows.write.parquet(self.path(table), "append", list(partition_by))
+        parquet_writer(rows, partition_by).parquet(self.path(table), mode="append")
 
     def replace_partitions(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str], partitions: Iterable[Sequence[str]]
+        self, table: str, rows: DataFrame, partition_by: Sequence[str], even_if_empty: Iterable[Sequence[str]] = ()
     ) -> None:
-        """Make ``rows`` the whole content of ``partitions`` and keep all others, creating the table if absent.
+        """Make ``rows`` the whole content of their partitions and keep all others, creating the table if absent.
 
         Spark stages the new files and swaps them in when the job commits, so a job that is stopped leaves no
-        partition half written. It does not touch a partition that gets no rows; those are overwritten as empty.
+        partition half written. It does not touch a partition that gets no rows; those named in ``even_if_empty``
+        are then overwritten as empty.
         """
-        folders = [
-            "/".join([self.path(table), *(f"{name}={value}" for name, value in zip(partition_by, values, strict=True))])
-            for values in partitions
-        ]
-        old_files = {folder: paths.any_file_in(self.spark, folder) for folder in folders}
-        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.path(table), "overwrite", list(partition_by))
+        location = self.path(table)
+        if paths.any_data_file(self.spark, location):
+            raise LayoutError(f"{location} is not partitioned by {', '.join(partition_by)}; write to a new folder")
+        folders = (
+            "/".join([location, *(f"{name}={value}" for name, value in zip(partition_by, values, strict=True))])
+            for values in even_if_empty
+        )
+        old_files = {folder: paths.any_data_file(self.spark, folder) for folder in folders}
+        parquet_writer(rows, partition_by, "dynamic").parquet(location, mode="overwrite")
         for folder, old_file in old_files.items():
             if old_file and paths.exists(self.spark, old_file):
-                rows.drop(*partition_by).limit(0).write.parquet(folder, "overwrite")
+                rows.drop(*partition_by).limit(0).write.parquet(folder, mode="overwrite")

@@ -2,31 +2,37 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _located(spark: SparkSession, path: str):
+def _located(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     file_system, hadoop_path = _located(spark, path)
     return file_system.exists(hadoop_path)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at ``path``."""
     file_system, hadoop_path = _located(spark, path)
     return file_system.isFile(hadoop_path)
 
 
-def any_file_in(spark: SparkSession, folder: str) -> str | None:
-    """The path of one entry of ``folder``, or none if it is empty or absent."""
-    file_system, hadoop_path = _located(spark, folder)
-    if not file_system.exists(hadoop_path):
-        return None
-    entries = file_system.listStatusIterator(hadoop_path)
-    return entries.next().getPath().toString() if entries.hasNext() else None
+def any_data_file(spark: SparkSession, path: str) -> str | None:
+    """One file that Spark would read, at ``path`` or directly inside it, if there is any."""
+    file_system, hadoop_path = _located(spark, path)
+    if file_system.exists(hadoop_path):
+        entries = file_system.listStatusIterator(hadoop_path)
+        while entries.hasNext():
+            entry = entries.next()
+            if entry.isFile() and not entry.getPath().getName().startswith(("_", ".")):
+                return entry.getPath().toString()
+    return None
 
 
 def to_uri(spark: SparkSession, path: str) -> str:

@@ -13,19 +13,28 @@ from urllib.error import HTTPError
 from urllib.parse import urlencode, urlsplit
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chargemart.datasets import API_RESPONSES, SCAN_KEY, SCHEMAS
-from chargemart.functions.expressions import is_in
 
 # Rate limits and passing server faults. Like a timeout, which has no status, they are worth another try.
 RETRYABLE_STATUSES = (429, 500, 502, 503, 504)
-IS_RETRYABLE = f"(http_status IS NULL OR {is_in('http_status', RETRYABLE_STATUSES)})"
 MAX_RETRIES = 5
 
 
+def succeeded() -> Column:
+    """Whether a logged response has status 200, whatever its body."""
+    return F.col("http_status") == 200
+
+
+def is_retryable() -> Column:
+    """Whether a logged response is worth another try."""
+    return F.isnull("http_status") | F.col("http_status").isin(*RETRYABLE_STATUSES)
+
+
 class Reply(NamedTuple):
     """What one attempt brought back; nothing at all after a timeout or a broken connection."""
 
@@ -90,5 +99,5 @@ class PageClient:
                 for page in batch.to_pylist():
                     yield pa.RecordBatch.from_pylist(list(self.attempts(page)), arrow_schema)
 
-        response_id = f"xxhash64({', '.join(SCAN_KEY)}, page_offset, attempt, received_at)"
-        return pages.mapInArrow(fetch, schema).selectExpr(f"{response_id} AS response_id", "*")
+        response_id = F.xxhash64(*SCAN_KEY, "page_offset", "attempt", "received_at")
+        return pages.mapInArrow(fetch, schema).select(response_id.alias("response_id"), "*")

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chargemart.datasets import INPATIENT, SCHEMAS
-from chargemart.functions.expressions import named
+from chargemart.operators.per_key import count_per_key
 from chargemart.session import run_together
 from chargemart.sources.batches import BatchTable
 from chargemart.sources.lake import Lake
 from chargemart.streaming.runner import catch_up
-from chargemart.warehouse.clean import VERDICT, passing_charges
+from chargemart.warehouse.clean import PASSED, charge_verdict
 from chargemart.warehouse.staging import CHARGES
 
 
@@ -28,17 +29,17 @@ class ChargeChecks:
         catch_up(raw, self.lake, "charge_checks", self._sort_out)
 
     def _sort_out(self, raw: DataFrame, batch_id: int) -> None:
-        failing = raw.selectExpr("*", f"{VERDICT} AS verdict").where("verdict != 'passed'")
+        judged, has_passed = raw.withColumn("verdict", charge_verdict()), F.col("verdict") == PASSED
         passed, quarantined = run_together(
             self.lake.spark,
-            lambda: self.passed.write(passing_charges(raw), batch_id),
-            lambda: self.quarantine.write(failing, batch_id),
+            lambda: self.passed.write(CHARGES.convert(judged.where(has_passed)), batch_id),
+            lambda: self.quarantine.write(judged.where(~has_passed), batch_id),
         )
-        verdicts = passed.selectExpr("CAST(run_date AS string) AS run_date", "'passed' AS verdict").union(
-            quarantined.select("_run_date", "verdict")
+        verdicts = quarantined.select(F.col("_run_date").alias("run_date"), "verdict").union(
+            passed.select(F.col("run_date").cast("string"), F.lit(PASSED))
         )
-        self._counts.write(verdicts.groupBy("run_date", "verdict").agg(*named(row_count="count(*)")), batch_id)
+        self._counts.write(count_per_key(verdicts, verdicts.columns, "row_count"), batch_id)
 
     def counts(self) -> DataFrame:
         """The rows seen so far, per run and verdict."""
-        return self._counts.read().groupBy("run_date", "verdict").agg(*named(row_count="sum(row_count)"))
+        return self._counts.read().groupBy("run_date", "verdict").agg(F.sum("row_count").alias("row_count"))

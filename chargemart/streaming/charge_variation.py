@@ -5,14 +5,16 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chargemart.functions.expressions import is_in, named
 from chargemart.functions.labels import rating_tier
-from chargemart.functions.money import rounded_ratio
+from chargemart.functions.money import rounded_mean
+from chargemart.operators.joins import join_lookup
 from chargemart.operators.runs import run_dates
 from chargemart.sources.batches import BatchTable
 from chargemart.sources.lake import Lake
 from chargemart.streaming.runner import catch_up
+from chargemart.warehouse.clean import CHARGE, PAIR_KEY
 from chargemart.warehouse.staging import CHARGES
 
 REPORT_BY_RUN = "charge_variation_by_run"
@@ -21,49 +23,28 @@ _REPORT_SCHEMA = (
     "total_discharges bigint, avg_charge decimal(12,2), min_charge decimal(12,2), max_charge decimal(12,2)"
 )
 _SEEN_SCHEMA = (
-    "digest binary, provider_ccn string, drg_code string, state string, discharges int, charge decimal(12,2), "
-    "run_date date"
+    "digest binary, provider_ccn string, drg_code string, state string, total_discharges int, "
+    "avg_submitted_charge decimal(12,2), run_date date"
 )
 
 
 def _fingerprinted(raw: DataFrame) -> DataFrame:
-    """Readable rows with both keys, narrowed to what the report needs; a digest stands for the whole staged row."""
-    staged = CHARGES.typed(raw).where("provider_ccn IS NOT NULL AND drg_code IS NOT NULL")
-    return staged.selectExpr(
-        f"unhex(sha2(to_json(array({', '.join(f'CAST({c} AS string)' for c in CHARGES.columns)})), 256)) AS digest",
-        "provider_ccn",
-        "drg_code",
-        "provider_state AS state",
-        "total_discharges AS discharges",
-        "avg_submitted_charge AS charge",
-        "run_date",
-    )
+    """Readable rows with both keys, narrowed to what the report needs; a digest stands for the other columns."""
+    staged = CHARGES.typed(raw).dropna(subset=PAIR_KEY).withColumnRenamed("provider_state", "state")
+    kept = [*PAIR_KEY, "state", "total_discharges", CHARGE, "run_date"]
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*staged.drop(*kept).columns)), 256))
+    return staged.select(digest.alias("digest"), *kept)
 
 
 def _report(rows: DataFrame, hospitals: DataFrame) -> DataFrame:
-    """Distinct rows are totalled per hospital before they meet its tier, so a busy hospital is no hot join key."""
-    cell = ["run_date", "drg_code", "state"]
-    by_hospital = rows.groupBy(*cell, "provider_ccn").agg(
-        *named(
-            discharges="sum(discharges)",
-            charged="sum(charge)",
-            charges="count(charge)",
-            least_charge="min(charge)",
-            greatest_charge="max(charge)",
-        )
-    )
-    return (
-        by_hospital.join(hospitals.select("provider_ccn", "overall_rating"), "provider_ccn", "left")
-        .groupBy(*cell, *named(rating_tier=rating_tier("overall_rating")))
-        .agg(
-            *named(
-                hospital_count="count(*)",
-                total_discharges="sum(discharges)",
-                avg_charge=rounded_ratio("sum(charged)", "sum(charges)"),
-                min_charge="min(least_charge)",
-                max_charge="max(greatest_charge)",
-            )
-        )
+    rated = join_lookup(rows, hospitals.select("provider_ccn", "overall_rating"), ["provider_ccn"], "left")
+    tier = rating_tier(F.col("overall_rating")).alias("rating_tier")
+    return rated.groupBy("run_date", "drg_code", "state", tier).agg(
+        F.count_distinct("provider_ccn").alias("hospital_count"),
+        F.sum("total_discharges").alias("total_discharges"),
+        rounded_mean(CHARGE).alias("avg_charge"),
+        F.min(CHARGE).alias("min_charge"),
+        F.max(CHARGE).alias("max_charge"),
     )
 
 
@@ -80,9 +61,9 @@ class ChargeVariation:
 
     def _update(self, hospitals: DataFrame, rows: DataFrame, batch_id: int) -> None:
         runs = run_dates(self._seen.write(rows, batch_id), "run_date")
-        report = _report(self._seen.read().where(is_in("run_date", runs)).drop("batch_id").distinct(), hospitals)
-        self.lake.replace_partitions(REPORT_BY_RUN, report, ["run_date"], [(run_date,) for run_date in runs])
+        distinct = self._seen.read().where(F.col("run_date").isin(runs)).drop("batch_id").distinct()
+        self.lake.replace_partitions(REPORT_BY_RUN, _report(distinct, hospitals), ["run_date"])
 
     def report(self) -> DataFrame:
         """The stored report: one row per run, DRG, state and rating tier."""
-        return self.lake.read_or_empty(REPORT_BY_RUN, _REPORT_SCHEMA).selectExpr("run_date", "* EXCEPT (run_date)")
+        return self.lake.read_or_empty(REPORT_BY_RUN, _REPORT_SCHEMA)

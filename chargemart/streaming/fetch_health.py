@@ -5,21 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargemart.functions.expressions import named
+from chargemart.functions.expressions import sum_or_zero
 from chargemart.sources.batches import BatchTable
 from chargemart.sources.lake import Lake
-from chargemart.sources.web import IS_RETRYABLE
+from chargemart.sources.web import is_retryable, succeeded
 from chargemart.streaming.runner import catch_up
 
-_MEASURES = {
-    "responses": "count(*)",
-    "succeeded": "count_if(http_status = 200)",
-    "retryable": f"count_if({IS_RETRYABLE})",
-    "refused": f"count_if(http_status != 200 AND NOT {IS_RETRYABLE})",
-    "retries": "count_if(attempt > 1)",
-    "body_bytes": "coalesce(sum(body_size), 0)",
-}
-_SCHEMA = "dataset string, window_start timestamp, " + ", ".join(f"{measure} bigint" for measure in _MEASURES)
+_SCHEMA = (
+    "dataset string, window_start timestamp, responses bigint, succeeded bigint, retryable bigint, refused bigint, "
+    "retries bigint, body_bytes bigint"
+)
 
 
 class FetchHealth:
@@ -36,16 +31,24 @@ class FetchHealth:
 
     def catch_up(self, responses: DataFrame) -> None:
         """Process the rows of a stream of responses that have not been seen yet."""
-        sized = responses.selectExpr(
-            "response_id", "dataset", "received_at", "attempt", "http_status", "octet_length(body) AS body_size"
+        sized = responses.select(
+            "response_id", "dataset", "received_at", "attempt", "http_status", F.octet_length("body").alias("body_size")
         )
         if self.max_lateness:
             sized = sized.withWatermark("received_at", self.max_lateness)
         windows = (
             sized.dropDuplicates(["response_id", "received_at"])
             .groupBy("dataset", F.window("received_at", "5 minutes"))
-            .agg(*named(**_MEASURES))
-            .selectExpr("dataset", "window.start AS window_start", *_MEASURES)
+            .agg(
+                F.count("*").alias("responses"),
+                F.count_if(succeeded()).alias("succeeded"),
+                F.count_if(is_retryable()).alias("retryable"),
+                F.count_if(~succeeded() & ~is_retryable()).alias("refused"),
+                F.count_if(F.col("attempt") > 1).alias("retries"),
+                sum_or_zero("body_size").alias("body_bytes"),
+            )
+            .withColumn("window_start", F.col("window.start"))
+            .drop("window")
         )
         catch_up(windows, self.lake, self._windows.name, self._windows.write, "update")
 

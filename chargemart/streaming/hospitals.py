@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chargemart.datasets import HOSPITAL_INFO, SCHEMAS
-from chargemart.functions.expressions import named
 from chargemart.functions.labels import rating_tier
 from chargemart.session import run_together
 from chargemart.sources.batches import BatchTable
@@ -28,13 +28,13 @@ class LatestHospitals:
         """Process the rows of a stream of raw hospital rows that have not been seen yet."""
         attributes = [column for column in HOSPITALS.columns if column != "provider_ccn"]
         # The order in which staging picks a row: newest run, then least file name, then least attributes.
-        precedence = f"struct(-unix_date(run_date) AS age, _source_file, {', '.join(attributes)})"
+        precedence = F.struct((-F.unix_date("run_date")).alias("age"), "_source_file", *attributes)
         winners = (
             HOSPITALS.typed(raw, "_source_file")
             .groupBy("provider_ccn")
-            .agg(*named(winner=f"min({precedence})"))
-            .selectExpr("provider_ccn", *(f"winner.{column}" for column in attributes))
-            .selectExpr("*", f"{rating_tier('overall_rating')} AS rating_tier")
+            .agg(F.min(precedence).alias("winner"))
+            .select("provider_ccn", *(f"winner.{column}" for column in attributes))
+            .withColumn("rating_tier", rating_tier(F.col("overall_rating")))
         )
         run_together(
             self.lake.spark,

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chargemart.datasets import LANDED_FILES, RUN_KEY, SCAN_KEY
-from chargemart.functions.expressions import named
 from chargemart.ingest.audit import FILE_FACTS_SCHEMA, file_facts, folder_statuses
 from chargemart.ingest.load import LOAD_LOG, LOAD_LOG_SCHEMA, load_runs
 from chargemart.operators.per_key import latest_per_key
@@ -37,26 +37,24 @@ class LandingProgress:
         runs = runs_in(self._facts.write(facts, batch_id))
         known = only_runs(self._facts.read(), runs)
         newest = latest_per_key(known, [*SCAN_KEY, "file_name"], "modified_at")
+        is_ok = F.col("status") == "ok"
         progress = (
-            folder_statuses(newest, modified_at="max(modified_at)")
+            folder_statuses(newest, F.max("modified_at").alias("modified_at"))
             .groupBy(*RUN_KEY)
             .agg(
-                *named(
-                    folders="count(*)",
-                    ok_folders="count_if(status = 'ok')",
-                    page_count="sum(page_count)",
-                    record_count="sum(record_count)",
-                    ready="every(status = 'ok')",
-                    last_modified_at="max(modified_at)",
-                )
+                F.count("*").alias("folders"),
+                F.count_if(is_ok).alias("ok_folders"),
+                F.sum("page_count").alias("page_count"),
+                F.sum("record_count").alias("record_count"),
+                F.bool_and(is_ok).alias("ready"),
+                F.max("modified_at").alias("last_modified_at"),
             )
         )
-        self.lake.replace_partitions(PROGRESS, progress, RUN_KEY, runs)
+        self.lake.replace_partitions(PROGRESS, progress, RUN_KEY)
 
     def progress(self) -> DataFrame:
         """The stored table: for each run, how much has landed and whether it is ``ready`` to load."""
-        stored = self.lake.read_or_empty(PROGRESS, _PROGRESS_SCHEMA)
-        return stored.selectExpr(*RUN_KEY, f"* EXCEPT ({', '.join(RUN_KEY)})")
+        return self.lake.read_or_empty(PROGRESS, _PROGRESS_SCHEMA)
 
 
 class RunLoader:
@@ -80,6 +78,5 @@ class RunLoader:
     def outcomes(self) -> DataFrame:
         """The latest outcome of every announced run, with the rows and providers now stored for it."""
         latest = latest_per_key(self.lake.read_or_empty(LOAD_LOG, LOAD_LOG_SCHEMA), RUN_KEY, "loaded_at")
-        return latest.join(run_sizes(stored_lineage(self.lake)), list(RUN_KEY), "left").selectExpr(
-            *RUN_KEY, "outcome", "coalesce(stored_rows, 0) AS stored_rows", "coalesce(providers, 0) AS providers"
-        )
+        sizes = run_sizes(stored_lineage(self.lake))
+        return latest.select(*RUN_KEY, "outcome").join(sizes, list(RUN_KEY), "left").fillna(0)

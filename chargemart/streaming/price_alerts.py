@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chargemart.functions.expressions import is_in, named
 from chargemart.functions.money import rounded_ratio
 from chargemart.operators.per_key import first_per_key
 from chargemart.operators.runs import run_dates
@@ -12,8 +12,8 @@ from chargemart.session import checkpoint
 from chargemart.sources.batches import BatchTable, newest_batch
 from chargemart.sources.lake import Lake
 from chargemart.streaming.runner import catch_up
-from chargemart.warehouse.clean import PAIR_KEY, PRICE_KEY, passing_charges
-from chargemart.warehouse.history import BY_PAIR
+from chargemart.warehouse.clean import CHARGE, PAIR_KEY, PRICE_KEY, passing_charges
+from chargemart.warehouse.history import run_by_run
 from chargemart.warehouse.staging import CHARGES
 
 _ALERT_SCHEMA = (
@@ -24,14 +24,28 @@ _ALERT_SCHEMA = (
 
 def price_jumps(prices: DataFrame, min_percent: int = 25) -> DataFrame:
     """The prices that differ by ``min_percent`` or more from the same pair's last earlier one, however old."""
-    compared = prices.selectExpr(
+    by_pair = run_by_run(*PAIR_KEY)
+    compared = prices.select(
         *PRICE_KEY,
-        f"lag(run_date) {BY_PAIR} AS previous_run_date",
-        f"lag(avg_submitted_charge) {BY_PAIR} AS old_charge",
-        "avg_submitted_charge AS new_charge",
+        F.lag("run_date").over(by_pair).alias("previous_run_date"),
+        F.lag(CHARGE).over(by_pair).alias("old_charge"),
+        F.col(CHARGE).alias("new_charge"),
     )
-    return compared.where(f"abs(new_charge - old_charge) * 100 >= {min_percent} * old_charge").selectExpr(
-        "*", f"{rounded_ratio('(new_charge - old_charge) * 100', 'old_charge', precision=18)} AS change_pct"
+    old = F.col("old_charge")
+    hundredfold_change = (F.col("new_charge") - old) * 100
+    jumps = compared.where(F.abs(hundredfold_change) >= min_percent * old)
+    return jumps.withColumn("change_pct", rounded_ratio(hundredfold_change, old, precision=18))
+
+
+def _revisions(standing: DataFrame, due: DataFrame) -> DataFrame:
+    """What turns the ``standing`` alerts into those now ``due``: new and altered alerts, and withdrawals."""
+    details = F.struct(*due.drop(*PRICE_KEY).columns)
+    return (
+        standing.select(*PRICE_KEY, details.alias("standing"))
+        .join(due.select(*PRICE_KEY, details.alias("due")), list(PRICE_KEY), "full")
+        .where(~F.equal_null("standing", "due"))
+        .withColumn("alert", F.coalesce("due", "standing"))
+        .select(*PRICE_KEY, "alert.*", F.isnull("due").alias("withdrawn"))
     )
 
 
@@ -52,34 +66,29 @@ class PriceAlerts:
         """Process the rows of a stream of raw charges that have not been seen yet."""
         catch_up(passing_charges(raw), self.lake, "price_alerts", self._update)
 
-    def _new_prices(self, passing: DataFrame, batch_id: int) -> DataFrame:
-        """The rows of a batch that have a new key, or come before the row stored for theirs."""
-        offered = first_per_key(passing, PRICE_KEY)
+    def _update(self, passing: DataFrame, batch_id: int) -> None:
+        # With the run first, the rows leave the window in the order that a write partitioned by run needs.
+        offered = first_per_key(passing, ["run_date", *PAIR_KEY])
         if batch_id == 0:
-            return offered
-        offered = checkpoint(offered)
-        stored = self._prices.read(before=batch_id).where(is_in("run_date", run_dates(offered, "run_date")))
-        rivals = stored.drop("batch_id").selectExpr("*", "false AS is_new")
-        winners = first_per_key(offered.selectExpr("*", "true AS is_new").unionByName(rivals), PRICE_KEY)
+            alerts = price_jumps(self._prices.write(offered, batch_id), self.min_percent)
+            self.feed.write(alerts.withColumn("withdrawn", F.lit(False)), batch_id)
+        else:
+            changed = self._prices.write(self._new_prices(checkpoint(offered), batch_id), batch_id)
+            self.feed.write(self._revise(changed.select(*PAIR_KEY), batch_id), batch_id)
+
+    def _new_prices(self, offered: DataFrame, batch_id: int) -> DataFrame:
+        """The offered rows that have a new key, or come before the row stored for theirs."""
+        stored = self._prices.read(before=batch_id).where(F.col("run_date").isin(run_dates(offered, "run_date")))
+        rivals = stored.drop("batch_id").withColumn("is_new", F.lit(False))
+        winners = first_per_key(offered.withColumn("is_new", F.lit(True)).unionByName(rivals), PRICE_KEY)
         return winners.where("is_new").drop("is_new")
 
-    def _update(self, passing: DataFrame, batch_id: int) -> None:
-        changed = self._prices.write(self._new_prices(passing, batch_id), batch_id).select(*PAIR_KEY).distinct()
-
-        def of_changed_pairs(rows: DataFrame) -> DataFrame:
-            return newest_batch(rows.join(changed.hint("merge"), list(PAIR_KEY), "left_semi"), PRICE_KEY)
-
-        due = price_jumps(of_changed_pairs(self._prices.read()), self.min_percent)
-        standing = of_changed_pairs(self.feed.read(before=batch_id)).where("NOT withdrawn").drop("withdrawn")
-        differences = (
-            due.selectExpr("*", "1 AS side")
-            .unionByName(standing.selectExpr("*", "-1 AS side"))
-            .groupBy(*due.columns)
-            .agg(*named(side="sum(side)"))
-            .where("side != 0")
-            .selectExpr(*due.columns, "side < 0 AS withdrawn")
-        )
-        self.feed.write(first_per_key(differences, PRICE_KEY, ["withdrawn"]), batch_id)
+    def _revise(self, pairs: DataFrame, batch_id: int) -> DataFrame:
+        def of_pairs(rows: DataFrame) -> DataFrame:
+            return newest_batch(rows.join(pairs.hint("merge"), list(PAIR_KEY), "left_semi"), PRICE_KEY)
+
+        standing = of_pairs(self.feed.read(before=batch_id)).where("NOT withdrawn")
+        return _revisions(standing, price_jumps(of_pairs(self._prices.read()), self.min_percent))
 
     def alerts(self) -> DataFrame:
         """The alerts that stand now."""

@@ -2,36 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
 
-from chargemart.functions.expressions import literal, named
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from chargemart.datasets import RAW_CHARGE_KEY
+from chargemart.functions.expressions import all_of
 from chargemart.functions.labels import rating_tier
 from chargemart.operators.joins import join_lookup
-from chargemart.operators.per_key import first_per_key
+from chargemart.operators.per_key import first_per_key, repeated_keys
 from chargemart.operators.runs import run_dates
 from chargemart.session import checkpoint
 from chargemart.warehouse.staging import CHARGES
 
 PAIR_KEY = ("provider_ccn", "drg_code")
 PRICE_KEY = (*PAIR_KEY, "run_date")
-MEASURES = ("total_discharges", "avg_submitted_charge", "avg_total_payment", "avg_medicare_payment")
+CHARGE = "avg_submitted_charge"
+MEASURES = ("total_discharges", CHARGE, "avg_total_payment", "avg_medicare_payment")
+
+PASSED = "passed"
+
 
-_HAS_KEYS = "{provider_ccn} IS NOT NULL AND {drg_code} IS NOT NULL".format_map(CHARGES.columns)
-_HAS_MEASURES = "tot_dschrgs IS NOT NULL AND avg_submtd_cvrd_chrg IS NOT NULL AND avg_mdcr_pymt_amt IS NOT NULL"
-_IN_RANGE = "{total_discharges} >= 0 AND {avg_submitted_charge} > 0 AND {avg_medicare_payment} > 0".format_map(
-    CHARGES.columns
-)
+def charge_verdict() -> Column:
+    """The first test that a raw charge row fails, or ``passed``.
 
-# The first test that a raw charge row fails, or 'passed'.
-VERDICT = (
-    f"CASE WHEN NOT {CHARGES.readable} THEN 'unreadable' WHEN NOT ({_HAS_KEYS}) THEN 'null_key' "
-    f"WHEN NOT ({_HAS_MEASURES}) THEN 'null_measure' WHEN NOT ({_IN_RANGE}) THEN 'out_of_range' ELSE 'passed' END"
-)
+    To pass, a row must be readable and have both keys, discharges of 0 or more, and a positive charge and
+    Medicare payment.
+    """
+    has_keys = F.isnotnull("rndrng_prvdr_ccn") & F.isnotnull("drg_cd")
+    has_measures = all_of(map(F.isnotnull, ("tot_dschrgs", "avg_submtd_cvrd_chrg", "avg_mdcr_pymt_amt")))
+    in_range = (
+        (CHARGES.value("tot_dschrgs") >= 0)
+        & (CHARGES.value("avg_submtd_cvrd_chrg") > 0)
+        & (CHARGES.value("avg_mdcr_pymt_amt") > 0)
+    )
+    return (
+        F.when(has_keys & CHARGES.is_usual(), PASSED)
+        .when(~all_of(CHARGES.number_tests().values()), "unreadable")
+        .when(~has_keys, "null_key")
+        .when(~has_measures, "null_measure")
+        .when(~in_range, "out_of_range")
+        .otherwise(PASSED)
+    )
 
 
 def passing_charges(raw: DataFrame, *also: str) -> DataFrame:
-    """The staged rows with both keys, discharges of 0 or more, and a positive charge and Medicare payment."""
-    return CHARGES.typed(raw.where(f"{_HAS_KEYS} AND {_HAS_MEASURES} AND {_IN_RANGE}"), *also)
+    """The staged rows that pass :func:`charge_verdict`, followed by the raw columns in ``also``."""
+    return CHARGES.convert(raw.where(charge_verdict() == PASSED), *also)
 
 
 def clean_charges(raw: DataFrame) -> DataFrame:
@@ -41,36 +59,43 @@ def clean_charges(raw: DataFrame) -> DataFrame:
 
 def clean_run_dates(raw: DataFrame) -> list[str]:
     """The runs that have a clean row, oldest first."""
-    return run_dates(passing_charges(raw, "_run_date"))
+    return run_dates(raw.where(charge_verdict() == PASSED))
 
 
 def latest_clean_charges(raw: DataFrame) -> DataFrame:
     """The clean rows of the newest run that has any. Older runs are neither typed nor shuffled."""
     for run_date in reversed(run_dates(raw)):
-        passing = passing_charges(raw.where(f"_run_date = {literal(run_date)}"))
+        passing = passing_charges(raw.where(F.col("_run_date") == run_date))
         if not passing.isEmpty():
             return first_per_key(passing, PAIR_KEY)
     return clean_charges(raw.limit(0))
 
 
-def set_aside_charges(raw: DataFrame) -> DataFrame:
-    """Every raw row that :func:`clean_charges` leaves out, unchanged, with its ``reason``.
+class SortedCharges(NamedTuple):
+    """Every raw charge row, on exactly one of two sides."""
+
+    clean: DataFrame
+    set_aside: DataFrame
+
+
+def sort_out_charges(raw: DataFrame) -> SortedCharges:
+    """The rows of :func:`clean_charges`, and every other raw row, unchanged, with its ``reason``.
 
     The reason is the test the row fails, or ``surplus`` if another row of its key was kept; of rows that are equal
-    once typed, the first one loaded counts as kept. Only rows whose key repeats are compared. They are
-    checkpointed with an id, which tells identical rows apart.
+    once typed, the first one loaded counts as kept. Repeats are found on the keys alone, and only the rows behind
+    them are compared. Those are checkpointed with an id, which tells identical rows apart.
     """
-    raw_key = ["rndrng_prvdr_ccn", "drg_cd", "_run_date"]
-    repeated = raw.groupBy(*raw_key).agg(*named(_rows="count(*)")).where("_rows > 1")
-    suspects = checkpoint(
-        join_lookup(raw, repeated, raw_key, "left")
-        .selectExpr(*raw.columns, f"{VERDICT} AS reason", "_rows", "monotonically_increasing_id() AS _id")
-        .where("reason != 'passed' OR _rows > 1")
-    )
-    candidates = passing_charges(suspects, "_loaded_at", "_source_file", *CHARGES.number_tests, "_id")
-    kept = first_per_key(candidates, PRICE_KEY).select("_id")
-    return suspects.join(kept, "_id", "left_anti").selectExpr(
-        *raw.columns, "if(reason = 'passed', 'surplus', reason) AS reason"
+    verdict = charge_verdict()
+    marked = join_lookup(raw, repeated_keys(raw, RAW_CHARGE_KEY), RAW_CHARGE_KEY, "left")
+    beyond_doubt = F.isnull("row_count") & (verdict == PASSED)
+    doubtful = checkpoint(marked.where(~beyond_doubt).withColumn("_id", F.monotonically_increasing_id()))
+
+    tie_breakers = ["_loaded_at", "_source_file", *CHARGES.numbers, "_id"]
+    kept = first_per_key(CHARGES.convert(doubtful.where(verdict == PASSED), *tie_breakers), PRICE_KEY)
+    set_aside = doubtful.join(kept.select("_id"), "_id", "left_anti").select(*raw.columns, verdict.alias("reason"))
+    return SortedCharges(
+        clean=CHARGES.convert(marked.where(beyond_doubt)).union(kept.select(*CHARGES.columns)),
+        set_aside=set_aside.replace(PASSED, "surplus", "reason"),
     )
 
 
@@ -80,20 +105,17 @@ def current_prices(latest: DataFrame, hospitals: DataFrame) -> DataFrame:
     A hospital has one row per DRG in a clean run and one staged row, so no key of the join is hot.
     """
     quality = hospitals.select("provider_ccn", "hospital_name", "hospital_type", "ownership", "overall_rating")
-    return latest.join(quality, "provider_ccn", "left").selectExpr(
+    return latest.join(quality, "provider_ccn", "left").select(
         *PAIR_KEY,
         "drg_description",
-        "coalesce(hospital_name, provider_name) AS hospital_name",
-        "provider_city AS city",
-        "provider_state AS state",
+        F.coalesce("hospital_name", "provider_name").alias("hospital_name"),
+        F.col("provider_city").alias("city"),
+        F.col("provider_state").alias("state"),
         "ruca_code",
         "hospital_type",
         "ownership",
         "overall_rating",
-        f"{rating_tier('overall_rating')} AS rating_tier",
-        "total_discharges",
-        "avg_submitted_charge",
-        "avg_total_payment",
-        "avg_medicare_payment",
+        rating_tier(F.col("overall_rating")).alias("rating_tier"),
+        *MEASURES,
         "run_date",
     )

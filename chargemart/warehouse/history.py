@@ -6,73 +6,102 @@ All inputs hold one row per key and run, so a window over a key is only as long
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from chargemart.warehouse.clean import MEASURES, PAIR_KEY
-
-BY_FACILITY = "OVER (PARTITION BY provider_ccn ORDER BY run_date)"
-BY_PAIR = f"OVER (PARTITION BY {', '.join(PAIR_KEY)} ORDER BY run_date)"
+from chargemart.warehouse.clean import CHARGE, MEASURES, PAIR_KEY
 
 _VERSIONED = ("hospital_name", "hospital_type", "ownership", "emergency_services", "overall_rating")
 
 
-def run_after(run_date: str, calendar: Sequence[str]) -> str:
-    """The run that follows ``run_date`` in the sorted ``calendar``; null after the last."""
-    steps = " ".join(f"WHEN DATE '{day}' THEN DATE '{following}'" for day, following in pairwise(calendar))
-    return f"CASE {run_date} {steps} END" if steps else "CAST(NULL AS date)"
+def run_by_run(*keys: str) -> WindowSpec:
+    """The rows of one key, oldest run first."""
+    return Window.partitionBy(*keys).orderBy("run_date")
 
 
-def hospital_history(snapshots: DataFrame) -> DataFrame:
-    """Dated versions of each facility's name, type, ownership, emergency service and rating.
+def run_after(run_date: Column, calendar: Sequence[str]) -> Column:
+    """The run that follows ``run_date``, which is null or a day of the sorted ``calendar``; null after the last."""
+    days = F.lit(list(calendar)).cast("array<date>")
+    return F.get(days, F.array_position(days, run_date).cast("int"))
 
-    A version lasts until one of them changes; missing a run ends nothing.
+
+def value_in_run_before(value: Column, keys: Sequence[str], calendar: Sequence[str]) -> Column:
+    """Window: the key's ``value`` in the run of ``calendar`` just before the row's; null if that run lacks the key."""
+    window = run_by_run(*keys)
+    is_adjacent = run_after(F.lag("run_date").over(window), calendar) == F.col("run_date")
+    return F.when(is_adjacent, F.lag(value).over(window))
+
+
+def compare_runs(rows: DataFrame, keys: Sequence[str], values: Sequence[str], calendar: Sequence[str]) -> DataFrame:
+    """Each key of each run but the first, or of the run before it, with its ``old`` and ``new`` values as structs.
+
+    This is the full join of every run with its predecessor. Each row looks back for its old values and ahead to
+    see whether the next run drops it, so the rows are shuffled once and never joined.
     """
-    attributes = f"struct({', '.join(_VERSIONED)})"
+    now, next_run = F.struct(*values), run_after(F.col("run_date"), calendar)
+    neighbours = rows.select(
+        *keys,
+        "run_date",
+        now.alias("now"),
+        value_in_run_before(now, keys, calendar).alias("before"),
+        F.when(~next_run.eqNullSafe(F.lead("run_date").over(run_by_run(*keys))), next_run).alias("dropped_on"),
+    )
+    arrival, departure = ("run_date", "before", "now"), ("dropped_on", "now", F.lit(None))
+    pairs = neighbours.select(*keys, F.stack(F.lit(2), *arrival, *departure).alias("run_date", "old", "new"))
+    return pairs.where(F.col("run_date").isin(*calendar[1:]))
+
+
+def snapshot_changes(clean: DataFrame, calendar: Sequence[str]) -> DataFrame:
+    """The prices that each run of ``calendar`` added, removed or changed against the run just before it."""
+    old, new = F.col("old"), F.col("new")
     return (
-        snapshots.selectExpr("*", f"{attributes} <=> lag({attributes}) {BY_FACILITY} AS unchanged")
-        .where("NOT unchanged")
-        .selectExpr(
-            "provider_ccn",
-            f"row_number() {BY_FACILITY} AS version_no",
-            *_VERSIONED,
-            "run_date AS valid_from",
-            f"lead(run_date) {BY_FACILITY} AS valid_to",
+        compare_runs(clean, PAIR_KEY, MEASURES, calendar)
+        .where(~old.eqNullSafe(new))
+        .select(
+            "run_date",
+            *PAIR_KEY,
+            F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed").alias("change_type"),
+            old[CHARGE].alias("old_charge"),
+            new[CHARGE].alias("new_charge"),
+            old["total_discharges"].alias("old_discharges"),
+            new["total_discharges"].alias("new_discharges"),
         )
     )
 
 
-def snapshot_changes(clean: DataFrame, calendar: Sequence[str]) -> DataFrame:
-    """The prices that each run of ``calendar`` added, removed or changed against the run just before it.
+def hospital_turnover(clean: DataFrame, calendar: Sequence[str]) -> DataFrame:
+    """The hospitals that started or stopped billing in each run, with the DRGs and discharges they brought or took.
 
-    Each row looks back to see whether it is new or changed, and ahead to see whether the next run drops it, so
-    the snapshots are shuffled once and never joined.
+    Many stops in one run that start again in the next are the mark of lost pages rather than of closures.
     """
-    measures = f"struct({', '.join(MEASURES)})"
-    neighbours = clean.selectExpr(
-        *PAIR_KEY,
-        "run_date",
-        f"{measures} AS now",
-        f"lag({measures}) {BY_PAIR} AS earlier",
-        f"lag(run_date) {BY_PAIR} AS last_seen",
-        f"lead(run_date) {BY_PAIR} AS next_seen",
-        f"{run_after('run_date', calendar)} AS next_run",
+    sizes = clean.groupBy("provider_ccn", "run_date").agg(
+        F.count("*").alias("drgs"), F.sum("total_discharges").alias("total_discharges")
     )
-    before = f"if({run_after('last_seen', calendar)} = run_date, earlier, NULL)"
-    arrival = f"named_struct('changed_on', run_date, 'old', {before}, 'new', now)"
-    departure = "named_struct('changed_on', if(next_run <=> next_seen, NULL, next_run), 'old', now, 'new', NULL)"
-    after_first_run = f"changed_on > DATE '{calendar[0]}'" if calendar else "false"
     return (
-        neighbours.selectExpr(*PAIR_KEY, f"inline(array({arrival}, {departure}))")
-        .where(f"{after_first_run} AND NOT old <=> new")
-        .selectExpr(
-            "changed_on AS run_date",
-            *PAIR_KEY,
-            "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change_type",
-            "old.avg_submitted_charge AS old_charge",
-            "new.avg_submitted_charge AS new_charge",
-            "old.total_discharges AS old_discharges",
-            "new.total_discharges AS new_discharges",
+        compare_runs(sizes, ["provider_ccn"], ["drgs", "total_discharges"], calendar)
+        .where("old IS NULL OR new IS NULL")
+        .withColumn("change_type", F.when(F.isnull("old"), "started").otherwise("stopped"))
+        .withColumn("size", F.coalesce("new", "old"))
+        .select("run_date", "provider_ccn", "change_type", "size.*")
+    )
+
+
+def hospital_history(snapshots: DataFrame) -> DataFrame:
+    """Dated versions of each facility's name, type, ownership, emergency service and rating.
+
+    A version lasts until one of them changes; missing a run ends nothing.
+    """
+    by_facility = run_by_run("provider_ccn")
+    attributes = F.struct(*_VERSIONED)
+    return (
+        snapshots.withColumn("unchanged", attributes.eqNullSafe(F.lag(attributes).over(by_facility)))
+        .where("NOT unchanged")
+        .select(
+            "provider_ccn",
+            F.row_number().over(by_facility).alias("version_no"),
+            *_VERSIONED,
+            F.col("run_date").alias("valid_from"),
+            F.lead("run_date").over(by_facility).alias("valid_to"),
         )
     )

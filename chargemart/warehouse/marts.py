@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from chargemart.functions.expressions import named
 from chargemart.functions.labels import drg_prefix, rating_tier, surrogate_key
-from chargemart.functions.money import rounded_ratio
+from chargemart.functions.money import for_all_discharges, rounded_ratio
 from chargemart.operators.joins import join_lookup
+from chargemart.warehouse.clean import CHARGE, MEASURES, PAIR_KEY, PRICE_KEY
 
 DIM_HOSPITAL = "dim_hospital"
 DIM_DRG = "dim_drg"
@@ -17,7 +18,9 @@ FACT = "fact_procedure_charges"
 REPORT = "charge_variation_report"
 MARTS = (DIM_HOSPITAL, DIM_DRG, FACT, REPORT)
 
-_AVERAGED = ("avg_submitted_charge", "avg_medicare_payment", "medicare_pct_of_charge")
+_PLACE = ("city", "state", "zip", "ruca_code", "ruca_description")
+_QUALITY = ("hospital_type", "ownership", "emergency_services", "overall_rating", "county", "phone")
+_AVERAGED = (CHARGE, "avg_medicare_payment", "medicare_pct_of_charge")
 
 
 def dim_hospital(charges: DataFrame, hospitals: DataFrame) -> DataFrame:
@@ -26,34 +29,25 @@ def dim_hospital(charges: DataFrame, hospitals: DataFrame) -> DataFrame:
     There is a row for each way in which the charges have described a provider, so one that moved or was renamed
     has several. The place always comes from the charges; the name only if the quality data has none.
     """
-    billing = charges.selectExpr(
-        "provider_ccn",
-        "provider_name",
-        "provider_city AS city",
-        "provider_state AS state",
-        "provider_zip AS zip",
-        "ruca_code",
-        "ruca_description",
-    ).distinct()
-    quality = ["hospital_type", "ownership", "emergency_services", "overall_rating", "county", "phone"]
-    listed = hospitals.selectExpr("provider_ccn", "hospital_name", *quality)
-    return join_lookup(billing, listed, ["provider_ccn"], "left").selectExpr(
+    billing = (
+        charges.withColumnsRenamed({"provider_city": "city", "provider_state": "state", "provider_zip": "zip"})
+        .select("provider_ccn", "provider_name", *_PLACE)
+        .distinct()
+    )
+    listed = hospitals.select("provider_ccn", "hospital_name", *_QUALITY)
+    return join_lookup(billing, listed, ["provider_ccn"], "left").select(
         "provider_ccn",
-        "coalesce(hospital_name, provider_name) AS hospital_name",
-        "city",
-        "state",
-        "zip",
-        "ruca_code",
-        "ruca_description",
-        *quality,
-        f"{rating_tier('overall_rating')} AS rating_tier",
+        F.coalesce("hospital_name", "provider_name").alias("hospital_name"),
+        *_PLACE,
+        *_QUALITY,
+        rating_tier(F.col("overall_rating")).alias("rating_tier"),
     )
 
 
 def dim_drg(charges: DataFrame) -> DataFrame:
     """Each DRG code with every description it has had, and the service line that the description starts with."""
     described = charges.select("drg_code", "drg_description").distinct()
-    return described.selectExpr("*", f"{drg_prefix('drg_description')} AS drg_prefix")
+    return described.withColumn("drg_prefix", drg_prefix(F.col("drg_description")))
 
 
 def fact_charges(charges: DataFrame, *also: str) -> DataFrame:
@@ -61,20 +55,15 @@ def fact_charges(charges: DataFrame, *also: str) -> DataFrame:
 
     ``charge_id`` names the hospital and DRG but not the run, so it is unique only within one snapshot.
     """
-    # The quotient keeps 15 decimals, more than two 12-digit amounts need to round to cents exactly.
-    percent_paid = "CAST(try_divide(avg_medicare_payment * 100, avg_submitted_charge) AS decimal(18,2))"
-    return charges.selectExpr(
-        f"{surrogate_key('provider_ccn', 'drg_code')} AS charge_id",
-        "provider_ccn",
-        "drg_code",
-        "run_date",
-        "total_discharges",
-        "avg_submitted_charge",
-        "avg_total_payment",
-        "avg_medicare_payment",
-        "avg_total_payment * total_discharges AS est_total_revenue",
-        "avg_submitted_charge - avg_medicare_payment AS charge_to_payment_gap",
-        f"{percent_paid} AS medicare_pct_of_charge",
+    charge, paid = F.col(CHARGE), F.col("avg_medicare_payment")
+    return charges.select(
+        surrogate_key(*map(F.col, PAIR_KEY)).alias("charge_id"),
+        *PRICE_KEY,
+        *MEASURES,
+        for_all_discharges("avg_total_payment").alias("est_total_revenue"),
+        (charge - paid).alias("charge_to_payment_gap"),
+        # This quotient keeps 15 decimals, more than two 12-digit amounts need to round to cents exactly.
+        F.try_divide(paid * 100, charge).cast("decimal(18,2)").alias("medicare_pct_of_charge"),
         *also,
     )
 
@@ -86,42 +75,51 @@ def totals_by_hospital(
 
     A fact counts once for every dimension row of its provider. Instead of forming those pairs, which for one
     busy provider can outnumber the whole table, both sides are aggregated first and the number of dimension
-    rows travels along as ``copies``. Use :func:`star_mean` on the result.
+    rows travels along as ``copies``. Use the ``star_`` aggregates on the result.
     """
     totals = fact.groupBy("provider_ccn", *fact_columns).agg(
-        *named(
-            discharges="sum(total_discharges)",
-            least_charge="min(avg_submitted_charge)",
-            greatest_charge="max(avg_submitted_charge)",
-            **{f"sum_{measure}": f"sum({measure})" for measure in _AVERAGED},
-            **{f"count_{measure}": f"count({measure})" for measure in _AVERAGED},
-        )
+        F.min(CHARGE).alias("least_charge"),
+        F.max(CHARGE).alias("greatest_charge"),
+        *(F.sum(measure).alias(f"sum_{measure}") for measure in ("total_discharges", *_AVERAGED)),
+        *(F.count(measure).alias(f"count_{measure}") for measure in _AVERAGED),
     )
-    weights = hospitals.groupBy("provider_ccn", *hospital_columns).agg(*named(copies="count(*)"))
+    weights = hospitals.groupBy("provider_ccn", *hospital_columns).agg(F.count("*").alias("copies"))
     return totals.join(weights, "provider_ccn")
 
 
-def star_mean(measure: str, precision: int = 12, scale: int = 2) -> str:
+def star_sum(measure: str) -> Column:
+    """Aggregate over :func:`totals_by_hospital`: the sum of a fact measure over all joined rows."""
+    return F.sum(F.col(f"sum_{measure}") * F.col("copies"))
+
+
+def star_count(measure: str) -> Column:
+    """Aggregate over :func:`totals_by_hospital`: the joined rows in which a fact measure is not null."""
+    return F.sum(F.col(f"count_{measure}") * F.col("copies"))
+
+
+def star_mean(measure: str, precision: int = 12, scale: int = 2) -> Column:
     """Aggregate over :func:`totals_by_hospital`: the mean of a fact measure over all joined rows, rounded once."""
-    return rounded_ratio(f"sum(sum_{measure} * copies)", f"sum(count_{measure} * copies)", precision, scale)
+    return rounded_ratio(star_sum(measure), star_count(measure), precision, scale)
 
 
 def charge_variation(fact: DataFrame, hospitals: DataFrame, drgs: DataFrame) -> DataFrame:
-    """How the charge for each DRG varies by state and rating tier. Means are not weighted by discharges."""
+    """How the charge for each DRG varies by state and rating tier. Means are not weighted by discharges.
+
+    Descriptions are attached to the finished cells, so a DRG that has several multiplies cells and not facts.
+    """
+    least, greatest = F.min("least_charge"), F.max("greatest_charge")
     cells = (
         totals_by_hospital(fact, hospitals, ["drg_code"], ["state", "rating_tier"])
         .groupBy("drg_code", "state", "rating_tier")
         .agg(
-            *named(
-                hospital_count="count(*)",
-                total_discharges="sum(discharges * copies)",
-                avg_charge=star_mean("avg_submitted_charge"),
-                min_charge="min(least_charge)",
-                max_charge="max(greatest_charge)",
-                charge_range="max(greatest_charge) - min(least_charge)",
-                avg_medicare_payment=star_mean("avg_medicare_payment"),
-                avg_medicare_pct=star_mean("medicare_pct_of_charge", precision=18),
-            )
+            F.count("*").alias("hospital_count"),
+            star_sum("total_discharges").alias("total_discharges"),
+            star_mean(CHARGE).alias("avg_charge"),
+            least.alias("min_charge"),
+            greatest.alias("max_charge"),
+            (greatest - least).alias("charge_range"),
+            star_mean("avg_medicare_payment").alias("avg_medicare_payment"),
+            star_mean("medicare_pct_of_charge", precision=18).alias("avg_medicare_pct"),
         )
     )
     return drgs.select("drg_code", "drg_description").join(cells, "drg_code")

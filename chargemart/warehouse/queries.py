@@ -11,6 +11,8 @@ from chargemart.sources.lake import Lake
 from chargemart.warehouse import clean, history, marts, staging
 from chargemart.warehouse.models import Models
 
+CLEAN_QUARANTINE = "clean_charges_quarantine"
+
 
 def stage_charges(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Expose the typed charges as the view ``stage_charges``, and quarantine unreadable rows or fail on them."""
@@ -46,14 +48,15 @@ def charge_variation_report(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def clean_charges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The trusted snapshots of all runs. Every other raw row is stored in a quarantine table with its reason."""
-    quarantined_charges(spark, data_dir, out_dir)
-    return Models.of(spark, data_dir).clean_charges
+    charges = clean.sort_out_charges(Lake(spark, data_dir).raw_charges())
+    Lake.for_output(spark, out_dir).replace(CLEAN_QUARANTINE, charges.set_aside)
+    return charges.clean
 
 
 def quarantined_charges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and return the raw charge rows that are unreadable, fail a test or repeat a key, each with its reason."""
-    set_aside = clean.set_aside_charges(Lake(spark, data_dir).raw_charges())
-    return Lake.for_output(spark, out_dir).replace("clean_charges_quarantine", set_aside)
+    charges = clean.sort_out_charges(Lake(spark, data_dir).raw_charges())
+    return Lake.for_output(spark, out_dir).replace(CLEAN_QUARANTINE, charges.set_aside)
 
 
 def current_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -71,3 +74,9 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices added, removed or changed between one monthly snapshot and the next."""
     models = Models.of(spark, data_dir)
     return history.snapshot_changes(models.clean_charges, models.clean_run_dates)
+
+
+def hospital_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hospitals that started or stopped billing between one monthly snapshot and the next."""
+    models = Models.of(spark, data_dir)
+    return history.hospital_turnover(models.clean_charges, models.clean_run_dates)

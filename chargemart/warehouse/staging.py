@@ -6,60 +6,81 @@ into a null, which would pass for a value the source left out.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from chargemart.datasets import HOSPITAL_INFO, INPATIENT, Dataset
 from chargemart.errors import UnreadableValueError
 from chargemart.functions.expressions import all_of
-from chargemart.functions.numbers import is_amount, is_integer, to_amount, to_integer
+from chargemart.functions.numbers import AMOUNT, INTEGER, NumberFormat, all_usual
 from chargemart.operators.per_key import first_per_key, latest_per_key
 from chargemart.sources.lake import Lake
 
-# The staged columns that are not text.
-_TYPES = {
-    "total_discharges": "int",
-    "avg_submitted_charge": "decimal(12,2)",
-    "avg_total_payment": "decimal(12,2)",
-    "avg_medicare_payment": "decimal(12,2)",
-    "overall_rating": "int",
-    "run_date": "date",
-}
+# How the publisher spells out that it has no value.
+PLACEHOLDER = "Not Available"
 
 
 @dataclass(frozen=True)
 class Staging:
-    """How one raw table is typed: the expression behind each staged column, and the test of each raw number."""
+    """How one raw table becomes the view ``view``.
+
+    ``names`` maps each raw column to its staged name, ``numbers`` lists the raw columns that are not text, and
+    ``with_placeholder`` those in which the publisher's placeholder stands for null.
+    """
 
     view: str
     dataset: Dataset
-    columns: dict[str, str]
-    number_tests: dict[str, str]
+    names: Mapping[str, str]
+    numbers: Mapping[str, NumberFormat]
+    with_placeholder: tuple[str, ...] = ()
 
     @property
-    def schema(self) -> str:
-        return ", ".join(f"{name} {_TYPES.get(name, 'string')}" for name in self.columns)
+    def columns(self) -> list[str]:
+        return [*self.names.values(), "run_date"]
 
     @property
-    def readable(self) -> str:
+    def schema(self) -> str:
+        types = {self.names[column]: number.data_type for column, number in self.numbers.items()} | {"run_date": "date"}
+        return ", ".join(f"{name} {types.get(name, 'string')}" for name in self.columns)
+
+    def _text(self, column: str) -> Column:
+        text = F.col(column)
+        return F.when(text != PLACEHOLDER, text) if column in self.with_placeholder else text
+
+    def value(self, column: str) -> Column:
+        """The staged value of a raw column, for rows that are readable."""
+        return self.numbers[column].convert(self._text(column)) if column in self.numbers else self._text(column)
+
+    def number_tests(self) -> dict[str, Column]:
+        """For each raw column that holds a number, whether its text can be read."""
+        return {column: number.is_readable(self._text(column)) for column, number in self.numbers.items()}
+
+    def is_usual(self) -> Column:
+        """Whether a raw row has all its numbers, spelled the usual way. Such a row is readable."""
+        return all_usual([F.col(column) for column in self.numbers], list(self.numbers.values()))
+
+    def is_readable(self) -> Column:
         """Whether every number of a raw row can be read; never null."""
-        return all_of(self.number_tests.values())
+        return self.is_usual() | all_of(self.number_tests().values())
 
-    @property
-    def projection(self) -> list[str]:
-        return [f"{expression} AS {name}" for name, expression in self.columns.items()]
+    def convert(self, readable: DataFrame, *also: str) -> DataFrame:
+        """Raw rows known to be readable, under their staged names and types, then the columns in ``also``."""
+        changed = {*self.numbers, *self.with_placeholder}
+        values = (self.value(column) if column in changed else column for column in self.names)
+        return readable.select(*values, F.col("_run_date").cast("date"), *also).toDF(*self.columns, *also)
 
     def typed(self, raw: DataFrame, *also: str) -> DataFrame:
         """The readable rows under their staged names and types, followed by the raw columns in ``also``."""
-        return raw.where(self.readable).selectExpr(*self.projection, *also)
+        return self.convert(raw.where(self.is_readable()), *also)
 
     def unreadable(self, raw: DataFrame) -> DataFrame:
         """The other rows, unchanged, with the names of the offending columns in ``unreadable_columns``."""
-        offenders = ", ".join(f"if({test}, NULL, '{column}')" for column, test in self.number_tests.items())
-        return raw.where(f"NOT {self.readable}").selectExpr(
-            "*", f"array_compact(array({offenders})) AS unreadable_columns"
-        )
+        tests = self.number_tests()
+        offenders = F.array_compact(F.array(*(F.when(~test, column) for column, test in tests.items())))
+        return raw.where(~self.is_usual() & ~all_of(tests.values())).withColumn("unreadable_columns", offenders)
 
     def require_readable(self, raw: DataFrame) -> None:
         """Fail on any unreadable value, naming one and the file it came from."""
@@ -81,58 +102,51 @@ class Staging:
 CHARGES = Staging(
     view="stage_charges",
     dataset=INPATIENT,
-    columns={
-        "provider_ccn": "rndrng_prvdr_ccn",
-        "provider_name": "rndrng_prvdr_org_name",
-        "provider_city": "rndrng_prvdr_city",
-        "provider_street": "rndrng_prvdr_st",
-        "provider_state": "rndrng_prvdr_state_abrvtn",
-        "provider_state_fips": "rndrng_prvdr_state_fips",
-        "provider_zip": "rndrng_prvdr_zip5",
-        "ruca_code": "rndrng_prvdr_ruca",
-        "ruca_description": "rndrng_prvdr_ruca_desc",
-        "drg_code": "drg_cd",
-        "drg_description": "drg_desc",
-        "total_discharges": to_integer("tot_dschrgs"),
-        "avg_submitted_charge": to_amount("avg_submtd_cvrd_chrg"),
-        "avg_total_payment": to_amount("avg_tot_pymt_amt"),
-        "avg_medicare_payment": to_amount("avg_mdcr_pymt_amt"),
-        "run_date": "CAST(_run_date AS date)",
+    names={
+        "rndrng_prvdr_ccn": "provider_ccn",
+        "rndrng_prvdr_org_name": "provider_name",
+        "rndrng_prvdr_city": "provider_city",
+        "rndrng_prvdr_st": "provider_street",
+        "rndrng_prvdr_state_abrvtn": "provider_state",
+        "rndrng_prvdr_state_fips": "provider_state_fips",
+        "rndrng_prvdr_zip5": "provider_zip",
+        "rndrng_prvdr_ruca": "ruca_code",
+        "rndrng_prvdr_ruca_desc": "ruca_description",
+        "drg_cd": "drg_code",
+        "drg_desc": "drg_description",
+        "tot_dschrgs": "total_discharges",
+        "avg_submtd_cvrd_chrg": "avg_submitted_charge",
+        "avg_tot_pymt_amt": "avg_total_payment",
+        "avg_mdcr_pymt_amt": "avg_medicare_payment",
     },
-    number_tests={
-        "tot_dschrgs": is_integer("tot_dschrgs"),
-        "avg_submtd_cvrd_chrg": is_amount("avg_submtd_cvrd_chrg"),
-        "avg_tot_pymt_amt": is_amount("avg_tot_pymt_amt"),
-        "avg_mdcr_pymt_amt": is_amount("avg_mdcr_pymt_amt"),
+    numbers={
+        "tot_dschrgs": INTEGER,
+        "avg_submtd_cvrd_chrg": AMOUNT,
+        "avg_tot_pymt_amt": AMOUNT,
+        "avg_mdcr_pymt_amt": AMOUNT,
     },
 )
 
-
-def _if_available(text: str) -> str:
-    """``text``, or null where the source spells out that it has no value."""
-    return f"if({text} = 'Not Available', NULL, {text})"
-
-
 HOSPITALS = Staging(
     view="stage_hospitals",
     dataset=HOSPITAL_INFO,
-    columns={
-        "provider_ccn": "facility_id",
-        "hospital_name": "facility_name",
-        "street_address": "address",
-        "city": "citytown",
+    names={
+        "facility_id": "provider_ccn",
+        "facility_name": "hospital_name",
+        "address": "street_address",
+        "citytown": "city",
         "state": "state",
-        "zip": "zip_code",
-        "county": "countyparish",
-        "phone": "telephone_number",
+        "zip_code": "zip",
+        "countyparish": "county",
+        "telephone_number": "phone",
         "hospital_type": "hospital_type",
-        "ownership": "hospital_ownership",
+        "hospital_ownership": "ownership",
         "emergency_services": "emergency_services",
-        "overall_rating": to_integer(_if_available("hospital_overall_rating")),
-        "rating_footnote": _if_available("hospital_overall_rating_footnote"),
-        "run_date": "CAST(_run_date AS date)",
+        "hospital_overall_rating": "overall_rating",
+        "hospital_overall_rating_footnote": "rating_footnote",
     },
-    number_tests={"hospital_overall_rating": is_integer(_if_available("hospital_overall_rating"))},
+    numbers={"hospital_overall_rating": INTEGER},
+    with_placeholder=("hospital_overall_rating", "hospital_overall_rating_footnote"),
 )
 
 
