@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chargemart.analytics import headlines, indexes, outliers, percentiles, ratings, revenue
+from chargemart.session import checkpoint
 from chargemart.warehouse.history import snapshot_changes
+from chargemart.warehouse.marts import charge_variation
 from chargemart.warehouse.models import Models
 
 
@@ -23,7 +25,8 @@ def cost_by_rating_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 def costliest_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen dearest states across all DRGs."""
     models = Models.of(spark, data_dir)
-    return headlines.costliest_states(models.report, models.dim_hospital)
+    hospitals = checkpoint(models.dim_hospital)
+    return headlines.costliest_states(charge_variation(models.fact, hospitals, models.dim_drg), hospitals)
 
 
 def top_charge_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

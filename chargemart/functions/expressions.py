@@ -3,11 +3,23 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Iterable
-from functools import reduce
+from collections.abc import Callable, Hashable, Iterable
+from functools import lru_cache, reduce, wraps
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.utils import get_active_spark_context
+
+
+def reused[Built](build: Callable[..., Built]) -> Callable[..., Built]:
+    """Decorator: build a large expression once per Spark context, since each operator costs calls to the JVM."""
+    cached = lru_cache(lambda _context, *arguments: build(*arguments))
+
+    @wraps(build)
+    def in_active_context(*arguments: Hashable) -> Built:
+        return cached(get_active_spark_context(), *arguments)
+
+    return in_active_context
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

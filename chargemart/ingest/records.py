@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargemart.datasets import DATASETS, Dataset
-from chargemart.functions.expressions import any_of
+from chargemart.functions.expressions import any_of, reused
 from chargemart.functions.json_pages import verbatim_records
 from chargemart.operators.runs import only_dataset
 
@@ -32,18 +32,19 @@ def is_known_field(name: Column) -> Column:
     return any_of((F.col("dataset") == dataset.name) & column.isin(*dataset.columns) for dataset in DATASETS.values())
 
 
+@reused
+def _field(name: str) -> Column:
+    return F.get("_values", F.array_position("_names", name).cast("int") - 1).alias(name)
+
+
 def page_rows(pages: DataFrame, dataset: Dataset, keep: Sequence[str]) -> DataFrame:
     """One row per record in ``file_text``: the columns in ``keep``, ``record_no`` and the dataset's source columns.
 
     Fields are matched by lower-cased name. Values stay text as sent; missing fields and JSON nulls are null.
     """
-
-    def field(name: str) -> Column:
-        return F.get("_values", F.array_position("_names", name).cast("int") - 1).alias(name)
-
     records = pages.select(*keep, F.posexplode(verbatim_records(F.col("file_text"))).alias("record_no", "_record"))
     members = {"_names": F.transform(F.map_keys("_record"), F.lower), "_values": F.map_values("_record")}
-    return records.withColumns(members).select(*keep, "record_no", *map(field, dataset.columns))
+    return records.withColumns(members).select(*keep, "record_no", *map(_field, dataset.columns))
 
 
 def raw_rows(files: DataFrame, dataset: Dataset, loaded_at: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargemart.datasets import SCAN_KEY, Dataset
-from chargemart.functions.expressions import sum_or_zero, whole_quotient
+from chargemart.functions.expressions import reused, sum_or_zero, whole_quotient
 from chargemart.functions.json_pages import bare_page, body_outline
 from chargemart.ingest.records import page_rows
 from chargemart.operators.joins import join_lookup
@@ -24,6 +24,7 @@ def unwrap_bodies(responses: DataFrame) -> DataFrame:
     return outlined.select("response_id", "dataset", "outline.*").distinct()
 
 
+@reused
 def records_received() -> Column:
     """The number of records in a logged response; null unless it succeeded and has a valid body."""
     return F.when(succeeded(), body_outline(F.col("body"))["record_count"])

@@ -15,14 +15,16 @@ from chargemart.warehouse.clean import PAIR_KEY
 _PHONE_DIGITS = 10
 
 
-def case_mix_peers(prices: DataFrame, peers: int = 5, quality: float = 0.9) -> DataFrame:
+def case_mix_peers(prices: DataFrame, peers: int = 5, exact: bool = False) -> DataFrame:
     """For each hospital of a clean run, the hospitals whose discharges are spread most alike over the DRGs.
 
-    Each peer's similarity is at least ``quality`` times that of the best possible peer of its rank.
+    Similarities are true cosines. Nearly every hospital gets peers that are together at least nine tenths as
+    similar as the best possible; ``exact`` finds the very best, at a cost that grows faster than the data.
     """
     cases = prices.where("total_discharges > 0").select(*PAIR_KEY, "total_discharges").toDF("id", "dimension", "weight")
-    found = nearest_neighbours(cases, peers, quality).select("id", "neighbour", "rank", "similarity")
-    return found.withColumnsRenamed({"id": "provider_ccn", "neighbour": "peer_ccn", "rank": "peer_rank"})
+    found = nearest_neighbours(cases, peers, quality=1, coverage=1) if exact else nearest_neighbours(cases, peers)
+    names = {"id": "provider_ccn", "neighbour": "peer_ccn", "rank": "peer_rank"}
+    return found.select(*names, "similarity").withColumnsRenamed(names)
 
 
 def _contacts(raw: DataFrame) -> DataFrame:

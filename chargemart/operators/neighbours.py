@@ -1,153 +1,84 @@
-"""Nearest neighbours by cosine among sparse, positive vectors, with a guaranteed quality and no all-pairs join.
+"""Nearest neighbours by cosine among sparse, positive vectors, of a measured quality and with no all-pairs join.
 
-1. Vectors are sorted by their heaviest dimensions and compared within blocks. That is linear work, and gives each
-   vector a *bar*: the similarity an unseen neighbour must beat to matter. A bar of 1 or more settles the vector.
-2. The rest is searched exactly with a prefix filter (Bayardo et al., "Scaling Up All Pairs Similarity Search",
-   2007). Let a vector's *reach* at a dimension be the norm of its weights on that and all more common dimensions.
-   Two vectors' cosine is at most the product of their reaches at the rarest dimension they share, so they meet
-   only where that product clears the bar. The most common dimensions have the least reach and mostly drop out.
-
-Comparisons are matrix products over tiles of bounded size, which emit only the best few per vector.
+1. The vectors are sorted a few times by weighted min-hash signatures, which puts similar ones side by side (Bawa et
+   al., "LSH Forest", 2005), and compared within blocks. That is linear work however common a dimension is.
+2. A few hundred probe vectors are compared with all others, which is linear too and shows how good that was.
+3. If it was not good enough, :mod:`chargemart.operators.prefix_search` finds exactly what the blocks missed.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargemart.functions.expressions import whole_quotient
-from chargemart.operators.joins import join_lookup
-from chargemart.operators.per_key import count_per_key, top_per_key
+from chargemart.operators.per_key import top_per_key
+from chargemart.operators.prefix_search import search_above_bars
 from chargemart.operators.ranking import number_rows
+from chargemart.operators.vectors import SIMILARITY_DECIMALS, compare_in_tiles, compare_with_all, unit_vectors
 from chargemart.session import checkpoint
 
-_DECIMALS = 6
-_REACH_BANDS = 8
-_VECTOR = ("id", "dimensions", "weights")
-# Vectors meet in cells: one dimension, and one band of the offered vectors' reach at it.
-_CELL = ("dimension", "band")
-
-
-def _unit_vectors(entries: DataFrame) -> DataFrame:
-    """One row per id, with its dimensions, weights and reaches ordered from the heaviest weight down."""
-    holders = count_per_key(entries, ["dimension"], "holders")
-    vector = Window.partitionBy("id")
-    weight = F.col("weight")
-    norm = F.sqrt(F.sum(weight * weight).over(vector))
-    norm_so_far = F.sqrt(F.sum(weight * weight).over(vector.orderBy(F.desc("holders"), "dimension")))
-    return (
-        join_lookup(entries, holders, ["dimension"])
-        .select("id", "dimension", (weight / norm).alias("weight"), (norm_so_far / norm).alias("reach"))
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("weight", "dimension", "reach")), asc=False).alias("entries"))
-        .select("id", "entries.dimension", "entries.weight", "entries.reach")
-        .toDF(*_VECTOR, "reaches")
-    )
-
+_ORDERINGS = 4
+_PROBES = 400
+_HASH_RANGE = 2**30
 
-def _as_matrix(vectors: pa.Table, dimensions: pa.Array) -> np.ndarray:
-    """The vectors as dense rows over ``dimensions``, leaving out their other dimensions."""
-    lists = vectors["dimensions"].combine_chunks()
-    columns = pc.index_in(lists.flatten(), dimensions).fill_null(len(dimensions)).to_numpy()
-    matrix = np.zeros((len(lists), len(dimensions) + 1))
-    matrix[lists.value_parent_indices().to_numpy(), columns] = pc.list_flatten(vectors["weights"]).to_numpy()
-    return matrix[:, :-1]
 
+def _signature(ordering: Column) -> Column:
+    """A vector's dimensions in the order of a random race, in which each is as fast as its squared weight."""
 
-def _compare_in_tiles(members: DataFrame, tile_key: list[str], k: int) -> DataFrame:
-    """Within each tile, the ``k`` most similar members that are ``offered`` for every member that is ``seeking``."""
+    def finish(dimension: Column, weight: Column) -> Column:
+        uniform = (F.pmod(F.xxhash64(ordering, dimension), F.lit(_HASH_RANGE)) + 1) / _HASH_RANGE
+        return F.struct((-F.ln(uniform) / (weight * weight)).alias("time"), dimension.alias("dimension"))
 
-    def compare(tile: pa.Table) -> pa.Table:
-        seekers, offers = tile.filter(tile["seeking"]), tile.filter(tile["offered"]).sort_by("id")
-        dimensions = pc.unique(pc.list_flatten(seekers["dimensions"]))
-        cosines = _as_matrix(seekers, dimensions) @ _as_matrix(offers, dimensions).T
-        itself = pc.index_in(seekers["id"], offers["id"].combine_chunks()).fill_null(-1).to_numpy()
-        cosines[itself >= 0, itself[itself >= 0]] = 0
-        # Among equals the lesser id wins, so the choice does not depend on the order in which rows arrive.
-        preference = np.arange(len(offers)) - np.rint(cosines * 10**_DECIMALS) * len(offers)
-        best = np.argpartition(preference, k)[:, :k] if len(offers) > k else np.argsort(preference)
-        rows, columns = np.repeat(np.arange(len(seekers)), best.shape[1]), best.ravel()
-        return pa.table(
-            {"id": seekers["id"].take(rows), "neighbour": offers["id"].take(columns), "cosine": cosines[rows, columns]}
-        )
-
-    found = members.groupBy(*tile_key).applyInArrow(compare, "id string, neighbour string, cosine double")
-    return found.select("id", "neighbour", F.round("cosine", _DECIMALS).alias("similarity")).where("similarity > 0")
+    return F.array_join(F.sort_array(F.zip_with("dimensions", "weights", finish))["dimension"], " ")
 
 
 def _search_blocks(vectors: DataFrame, k: int, tile_rows: int) -> DataFrame:
-    with_heaviest = vectors.select(*_VECTOR, F.col("dimensions")[0].alias("heaviest"))
-    blocks = number_rows(with_heaviest, ["heaviest"], ["dimensions", "id"]).withColumns(
+    copies = vectors.withColumn("ordering", F.explode(F.lit(list(range(_ORDERINGS)))))
+    signed = copies.withColumn("signature", _signature(F.col("ordering")))
+    blocks = number_rows(signed, ["ordering"], ["signature", "id"]).withColumns(
         {"block": whole_quotient(F.col("row_no"), tile_rows), "seeking": F.lit(True), "offered": F.lit(True)}
     )
-    return _compare_in_tiles(blocks, ["heaviest", "block"], k)
+    return compare_in_tiles(blocks.drop("signature", "row_no"), ["ordering", "block"], k)
 
 
-def _cell_members(vectors: DataFrame, unsettled: DataFrame) -> DataFrame:
-    """Every vector offered in its own cells, and every unsettled one seeking in the cells that could beat its bar."""
+def _best(matches: DataFrame, k: int) -> DataFrame:
+    distinct = matches.groupBy("id", "neighbour").agg(F.max("similarity").alias("similarity"))
+    return top_per_key(distinct, ["id"], [F.desc("similarity"), "neighbour"], k)
 
-    def band(reach: Column) -> Column:
-        return F.least(F.floor(reach * _REACH_BANDS), F.lit(_REACH_BANDS - 1))
 
-    postings = F.inline(F.arrays_zip("dimensions", "reaches")).alias("dimension", "reach")
-    promising_bands = F.explode(F.sequence(band(F.col("bar") / F.col("reach")), F.lit(_REACH_BANDS - 1)))
-    offers = vectors.select(*_VECTOR, postings).withColumns({"band": band(F.col("reach")), "seeking": F.lit(False)})
-    seekers = (
-        unsettled.select(*_VECTOR, "bar", postings)
-        .where("reach >= bar")
-        .select(*_VECTOR, "dimension", promising_bands.alias("band"), F.lit(True).alias("seeking"))
-    )
-    return seekers.unionByName(offers.drop("reach"))
-
-
-def _search_cells(members: DataFrame, k: int, tile_rows: int) -> DataFrame:
-    """A crowded cell becomes a grid of tiles: each seeker is sent along one row of it, each offer along one column."""
-    seeking, grid_rows, grid_columns = F.col("seeking"), F.col("grid_rows"), F.col("grid_columns")
-    grids = (
-        members.groupBy(*_CELL)
-        .agg(
-            F.ceil(F.count_if(seeking) / tile_rows).alias("grid_rows"),
-            F.ceil(F.count_if(~seeking) / tile_rows).alias("grid_columns"),
-        )
-        .where("grid_rows > 0 AND grid_columns > 0")
-    )
-    own_line = F.pmod(F.xxhash64("id"), F.when(seeking, grid_rows).otherwise(grid_columns))
-    line_length = F.when(seeking, grid_columns).otherwise(grid_rows)
-    step = F.col("step")
-    tiles = (
-        join_lookup(members, grids, _CELL)
-        .withColumn("step", F.explode(F.sequence(F.lit(0), line_length - 1)))
-        .select(
-            *_VECTOR,
-            *_CELL,
-            F.when(seeking, own_line).otherwise(step).alias("tile_row"),
-            F.when(seeking, step).otherwise(own_line).alias("tile_column"),
-            "seeking",
-            (~seeking).alias("offered"),
-        )
-    )
-    return _compare_in_tiles(tiles, [*_CELL, "tile_row", "tile_column"], k)
+def _share_well_served(vectors: DataFrame, found: DataFrame, k: int, quality: float, tile_rows: int) -> float:
+    """The share of the probes whose similarities in ``found`` add up to ``quality`` times their best possible."""
+    probes = vectors.orderBy(F.xxhash64("id"), "id").limit(_PROBES).toArrow()
+    if not probes.num_rows:
+        return 1.0
+
+    def totals(matches: DataFrame) -> dict[str, float]:
+        return dict(matches.groupBy("id").sum("similarity").collect())
+
+    possible = totals(_best(compare_with_all(probes, vectors, k, tile_rows), k))
+    reached = totals(found.where(F.col("id").isin(probes["id"].to_pylist())))
+    return 1 - sum(reached.get(probe, 0) < quality * best for probe, best in possible.items()) / probes.num_rows
 
 
-def nearest_neighbours(entries: DataFrame, k: int = 5, quality: float = 0.9, tile_rows: int = 1024) -> DataFrame:
+def nearest_neighbours(
+    entries: DataFrame, k: int = 5, quality: float = 0.9, coverage: float = 0.95, tile_rows: int = 512
+) -> DataFrame:
     """Up to ``k`` neighbours of each vector, as ``id``, ``neighbour``, their true ``similarity`` and its ``rank``.
 
-    ``entries`` has one row per text ``id`` and text ``dimension``, with a positive ``weight``. For every id and
-    rank, the similarity returned is at least ``quality`` times the best possible; a quality of 1 is exact.
+    ``entries`` has one row per text ``id`` and text ``dimension``, with a positive ``weight``. A vector is well
+    served if its similarities add up to ``quality`` times the best possible. Either a share of ``coverage`` of the
+    probes is, or the exact search makes sure that every vector is; with both at 1 the result is exact.
     """
-    if not 0 < quality <= 1:
-        raise ValueError("quality must be above 0 and at most 1")
-    entries = checkpoint(entries.select("id", "dimension", F.col("weight").cast("double")))
-    vectors = checkpoint(_unit_vectors(entries))
-    nearby = checkpoint(_search_blocks(vectors, k, tile_rows))
-
-    weakest = F.when(F.count("*") == k, F.min("similarity") - 10**-_DECIMALS)
-    bars = nearby.groupBy("id").agg((weakest / quality).alias("bar"))
-    unsettled = checkpoint(vectors.join(bars, "id", "left").fillna({"bar": 0.0}).where("bar < 1"))
-    further = _search_cells(_cell_members(vectors, unsettled), k, tile_rows)
-
-    found = nearby.union(further).groupBy("id", "neighbour").agg(F.max("similarity").alias("similarity"))
-    return top_per_key(found, ["id"], [F.desc("similarity"), "neighbour"], k)
+    if not (0 < quality <= 1 and 0 < coverage <= 1):
+        raise ValueError("quality and coverage must be above 0 and at most 1")
+    vectors = checkpoint(unit_vectors(entries))
+    found = checkpoint(_best(_search_blocks(vectors, k, tile_rows), k))
+    if coverage < 1 and _share_well_served(vectors, found, k, quality, tile_rows) >= coverage:
+        return found
+
+    # A vector that was missed matters only if it beats the weakest one found by more than the quality allows.
+    bar = (F.col("similarity") - 10**-SIMILARITY_DECIMALS) / quality
+    bars = found.where(F.col("rank") == k).select("id", bar.alias("bar"))
+    missed = search_above_bars(vectors.join(bars, "id", "left").fillna({"bar": 0.0}), k, tile_rows)
+    return _best(found.drop("rank").union(missed), k)

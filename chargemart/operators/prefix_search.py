@@ -1,0 +1,74 @@
+"""An exact search for the vectors that are more similar than a bar, without comparing all pairs.
+
+It is the prefix filter of Bayardo et al., "Scaling Up All Pairs Similarity Search" (2007). Let a vector's *reach* at
+a dimension be the norm of its weights on that and all more common dimensions. Two vectors' cosine is at most the
+product of their reaches at the rarest dimension they share, so they need meet only where that product clears the
+bar. The most common dimensions have the least reach and mostly drop out.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from chargemart.operators.joins import join_lookup
+from chargemart.operators.per_key import count_per_key
+from chargemart.operators.vectors import VECTOR, compare_in_tiles
+from chargemart.session import checkpoint
+
+_REACH_BANDS = 8
+# Vectors meet in cells: one dimension, and one band of the offered vectors' reach at it.
+_CELL = ("dimension", "band")
+
+
+def _postings(vectors: DataFrame) -> DataFrame:
+    """Each row of ``vectors`` once per ``dimension`` it has, with its ``reach`` there."""
+    entries = vectors.select("id", F.inline(F.arrays_zip("dimensions", "weights")).alias("dimension", "weight"))
+    commonest_first = Window.partitionBy("id").orderBy(F.desc("holders"), "dimension")
+    reach = F.sqrt(F.sum(F.col("weight") ** 2).over(commonest_first))
+    counted = join_lookup(entries, count_per_key(entries, ["dimension"], "holders"), ["dimension"])
+    return counted.select("id", "dimension", reach.alias("reach")).join(vectors, "id")
+
+
+def _cell_members(postings: DataFrame) -> DataFrame:
+    """Every vector offered in its own cells, and seeking in those that could beat its bar."""
+
+    def band(reach: Column) -> Column:
+        return F.least(F.floor(reach * _REACH_BANDS), F.lit(_REACH_BANDS - 1))
+
+    def members(rows: DataFrame, bands: Column, seeking: bool) -> DataFrame:
+        return rows.select(*VECTOR, "dimension", bands.alias("band"), F.lit(seeking).alias("seeking"))
+
+    promising = F.explode(F.sequence(band(F.col("bar") / F.col("reach")), F.lit(_REACH_BANDS - 1)))
+    seekers = members(postings.where("reach >= bar"), promising, seeking=True)
+    return seekers.union(members(postings, band(F.col("reach")), seeking=False))
+
+
+def search_above_bars(vectors: DataFrame, k: int, tile_rows: int) -> DataFrame:
+    """Matches for each of ``vectors``, including any of its ``k`` best whose similarity is above its ``bar``.
+
+    A crowded cell becomes a grid of tiles: each seeker is sent along one row of it, each offer along one column.
+    """
+    members = _cell_members(checkpoint(_postings(vectors)))
+    seeking, grid_rows, grid_columns = F.col("seeking"), F.col("grid_rows"), F.col("grid_columns")
+    grids = (
+        members.groupBy(*_CELL)
+        .agg(
+            F.ceil(F.count_if(seeking) / tile_rows).alias("grid_rows"),
+            F.ceil(F.count_if(~seeking) / tile_rows).alias("grid_columns"),
+        )
+        .where("grid_rows > 0 AND grid_columns > 0")
+    )
+    own_line = F.pmod(F.xxhash64("id"), F.when(seeking, grid_rows).otherwise(grid_columns))
+    line_length = F.when(seeking, grid_columns).otherwise(grid_rows)
+    step = F.col("step")
+    places = {
+        "tile_row": F.when(seeking, own_line).otherwise(step),
+        "tile_column": F.when(seeking, step).otherwise(own_line),
+    }
+    tiles = (
+        join_lookup(members, grids, _CELL)
+        .withColumn("step", F.explode(F.sequence(F.lit(0), line_length - 1)))
+        .withColumns({**places, "offered": ~seeking})
+    )
+    return compare_in_tiles(tiles, [*_CELL, *places], k)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager, suppress
+from contextlib import AbstractContextManager, closing, contextmanager, nullcontext, suppress
 from dataclasses import dataclass, field
+from pathlib import Path
 from urllib.parse import unquote, urlsplit
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +22,17 @@ from chargemart.sources.paths import to_uri
 
 log = logging.getLogger(__name__)
 
-JDBC_URL = "spark.chargemart.jdbc.url"
+JDBC_SETTINGS = "spark.chargemart.jdbc"
 BATCH_ROWS = 10_000
 _WRITE_ATTEMPTS = 3
 
+# Derby's defaults suit small transactions: they would wait for the disk after every 32 KB of a bulk load.
+_DERBY_SETTINGS = {
+    "derby.storage.logBufferSize": 2 * 1024**2,
+    "derby.storage.logSwitchInterval": 16 * 1024**2,
+    "derby.storage.checkpointInterval": 128 * 1024**2,
+}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -41,7 +50,8 @@ class Database:
     def _text_type(self) -> str:
         return "CLOB" if self.url.startswith("jdbc:derby:") else "TEXT"
 
-    def _connect(self):
+    def connect(self) -> AbstractContextManager[JavaObject]:
+        """A JDBC connection for the statements that Spark's reader and writer cannot send."""
         properties = self.spark._jvm.java.util.Properties()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
@@ -52,7 +62,7 @@ class Database:
         labels = dict.fromkeys(["_run_date", "_slice"], "VARCHAR(10)")
         types = dict.fromkeys(dataset.raw_columns, self._text_type) | labels
         columns = ", ".join(f'"{name}" {column_type}' for name, column_type in types.items())
-        with self._connect() as connection, closing(connection.createStatement()) as statement:
+        with self.connect() as connection, closing(connection.createStatement()) as statement:
             try:
                 statement.executeQuery(f"SELECT 1 FROM {dataset.table} WHERE 1 = 0")
             except Py4JJavaError:
@@ -60,7 +70,7 @@ class Database:
 
     def _delete_runs(self, dataset: Dataset, run_dates: Sequence[str]) -> None:
         delete = f'DELETE FROM {dataset.table} WHERE "_run_date" IN ({", ".join("?" * len(run_dates))})'
-        with self._connect() as connection, closing(connection.prepareStatement(delete)) as statement:
+        with self.connect() as connection, closing(connection.prepareStatement(delete)) as statement:
             for position, run_date in enumerate(run_dates, start=1):
                 statement.setString(position, run_date)
             statement.executeUpdate()
@@ -108,27 +118,30 @@ class Database:
 
 
 @contextmanager
-def open_database(spark: SparkSession, embedded_folder: str) -> Iterator[Database]:
-    """The database named by ``spark.chargemart.jdbc.url``.
+def _embedded_database(spark: SparkSession, folder: str) -> Iterator[Database]:
+    Path(folder).mkdir(parents=True, exist_ok=True)
+    for name, value in {**_DERBY_SETTINGS, "derby.stream.error.file": f"{folder}/derby.log"}.items():
+        spark._jvm.java.lang.System.getProperties().putIfAbsent(name, str(value))
+    database = Database(spark, f"jdbc:derby:{folder}/raw", {"create": "true"}, connections=4)
+    try:
+        with database.connect():
+            yield database
+    finally:
+        # Derby reports a successful shutdown as an exception.
+        with suppress(Py4JJavaError):
+            Database(spark, database.url, {"shutdown": "true"}).connect()
+
+
+def open_database(spark: SparkSession, embedded_folder: str) -> AbstractContextManager[Database]:
+    """The database named by ``spark.chargemart.jdbc.url``, with the ``user`` and ``password`` set beside it.
 
     A local session without one gets an embedded Derby database in ``embedded_folder``. It is no server and opens
     no port, so only this process can see it; a cluster cannot use it.
     """
-    url = spark.conf.get(JDBC_URL, None)
-    if url:
-        yield Database(spark, url)
-        return
+    if url := spark.conf.get(f"{JDBC_SETTINGS}.url", None):
+        login = {name: spark.conf.get(f"{JDBC_SETTINGS}.{name}", None) for name in ("user", "password")}
+        return nullcontext(Database(spark, url, {name: value for name, value in login.items() if value}))
     location = urlsplit(to_uri(spark, embedded_folder))
     if not is_local(spark) or location.scheme != "file":
-        raise SettingError(f"set {JDBC_URL} to a database that all executors can reach")
-    folder = unquote(location.path)
-    spark._jvm.java.io.File(folder).mkdirs()
-    spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
-    try:
-        database = Database(spark, f"jdbc:derby:{folder}/raw", {"create": "true"})
-        with database._connect():
-            yield database
-    finally:
-        # Derby reports a successful shutdown as an exception.
-        with suppress(Py4JJavaError):
-            spark._jvm.java.sql.DriverManager.getConnection(f"jdbc:derby:{folder}/raw;shutdown=true")
+        raise SettingError(f"set {JDBC_SETTINGS}.url to a database that all executors can reach")
+    return _embedded_database(spark, unquote(location.path))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import time
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException
+from time import sleep
 from typing import Any, NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import urlencode, urlsplit
@@ -84,7 +84,7 @@ class PageClient:
             yield {**page, **outcome, "received_at": datetime.now(UTC)}
             if reply.status not in (None, *RETRYABLE_STATUSES) or retries == MAX_RETRIES:
                 return
-            time.sleep(min(max(self.backoff_seconds * 2**retries, reply.retry_after), self.longest_wait_seconds))
+            sleep(min(max(self.backoff_seconds * 2**retries, reply.retry_after), self.longest_wait_seconds))
 
     def send(self, pages: DataFrame) -> DataFrame:
         """The response log for ``pages``, which have a scan key, ``source_url``, ``page_offset`` and ``page_size``.

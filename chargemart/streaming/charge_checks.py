@@ -11,7 +11,7 @@ from chargemart.session import run_together
 from chargemart.sources.batches import BatchTable
 from chargemart.sources.lake import Lake
 from chargemart.streaming.runner import catch_up
-from chargemart.warehouse.clean import PASSED, charge_verdict
+from chargemart.warehouse.clean import PASSED, failing_charges, passing_charges
 from chargemart.warehouse.staging import CHARGES
 
 
@@ -29,11 +29,10 @@ class ChargeChecks:
         catch_up(raw, self.lake, "charge_checks", self._sort_out)
 
     def _sort_out(self, raw: DataFrame, batch_id: int) -> None:
-        judged, has_passed = raw.withColumn("verdict", charge_verdict()), F.col("verdict") == PASSED
         passed, quarantined = run_together(
             self.lake.spark,
-            lambda: self.passed.write(CHARGES.convert(judged.where(has_passed)), batch_id),
-            lambda: self.quarantine.write(judged.where(~has_passed), batch_id),
+            lambda: self.passed.write(passing_charges(raw), batch_id),
+            lambda: self.quarantine.write(failing_charges(raw), batch_id),
         )
         verdicts = quarantined.select(F.col("_run_date").alias("run_date"), "verdict").union(
             passed.select(F.col("run_date").cast("string"), F.lit(PASSED))

@@ -32,8 +32,9 @@ def _fingerprinted(raw: DataFrame) -> DataFrame:
     """Readable rows with both keys, narrowed to what the report needs; a digest stands for the other columns."""
     staged = CHARGES.typed(raw).dropna(subset=PAIR_KEY).withColumnRenamed("provider_state", "state")
     kept = [*PAIR_KEY, "state", "total_discharges", CHARGE, "run_date"]
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*staged.drop(*kept).columns)), 256))
-    return staged.select(digest.alias("digest"), *kept)
+    others = [F.col(column).cast("string") for column in staged.drop(*kept).columns]
+    lengths = F.array(*map(F.octet_length, others)).cast("string")
+    return staged.select(F.unhex(F.sha2(F.concat_ws("", lengths, *others), 256)).alias("digest"), *kept)
 
 
 def _report(rows: DataFrame, hospitals: DataFrame) -> DataFrame:

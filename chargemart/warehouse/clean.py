@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargemart.datasets import RAW_CHARGE_KEY
-from chargemart.functions.expressions import all_of
+from chargemart.functions.expressions import all_of, reused
 from chargemart.functions.labels import rating_tier
 from chargemart.operators.joins import join_lookup
 from chargemart.operators.per_key import first_per_key, repeated_keys
@@ -24,6 +24,7 @@ MEASURES = ("total_discharges", CHARGE, "avg_total_payment", "avg_medicare_payme
 PASSED = "passed"
 
 
+@reused
 def charge_verdict() -> Column:
     """The first test that a raw charge row fails, or ``passed``.
 
@@ -52,6 +53,13 @@ def passing_charges(raw: DataFrame, *also: str) -> DataFrame:
     return CHARGES.convert(raw.where(charge_verdict() == PASSED), *also)
 
 
+def failing_charges(raw: DataFrame) -> DataFrame:
+    """The other raw rows, unchanged, with their ``verdict``."""
+    # A plain column would be copied into the filter, and the generated method would outgrow the JIT compiler.
+    judged = raw.withColumn("verdict", F.explode(F.array(charge_verdict())))
+    return judged.where(F.col("verdict") != PASSED)
+
+
 def clean_charges(raw: DataFrame) -> DataFrame:
     """One passing row per hospital, DRG and run: where a key repeats, the least by its columns in order."""
     return first_per_key(passing_charges(raw), PRICE_KEY)

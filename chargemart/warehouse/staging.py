@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chargemart.datasets import HOSPITAL_INFO, INPATIENT, Dataset
 from chargemart.errors import UnreadableValueError
-from chargemart.functions.expressions import all_of
+from chargemart.functions.expressions import all_of, reused
 from chargemart.functions.numbers import AMOUNT, INTEGER, NumberFormat, all_usual
 from chargemart.operators.per_key import first_per_key, latest_per_key
 from chargemart.sources.lake import Lake
@@ -23,7 +23,7 @@ from chargemart.sources.lake import Lake
 PLACEHOLDER = "Not Available"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Staging:
     """How one raw table becomes the view ``view``.
 
@@ -50,14 +50,17 @@ class Staging:
         text = F.col(column)
         return F.when(text != PLACEHOLDER, text) if column in self.with_placeholder else text
 
+    @reused
     def value(self, column: str) -> Column:
         """The staged value of a raw column, for rows that are readable."""
         return self.numbers[column].convert(self._text(column)) if column in self.numbers else self._text(column)
 
-    def number_tests(self) -> dict[str, Column]:
+    @reused
+    def number_tests(self) -> Mapping[str, Column]:
         """For each raw column that holds a number, whether its text can be read."""
         return {column: number.is_readable(self._text(column)) for column, number in self.numbers.items()}
 
+    @reused
     def is_usual(self) -> Column:
         """Whether a raw row has all its numbers, spelled the usual way. Such a row is readable."""
         return all_usual([F.col(column) for column in self.numbers], list(self.numbers.values()))
