@@ -46,6 +46,11 @@ def sample_dir(sample_root) -> str:
     return str(sample_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir(sample_root) -> str:
+    return str(sample_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     folder = str(tmp_path_factory.mktemp("odd"))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -60,3 +62,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for got_row, wanted_row in zip(got, wanted, strict=False):
         assert all(map(_same, got_row, wanted_row)), f"got {got_row}, expected {wanted_row}"
     assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()

@@ -57,7 +57,7 @@ def _facilities(random: Random, run: str, size: int) -> list[dict]:
             address=random.choice([None, " ", f"{random.randrange(90)} main st ", f"{random.randrange(90)} MAIN ST"]),
             zip_code=random.choice([None, "", "35001", " 35001"]),
             state=random.choice([None, "AL", "TX"]),
-            telephone_number=random.choice([None, "000-000-0000", "555-0100", f"(555) 010-{random.randrange(150):04d}"]),
+            telephone_number=random.choice([None, "0" * 10, "555-0100", f"(555) 010-{random.randrange(150):04d}"]),
             hospital_ownership=random.choice([None, "Public", "Public", "Investor"]),
             hospital_overall_rating_footnote=random.choice([None, "", "16", "Not Available"]),
             _source_file=random.choice(["page_0000.json", "page_0001.json"]),

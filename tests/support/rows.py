@@ -54,7 +54,9 @@ def page(rows: Iterable[Mapping]) -> str:
     return json.dumps([{name.title(): value for name, value in row.items() if name[0] != "_"} for row in rows])
 
 
-def response(source: int, page_no: int, body: str | None, status: int | None = 200, attempt: int = 1, **columns) -> dict:
+def response(
+    source: int, page_no: int, body: str | None, status: int | None = 200, attempt: int = 1, **columns
+) -> dict:
     """A row of the response log, for a charge scan with two records per page."""
     return {
         "response_id": next(_response_ids),
