@@ -23,9 +23,13 @@ _PROGRESS_SCHEMA = (
 
 
 class LandingProgress:
-    """Parses each file once, on arrival, and audits the runs that a batch touches again from the stored facts."""
+    """Parses each file of ``zone`` once, on arrival, and audits the runs that a batch touches from the stored facts.
 
-    def __init__(self, lake: Lake) -> None:
+    A stream is never told that a re-run removed a page, so only facts of files that the zone still lists count.
+    """
+
+    def __init__(self, zone: Lake, lake: Lake) -> None:
+        self.zone = zone
         self.lake = lake
         self._facts = BatchTable(lake, "landed_file_facts", FILE_FACTS_SCHEMA, partition_by=RUN_KEY)
 
@@ -35,11 +39,12 @@ class LandingProgress:
 
     def _update(self, facts: DataFrame, batch_id: int) -> None:
         runs = runs_in(self._facts.write(facts, batch_id))
-        known = only_runs(self._facts.read(), runs)
-        newest = latest_per_key(known, [*SCAN_KEY, "file_name"], "modified_at")
+        file_key = [*SCAN_KEY, "file_name"]
+        newest = latest_per_key(only_runs(self._facts.read(), runs), file_key, "modified_at")
+        present = newest.join(only_runs(self.zone.read(LANDED_FILES), runs), file_key, "left_semi")
         is_ok = F.col("status") == "ok"
         progress = (
-            folder_statuses(newest, F.max("modified_at").alias("modified_at"))
+            folder_statuses(present, F.max("modified_at").alias("modified_at"))
             .groupBy(*RUN_KEY)
             .agg(
                 F.count("*").alias("folders"),

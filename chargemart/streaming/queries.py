@@ -56,8 +56,9 @@ def stream_fetch_health(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def stream_landing_progress(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Watch files land, and tell for each run whether all its folders are complete and sound."""
-    job = LandingProgress(Lake.for_output(spark, out_dir))
-    job.catch_up(Lake(spark, data_dir).stream(LANDED_FILES))
+    lake = Lake(spark, data_dir)
+    job = LandingProgress(lake, Lake.for_output(spark, out_dir))
+    job.catch_up(lake.stream(LANDED_FILES))
     return job.progress()
 
 
