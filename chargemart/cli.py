@@ -21,6 +21,7 @@ from chargemart.plans.build import build_warehouse, open_warehouse
 from chargemart.plans.refresh import refresh
 from chargemart.session import build_session
 from chargemart.sources.lake import Lake
+from chargemart.sources.web import PageClient
 from chargemart.warehouse.marts import MARTS
 
 log = logging.getLogger(__name__)
@@ -37,7 +38,8 @@ def _fetch(lake: Lake, args: Namespace) -> bool:
     """Pull today's run of a dataset from its web service, and land its pages and manifests."""
     dataset = DATASETS[args.dataset]
     planned = plan_scans(lake.spark, dataset, args.url or [dataset.url(args.id)])
-    scans = ingest(fetch_into(lake, planned, args.max_pages), lake, max_pages=args.max_pages)
+    responses = fetch_into(lake, planned, args.max_pages, PageClient(connections=args.connections).send)
+    scans = ingest(responses, lake, max_pages=args.max_pages)
     scans.show(truncate=False)
     return scans.where("status = 'failed'").isEmpty()
 
@@ -117,6 +119,7 @@ def _parser() -> ArgumentParser:
     address.add_argument("--id", help="the publisher's id for the edition to pull")
     address.add_argument("--url", action="append", help="address of a source; may be given several times")
     fetch.add_argument("--max-pages", type=int, default=0, help="pages per source at most (default: all)")
+    fetch.add_argument("--connections", type=int, default=8, help="requests under way at a time")
     for options in (archive, monthly):
         options.add_argument("destination", help="folder or bucket of the backup")
     for options in (archive, load):

@@ -7,11 +7,11 @@ from collections.abc import Callable, Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargemart.datasets import API_RESPONSES, SCAN_KEY, SCHEMAS, Dataset
+from chargemart.datasets import API_RESPONSES, SCHEMAS, Dataset
 from chargemart.ingest.landing import replace_scans
 from chargemart.ingest.scans import SCAN_COLUMNS, records_received
 from chargemart.operators.runs import runs_in
-from chargemart.session import checkpoint, spread, utc_today
+from chargemart.session import checkpoint, utc_today
 from chargemart.sources.batches import BatchTable
 from chargemart.sources.lake import Lake, small_table
 from chargemart.sources.web import PageClient
@@ -41,9 +41,8 @@ def _waves(max_pages: int) -> Iterator[range]:
 def fetch_scans(scans: DataFrame, max_pages: int = 0, send: Sender = PageClient().send) -> DataFrame:
     """Fetch every scan in ``scans`` to its end, or ``max_pages`` pages if that is not 0; return the response log.
 
-    Pages are asked for in waves. The pages of a wave are spread over all tasks, so a large source does not fall
-    to one of them, and a scan joins the next wave only if all its pages came back full. Each wave is stored
-    before it is looked at, so a lost executor never causes a finished wave to be fetched again.
+    Pages are asked for in waves, and a scan joins the next wave only if all its pages came back full. Each wave
+    is stored before it is looked at, so a lost executor never causes a finished wave to be fetched again.
     """
     if max_pages < 0:
         raise ValueError("max_pages cannot be negative")
@@ -53,7 +52,7 @@ def fetch_scans(scans: DataFrame, max_pages: int = 0, send: Sender = PageClient(
     unfinished = scans.select(*SCAN_COLUMNS).distinct()
     for wave_no, wave in enumerate(_waves(max_pages)):
         offsets = F.sequence(wave[0] * page_size, wave[-1] * page_size, page_size)
-        requests = spread(unfinished.withColumn("page_offset", F.explode(offsets)), *SCAN_KEY, "page_offset")
+        requests = unfinished.withColumn("page_offset", F.explode(offsets))
         full_pages = log.write(send(requests), wave_no).where(is_full).groupBy(*SCAN_COLUMNS).count()
         unfinished = checkpoint(full_pages.where(F.col("count") == len(wave)).drop("count"))
         if unfinished.isEmpty():

@@ -46,11 +46,13 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return salted_join(rows, lookup, keys, how)
 
 
-def _hot_buckets(rows: DataFrame, bucket: Column) -> DataFrame:
-    """The buckets with far more than their share of ``rows``, and the number of ``_pieces`` to cut each into."""
+def _hot_buckets(rows: DataFrame, bucket: Column) -> DataFrame | None:
+    """The buckets, if any, with far more than their share of ``rows``, and the ``_pieces`` to cut each into."""
     sizes = checkpoint(rows.groupBy(bucket.alias("_bucket")).count())
-    even_share = sizes.agg(sum_or_zero("count")).first()[0] // _BUCKETS
-    piece_rows = max(even_share, _setting(rows, HOT_KEY_ROWS))
+    all_rows, fullest = sizes.agg(sum_or_zero("count"), F.max("count")).first()
+    piece_rows = max(all_rows // _BUCKETS, _setting(rows, HOT_KEY_ROWS))
+    if not all_rows or fullest < 2 * piece_rows:
+        return None
     return sizes.select("_bucket", F.floor(F.col("count") / piece_rows).alias("_pieces")).where("_pieces > 1")
 
 
@@ -58,17 +60,21 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """A shuffle join that cuts each hot key of ``rows`` into pieces of ``spark.chargemart.hotKeyRows`` or more.
 
     Keys are counted in 65,536 hash buckets, which bounds both the count's shuffle and the broadcast of its
-    outcome. Only the lookup rows of hot buckets are copied, once per piece. A row's piece follows from its input
-    partition, so identical rows spread out too, and a task that is run again sends its rows to the same place.
+    outcome. Only the lookup rows of hot buckets are copied, once per piece. A row's piece follows from its
+    position, so identical rows spread out too. Each task sorts its rows first, so that it gives them the same
+    positions if it has to run again.
     """
     bucket = F.pmod(F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)), F.lit(_BUCKETS))
-    hot = F.broadcast(_hot_buckets(rows, bucket))
-    pieces = F.coalesce("_pieces", F.lit(1))
+    hot = _hot_buckets(rows, bucket)
+    if hot is None:
+        return rows.join(lookup.hint("merge"), list(keys), how)
 
     def with_piece(side: DataFrame, piece: Column) -> DataFrame:
-        marked = side.withColumn("_bucket", bucket).join(hot, "_bucket", "left")
+        marked = side.withColumn("_bucket", bucket).join(F.broadcast(hot), "_bucket", "left")
         return marked.select(*side.columns, piece.alias("_piece"))
 
-    salted = with_piece(rows, F.spark_partition_id() % pieces)
+    pieces = F.coalesce("_pieces", F.lit(1))
+    numbered = rows.sortWithinPartitions(*rows.columns).withColumn("_position", F.monotonically_increasing_id())
+    salted = with_piece(numbered, F.pmod(F.xxhash64("_position"), pieces))
     copies = with_piece(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(copies.hint("merge"), [*keys, "_piece"], how).drop("_piece")
+    return salted.join(copies.hint("merge"), [*keys, "_piece"], how).drop("_position", "_piece")

@@ -57,11 +57,12 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], numb
     """Number the rows of each group from 0 in ascending ``order``, nulls first. Keys must not be null.
 
     The rows are range-partitioned and sorted once; each partition's numbers then start where those of the
-    partitions before it end. Equal rows are spread by the partition they came from. The sorted rows are
-    checkpointed because range boundaries are sampled, and must not move between counting and numbering.
+    partitions before it end. The sorted rows are checkpointed because range boundaries are sampled, and must not
+    move between counting and numbering. Equal rows are spread by their position in the input, so ``rows`` must
+    come from files or a checkpoint without a shuffle between: a task that runs again then finds the same order.
     """
     placed = checkpoint(
-        rows.withColumn("_origin", F.spark_partition_id())
+        rows.withColumn("_origin", F.monotonically_increasing_id())
         .repartitionByRange(*keys, *order, "_origin")
         .sortWithinPartitions(*keys, *order)
         .select(*rows.columns, F.monotonically_increasing_id().alias("_id"))

@@ -16,6 +16,7 @@ VECTOR = ("id", "dimensions", "weights")
 SIMILARITY_DECIMALS = 6
 
 _MATCH_SCHEMA = "id string, neighbour string, cosine double"
+_DIMENSIONS_AT_ONCE = 2048
 
 
 def unit_vectors(entries: DataFrame) -> DataFrame:
@@ -39,10 +40,13 @@ def _as_matrix(vectors: pa.Table, dimensions: pa.Array) -> np.ndarray:
 
 
 def _best_matches(seekers: pa.Table, offers: pa.Table, k: int) -> pa.Table:
-    """For each seeker, the ``k`` most similar of the other vectors in ``offers``, from one matrix product."""
+    """For each seeker, the ``k`` most similar of the other vectors in ``offers``, by matrix products."""
     offers = offers.sort_by("id")
     dimensions = pc.unique(pc.list_flatten(seekers["dimensions"]))
-    cosines = _as_matrix(seekers, dimensions) @ _as_matrix(offers, dimensions).T
+    cosines = np.zeros((len(seekers), len(offers)))
+    for start in range(0, len(dimensions), _DIMENSIONS_AT_ONCE):
+        some = dimensions[start : start + _DIMENSIONS_AT_ONCE]
+        cosines += _as_matrix(seekers, some) @ _as_matrix(offers, some).T
     itself = pc.index_in(seekers["id"], offers["id"].combine_chunks()).fill_null(-1).to_numpy()
     cosines[itself >= 0, itself[itself >= 0]] = 0
     # Among equals the lesser id wins, so the choice does not depend on the order in which rows arrive.

@@ -22,6 +22,9 @@ RECOMMENDED_SETTINGS = {
     # Pages and raw text compress tenfold, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A build plans dozens of stages; these spare it describing, tracing and compiling them over and over.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -70,11 +70,15 @@ class HttpTransport:
 
 @dataclass(frozen=True)
 class PageClient:
-    """Asks for pages through ``transport``, retrying with waits that double from ``backoff_seconds``."""
+    """Asks for pages through ``transport``, retrying with waits that double from ``backoff_seconds``.
+
+    At most ``connections`` requests are under way at a time, by default one for each core of the cluster.
+    """
 
     transport: Callable[[Mapping[str, Any]], Reply] = HttpTransport()
     backoff_seconds: float = 1.0
     longest_wait_seconds: float = 120.0
+    connections: int | None = None
 
     def attempts(self, page: Mapping[str, Any]) -> Iterator[dict[str, Any]]:
         """A log entry for each try at one page, until one is final or the retries are used up."""
@@ -89,7 +93,8 @@ class PageClient:
     def send(self, pages: DataFrame) -> DataFrame:
         """The response log for ``pages``, which have a scan key, ``source_url``, ``page_offset`` and ``page_size``.
 
-        The requests go out whenever the result is computed, so it should be stored before it is used.
+        Pages are dealt out one by one, so a large source does not fall to a single task. The requests go out
+        whenever the result is computed, so it should be stored before it is used.
         """
         schema = StructType([f for f in StructType.fromDDL(SCHEMAS[API_RESPONSES]) if f.name != "response_id"])
         arrow_schema = to_arrow_schema(schema)
@@ -100,4 +105,6 @@ class PageClient:
                     yield pa.RecordBatch.from_pylist(list(self.attempts(page)), arrow_schema)
 
         response_id = F.xxhash64(*SCAN_KEY, "page_offset", "attempt", "received_at")
-        return pages.mapInArrow(fetch, schema).select(response_id.alias("response_id"), "*")
+        connections = self.connections or pages.sparkSession.sparkContext.defaultParallelism
+        dealt = pages.repartition(connections, *SCAN_KEY, "page_offset")
+        return dealt.mapInArrow(fetch, schema).select(response_id.alias("response_id"), "*")

@@ -24,7 +24,6 @@ def spark(tmp_path_factory):
         CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "4",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "3g",
         "spark.driver.extraJavaOptions": _JVM_OPTIONS,

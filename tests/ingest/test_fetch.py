@@ -26,7 +26,7 @@ def endings(responses, max_pages=0):
 
 def test_every_source_is_read_to_its_end_despite_rate_limits(spark):
     scans = plan_scans(spark, IN_PAIRS, [*SOURCES, "https://charges.example/gone"], JANUARY)
-    responses = fetch_scans(scans, send=serving(SOURCES))
+    responses = fetch_scans(scans, send=serving(SOURCES).send)
     complete = [("complete", 0, 0), ("complete", 2, 4), ("complete", 3, 5), ("complete", 10, 19)]
     assert endings(responses) == [*complete, ("failed", 0, 0)]
     assert responses.where("page_offset >= 8").select("source_id").distinct().collect() == [(3,)]
@@ -39,7 +39,7 @@ def test_every_source_is_read_to_its_end_despite_rate_limits(spark):
 def test_a_capped_fetch_replaces_the_log_of_an_earlier_one(spark, lake):
     scans = plan_scans(spark, IN_PAIRS, list(SOURCES)[-1:], JANUARY)
     for max_pages in (3, 2):
-        fetch_into(lake, scans, max_pages, serving(SOURCES))
+        fetch_into(lake, scans, max_pages, serving(SOURCES).send)
     logged = lake.read(API_RESPONSES)
     assert sorted(logged.select("page_offset", "http_status").collect()) == [(0, 200), (0, 429), (2, 200), (2, 429)]
     assert endings(logged, max_pages=2) == [("complete", 2, 4)]

@@ -13,8 +13,8 @@ from tests.support.settings import AS_IF_LARGE, KEEP_PARTITIONS, configured
 
 @pytest.fixture
 def rows(spark):
-    """A third of the rows have key 0, and a third have none."""
-    return spark.range(1200, numPartitions=8).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 50 END AS key")
+    """A third of the rows have key 0 and a third have none, all in one partition as copies in a file are."""
+    return spark.range(1200, numPartitions=1).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 50 END AS key")
 
 
 @pytest.fixture
@@ -37,6 +37,15 @@ def test_identical_rows_of_a_hot_or_null_key_reach_several_tasks(spark, rows, lo
     assert keys.count(1) == 1
 
 
+def test_a_row_reaches_the_same_task_in_whatever_order_it_is_read(spark, lookup):
+    def placed(ids):
+        rows = ids.withColumn("key", F.col("id") % 2)
+        return salted_join(rows, lookup, ["key"], "left_semi").withColumn("task", F.spark_partition_id())
+
+    with configured(spark, {**AS_IF_LARGE, **KEEP_PARTITIONS}):
+        assert_same_rows(placed(spark.range(0, 200, 1, 1)), placed(spark.range(199, -1, -1, 1)))
+
+
 def test_the_measured_size_decides_on_a_broadcast(spark, rows, lookup):
     bulky = lookup.withColumn("notes", F.array(F.repeat("name", 1000)))
     with configured(spark, {BROADCAST_BYTES: "10000"}):

@@ -5,12 +5,11 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 
-from chargemart.ingest.fetch import Sender
 from chargemart.sources.web import PageClient, Reply
 from tests.support.rows import page
 
 
-def serving(sources: Mapping[str, Sequence[Mapping]]) -> Sender:
+def serving(sources: Mapping[str, Sequence[Mapping]]) -> PageClient:
     """Serves the raw rows listed under each address, but turns down the first request for every page."""
     records = {url: json.loads(page(rows)) for url, rows in sources.items()}
     asked = set()
@@ -24,4 +23,4 @@ def serving(sources: Mapping[str, Sequence[Mapping]]) -> Sender:
             return Reply(429)
         return Reply(200, json.dumps({"results": records[url][start : start + request["page_size"]]}))
 
-    return PageClient(transport, backoff_seconds=0).send
+    return PageClient(transport, backoff_seconds=0, connections=2)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from chargemart import cli
 from chargemart.catalog import QUERIES
 from chargemart.datasets import HOSPITAL_INFO, INPATIENT
@@ -17,7 +15,7 @@ SOURCES = {
 
 
 def test_a_month_step_by_step(lake, tmp_path, monkeypatch, capsys):
-    monkeypatch.setattr(cli, "fetch_into", partial(cli.fetch_into, send=serving(SOURCES)))
+    monkeypatch.setattr(cli, "PageClient", lambda connections: serving(SOURCES))
     backup, tiers = str(tmp_path / "backup"), tmp_path / "tiers"
     for command, *options in (
         ["fetch", "inpatient", "--id", "charges"],
