@@ -16,6 +16,7 @@ from chargemart.ingest.archive import archive_run, read_run_folders
 from chargemart.ingest.fetch import fetch_into, plan_scans
 from chargemart.ingest.landing import ingest
 from chargemart.ingest.load import load_run
+from chargemart.ingest.scans import require_complete
 from chargemart.operators.runs import select_run
 from chargemart.plans.build import build_warehouse, open_warehouse
 from chargemart.plans.refresh import refresh
@@ -41,7 +42,8 @@ def _fetch(lake: Lake, args: Namespace) -> bool:
     responses = fetch_into(lake, planned, args.max_pages, PageClient(connections=args.connections).send)
     scans = ingest(responses, lake, max_pages=args.max_pages)
     scans.show(truncate=False)
-    return scans.where("status = 'failed'").isEmpty()
+    require_complete(scans, args.expect_rows)
+    return True
 
 
 def _archive(lake: Lake, args: Namespace) -> bool:
@@ -56,7 +58,7 @@ def _load(lake: Lake, args: Namespace) -> bool:
         files = read_run_folders(lake.spark, args.folders, args.dataset, args.run_date)
     else:
         files = lake.read_or_empty(LANDED_FILES)
-    return load_run(files, lake, args.dataset, args.run_date).accepted
+    return load_run(files, lake, args.dataset, args.run_date, args.ignore_new_fields).accepted
 
 
 def _build(lake: Lake, args: Namespace) -> bool:
@@ -67,7 +69,8 @@ def _build(lake: Lake, args: Namespace) -> bool:
 
 def _refresh(lake: Lake, args: Namespace) -> bool:
     """Land, back up and load the newest fetched runs, then rebuild and test the marts."""
-    return refresh(lake.read_or_empty(API_RESPONSES), lake, args.destination, args.latest).status.passed
+    responses = lake.read_or_empty(API_RESPONSES)
+    return refresh(responses, lake, args.destination, args.latest, args.ignore_new_fields).status.passed
 
 
 def _findings(lake: Lake, args: Namespace) -> bool:
@@ -99,43 +102,71 @@ def _query(lake: Lake, args: Namespace) -> bool:
     return True
 
 
+def _add_run(options: ArgumentParser) -> None:
+    options.add_argument("dataset", choices=DATASETS)
+    options.add_argument("--run-date", help="the run's day (default: the latest)")
+
+
+def _add_new_fields(options: ArgumentParser) -> None:
+    options.add_argument("--ignore-new-fields", action="store_true", help="load runs without their unknown fields")
+
+
+def _add_output(options: ArgumentParser) -> None:
+    options.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+    options.add_argument("--save", metavar="FOLDER", help="write the whole result to a new folder instead")
+    options.add_argument("--format", default="parquet", choices=("parquet", "csv", "json"))
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="chargemart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    commands.add_parser("list", help="Name the ready-made queries.").set_defaults(job=None)
 
-    def command(job: Callable[[Lake, Namespace], bool]) -> ArgumentParser:
-        options = commands.add_parser(job.__name__.lstrip("_"), help=job.__doc__, description=job.__doc__)
+    def command(name: str, job: Callable[[Lake, Namespace], bool]) -> ArgumentParser:
+        options = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         options.add_argument("lake", help="folder of the tables")
         options.set_defaults(job=job)
         return options
 
-    fetch, archive, load, build, monthly, _, sql, query = map(
-        command, (_fetch, _archive, _load, _build, _refresh, _findings, _sql, _query)
-    )
-    for options in (fetch, archive, load):
-        options.add_argument("dataset", choices=DATASETS)
+    fetch = command("fetch", _fetch)
+    fetch.add_argument("dataset", choices=DATASETS)
     address = fetch.add_mutually_exclusive_group(required=True)
     address.add_argument("--id", help="the publisher's id for the edition to pull")
     address.add_argument("--url", action="append", help="address of a source; may be given several times")
     fetch.add_argument("--max-pages", type=int, default=0, help="pages per source at most (default: all)")
     fetch.add_argument("--connections", type=int, default=8, help="requests under way at a time")
-    for options in (archive, monthly):
-        options.add_argument("destination", help="folder or bucket of the backup")
-    for options in (archive, load):
-        options.add_argument("--run-date", help="the run's day (default: the latest)")
+    fetch.add_argument("--expect-rows", type=int, help="fail unless exactly this many records arrive")
+
+    archive = command("archive", _archive)
+    _add_run(archive)
+    archive.add_argument("destination", help="folder or bucket of the backup")
+
+    load = command("load", _load)
+    _add_run(load)
+    _add_new_fields(load)
     load.add_argument("--folders", metavar="ROOT", help="read plain files under ROOT/DATASET/RUN_DATE")
-    for options in (build, monthly):
-        options.add_argument("--latest", action="store_true", help="build from the newest charge run alone")
+
+    build = command("build", _build)
+    build.add_argument("--latest", action="store_true", help="build from the newest charge run alone")
     build.add_argument("--run-date", help="build from this charge run alone")
     build.add_argument("--strict", action="store_true", help="fail on unreadable numbers; don't quarantine them")
+
+    monthly = command("refresh", _refresh)
+    _add_new_fields(monthly)
+    monthly.add_argument("destination", help="folder or bucket of the backup")
+    monthly.add_argument("--latest", action="store_true", help="build from the newest charge run alone")
+
+    command("findings", _findings)
+
+    sql = command("sql", _sql)
     sql.add_argument("statement")
+    _add_output(sql)
+
+    query = command("query", _query)
     query.add_argument("name", choices=catalog.QUERIES, metavar="name")
     query.add_argument("--out", help="folder for the tables that the query stores")
-    for options in (sql, query):
-        options.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
-        options.add_argument("--save", metavar="FOLDER", help="write the whole result to a new folder instead")
-        options.add_argument("--format", default="parquet", choices=("parquet", "csv", "json"))
+    _add_output(query)
+
+    commands.add_parser("list", help="Name the ready-made queries.").set_defaults(job=None)
     return parser
 
 

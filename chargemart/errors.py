@@ -15,6 +15,10 @@ class NoPagesError(ChargemartError):
     """A landed run has files, but none of them is a page."""
 
 
+class IncompleteScanError(ChargemartError):
+    """A scan failed, or the scans did not bring as many records as the publisher says there are."""
+
+
 class UnreadableValueError(ChargemartError):
     """Strict staging met a text that is not a number of the required type."""
 

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from chargemart.datasets import API_RESPONSES, SCHEMAS, Dataset
 from chargemart.ingest.landing import replace_scans
-from chargemart.ingest.scans import SCAN_COLUMNS, records_received
+from chargemart.ingest.scans import (
+    SCAN_COLUMNS,
+    records_received,
+    require_complete,
+    scan_records,
+    scan_summaries,
+    walk_scans,
+)
 from chargemart.operators.runs import runs_in
 from chargemart.session import checkpoint, utc_today
 from chargemart.sources.batches import BatchTable
@@ -65,3 +72,18 @@ def fetch_into(lake: Lake, scans: DataFrame, max_pages: int = 0, send: Sender =
     responses = fetch_scans(scans, max_pages, send)
     replace_scans(lake, API_RESPONSES, responses, scans, runs_in(scans))
     return responses
+
+
+def read_paged(
+    spark: SparkSession,
+    dataset: Dataset,
+    url: str,
+    max_pages: int = 0,
+    expected_rows: int | None = None,
+    send: Sender = PageClient().send,
+) -> DataFrame:
+    """The records that one address serves, as text columns with their page and position. Nothing is landed."""
+    responses = fetch_scans(plan_scans(spark, dataset, [url]), max_pages, send)
+    pages = walk_scans(responses, max_pages)
+    require_complete(scan_summaries(pages), expected_rows)
+    return scan_records(responses, pages, dataset).drop("run_date", "source_id")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargemart.datasets import SCAN_KEY, Dataset
+from chargemart.errors import IncompleteScanError
 from chargemart.functions.expressions import reused, sum_or_zero, whole_quotient
 from chargemart.functions.json_pages import bare_page, body_outline
 from chargemart.ingest.records import page_rows
@@ -72,6 +73,18 @@ def scan_summaries(pages: DataFrame) -> DataFrame:
     )
 
 
+def require_complete(summaries: DataFrame, expected_rows: int | None = None) -> None:
+    """Fail unless every scan of :func:`scan_summaries` is complete and they read ``expected_rows``, if given.
+
+    A service that quietly sends smaller pages than were asked for seems to end at once; only the count shows it.
+    """
+    failed, rows = summaries.agg(F.count_if(F.col("status") == "failed"), sum_or_zero("row_count")).first()
+    if failed:
+        raise IncompleteScanError(f"{failed} scans failed")
+    if expected_rows not in (None, rows):
+        raise IncompleteScanError(f"the scans read {rows} records, but {expected_rows} were expected")
+
+
 def failed_scans(pages: DataFrame) -> DataFrame:
     """One row per failed scan of :func:`walk_scans`, with the page at which it failed and why."""
     reason = F.when(F.isnull("http_status"), "no_answer").when(succeeded(), "invalid_body").otherwise("refused")

@@ -1,7 +1,8 @@
 """Connected components in a number of passes that grows only with the logarithm of the longest chain.
 
 The passes alternate the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
-Beyond" (2014). Before each, every task collapses the links it happens to hold, which saves most of the passes.
+Beyond" (2014). Before each, every task collapses the links it happens to hold, and the nodes that hang on a single
+link are set aside until the rest is solved, so each pass has far less to do than the one before.
 """
 
 from __future__ import annotations
@@ -37,21 +38,25 @@ def _collapse_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.record_batch({"node": names.take(linked), "root": names.take(roots[linked])})
 
 
-def _is_settled(links: DataFrame) -> bool:
-    """Whether every node has one root at most, and no root has one itself."""
+def _tangled(links: DataFrame) -> DataFrame:
+    """The nodes that have several roots, or that have a root and are one themselves."""
     mentions = links.unpivot([], ["node", "root"], "role", "name")
-    unsettled = F.bool_or(F.col("role") == "node") & (F.count("*") > 1)
-    return mentions.groupBy("name").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
+    is_tangled = F.bool_or(F.col("role") == "node") & (F.count("*") > 1)
+    return mentions.groupBy(F.col("name").alias("node")).agg(is_tangled.alias("tangled")).where("tangled")
 
 
 def _least_roots(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("root").alias("least_root"))
 
 
+def _hand_on(links: DataFrame, roots: DataFrame) -> DataFrame:
+    """Move each link from its root to that root's own one in ``roots``, if it has any."""
+    onward = join_lookup(links, roots.toDF("root", "next_root"), ["root"], "left")
+    return onward.select("node", F.coalesce("next_root", "root").alias("root"))
+
+
 def _large_star(links: DataFrame) -> DataFrame:
-    """Hand each link on from its root to that root's own least root."""
-    onward = _least_roots(links).withColumnRenamed("node", "root")
-    return join_lookup(links, onward, ["root"], "left").select("node", F.coalesce("least_root", "root").alias("root"))
+    return _hand_on(links, _least_roots(links))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -61,12 +66,18 @@ def _small_star(links: DataFrame) -> DataFrame:
     return with_least.select(F.when(root == least_root, node).otherwise(root).alias("node"), least_root.alias("root"))
 
 
+def _final_roots(links: DataFrame) -> DataFrame:
+    links = checkpoint(links.distinct().mapInArrow(_collapse_locally, "node string, root string"))
+    tangled = _tangled(links)
+    if tangled.isEmpty():
+        return links
+    marked = checkpoint(join_lookup(links, tangled, ["node"], "left"))
+    core, leaves = marked.where("tangled"), marked.where("tangled IS NULL")
+    roots = _final_roots(_small_star(checkpoint(_large_star(core))))
+    return checkpoint(roots.union(_hand_on(leaves, roots)))
+
+
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """The least ``root`` of the component of every other ``node`` that ``edges`` connect. Nodes are text."""
     downward = edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
-    links = downward.where("node != root")
-    while True:
-        links = checkpoint(links.distinct().mapInArrow(_collapse_locally, "node string, root string"))
-        if _is_settled(links):
-            return links
-        links = _small_star(checkpoint(_large_star(links)))
+    return _final_roots(downward.where("node != root"))

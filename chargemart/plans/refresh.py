@@ -11,7 +11,7 @@ from chargemart.datasets import DATASETS, HOSPITAL_INFO, INPATIENT, LANDED_FILES
 from chargemart.ingest.archive import archive_files
 from chargemart.ingest.landing import ingest
 from chargemart.ingest.load import check_runs, store_runs
-from chargemart.operators.runs import latest_runs, only_runs, select_run
+from chargemart.operators.runs import latest_runs, only_runs, run_dates
 from chargemart.plans.build import Warehouse, build_warehouse
 from chargemart.quality.status import record_status
 from chargemart.session import run_together
@@ -34,7 +34,9 @@ def _scan_problems(scans: DataFrame) -> list[str]:
     )
 
 
-def refresh(responses: DataFrame, lake: Lake, archive_dir: str, latest_only: bool = False) -> Warehouse:
+def refresh(
+    responses: DataFrame, lake: Lake, archive_dir: str, latest_only: bool = False, ignore_new_fields: bool = False
+) -> Warehouse:
     """Bring ``lake`` up to date with each dataset's newest run in the response log.
 
     The runs are loaded together or not at all, so charges never meet ratings of a different month through a
@@ -47,7 +49,7 @@ def refresh(responses: DataFrame, lake: Lake, archive_dir: str, latest_only: boo
     _, verdicts, problems = run_together(
         lake.spark,
         lambda: archive_files(files, archive_dir),
-        lambda: check_runs(files, runs),
+        lambda: check_runs(files, runs, ignore_new_fields),
         lambda: _scan_problems(scans),
     )
     problems += [f"{v.dataset} {v.run_date}: {v.reason or v.outcome}" for v in verdicts if not v.accepted]
@@ -57,5 +59,7 @@ def refresh(responses: DataFrame, lake: Lake, archive_dir: str, latest_only: boo
 
     charges = lake.read_or_empty(INPATIENT.table)
     hospitals = lake.read_or_empty(HOSPITAL_INFO.table)
-    warehouse = build_warehouse(select_run(charges) if latest_only else charges, hospitals, lake)
+    if latest_only:
+        charges = charges.where(F.col("_run_date").isin(run_dates(charges)[-1:]))
+    warehouse = build_warehouse(charges, hospitals, lake)
     return replace(warehouse, status=record_status(lake, REFRESH_JOB, [*problems, *warehouse.status.problems]))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, closing, contextmanager, nullcontext, suppress
 from dataclasses import dataclass, field
 from pathlib import Path
@@ -24,6 +24,7 @@ log = logging.getLogger(__name__)
 
 JDBC_SETTINGS = "spark.chargemart.jdbc"
 BATCH_ROWS = 10_000
+DEFAULT_CONNECTIONS = 8
 _WRITE_ATTEMPTS = 3
 
 # Derby's defaults suit small transactions: they would wait for the disk after every 32 KB of a bulk load.
@@ -44,7 +45,7 @@ class Database:
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
+    connections: int = DEFAULT_CONNECTIONS
 
     @property
     def _text_type(self) -> str:
@@ -68,19 +69,17 @@ class Database:
             except Py4JJavaError:
                 statement.executeUpdate(f"CREATE TABLE {dataset.table} ({columns})")
 
-    def _delete_runs(self, dataset: Dataset, run_dates: Sequence[str]) -> None:
-        delete = f'DELETE FROM {dataset.table} WHERE "_run_date" IN ({", ".join("?" * len(run_dates))})'
+    def _delete_run(self, dataset: Dataset, run_date: str) -> None:
+        delete = f'DELETE FROM {dataset.table} WHERE "_run_date" = ?'
         with self.connect() as connection, closing(connection.prepareStatement(delete)) as statement:
-            for position, run_date in enumerate(run_dates, start=1):
-                statement.setString(position, run_date)
+            statement.setString(1, run_date)
             statement.executeUpdate()
 
     def append(self, dataset: Dataset, raw: DataFrame) -> None:
-        """Insert raw rows in batches, one transaction per task."""
-        its_slice = (F.monotonically_increasing_id() % self.connections).cast("string")
-        writer = raw.select(*dataset.raw_columns, its_slice.alias("_slice")).write
-        writer.options(batchsize=BATCH_ROWS, numPartitions=self.connections)
-        writer.jdbc(self.url, dataset.table, "append", dict(self.properties))
+        """Insert raw rows in batches, an even share and one transaction per connection."""
+        shares = raw.select(*dataset.raw_columns).repartition(self.connections)
+        sliced = shares.withColumn("_slice", F.spark_partition_id().cast("string"))
+        sliced.write.option("batchsize", BATCH_ROWS).jdbc(self.url, dataset.table, "append", dict(self.properties))
 
     def run_counts(self, dataset: Dataset) -> dict[str, int]:
         """The rows stored for each run, as counted by the database."""
@@ -102,19 +101,19 @@ class Database:
         the runs concerned are written again; a count that stays wrong is an error.
         """
         self.create_table(dataset)
-        expected = rows_per_run(raw)
-        pending, stored = sorted(expected), {}
+        expected, stored = rows_per_run(raw), self.run_counts(dataset)
+        pending = sorted(expected)
         for _ in range(_WRITE_ATTEMPTS):
-            if not pending:
-                break
-            log.info("writing runs %s to %s", ", ".join(pending), dataset.table)
-            self._delete_runs(dataset, pending)
-            self.append(dataset, raw.where(F.col("_run_date").isin(pending)))
+            for run_date in pending:
+                log.info("writing run %s to %s", run_date, dataset.table)
+                if run_date in stored:
+                    self._delete_run(dataset, run_date)
+                self.append(dataset, raw.where(F.col("_run_date") == run_date))
             stored = self.run_counts(dataset)
             pending = [run_date for run_date in pending if stored.get(run_date, 0) != expected[run_date]]
-        if pending:
-            raise RowCountError.of(dataset.table, pending[0], expected[pending[0]], stored.get(pending[0], 0))
-        return expected
+            if not pending:
+                return expected
+        raise RowCountError.of(dataset.table, pending[0], expected[pending[0]], stored.get(pending[0], 0))
 
 
 @contextmanager
@@ -122,7 +121,7 @@ def _embedded_database(spark: SparkSession, folder: str) -> Iterator[Database]:
     Path(folder).mkdir(parents=True, exist_ok=True)
     for name, value in {**_DERBY_SETTINGS, "derby.stream.error.file": f"{folder}/derby.log"}.items():
         spark._jvm.java.lang.System.getProperties().putIfAbsent(name, str(value))
-    database = Database(spark, f"jdbc:derby:{folder}/raw", {"create": "true"}, connections=4)
+    database = Database(spark, f"jdbc:derby:{folder}/raw", {"create": "true"}, connections=2)
     try:
         with database.connect():
             yield database
@@ -133,14 +132,15 @@ def _embedded_database(spark: SparkSession, folder: str) -> Iterator[Database]:
 
 
 def open_database(spark: SparkSession, embedded_folder: str) -> AbstractContextManager[Database]:
-    """The database named by ``spark.chargemart.jdbc.url``, with the ``user`` and ``password`` set beside it.
+    """The database named by ``spark.chargemart.jdbc.url``, with any ``user``, ``password`` and ``connections``.
 
     A local session without one gets an embedded Derby database in ``embedded_folder``. It is no server and opens
     no port, so only this process can see it; a cluster cannot use it.
     """
     if url := spark.conf.get(f"{JDBC_SETTINGS}.url", None):
         login = {name: spark.conf.get(f"{JDBC_SETTINGS}.{name}", None) for name in ("user", "password")}
-        return nullcontext(Database(spark, url, {name: value for name, value in login.items() if value}))
+        connections = int(spark.conf.get(f"{JDBC_SETTINGS}.connections", str(DEFAULT_CONNECTIONS)))
+        return nullcontext(Database(spark, url, {name: value for name, value in login.items() if value}, connections))
     location = urlsplit(to_uri(spark, embedded_folder))
     if not is_local(spark) or location.scheme != "file":
         raise SettingError(f"set {JDBC_SETTINGS}.url to a database that all executors can reach")

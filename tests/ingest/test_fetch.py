@@ -7,8 +7,9 @@ from dataclasses import replace
 import pytest
 
 from chargemart.datasets import API_RESPONSES, INPATIENT, dataset_named
-from chargemart.ingest.fetch import fetch_into, fetch_scans, plan_scans
-from chargemart.ingest.scans import scan_records, scan_summaries, walk_scans
+from chargemart.errors import IncompleteScanError
+from chargemart.ingest.fetch import fetch_into, fetch_scans, plan_scans, read_paged
+from chargemart.ingest.scans import scan_summaries, walk_scans
 from tests.support.rows import JANUARY, charge
 from tests.support.service import serving
 
@@ -30,12 +31,21 @@ def test_every_source_is_read_to_its_end_despite_rate_limits(spark):
     complete = [("complete", 0, 0), ("complete", 2, 4), ("complete", 3, 5), ("complete", 10, 19)]
     assert endings(responses) == [*complete, ("failed", 0, 0)]
     assert responses.where("page_offset >= 8").select("source_id").distinct().collect() == [(3,)]
-    records = scan_records(responses, walk_scans(responses), INPATIENT).where("source_id = 3")
+
+
+def test_one_address_read_as_a_table(spark):
+    records = read_paged(spark, IN_PAIRS, "https://charges.example/19", expected_rows=19, send=serving(SOURCES).send)
     assert sorted(records.select("page_no", "record_no", "drg_cd").collect()) == [
         (*divmod(number, 2), str(number)) for number in range(19)
     ]
 
 
+@pytest.mark.parametrize(("source", "complaint"), [("gone", "1 scans failed"), ("5", "read 5 records, but 6 were")])
+def test_an_incomplete_read_is_an_error(spark, source, complaint):
+    with pytest.raises(IncompleteScanError, match=complaint):
+        read_paged(spark, IN_PAIRS, f"https://charges.example/{source}", expected_rows=6, send=serving(SOURCES).send)
+
+
 def test_a_capped_fetch_replaces_the_log_of_an_earlier_one(spark, lake):
     scans = plan_scans(spark, IN_PAIRS, list(SOURCES)[-1:], JANUARY)
     for max_pages in (3, 2):

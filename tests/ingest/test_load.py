@@ -65,6 +65,13 @@ def test_loads_into_one_copy_add_up_and_leave_the_original_alone(spark, lake, tm
     assert {path: path.read_bytes() for path in (tmp_path / "source").glob("*/*")} == originals
 
 
+def test_a_new_field_stops_a_load_unless_it_is_to_be_ignored(spark, lake):
+    files = frame(spark, LANDED_FILES, folder(1, [charge("010001", "003", year="2026")]))
+    assert "new_field" in load.check_run(files, INPATIENT.name).reason
+    assert load.load_run(files, lake, INPATIENT.name, ignore_new_fields=True).accepted
+    assert lake.raw_charges().select("drg_cd").collect() == [("003",)]
+
+
 def test_nothing_to_load_is_an_error(spark, lake):
     files = frame(spark, LANDED_FILES, [landed_file(1, "_manifest.json", '{"rows": 0}')])
     with pytest.raises(NoPagesError):

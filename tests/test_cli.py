@@ -10,7 +10,7 @@ from tests.support.service import serving
 
 SOURCES = {
     INPATIENT.url("charges"): [charge("010001", "003", "100"), charge("010002", "003", "12445")],
-    HOSPITAL_INFO.url("hospitals"): [facility("010001", "5")],
+    HOSPITAL_INFO.url("hospitals"): [facility("010001", "5", readmission_measures="11")],
 }
 
 
@@ -22,7 +22,7 @@ def test_a_month_step_by_step(lake, tmp_path, monkeypatch, capsys):
         ["fetch", "hospital_info", "--id", "hospitals"],
         ["archive", "hospital_info", backup],
         ["load", "inpatient"],
-        ["load", "hospital_info", "--folders", f"{backup}/raw"],
+        ["load", "hospital_info", "--folders", f"{backup}/raw", "--ignore-new-fields"],
         ["build", "--latest"],
         ["findings"],
         ["query", "profile_raw_charges"],
