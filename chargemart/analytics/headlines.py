@@ -61,11 +61,7 @@ def costliest_states(report: DataFrame, hospitals: DataFrame, n: int = 15) -> Da
         rounded_mean("avg_charge", scale=0).alias("avg_charge"),
         rounded_mean("avg_medicare_pct", precision=18, scale=1).alias("avg_medicare_pct"),
     )
-    counts = (
-        hospitals.where("provider_ccn IS NOT NULL")
-        .groupBy(F.col("state").alias("home"))
-        .agg(F.count_distinct("provider_ccn").alias("hospitals"))
-    )
+    counts = hospitals.groupBy(F.col("state").alias("home")).agg(F.count_distinct("provider_ccn").alias("hospitals"))
     return (
         means.join(counts, F.equal_null("state", "home"))
         .select("state", "hospitals", "avg_charge", "avg_medicare_pct")
@@ -123,7 +119,7 @@ def charge_outliers(fact: DataFrame, hospitals: DataFrame, drgs: DataFrame, fact
     """
     of_hospital = ["hospital_name", "city", "state", "overall_rating"]
     ranking = [F.desc_nulls_first(_RATIO), *PAIR_KEY, *of_hospital]
-    located = checkpoint(hospitals.where("state IS NOT NULL").select("provider_ccn", *of_hospital))
+    located = hospitals.where("state IS NOT NULL").select("provider_ccn", *of_hospital)
     groups = checkpoint(_groups_with_outliers(fact, located, factor))
     names = top_per_key(located, ["provider_ccn", "state"], of_hospital, n, "name_no")
     leaders = _leading_charges(fact, groups, factor, n).join(names, ["provider_ccn", "state"])

@@ -52,7 +52,8 @@ def cluster_hospitals(prices: DataFrame, segments: int = 5, seed: int = 1) -> Da
     if points.isEmpty():
         return points.select("provider_ccn", *FEATURES, F.lit(0).alias("segment"))
     vectors = points.select(array_to_vector(F.col("point")).alias("features"))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.02).fit(vectors)
+    # The block solver, which Spark would choose, crashes on a single hospital.
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.02, solver="row").fit(vectors)
     centres = [centre for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes, strict=False) if size]
 
     # Among few distinct hospitals k-means can leave segments empty; the worst-fitting hospital then founds one.

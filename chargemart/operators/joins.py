@@ -13,7 +13,7 @@ from chargemart.session import checkpoint
 
 BROADCAST_BYTES = "spark.chargemart.broadcastBytes"
 HOT_KEY_ROWS = "spark.chargemart.hotKeyRows"
-_DEFAULTS = {BROADCAST_BYTES: 32 * 1024 * 1024, HOT_KEY_ROWS: 200_000}
+_DEFAULTS = {BROADCAST_BYTES: 64 * 1024**2, HOT_KEY_ROWS: 200_000}
 
 _BYTES_PER_FIELD = 16
 _BUCKETS = 65_536
@@ -38,7 +38,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """Join ``rows`` to a ``lookup`` with few rows per key; ``how`` is inner, left, left_semi or left_anti.
 
     The lookup is computed at once and measured. Up to ``spark.chargemart.broadcastBytes`` it is broadcast and
-    ``rows`` are not shuffled; beyond that the join is a :func:`salted_join`.
+    ``rows`` are not shuffled. Beyond that the join is a :func:`salted_join`, which reads the keys of ``rows`` an
+    extra time, so rows that are costly to compute should be checkpointed first.
     """
     lookup = checkpoint(lookup)
     if _size_in_bytes(lookup) <= _setting(rows, BROADCAST_BYTES):

@@ -6,7 +6,9 @@ import tempfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from functools import partial
 from typing import Any
+from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_checkpoints: WeakSet[DataFrame] = WeakSet()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -56,8 +60,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    if rows not in _checkpoints:
+        shared_folder(rows.sparkSession)
+        rows = rows.checkpoint()
+        _checkpoints.add(rows)
+    return rows
+
+
+def checkpoint_together(*tables: DataFrame) -> list[DataFrame]:
+    """Checkpoint independent DataFrames side by side."""
+    return run_together(tables[0].sparkSession, *(partial(checkpoint, rows) for rows in tables))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

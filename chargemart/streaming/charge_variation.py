@@ -38,7 +38,7 @@ def _fingerprinted(raw: DataFrame) -> DataFrame:
 
 
 def _report(rows: DataFrame, hospitals: DataFrame) -> DataFrame:
-    rated = join_lookup(rows, hospitals.select("provider_ccn", "overall_rating"), ["provider_ccn"], "left")
+    rated = join_lookup(rows, hospitals.select("provider_ccn", "overall_rating"), ["provider_ccn"], "left").distinct()
     tier = rating_tier(F.col("overall_rating")).alias("rating_tier")
     return rated.groupBy("run_date", "drg_code", "state", tier).agg(
         F.count_distinct("provider_ccn").alias("hospital_count"),
@@ -62,8 +62,8 @@ class ChargeVariation:
 
     def _update(self, hospitals: DataFrame, rows: DataFrame, batch_id: int) -> None:
         runs = run_dates(self._seen.write(rows, batch_id), "run_date")
-        distinct = self._seen.read().where(F.col("run_date").isin(runs)).drop("batch_id").distinct()
-        self.lake.replace_partitions(REPORT_BY_RUN, _report(distinct, hospitals), ["run_date"])
+        seen = self._seen.read().where(F.col("run_date").isin(runs)).drop("batch_id")
+        self.lake.replace_partitions(REPORT_BY_RUN, _report(seen, hospitals), ["run_date"])
 
     def report(self) -> DataFrame:
         """The stored report: one row per run, DRG, state and rating tier."""

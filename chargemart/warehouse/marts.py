@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chargemart.functions.labels import drg_prefix, rating_tier, surrogate_key
 from chargemart.functions.money import for_all_discharges, rounded_ratio
 from chargemart.operators.joins import join_lookup
+from chargemart.session import checkpoint_together
 from chargemart.warehouse.clean import CHARGE, MEASURES, PAIR_KEY, PRICE_KEY
 
 DIM_HOSPITAL = "dim_hospital"
@@ -29,12 +30,11 @@ def dim_hospital(charges: DataFrame, hospitals: DataFrame) -> DataFrame:
     There is a row for each way in which the charges have described a provider, so one that moved or was renamed
     has several. The place always comes from the charges; the name only if the quality data has none.
     """
-    billing = (
-        charges.withColumnsRenamed({"provider_city": "city", "provider_state": "state", "provider_zip": "zip"})
-        .select("provider_ccn", "provider_name", *_PLACE)
-        .distinct()
+    placed = charges.withColumnsRenamed({"provider_city": "city", "provider_state": "state", "provider_zip": "zip"})
+    listed, billing = checkpoint_together(
+        hospitals.select("provider_ccn", "hospital_name", *_QUALITY),
+        placed.select("provider_ccn", "provider_name", *_PLACE).distinct(),
     )
-    listed = hospitals.select("provider_ccn", "hospital_name", *_QUALITY)
     return join_lookup(billing, listed, ["provider_ccn"], "left").select(
         "provider_ccn",
         F.coalesce("hospital_name", "provider_name").alias("hospital_name"),

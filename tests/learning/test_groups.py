@@ -25,9 +25,9 @@ def test_segments_are_compact_and_hospitals_lie_nearest_their_own(request, spark
     assert np.square(points - means[segments]).sum() <= 0.4 * np.square(points).sum()
 
 
-@pytest.mark.parametrize("kinds", [1, 5])
-def test_each_kind_of_hospital_gets_a_segment_however_rare(spark, kinds):
-    charges = [charge(str(number), "003", str(100 + min(number, kinds - 1))) for number in range(40)]
+@pytest.mark.parametrize(("hospitals", "kinds"), [(1, 1), (3, 3), (40, 1), (40, 2), (40, 5)])
+def test_each_kind_of_hospital_gets_a_segment_however_rare(spark, hospitals, kinds):
+    charges = [charge(str(number), "003", str(100 + min(number, kinds - 1))) for number in range(hospitals)]
     found = cluster_hospitals(stage_charges(raw_charges(spark, *charges))).orderBy("provider_ccn").collect()
     assert {row.segment for row in found} == set(range(kinds))
     assert found[0][1:4] == pytest.approx(np.log([11, 100, 2.5]))
