@@ -174,8 +174,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     args = _parser().parse_args(argv)
     if args.job is None:
-        for name in catalog.QUERIES:
-            print(f"{name:31} {catalog.summary(name)}")
+        print("\n".join(f"{name:31} {catalog.summary(name)}" for name in catalog.QUERIES))
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)

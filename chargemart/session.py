@@ -10,7 +10,7 @@ from functools import partial
 from typing import Any
 from weakref import WeakSet
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from chargemart.errors import SettingError
@@ -34,9 +34,12 @@ _checkpoints: WeakSet[DataFrame] = WeakSet()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("chargemart").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session with the recommended settings. Without ``master``, whatever ``spark-submit`` was given prevails."""
+    if master:
+        defaults = {**RECOMMENDED_SETTINGS, "spark.master": master}
+    else:
+        defaults = {name: SparkContext.getSystemProperty(name) or value for name, value in RECOMMENDED_SETTINGS.items()}
+    return SparkSession.builder.appName("chargemart").config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -6,10 +6,13 @@ FROM (
         CASE WHEN abs(try_cast(numeral AS DOUBLE)) < 0.001 THEN 0.00
             ELSE try_cast(numeral AS DECIMAL(12, 2)) END AS amount
     FROM (
-        SELECT DISTINCT
+        SELECT
             text,
             regexp_extract(text, '^[[:space:]]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[[:space:]]*$', 1) AS numeral
-        FROM raw_inpatient_charges, unnest([avg_submtd_cvrd_chrg, avg_tot_pymt_amt, avg_mdcr_pymt_amt]) amounts(text)
+        FROM (
+            SELECT DISTINCT unnest([avg_submtd_cvrd_chrg, avg_tot_pymt_amt, avg_mdcr_pymt_amt]) AS text
+            FROM raw_inpatient_charges
+        )
     )
 )
 WHERE amount IS NOT NULL

@@ -17,7 +17,7 @@ from chargemart.definitions import standalone_sql
 
 
 def query_duckdb(sql: str, data_dir: str) -> pa.Table:
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 2}) as connection:
         for table in SCHEMAS:
             path = Path(data_dir) / f"{table}.parquet"
             if path.exists():
