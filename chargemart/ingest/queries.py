@@ -70,12 +70,23 @@ def page_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.field_drift(Lake(spark, data_dir).read(LANDED_FILES))
 
 
-def archive_latest_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Back up each dataset's latest landed run as plain files in ``out_dir``, and list them as read back."""
+def archive_latest_runs(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    dataset: str | None = None,
+    run_date: str | None = None,
+) -> DataFrame:
+    """Back up each dataset's latest landed run as plain files, and list them as read back.
+
+    The files go to ``out_dir``. ``dataset`` and ``run_date`` narrow the choice of runs.
+    """
     files = Lake(spark, data_dir).read(LANDED_FILES)
-    runs = latest_runs(files)
+    if dataset is not None:
+        files = only_dataset(files, dataset)
+    runs = latest_runs(files.where(F.col("run_date") == run_date) if run_date else files)
     if not runs:
-        raise NoRunError("there are no landed runs")
+        raise NoRunError("there is no landed run to archive")
     latest = only_runs(files, runs)
     destination = Lake.for_output(spark).root if out_dir is None else out_dir
     archive.archive_files(latest, destination)

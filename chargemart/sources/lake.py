@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -42,6 +43,11 @@ def parquet_writer(rows: DataFrame, partition_by: Sequence[str], overwrite_mode:
     return rows.write.partitionBy(*partition_by).options(partitionOverwriteMode=overwrite_mode, **options)
 
 
+def _partition_folder(columns: Sequence[str], values: Sequence[str]) -> str:
+    """Values are escaped, so that none can name a folder outside its table."""
+    return "/".join(f"{column}={quote(value, safe=' ')}" for column, value in zip(columns, values, strict=True))
+
+
 @dataclass(frozen=True)
 class Lake:
     """Named tables under ``root``. Each table may have one writer at a time."""
@@ -112,10 +118,7 @@ class Lake:
         location = self.path(table)
         if paths.any_data_file(self.spark, location):
             raise LayoutError(f"{location} is not partitioned by {', '.join(partition_by)}; write to a new folder")
-        folders = (
-            "/".join([location, *(f"{name}={value}" for name, value in zip(partition_by, values, strict=True))])
-            for values in even_if_empty
-        )
+        folders = (f"{location}/{_partition_folder(partition_by, values)}" for values in even_if_empty)
         old_files = {folder: paths.any_data_file(self.spark, folder) for folder in folders}
         parquet_writer(rows, partition_by, "dynamic").parquet(location, mode="overwrite")
         for folder, old_file in old_files.items():

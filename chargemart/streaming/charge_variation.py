@@ -33,11 +33,13 @@ def _fingerprinted(raw: DataFrame) -> DataFrame:
     staged = CHARGES.typed(raw).dropna(subset=PAIR_KEY).withColumnRenamed("provider_state", "state")
     kept = [*PAIR_KEY, "state", "total_discharges", CHARGE, "run_date"]
     others = [F.col(column).cast("string") for column in staged.drop(*kept).columns]
+    # The lengths keep neighbouring values from running together, and tell null from empty text.
     lengths = F.array(*map(F.octet_length, others)).cast("string")
     return staged.select(F.unhex(F.sha2(F.concat_ws("", lengths, *others), 256)).alias("digest"), *kept)
 
 
 def _report(rows: DataFrame, hospitals: DataFrame) -> DataFrame:
+    """The figures over fingerprinted ``rows``, each counted once however often it was delivered."""
     rated = join_lookup(rows, hospitals.select("provider_ccn", "overall_rating"), ["provider_ccn"], "left").distinct()
     tier = rating_tier(F.col("overall_rating")).alias("rating_tier")
     return rated.groupBy("run_date", "drg_code", "state", tier).agg(

@@ -47,9 +47,11 @@ def stream_latest_hospitals(spark: SparkSession, data_dir: str, out_dir: str | N
     return job.hospitals()
 
 
-def stream_fetch_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_fetch_health(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_lateness: str | None = None
+) -> DataFrame:
     """Count successes, retryable faults, refusals and retries per dataset in five-minute windows."""
-    job = FetchHealth(Lake.for_output(spark, out_dir))
+    job = FetchHealth(Lake.for_output(spark, out_dir), max_lateness)
     job.catch_up(Lake(spark, data_dir).stream(API_RESPONSES))
     return job.windows()
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+from itertools import compress
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +15,7 @@ from chargemart.functions.labels import rating_tier
 from chargemart.operators.joins import join_lookup
 from chargemart.operators.per_key import first_per_key, repeated_keys
 from chargemart.operators.runs import run_dates
-from chargemart.session import checkpoint
+from chargemart.session import checkpoint, run_together
 from chargemart.warehouse.staging import CHARGES
 
 PAIR_KEY = ("provider_ccn", "drg_code")
@@ -65,17 +67,22 @@ def clean_charges(raw: DataFrame) -> DataFrame:
     return first_per_key(passing_charges(raw), PRICE_KEY)
 
 
+def _has_clean_row(raw: DataFrame, run_date: str) -> bool:
+    """Reads the run only as far as its first passing row."""
+    return not raw.where((F.col("_run_date") == run_date) & (charge_verdict() == PASSED)).isEmpty()
+
+
 def clean_run_dates(raw: DataFrame) -> list[str]:
     """The runs that have a clean row, oldest first."""
-    return run_dates(raw.where(charge_verdict() == PASSED))
+    runs = run_dates(raw)
+    return list(compress(runs, run_together(raw.sparkSession, *(partial(_has_clean_row, raw, run) for run in runs))))
 
 
 def latest_clean_charges(raw: DataFrame) -> DataFrame:
     """The clean rows of the newest run that has any. Older runs are neither typed nor shuffled."""
     for run_date in reversed(run_dates(raw)):
-        passing = passing_charges(raw.where(F.col("_run_date") == run_date))
-        if not passing.isEmpty():
-            return first_per_key(passing, PAIR_KEY)
+        if _has_clean_row(raw, run_date):
+            return first_per_key(passing_charges(raw.where(F.col("_run_date") == run_date)), PAIR_KEY)
     return clean_charges(raw.limit(0))
 
 

@@ -19,7 +19,8 @@ SCHEMA = "run string, value int"
 
 def test_replacing_partitions_keeps_the_others_and_can_empty_one(spark, lake):
     lake.replace_partitions("numbers", small_table(spark, [("a", 1), ("a", 2), ("b", 3), ("c", 4)], SCHEMA), ["run"])
-    lake.replace_partitions("numbers", small_table(spark, [("a", 5)], SCHEMA), ["run"], even_if_empty=["a", "b", "z"])
+    replaced = [("a",), ("b",), ("absent",), ("a/../run=c",)]
+    lake.replace_partitions("numbers", small_table(spark, [("a", 5)], SCHEMA), ["run"], even_if_empty=replaced)
     assert sorted(lake.read_or_empty("numbers", SCHEMA).collect()) == [("a", 5), ("c", 4)]
 
 

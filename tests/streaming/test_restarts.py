@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from chargemart.catalog import QUERIES
 from chargemart.datasets import API_RESPONSES, HOSPITAL_INFO, INPATIENT, LANDED_FILES, RUN_MANIFESTS
 from chargemart.ingest.landing import ingest
+from chargemart.sources.lake import Lake
+from chargemart.streaming.charge_checks import ChargeChecks
 from chargemart.streaming.fetch_health import FetchHealth
+from chargemart.streaming.hospitals import LatestHospitals
 from chargemart.streaming.landing import LandingProgress, RunLoader
 from chargemart.streaming.price_alerts import PriceAlerts
+from chargemart.warehouse.staging import HOSPITALS
 from tests.support.comparing import assert_same_rows, defined_rows
 from tests.support.odd_tables import odd_rows
 from tests.support.rows import FEBRUARY, JANUARY, MARCH, NOON, add_file, charge, complete_scan, frame, response
@@ -43,22 +47,49 @@ def crash_before_commit(patch: pytest.MonkeyPatch) -> None:
     patch.setattr(DataStreamWriter, "foreachBatch", with_crash)
 
 
-@pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_three_deliveries_with_a_crash_in_the_second(spark, tmp_path, monkeypatch, name):
-    data_dir, out_dir, tables = str(tmp_path / "in"), str(tmp_path / "out"), odd_rows()
-    arriving = tables.pop(STREAMED_TABLES[name])
-    for table, rows in tables.items():
-        add_file(data_dir, table, rows)
-
-    def deliver(part: int):
-        add_file(data_dir, STREAMED_TABLES[name], arriving[part::3])
-        return QUERIES[name](spark, data_dir, out_dir)
-
-    deliver(0)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped on purpose"):
+@pytest.fixture(scope="module")
+def streamed(spark, tmp_path_factory):
+    """Each stream's output lake and result after three deliveries, with a crash in the second."""
+    root, tables = tmp_path_factory.mktemp("streams"), odd_rows()
+    for name, arriving in STREAMED_TABLES.items():
+        for table in tables.keys() - {arriving}:
+            add_file(f"{root}/{name}", table, tables[table])
+    outputs = {name: Lake(spark, f"{root}/{name}/out") for name in STREAMED_TABLES}
+
+    def deliver(name: str, part: int):
+        table = STREAMED_TABLES[name]
+        add_file(f"{root}/{name}", table, tables[table][part::3])
+        return QUERIES[name](spark, f"{root}/{name}", outputs[name].root)
+
+    def deliver_to_all(part: int):
+        with ThreadPoolExecutor() as pool:
+            return {name: pool.submit(deliver, name, part) for name in STREAMED_TABLES}
+
+    assert not any(run.exception() for run in deliver_to_all(0).values())
+    with pytest.MonkeyPatch.context() as patch:
         crash_before_commit(patch)
-        deliver(1)
-    assert_same_rows(deliver(2), defined_rows(name, data_dir))
+        assert all("stopped on purpose" in str(run.exception()) for run in deliver_to_all(1).values())
+    return {name: (outputs[name], run.result()) for name, run in deliver_to_all(2).items()}
+
+
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_final_result(streamed, odd_dir, name):
+    _, result = streamed[name]
+    assert_same_rows(result, defined_rows(name, odd_dir))
+
+
+def test_every_charge_row_is_stored_exactly_once(streamed):
+    lake, counts = streamed["stream_charge_checks"]
+    job = ChargeChecks(lake)
+    stored = dict(job.quarantine.read().groupBy("verdict").count().collect()) | {"passed": job.passed.read().count()}
+    assert stored == dict(counts.groupBy("verdict").sum("row_count").collect())
+    assert sum(stored.values()) == len(odd_rows()[INPATIENT.table])
+
+
+def test_every_unreadable_hospital_row_is_quarantined_exactly_once(spark, streamed, odd_dir):
+    lake, _ = streamed["stream_latest_hospitals"]
+    quarantined = LatestHospitals(lake).quarantine.read().drop("batch_id")
+    assert_same_rows(quarantined, HOSPITALS.unreadable(Lake(spark, odd_dir).raw_hospitals()))
 
 
 def test_a_late_run_withdraws_an_alert(lake):

@@ -34,6 +34,11 @@ def test_a_month_step_by_step(lake, tmp_path, monkeypatch, capsys):
     assert [part.read_text() for part in tiers.glob("*.csv")] == ["tier\nHigh\n"]
 
 
+def test_a_refresh_with_nothing_fetched_exits_with_one(lake, caplog):
+    assert cli.main(["refresh", lake.root, lake.folder("backup"), "--latest"]) == 1
+    assert "inpatient has no run to load" in caplog.text
+
+
 def test_a_job_that_cannot_run_exits_with_one(lake, caplog):
     assert cli.main(["load", lake.root, "inpatient"]) == 1
     assert "there are no runs" in caplog.text
