@@ -13,13 +13,12 @@ from tests.support.brute_force import neighbour_qualities
 
 @pytest.fixture(scope="module")
 def entries():
-    """Most vectors share a dimension, a dozen are identical, two are very long and one is like no other."""
+    """Most vectors share a dimension, a dozen are identical, and one has nothing in common with any other."""
     random = Random(6)
     return [
         *((f"v{n}", f"d{d}", random.randint(1, 60)) for n in range(60) for d in random.sample(range(15), n % 5 + 1)),
         *((f"v{n}", "common", random.randint(1, 60)) for n in range(55)),
         *((f"twin{n}", "d1", n + 1) for n in range(12)),
-        *((f"long{n}", f"d{d}", 1 + n * d % 7) for n in range(2) for d in range(2500)),
         ("loner", "rare", 3),
     ]
 
@@ -37,6 +36,11 @@ def test_blocks_that_serve_the_probes_badly_are_made_up_for(spark, entries):
     assert min(search(spark, entries, tile_rows=3)) >= 0.9
 
 
+def test_vectors_with_thousands_of_dimensions(spark):
+    entries = [(f"long{n}", f"d{d}", 1 + n * d % 7) for n in range(3) for d in range(n, 5000)]
+    assert min(search(spark, entries)) == pytest.approx(1, abs=1e-5)
+
+
 def test_quality_is_a_share(spark):
     with pytest.raises(ValueError, match="at most 1"):
         search(spark, [], quality=90)
