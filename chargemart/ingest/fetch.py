@@ -27,7 +27,6 @@ Sender = Callable[[DataFrame], DataFrame]
 
 _SCAN_SCHEMA = "dataset string, run_date string, source_id bigint, source_url string, page_size int"
 _FIRST_WAVE_PAGES = 4
-_WIDEST_WAVE_PAGES = 4096
 
 
 def plan_scans(spark: SparkSession, dataset: Dataset, urls: Sequence[str], run_date: str | None = None) -> DataFrame:
@@ -42,14 +41,15 @@ def _waves(max_pages: int) -> Iterator[range]:
     start, width = 0, _FIRST_WAVE_PAGES
     while not max_pages or start < max_pages:
         yield range(start, min(start + width, max_pages) if max_pages else start + width)
-        start, width = start + width, min(2 * width, _WIDEST_WAVE_PAGES)
+        start, width = start + width, 2 * width
 
 
 def fetch_scans(scans: DataFrame, max_pages: int = 0, send: Sender = PageClient().send) -> DataFrame:
     """Fetch every scan in ``scans`` to its end, or ``max_pages`` pages if that is not 0; return the response log.
 
-    Pages are asked for in waves, and a scan joins the next wave only if all its pages came back full. Each wave
-    is stored before it is looked at, so a lost executor never causes a finished wave to be fetched again.
+    Pages are asked for in waves, and a scan joins the next wave only if all its pages came back full. A million
+    pages take 18 waves, at the price of up to as many requests again for empty pages past the end. Each wave is
+    stored before it is looked at, so a lost executor never causes a finished wave to be fetched again.
     """
     if max_pages < 0:
         raise ValueError("max_pages cannot be negative")

@@ -62,4 +62,6 @@ def refresh(
     if latest_only:
         charges = charges.where(F.col("_run_date").isin(run_dates(charges)[-1:]))
     warehouse = build_warehouse(charges, hospitals, lake)
-    return replace(warehouse, status=record_status(lake, REFRESH_JOB, [*problems, *warehouse.status.problems]))
+    if not warehouse.status.passed:
+        problems.append(f"{len(warehouse.status.problems)} data tests failed")
+    return replace(warehouse, status=record_status(lake, REFRESH_JOB, problems))

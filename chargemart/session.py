@@ -21,9 +21,11 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Pages and raw text compress tenfold, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A task sees only a few runs, so it can write them side by side instead of sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # A build plans dozens of stages; these spare it describing, tracing and compiling them over and over.
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -43,3 +43,10 @@ def test_troubled_scans_of_one_dataset_keep_both_from_loading(spark, lake):
     assert of_scans == "inpatient 2026-01-01: 1 scans failed and 1 have no records"
     assert "new_field in 1 folders, such as source 4" in of_folders
     assert not lake.exists(INPATIENT.table) and not lake.exists(HOSPITAL_INFO.table)
+
+
+def test_a_failed_data_test_fails_the_refresh_but_keeps_its_rows(spark, lake):
+    responses = frame(spark, API_RESPONSES, SOUND + complete_scan(2, [charge("010003", "003", avg_mdcr_pymt_amt="0")]))
+    warehouse = monthly.refresh(responses, lake, lake.folder("archive"), latest_only=True)
+    assert warehouse.status.problems == ("1 data tests failed",)
+    assert sum(cell.hospital_count for cell in warehouse.tables[REPORT].collect()) == 3
