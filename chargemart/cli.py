@@ -27,10 +27,13 @@ from chargemart.warehouse.marts import MARTS
 
 log = logging.getLogger(__name__)
 
+# Standard quoting, and no trimming: a trailing space can be what tells two keys apart.
+_CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.save:
-        rows.write.save(args.save, args.format, header=True)
+        rows.write.save(args.save, args.format, **(_CSV_OPTIONS if args.format == "csv" else {}))
     else:
         rows.show(args.show, truncate=False)
 
@@ -39,10 +42,11 @@ def _fetch(lake: Lake, args: Namespace) -> bool:
     """Pull today's run of a dataset from its web service, and land its pages and manifests."""
     dataset = DATASETS[args.dataset]
     planned = plan_scans(lake.spark, dataset, args.url or [dataset.url(args.id)])
-    responses = fetch_into(lake, planned, args.max_pages, PageClient(connections=args.connections).send)
+    client = PageClient(connections=args.connections)
+    responses = fetch_into(lake, planned, args.max_pages, args.expect_rows, client.send)
     scans = ingest(responses, lake, max_pages=args.max_pages)
     scans.show(truncate=False)
-    require_complete(scans, args.expect_rows)
+    require_complete(scans)
     return True
 
 
@@ -132,7 +136,7 @@ def _parser() -> ArgumentParser:
     address = fetch.add_mutually_exclusive_group(required=True)
     address.add_argument("--id", help="the publisher's id for the edition to pull")
     address.add_argument("--url", action="append", help="address of a source; may be given several times")
-    fetch.add_argument("--max-pages", type=int, default=0, help="pages per source at most (default: all)")
+    fetch.add_argument("--max-pages", type=int, default=0, help="pages per source for a trial (default: all)")
     fetch.add_argument("--connections", type=int, default=8, help="requests under way at a time")
     fetch.add_argument("--expect-rows", type=int, help="fail unless exactly this many records arrive")
 

@@ -34,10 +34,12 @@ class Dataset:
 
     @property
     def provider_column(self) -> str:
+        """The raw column that holds the hospital's CCN."""
         return self.columns[0]
 
     @property
     def raw_columns(self) -> tuple[str, ...]:
+        """The source columns, followed by the lineage that a load adds."""
         return self.columns + LINEAGE_COLUMNS
 
     def url(self, dataset_id: str) -> str:

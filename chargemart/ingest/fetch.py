@@ -67,9 +67,16 @@ def fetch_scans(scans: DataFrame, max_pages: int = 0, send: Sender = PageClient(
     return log.read().drop("batch_id")
 
 
-def fetch_into(lake: Lake, scans: DataFrame, max_pages: int = 0, send: Sender = PageClient().send) -> DataFrame:
-    """Fetch ``scans``, store their responses in ``api_responses`` over those of any earlier try, and return them."""
+def fetch_into(
+    lake: Lake, scans: DataFrame, max_pages: int = 0, expected_rows: int | None = None, send: Sender = PageClient().send
+) -> DataFrame:
+    """Fetch ``scans``, store their responses in ``api_responses`` over those of any earlier try, and return them.
+
+    A fetch that does not bring ``expected_rows`` is an error and stores nothing, since it could pass for complete.
+    """
     responses = fetch_scans(scans, max_pages, send)
+    if expected_rows is not None:
+        require_complete(scan_summaries(walk_scans(responses, max_pages)), expected_rows)
     replace_scans(lake, API_RESPONSES, responses, scans, runs_in(scans))
     return responses
 

@@ -61,9 +61,11 @@ class Lake:
         return cls(spark, folder or f"{shared_folder(spark)}/chargemart-{uuid.uuid4().hex}")
 
     def folder(self, name: str) -> str:
+        """A place in the lake for something that is not a table."""
         return f"{str(self.root).rstrip('/')}/{name}"
 
     def path(self, table: str) -> str:
+        """Where a table lies: one Parquet file, or a folder of them."""
         return self.folder(f"{table}.parquet")
 
     def exists(self, table: str) -> bool:

@@ -69,16 +69,17 @@ class RunLoader:
     where it would only overwrite pages. A run is always loaded whole, so a replayed batch adds nothing twice.
     """
 
-    def __init__(self, zone: Lake, lake: Lake) -> None:
+    def __init__(self, zone: Lake, lake: Lake, ignore_new_fields: bool = False) -> None:
         self.zone = zone
         self.lake = lake
+        self.ignore_new_fields = ignore_new_fields
 
     def catch_up(self, manifests: DataFrame) -> None:
         """Load the runs named by the new rows of a stream of manifests. A rejected run is logged and skipped."""
         catch_up(manifests.select(*RUN_KEY), self.lake, "run_loader", self._load)
 
     def _load(self, announced: DataFrame, batch_id: int) -> None:
-        load_runs(self.zone.read_or_empty(LANDED_FILES), self.lake, runs_in(announced))
+        load_runs(self.zone.read_or_empty(LANDED_FILES), self.lake, runs_in(announced), self.ignore_new_fields)
 
     def outcomes(self) -> DataFrame:
         """The latest outcome of every announced run, with the rows and providers now stored for it."""

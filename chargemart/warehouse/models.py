@@ -27,6 +27,7 @@ class Models:
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> Models:
+        """The models over the raw tables in ``data_dir``."""
         return cls(Lake(spark, data_dir))
 
     def table(self, name: str) -> DataFrame:

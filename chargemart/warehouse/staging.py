@@ -39,10 +39,12 @@ class Staging:
 
     @property
     def columns(self) -> list[str]:
+        """The staged columns, in order."""
         return [*self.names.values(), "run_date"]
 
     @property
     def schema(self) -> str:
+        """The staged columns with their types, as DDL."""
         types = {self.names[column]: number.data_type for column, number in self.numbers.items()} | {"run_date": "date"}
         return ", ".join(f"{name} {types.get(name, 'string')}" for name in self.columns)
 

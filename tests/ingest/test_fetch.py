@@ -49,12 +49,19 @@ def test_an_incomplete_read_is_an_error(spark, source, complaint):
 def test_a_capped_fetch_replaces_the_log_of_an_earlier_one(spark, lake):
     scans = plan_scans(spark, IN_PAIRS, list(SOURCES)[-1:], JANUARY)
     for max_pages in (3, 2):
-        fetch_into(lake, scans, max_pages, serving(SOURCES).send)
+        fetch_into(lake, scans, max_pages, send=serving(SOURCES).send)
     logged = lake.read(API_RESPONSES)
     assert sorted(logged.select("page_offset", "http_status").collect()) == [(0, 200), (0, 429), (2, 200), (2, 429)]
     assert endings(logged, max_pages=2) == [("complete", 2, 4)]
 
 
+def test_a_fetch_that_falls_short_of_the_expected_count_stores_nothing(spark, lake):
+    scans = plan_scans(spark, IN_PAIRS, ["https://charges.example/5"])
+    with pytest.raises(IncompleteScanError):
+        fetch_into(lake, scans, expected_rows=6, send=serving(SOURCES).send)
+    assert not lake.exists(API_RESPONSES)
+
+
 def test_bad_arguments(spark):
     with pytest.raises(ValueError, match="is empty"):
         INPATIENT.url("")

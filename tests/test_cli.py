@@ -18,7 +18,7 @@ def test_a_month_step_by_step(lake, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "PageClient", lambda connections: serving(SOURCES))
     backup, tiers = str(tmp_path / "backup"), tmp_path / "tiers"
     for command, *options in (
-        ["fetch", "inpatient", "--id", "charges"],
+        ["fetch", "inpatient", "--id", "charges", "--expect-rows", "2"],
         ["fetch", "hospital_info", "--id", "hospitals"],
         ["archive", "hospital_info", backup],
         ["load", "inpatient"],
@@ -26,12 +26,12 @@ def test_a_month_step_by_step(lake, tmp_path, monkeypatch, capsys):
         ["build", "--latest"],
         ["findings"],
         ["query", "profile_raw_charges"],
-        ["sql", "SELECT min(rating_tier) AS tier FROM dim_hospital", "--save", str(tiers), "--format", "csv"],
+        ["sql", "SELECT min(rating_tier) || ' ' AS tier FROM dim_hospital", "--save", str(tiers), "--format", "csv"],
     ):
         assert cli.main([command, lake.root, *options]) == 0, command
     printed = capsys.readouterr().out
     assert "|12345 " in printed and "total_rows" in printed
-    assert [part.read_text() for part in tiers.glob("*.csv")] == ["tier\nHigh\n"]
+    assert [part.read_text() for part in tiers.glob("*.csv")] == ["tier\nHigh \n"]
 
 
 def test_a_refresh_with_nothing_fetched_exits_with_one(lake, caplog):
