@@ -23,17 +23,22 @@ from chargemart.session import checkpoint
 _BATCHES_AT_ONCE = 100
 
 
+def merge_roots(roots: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Union-find inside a task: the least connected position of each position, once the 2 x n ``ends`` are linked."""
+    while (roots[ends[0]] != roots[ends[1]]).any():
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
 def _collapse_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace links by an equivalent set that ties each node straight to the least node it is connected to."""
     for chunk in batched(batches, _BATCHES_AT_ONCE):
         links = pa.Table.from_batches(chunk)
         names = pc.unique(pa.chunked_array(links["node"].chunks + links["root"].chunks)).sort()
         ends = np.stack([pc.index_in(links[end], names).to_numpy() for end in ("node", "root")])
-        roots = np.arange(len(names))
-        while (roots[ends[0]] != roots[ends[1]]).any():
-            np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
-            while (roots[roots] != roots).any():
-                roots = roots[roots]
+        roots = merge_roots(np.arange(len(names)), ends)
         linked = np.flatnonzero(roots != np.arange(len(names)))
         yield pa.record_batch({"node": names.take(linked), "root": names.take(roots[linked])})
 
@@ -67,7 +72,8 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def _final_roots(links: DataFrame) -> DataFrame:
-    links = checkpoint(links.distinct().mapInArrow(_collapse_locally, "node string, root string"))
+    kind = links.schema["node"].dataType.simpleString()
+    links = checkpoint(links.distinct().mapInArrow(_collapse_locally, f"node {kind}, root {kind}"))
     tangled = _tangled(links)
     if tangled.isEmpty():
         return links
@@ -78,6 +84,6 @@ def _final_roots(links: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
-    """The least ``root`` of the component of every other ``node`` that ``edges`` connect. Nodes are text."""
+    """The least ``root`` of the component of every other ``node`` that ``edges`` connect, by text or number."""
     downward = edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
     return _final_roots(downward.where("node != root"))

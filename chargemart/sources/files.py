@@ -11,10 +11,12 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from chargemart.session import spread
 from chargemart.sources.paths import to_uri
@@ -23,27 +25,51 @@ _BATCH_BYTES = 16 * 1024 * 1024
 _ENTRY = pa.schema([("key", pa.string()), ("is_file", pa.bool_()), ("modified_at", pa.timestamp("us", "UTC"))])
 
 
-def _open(root_uri: str) -> tuple[fs.FileSystem, str]:
-    file_system, root = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", root_uri))
-    return file_system, root.rstrip("/")
+@dataclass(frozen=True)
+class Folder:
+    """A folder that tasks can be handed, whose files are named by keys such as ``a/b.json``."""
 
+    uri: str
 
-def _under(root: str, key: str) -> str:
-    if {"", ".", ".."} & set(key.split("/")):
-        raise ValueError(f"{key!r} does not name a file below {root!r}")
-    return f"{root}/{key}"
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> Folder:
+        return cls(to_uri(spark, path))
 
+    @cached_property
+    def _opened(self) -> tuple[fs.FileSystem, str]:
+        return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", self.uri))
 
-def _put(file_system: fs.FileSystem, path: str, content: pa.Buffer) -> None:
-    """Store one file so that readers see all of it or none. Object stores do so by themselves."""
-    has_folders, folder = file_system.type_name in ("local", "hdfs"), posixpath.dirname(path)
-    draft = f"{folder}/.{uuid.uuid4().hex}.tmp" if has_folders else path
-    if has_folders:
-        file_system.create_dir(folder)
-    with file_system.open_output_stream(draft, compression=None) as stream:
-        stream.write(content)
-    if has_folders:
-        file_system.move(draft, path)
+    def _locate(self, key: str) -> tuple[fs.FileSystem, str]:
+        if {"", ".", ".."} & set(key.split("/")):
+            raise ValueError(f"{key!r} does not name a file below {self.uri!r}")
+        file_system, root = self._opened
+        return file_system, f"{root.rstrip('/')}/{key}"
+
+    def put(self, key: str, content: bytes | pa.Buffer) -> None:
+        """Store one file so that readers see all of it or none. Object stores do so by themselves."""
+        file_system, path = self._locate(key)
+        has_folders, parent = file_system.type_name in ("local", "hdfs"), posixpath.dirname(path)
+        draft = f"{parent}/.{uuid.uuid4().hex}.tmp" if has_folders else path
+        if has_folders:
+            file_system.create_dir(parent)
+        with file_system.open_output_stream(draft, compression=None) as stream:
+            stream.write(content)
+        if has_folders:
+            file_system.move(draft, path)
+
+    def open(self, key: str) -> pa.NativeFile:
+        """Open one file for reading at any position."""
+        file_system, path = self._locate(key)
+        return file_system.open_input_file(path)
+
+    def get(self, key: str) -> bytes:
+        with self.open(key) as file:
+            return file.read()
+
+    def entries(self, key: str) -> list[fs.FileInfo]:
+        """What lies directly inside the subfolder ``key``."""
+        file_system, path = self._locate(key)
+        return file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
 
 
 def write_files(files: DataFrame, root: str) -> int:
@@ -51,13 +77,12 @@ def write_files(files: DataFrame, root: str) -> int:
 
     A task that runs twice writes the same bytes under the same names.
     """
-    root_uri = to_uri(files.sparkSession, root)
+    folder = Folder.at(files.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, folder = _open(root_uri)
         for batch in batches:
             for key, content in zip(batch["key"].to_pylist(), batch["content"], strict=True):
-                _put(file_system, _under(folder, key), content.as_buffer())
+                folder.put(key, content.as_buffer())
             yield batch.select(["key"])
 
     return files.select("key", "content").mapInArrow(write, "key string").count()
@@ -65,15 +90,13 @@ def write_files(files: DataFrame, root: str) -> int:
 
 def read_files(files: DataFrame, root: str) -> DataFrame:
     """Add the binary ``content`` of ``root/key`` to each row."""
-    root_uri = to_uri(files.sparkSession, root)
+    folder = Folder.at(files.sparkSession, root)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, folder = _open(root_uri)
         for batch in batches:
             contents, size = [], 0
             for end, key in enumerate(batch["key"].to_pylist(), start=1):
-                with file_system.open_input_stream(_under(folder, key), compression=None) as stream:
-                    contents.append(stream.read())
+                contents.append(folder.get(key))
                 size += len(contents[-1])
                 if size >= _BATCH_BYTES or end == batch.num_rows:
                     yield batch[end - len(contents) : end].append_column("content", pa.array(contents, pa.binary()))
@@ -84,13 +107,12 @@ def read_files(files: DataFrame, root: str) -> DataFrame:
 
 def list_folders(folders: DataFrame, root: str) -> DataFrame:
     """The ``key``, ``is_file`` and ``modified_at`` of everything directly inside the folders ``root/key``."""
-    root_uri = to_uri(folders.sparkSession, root)
+    folder = Folder.at(folders.sparkSession, root)
 
     def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, folder = _open(root_uri)
         for batch in batches:
             for key in batch["key"].to_pylist():
-                found = file_system.get_file_info(fs.FileSelector(_under(folder, key), allow_not_found=True))
+                found = folder.entries(key)
                 entries = [{"key": f"{key}/{e.base_name}", "is_file": e.is_file, "modified_at": e.mtime} for e in found]
                 yield pa.RecordBatch.from_pylist(entries, _ENTRY)
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -35,6 +39,18 @@ def any_data_file(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder with a random name inside ``parent``, and remove that folder afterwards."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+    file_system, hadoop_path = _located(spark, folder)
+    file_system.mkdirs(hadoop_path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(hadoop_path, True)
+
+
 def to_uri(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme, so that it names the same place on every machine."""
     file_system, hadoop_path = _located(spark, path)
