@@ -22,22 +22,22 @@ from chargemart.llm.documents import texts, whole_text
 from chargemart.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from chargemart.sources.scratch import scratch_tables
 
-_STEM_LETTERS = range(4, 9)
+_STEM_LETTERS = range(3, 9)
 _LEAST_DOCUMENTS, _LEAST_LIFT = 3, 5
 # The G statistic that one term in a thousand reaches by chance.
 _LEAST_EVIDENCE = 10.8
-_L1, _L2 = 0.5, 0.01
+_L1, _L2 = 0.1, 0.1
 
 
 def _terms_of(tokens: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """The words and stems inside each token, and the token that each came from. A stem ends with ``*``."""
+    """The words and stems inside each token, and the token that each came from. ``*`` stands for more letters."""
     parts = pc.split_pattern_regex(pc.utf8_lower(tokens.cast(pa.string())), r"[^\pL\pM\pN]+")
     words, token = pc.list_flatten(parts), pc.list_parent_indices(parts).to_numpy()
     letters = pc.utf8_length(words).to_numpy()
     owners, terms = [token[letters > 0]], [words.filter(letters > 0)]
     for length in _STEM_LETTERS:
-        owners.append(token[letters >= length])
-        terms.append(pc.utf8_replace_slice(words.filter(letters >= length), length, 2**31, "*"))
+        owners.append(token[letters > length])
+        terms.append(pc.utf8_replace_slice(words.filter(letters > length), length, 2**31, "*"))
     return np.concatenate(owners), pa.concat_arrays(terms)
 
 
@@ -121,13 +121,26 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Array:
     return best.select("term").toArrow()["term"].combine_chunks()
 
 
+def _graded(features: SparseRows, flags: np.ndarray, toxic_grades: int) -> np.ndarray:
+    """Grade 0 for clean rows, and equal shares of grades from 1 for flagged ones, by the weight of their abuse."""
+    abuse, flagged = features.times(fit_ordinal(features, flags, _L1, _L2).weights), flags > flags.min()
+    bounds = np.quantile(abuse[flagged], np.arange(1, toxic_grades) / toxic_grades)
+    return flagged * (1.0 + np.searchsorted(bounds, abuse))
+
+
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, grade: str = "toxic", max_labelled: int = 30_000, max_terms: int = 4_096
+    docs: DataFrame,
+    labels: DataFrame,
+    grade: str = "toxic",
+    toxic_grades: int = 3,
+    max_labelled: int = 30_000,
+    max_terms: int = 4_096,
 ) -> ToxicityModel:
     """Fit on the ``docs`` that ``labels`` (``doc_id`` and a numeric ``grade``) covers. The lowest grade means clean.
 
-    There may be any number of ordered grades; a 0/1 flag is the case of one threshold. At most ``max_labelled`` labels,
-    chosen by a hash of their ids, are used, and at most ``max_terms`` terms get a weight.
+    Labels with three or more grades are taken as they are. A mere flag says nothing of severity, so a first fit weighs
+    the abuse in the flagged documents and ranks them into ``toxic_grades`` grades, from mild to severe. At most
+    ``max_labelled`` labels, chosen by a hash of their ids, are used, and at most ``max_terms`` terms get a weight.
 
     Labels with a null id or grade, or without a document, are ignored. An id or a text with several grades gets the
     highest, and terms with equal evidence go in alphabetical order. Without two distinct grades the model finds
@@ -149,8 +162,10 @@ def train_toxicity_model(
 
     terms, values = rows["terms"].combine_chunks(), rows["values"].combine_chunks()
     cells = (part.to_numpy() for part in (pc.list_parent_indices(terms), terms.flatten(), values.flatten()))
-    features = SparseRows((rows.num_rows, len(vocabulary)), *cells)
-    return ToxicityModel(vocabulary, fit_ordinal(features, rows["grade"].to_numpy(), _L1, _L2))
+    features, grades = SparseRows((rows.num_rows, len(vocabulary)), *cells), rows["grade"].to_numpy()
+    if len(np.unique(grades)) == 2:
+        grades = _graded(features, grades, toxic_grades)
+    return ToxicityModel(vocabulary, fit_ordinal(features, grades, _L1, _L2))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, max_probability: float = 0.5) -> DataFrame:
