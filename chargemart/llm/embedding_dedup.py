@@ -137,12 +137,14 @@ def _links(nodes: DataFrame, count: int, search: Search, store: Callable[[DataFr
     sample = nodes.orderBy(*_VECTOR_KEY).limit(search.sample_size).select("vector").toArrow()
     units = _units(sample["vector"].combine_chunks())
     forest = Forest.sized_for(units, count, search.leaf_size, search.min_cosine, search.recall, search.seed)
-    place = partial(_place, forest=forest, centres=_cluster_centres(units, search.min_cosine), min_cosine=search.min_cosine)
+    centres = _cluster_centres(units, search.min_cosine)
+    place = partial(_place, forest=forest, centres=centres, min_cosine=search.min_cosine)
     nodes = nodes.select("node", "weight", "vector")
     placed = store(nodes.mapInArrow(place, f"{nodes.schema.toDDL()}, clique bigint, leaves array<bigint>"))
 
     tiles = _tiles(placed, search.block_size).repartition(*_TILE).sortWithinPartitions(*_TILE, "node")
-    compared = tiles.mapInArrow(partial(_compare, min_cosine=search.min_cosine), "node bigint, other bigint, links bigint")
+    compare = partial(_compare, min_cosine=search.min_cosine)
+    compared = tiles.mapInArrow(compare, "node bigint, other bigint, links bigint")
 
     members = placed.where("clique > 0").select("node", "weight", "clique")
     cliques = members.groupBy("clique").agg(F.min("node").alias("other"), F.sum("weight").alias("all"))
@@ -155,7 +157,8 @@ def _keyed(embeddings: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     usable = finite & F.exists("embedding", lambda x: x != 0)
     rows = embeddings.select(F.col("vec_id").cast("bigint"), F.when(usable, F.col("embedding")).alias("vector"))
-    return rows.withColumns({key: F.when(F.isnotnull("vector"), F.xxhash64(F.lit(key), "vector")) for key in _VECTOR_KEY})
+    hashes = {key: F.when(F.isnotnull("vector"), F.xxhash64(F.lit(key), "vector")) for key in _VECTOR_KEY}
+    return rows.withColumns(hashes)
 
 
 def embedding_components(embeddings: DataFrame, search: Search = Search()) -> DataFrame:

@@ -38,7 +38,8 @@ def build_postings(docs: DataFrame) -> DataFrame:
     ended = F.array_append(words(F.col("text")), _END)
     documents = texts(docs).select("doc_id", row_key()[1], ended.alias("words"))
     placed = documents.select("doc_id", "text_key", F.posexplode_outer("words").alias("position", "word"))
-    return placed.select(term(F.col("word")).alias("term"), "doc_id", "text_key", "position").sortWithinPartitions("term")
+    postings = placed.select(term(F.col("word")).alias("term"), "doc_id", "text_key", "position")
+    return postings.sortWithinPartitions("term")
 
 
 def document_lengths(postings: DataFrame) -> DataFrame:
@@ -66,7 +67,8 @@ def _by_rarity(postings: DataFrame, phrases: DataFrame) -> DataFrame:
 def _intersect(candidates: DataFrame, terms: DataFrame, lists: DataFrame, slop: int) -> DataFrame:
     """The candidates for which each of the phrase's ``terms`` is in ``lists`` at its offset, give or take ``slop``."""
     wanted = terms.groupBy("phrase").agg(F.collect_list(F.struct("offset", "term")).alias("wanted"))
-    probes = join_lookup(candidates, wanted, ["phrase"]).select(*_MATCH, F.size("wanted").alias("all"), F.inline("wanted"))
+    described = join_lookup(candidates, wanted, ["phrase"])
+    probes = described.select(*_MATCH, F.size("wanted").alias("all"), F.inline("wanted"))
     expected = F.col("start") + F.col("offset")
     probes = probes.withColumn("position", F.explode(F.sequence(expected - slop, expected + slop)))
     found = probes.join(lists, [*ROW_KEY, "position", "term"], "left_semi")

@@ -45,7 +45,9 @@ class Forest:
     seed: int
 
     @classmethod
-    def sized_for(cls, sample: np.ndarray, count: int, leaf_size: int, cosine: float, recall: float, seed: int) -> Forest:
+    def sized_for(
+        cls, sample: np.ndarray, count: int, leaf_size: int, cosine: float, recall: float, seed: int
+    ) -> Forest:
         """Deep enough that a vector meets about ``leaf_size`` of ``count`` others, with trees enough for ``recall``."""
         cosines = (sample @ sample.T)[np.triu_indices(len(sample), 1)]
         unrelated = cosines[cosines < cosine**4]

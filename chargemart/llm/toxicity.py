@@ -86,7 +86,8 @@ class ToxicityModel:
 def _sample(docs: DataFrame, labels: DataFrame, grade: str, max_labelled: int) -> DataFrame:
     """Distinct labelled texts, so that a text with a thousand copies teaches no more than any other."""
     graded = labels.select("doc_id", F.col(grade).cast("double").alias("grade")).dropna()
-    chosen = graded.groupBy("doc_id").agg(F.max("grade").alias("grade")).orderBy(F.xxhash64("doc_id")).limit(max_labelled)
+    highest = graded.groupBy("doc_id").agg(F.max("grade").alias("grade"))
+    chosen = highest.orderBy(F.xxhash64("doc_id")).limit(max_labelled)
     return texts(docs).join(F.broadcast(chosen), "doc_id").groupBy("text").agg(F.max("grade").alias("grade"))
 
 
@@ -155,9 +156,9 @@ def train_toxicity_model(
                 found = _features(batch["text"], vocabulary)
                 offsets = np.searchsorted(found.rows, np.arange(batch.num_rows + 1))
                 terms, values = (pa.ListArray.from_arrays(offsets, flat) for flat in (found.columns, found.values))
-                yield pa.record_batch({"order": batch["order"], "grade": batch["grade"], "terms": terms, "values": values})
+                yield batch.drop_columns("text").append_column("terms", terms).append_column("values", values)
 
-        schema = "order bigint, grade double, terms array<bigint>, values array<double>"
+        schema = "grade double, order bigint, terms array<bigint>, values array<double>"
         rows = sample.withColumn("order", F.xxhash64("text")).mapInArrow(describe, schema).toArrow().sort_by("order")
 
     terms, values = rows["terms"].combine_chunks(), rows["values"].combine_chunks()

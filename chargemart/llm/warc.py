@@ -78,7 +78,8 @@ def _record(page: dict, captured_at: str) -> bytes:
         fields["WARC-Refers-To"] = _record_id(original, digest, captured_at)
         fields["WARC-Refers-To-Date"] = captured_at
         fields["Refers-To-Page-ID"] = original
-    return warc_format.format_record(fields, warc_format.http_head(len(payload)) + (payload if original is None else b""))
+    head = warc_format.http_head(len(payload))
+    return warc_format.format_record(fields, head + payload if original is None else head)
 
 
 def write_warc(

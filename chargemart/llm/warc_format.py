@@ -42,7 +42,8 @@ def split_message(message: bytes) -> tuple[dict[str, str], bytes]:
 
 def http_head(payload_bytes: int) -> bytes:
     """The head of the response that delivers an HTML payload."""
-    return _message(b"HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": payload_bytes}, b"")
+    fields = {"Content-Type": "text/html; charset=utf-8", "Content-Length": payload_bytes}
+    return _message(b"HTTP/1.1 200 OK", fields, b"")
 
 
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:

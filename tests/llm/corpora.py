@@ -16,7 +16,8 @@ CLASHING = "id_key text_key row node least marks place group start length ids te
 def prose(seed: int, n_words: int) -> str:
     """Words that no other seed repeats for long."""
     rng = random.Random(seed)
-    return " ".join("".join(rng.choices("bdklmnrst", k=2)) + rng.choice(["a", "en", "ion", "é"]) for _ in range(n_words))
+    endings = ["a", "en", "ion", "é"]
+    return " ".join("".join(rng.choices("bdklmnrst", k=2)) + rng.choice(endings) for _ in range(n_words))
 
 
 PASSAGE = prose(0, 60)

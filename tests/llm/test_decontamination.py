@@ -10,11 +10,12 @@ import pytest
 from chargemart.llm import queries
 from chargemart.llm.decontamination import benchmark_matches, drop_contaminated
 from chargemart.llm.postings import build_postings
+from chargemart.session import overriding
 from chargemart.sources.scratch import stored
 from tests.llm.brute_force import assert_rows, contamination
 from tests.llm.corpora import CLASHING, PASSAGE, benchmark_table, documents, documents_table, prose, write_lake
-from tests.support.comparing import physical_plan
-from tests.support.settings import AS_IF_LARGE, configured
+from tests.support.comparing import as_tuples, physical_plan
+from tests.support.settings import AS_IF_LARGE
 
 ODD_ITEMS = [
     (900, None),
@@ -37,7 +38,7 @@ def report_on(spark, folder, rows, items):
 
 
 def test_report_matches_brute_force(spark, tmp_path, sample_dir, rows):
-    items = [*ODD_ITEMS, *(tuple(item.values()) for item in pq.read_table(f"{sample_dir}/benchmark.parquet").to_pylist())]
+    items = ODD_ITEMS + as_tuples(pq.read_table(f"{sample_dir}/benchmark.parquet"))
     assert_rows(report_on(spark, tmp_path, rows, items), contamination(rows, items))
 
 
@@ -50,13 +51,14 @@ def test_windows_of_common_words_only_without_broadcasts(spark, tmp_path):
     rng = random.Random(0)
     rows = [(at, " ".join(rng.choices("ab", k=rng.randrange(200)))) for at in range(60)]
     items = [(at, " ".join(rng.choices("ab", k=rng.randrange(8, 20)))) for at in range(15)]
-    with configured(spark, AS_IF_LARGE):
+    with overriding(spark, AS_IF_LARGE):
         assert_rows(report_on(spark, tmp_path, rows, items), contamination(rows, items))
 
 
 def test_a_twentieth_of_the_words_decides(spark):
     quote = prose(0, 13)
-    rows = [(1, f"{quote} {prose(1, 247)}"), (1, f"{quote} {prose(2, 248)}"), (None, quote), (None, None), (2, quote[5:])]
+    rows = [(1, f"{quote} {prose(1, 247)}"), (1, f"{quote} {prose(2, 248)}")]
+    rows += [(None, quote), (None, None), (2, quote[5:])]
     kept = drop_contaminated(documents(spark, rows), spark.createDataFrame(benchmark_table([(1, quote)])))
     assert_rows(kept.drop("n_chars"), [(*rows[at], *CLASHING) for at in (1, 3, 4)])
 

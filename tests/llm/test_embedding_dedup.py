@@ -11,9 +11,10 @@ import pytest
 from chargemart.llm import queries
 from chargemart.llm.embedding_dedup import Search, embedding_components
 from chargemart.llm.projection_forest import unit_vectors
+from chargemart.session import overriding
 from tests.llm.brute_force import assert_rows, least_ids
 from tests.llm.corpora import write_lake
-from tests.support.settings import AS_IF_LARGE, configured
+from tests.support.settings import AS_IF_LARGE
 
 
 def embeddings_table(ids, vectors, kind=pa.float32()) -> pa.Table:
@@ -38,7 +39,8 @@ def all_pairs(vectors: np.ndarray) -> list[tuple]:
 def test_recall_at_the_threshold_and_no_link_below_it(spark, common_direction):
     rng = np.random.default_rng(1)
     units = unit_vectors(rng.standard_normal((3000, 64)) + common_direction)
-    vectors = np.vstack([units, at_cosine(units[:2000], 0.9501, rng), at_cosine(units[2000:], 0.9499, rng)]).astype("f4")
+    just_above, just_below = at_cosine(units[:2000], 0.9501, rng), at_cosine(units[2000:], 0.9499, rng)
+    vectors = np.vstack([units, just_above, just_below]).astype("f4")
     table = spark.createDataFrame(embeddings_table(range(len(vectors)), vectors))
     found = embedding_components(table).toArrow().sort_by("vec_id")["n_links"].to_numpy()
     true = np.array([links for _, links, _ in all_pairs(vectors)])
@@ -50,10 +52,11 @@ def test_copies_cliques_and_tiles_count_every_link_once(spark):
     rng = np.random.default_rng(2)
     centres = unit_vectors(rng.standard_normal((4, 32)))
     centres[1] = at_cosine(centres[:1], 0.97, rng)
-    around = [at_cosine(centres[[at] * 120], cosine, rng) for at, cosine in [(0, 0.995), (0, 0.98), (1, 0.99), (2, 0.975)]]
+    rings = [(0, 0.995), (0, 0.98), (1, 0.99), (2, 0.975)]
+    around = [at_cosine(centres[[at] * 120], cosine, rng) for at, cosine in rings]
     vectors = np.vstack([*around, centres[[0, 3] * 60], 3 * centres[3:], rng.standard_normal((200, 32))]).astype("f4")
     table = spark.createDataFrame(embeddings_table(range(len(vectors)), vectors))
-    with configured(spark, AS_IF_LARGE):
+    with overriding(spark, AS_IF_LARGE):
         result = embedding_components(table, Search(recall=1 - 1e-9, leaf_size=32, block_size=50))
     assert_rows(result, all_pairs(vectors))
 

@@ -10,11 +10,12 @@ import pytest
 from chargemart.llm import queries
 from chargemart.llm.hamming_join import hamming_links
 from chargemart.llm.simhash import drop_near_duplicates
+from chargemart.session import overriding
 from chargemart.sources.lake import small_table
 from tests.llm.brute_force import assert_rows, components, simhash_groups
 from tests.llm.corpora import CLASHING, documents, documents_table, prose, write_lake
 from tests.support.comparing import as_tuples
-from tests.support.settings import AS_IF_LARGE, configured
+from tests.support.settings import AS_IF_LARGE
 
 
 def clustered_fingerprints(budget: int) -> list[int]:
@@ -42,7 +43,7 @@ def test_trie_join_connects_what_all_pairs_connect(spark, budget, task_keys):
 def test_a_large_group_of_copies_without_broadcasts(spark):
     base = prose(0, 400)
     rows = list(enumerate([base] * 100 + [f"{base} {prose(at, 3)}" for at in range(1, 100)] + [prose(200, 50)]))
-    with configured(spark, AS_IF_LARGE):
+    with overriding(spark, AS_IF_LARGE):
         kept = drop_near_duplicates(documents(spark, rows)).select("doc_id")
         assert_rows(kept, [(doc_id,) for doc_id, _, least in simhash_groups(rows) if doc_id == least])
 

@@ -8,9 +8,10 @@ import pytest
 
 from chargemart.llm import queries
 from chargemart.llm.substring_dedup import remove_repeated_spans
+from chargemart.session import overriding
 from tests.llm.brute_force import assert_rows, blank_parted, digest, unrepeated_words
 from tests.llm.corpora import documents, documents_table, prose, write_lake
-from tests.support.settings import AS_IF_LARGE, configured
+from tests.support.settings import AS_IF_LARGE
 
 
 def assert_as_brute_force(spark, texts: list[str], window: int) -> None:
@@ -36,11 +37,12 @@ def test_a_passage_in_most_documents_without_broadcasts(spark):
     rng, passage = random.Random(1), prose(0, 120).split()
     excerpts = [" ".join(passage[rng.randrange(60) : rng.randrange(60, 121)]) for _ in range(150)]
     texts = [f"{prose(at, at % 3 * 20)} {excerpt} {prose(-at, at % 2 * 20)}" for at, excerpt in enumerate(excerpts, 1)]
-    with configured(spark, AS_IF_LARGE):
+    with overriding(spark, AS_IF_LARGE):
         assert_as_brute_force(spark, texts, 35)
 
 
 def test_spans_are_reported_and_other_layout_stays(spark):
     rows = [(1, "Top\n\na b c  d\te\nf g h"), (2, "a\nb c"), (3, " f g h a b"), (4, "b c")]
-    result = {row.doc_id: (row.text, row.removed_spans) for row in remove_repeated_spans(documents(spark, rows), 3).collect()}
+    deduplicated = remove_repeated_spans(documents(spark, rows), 3)
+    result = {row.doc_id: (row.text, row.removed_spans) for row in deduplicated.collect()}
     assert result == {1: ("Top\n\nd\te\n", [(1, 4), (6, 9)]), 2: ("", [(0, 3)]), 3: (" a b", [(0, 3)]), 4: ("b c", [])}

@@ -53,7 +53,8 @@ def test_held_out_accuracy(spark, large_dir):
     docs, labels = lake.read("documents"), lake.read("labels")
     model = train_toxicity_model(docs, labels.where("doc_id % 3 != 0"))
     held_out = labels.where("doc_id % 3 = 0").select("doc_id", F.col("toxic").alias("label"))
-    flagged = score_toxicity(docs, model).join(held_out, "doc_id").groupBy("label").agg(F.avg(F.col("toxic").cast("int")))
+    scored = score_toxicity(docs, model).join(held_out, "doc_id")
+    flagged = scored.groupBy("label").agg(F.avg(F.col("toxic").cast("int")))
     rates = dict(flagged.collect())
     # About one flagged sample in fourteen is junk in which no insult is left, so no model reaches 0.95 here.
     assert rates[1] >= 0.88 and rates[0] <= 0.005
@@ -76,7 +77,8 @@ def test_only_toxic_rows_are_dropped(spark, graded_model):
 def test_with_nothing_to_learn_nothing_is_toxic(spark, labels):
     docs = documents(spark, ODD_ROWS)
     model = train_toxicity_model(docs, small_table(spark, labels, "doc_id bigint, toxic int"))
-    assert_rows(score_toxicity(docs, model).select("doc_id", "grade", "toxic"), [(row[0], 0, False) for row in ODD_ROWS])
+    verdicts = score_toxicity(docs, model).select("doc_id", "grade", "toxic")
+    assert_rows(verdicts, [(row[0], 0, False) for row in ODD_ROWS])
 
 
 def test_report_covers_every_document(spark, sample_dir, sample_rows):

@@ -14,9 +14,10 @@ import zstandard
 
 from chargemart.llm import queries, warc_format
 from chargemart.llm.warc import read_warc, write_warc
+from chargemart.session import overriding
 from tests.llm.brute_force import assert_rows
 from tests.llm.corpora import prose, write_lake
-from tests.support.settings import AS_IF_LARGE, configured
+from tests.support.settings import AS_IF_LARGE
 
 # Made up for the test, including an address and a payload that try to pass for WARC headers.
 ODD_PAGES = [
@@ -48,7 +49,8 @@ def test_report_is_read_from_the_archives(spark, tmp_path, sample_pages, kind):
     expected = []
     for page_id, _, html in pages:
         payload = (html or "").encode()
-        least = min((other for other, _, same in pages if (same or "") == (html or "") and other is not None), default=None)
+        equal = {other for other, _, same in pages if (same or "") == (html or "")}
+        least = min(equal - {None}, default=None)
         verdict = ("response", None) if page_id == least else ("revisit", least)
         expected.append((page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *verdict))
     assert_rows(queries.archived_pages(spark, write_lake(tmp_path, pages=pages_table(pages))), expected)
@@ -56,7 +58,7 @@ def test_report_is_read_from_the_archives(spark, tmp_path, sample_pages, kind):
 
 def test_small_payloads_can_be_exempt_and_addresses_stay_on_one_line(spark, tmp_path):
     pages = [(at, "a\r\nb é", "long" if at % 2 else "no") for at in range(60)]
-    with configured(spark, AS_IF_LARGE):
+    with overriding(spark, AS_IF_LARGE):
         write_warc(spark.createDataFrame(pages_table(pages)), str(tmp_path), min_revisit_bytes=3)
     expected = [(at, "a%0D%0Ab%20%C3%A9", None if at % 2 and at > 1 else html.encode()) for at, _, html in pages]
     assert_rows(read_warc(spark, str(tmp_path)).select("page_id", "url", "payload"), expected)
@@ -86,7 +88,8 @@ def test_each_record_is_a_frame_that_needs_only_the_leading_dictionary(spark, tm
 
 def test_a_revisit_names_the_record_of_its_response(spark, tmp_path):
     write_warc(spark.createDataFrame(pages_table([(1, "a", "same"), (2, "b", "same")])), str(tmp_path))
-    records = [found for file in tmp_path.glob("*.zst") for _, found in warc_format.read_records(io.BytesIO(file.read_bytes()))]
+    archives = [io.BytesIO(file.read_bytes()) for file in tmp_path.glob("*.zst")]
+    records = [record for archive in archives for _, record in warc_format.read_records(archive)]
     fields = {parsed["warc-type"]: parsed for parsed, _ in map(warc_format.parse_record, records)}
     assert fields["revisit"]["warc-refers-to"] == fields["response"]["warc-record-id"]
 
