@@ -24,7 +24,7 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near duplicates. Repeated rows, and all texts without words, are such groups."""
+    """Keep the least id of each group of near duplicates. Repeated rows are one group, as are texts without words."""
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
