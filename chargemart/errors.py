@@ -41,3 +41,7 @@ class NothingPublishedError(ChargemartError):
 
 class SettingError(ChargemartError):
     """The session lacks a setting that the job needs."""
+
+
+class ConvergenceError(ChargemartError):
+    """A fit did not reach its precision in the steps that it was allowed."""

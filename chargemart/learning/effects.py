@@ -7,25 +7,18 @@ Putting that back in leaves a linear system in ``d`` alone, whose size does not
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chargemart.errors import ConvergenceError
 from chargemart.functions.expressions import sum_or_zero
 from chargemart.functions.labels import surrogate_key
 from chargemart.operators.joins import join_lookup
 from chargemart.session import checkpoint
-from chargemart.sources.lake import small_table
 from chargemart.warehouse.clean import CHARGE, PAIR_KEY
 
-# Up to this many DRGs the system is summed in one pass and solved directly. Medicare has fewer than 800.
-DIRECT_SOLVE_DRGS = 1500
-_HOSPITALS_AT_ONCE = 2048
 _RELATIVE_ERROR = 1e-12
 
 
@@ -53,42 +46,6 @@ class PriceEffects:
         )
 
 
-def _solve_directly(rows: DataFrame, drg_rows: Sequence[tuple[str, int]]) -> DataFrame:
-    """Each task adds up its hospitals' share of the system; only the sum, of bounded size, is collected."""
-    codes, counts = [code for code, _ in drg_rows], [count for _, count in drg_rows]
-    size = len(codes)
-
-    def share_of_system(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system = np.zeros((size, size + 1))
-        for batch in batches:
-            for start in range(0, batch.num_rows, _HOSPITALS_AT_ONCE):
-                cases = batch["cases"][start : start + _HOSPITALS_AT_ONCE]
-                hospital = cases.value_parent_indices().to_numpy()
-                drg = pc.index_in(cases.flatten().field("drg_code"), pa.array(codes)).to_numpy()
-                log_charge = cases.flatten().field("log_charge").to_numpy()
-                lists = np.zeros((len(cases), size))
-                lists[hospital, drg] = 1
-                shrunk = lists / (lists.sum(axis=1, keepdims=True) + 1)
-                system -= shrunk.T @ np.column_stack([lists, np.bincount(hospital, log_charge)])
-                system[:, size] += np.bincount(drg, log_charge, size)
-        cells = np.flatnonzero(system)
-        yield pa.record_batch({"cell": cells, "value": system.flat[cells]})
-
-    summed = (
-        rows.groupBy("provider_ccn")
-        .agg(F.collect_list(F.struct("drg_code", "log_charge")).alias("cases"))
-        .mapInArrow(share_of_system, "cell bigint, value double")
-        .groupBy("cell")
-        .agg(F.sum("value").alias("value"))
-        .toArrow()
-    )
-    system = np.zeros((size, size + 1))
-    system.flat[summed["cell"].to_numpy()] = summed["value"].to_numpy()
-    base_prices = np.linalg.solve(system[:, :size] + np.diag(counts), system[:, size])
-    solution = zip(codes, counts, base_prices.tolist(), strict=True)
-    return small_table(rows.sparkSession, solution, "drg_code string, charge_rows bigint, d double")
-
-
 def _beyond_hospitals(rows: DataFrame, value: str) -> DataFrame:
     """Per DRG, the ``remainder`` of ``value`` once each hospital has taken its shrunk mean."""
     hospital = Window.partitionBy("provider_ccn")
@@ -100,32 +57,36 @@ def _beyond_hospitals(rows: DataFrame, value: str) -> DataFrame:
     )
 
 
-def _solve_iteratively(rows: DataFrame) -> DataFrame:
-    """Conjugate gradients with every vector in a table, for any number of DRGs; one pass over the rows per step."""
+def _base_prices(rows: DataFrame, max_steps: int) -> DataFrame:
+    """Conjugate gradients, scaled by each DRG's rows, with every vector in a table; one pass over the rows per step."""
+    residual, direction, remainder = F.col("residual"), F.col("direction"), F.col("remainder")
+    downhill = residual / F.col("charge_rows")
 
     def total(vectors: DataFrame, value: Column) -> float:
         return vectors.agg(sum_or_zero(value)).first()[0]
 
-    residual, direction, remainder = F.col("residual"), F.col("direction"), F.col("remainder")
-    downhill = residual / F.col("charge_rows")
     start = _beyond_hospitals(rows, "log_charge").withColumnRenamed("remainder", "residual")
     state = checkpoint(start.withColumns({"d": F.lit(0.0), "direction": downhill}))
     error = first_error = total(state, residual * downhill)
-    while error > first_error * _RELATIVE_ERROR**2:
+    for _ in range(max_steps):
+        if error <= first_error * _RELATIVE_ERROR**2:
+            return state.select("drg_code", "charge_rows", "d")
         directed = join_lookup(rows, state.select("drg_code", "direction"), ["drg_code"])
         state = checkpoint(state.join(_beyond_hospitals(directed, "direction").drop("charge_rows"), "drg_code"))
         step = error / total(state, direction * remainder)
         state = state.withColumns({"d": F.col("d") + step * direction, "residual": residual - step * remainder})
         earlier_error, error = error, total(state, residual * downhill)
         state = state.withColumn("direction", downhill + error / earlier_error * direction).drop("remainder")
-    return state.select("drg_code", "charge_rows", "d")
+    raise ConvergenceError(f"the price effects did not converge in {max_steps} steps")
+
 
+def fit_price_effects(prices: DataFrame, max_steps: int = 500) -> PriceEffects:
+    """Fit both effects to a clean run, which has one positive charge per hospital and DRG.
 
-def fit_price_effects(prices: DataFrame, direct_solve_drgs: int = DIRECT_SOLVE_DRGS) -> PriceEffects:
-    """Fit both effects to a clean run, which has one positive charge per hospital and DRG."""
+    A fit that has not converged after ``max_steps`` is an error. Some twenty steps are usual.
+    """
     rows = checkpoint(prices.select(*PAIR_KEY, F.ln(CHARGE).alias("log_charge")))
-    drg_rows = rows.groupBy("drg_code").count().orderBy("drg_code").take(direct_solve_drgs + 1)
-    drgs = _solve_directly(rows, drg_rows) if 0 < len(drg_rows) <= direct_solve_drgs else _solve_iteratively(rows)
+    drgs = _base_prices(rows, max_steps)
     level = F.sum(F.col("log_charge") - F.col("d")) / (F.count("*") + 1)
     hospitals = (
         join_lookup(rows, drgs.select("drg_code", "d"), ["drg_code"])

@@ -15,14 +15,14 @@ from chargemart.warehouse.clean import PAIR_KEY
 _PHONE_DIGITS = 10
 
 
-def case_mix_peers(prices: DataFrame, peers: int = 5, exact: bool = False) -> DataFrame:
+def case_mix_peers(prices: DataFrame, peers: int = 5) -> DataFrame:
     """For each hospital of a clean run, the hospitals whose discharges are spread most alike over the DRGs.
 
-    Similarities are true cosines. Nearly every hospital gets peers that are together at least nine tenths as
-    similar as the best possible; ``exact`` finds the very best, at a cost that grows faster than the data.
+    Similarities are true cosines. The search is approximate, and nearly every hospital gets peers that are together
+    at least nine tenths as similar as the best possible.
     """
     cases = prices.where("total_discharges > 0").select(*PAIR_KEY, "total_discharges").toDF("id", "dimension", "weight")
-    found = nearest_neighbours(cases, peers, quality=1, coverage=1) if exact else nearest_neighbours(cases, peers)
+    found = nearest_neighbours(cases, peers)
     names = {"id": "provider_ccn", "neighbour": "peer_ccn", "rank": "peer_rank"}
     return found.select(*names, "similarity").withColumnsRenamed(names)
 

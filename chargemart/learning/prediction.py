@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -18,8 +18,8 @@ from chargemart.operators.joins import join_lookup
 from chargemart.session import checkpoint
 from chargemart.warehouse.clean import CHARGE, PAIR_KEY
 
-# The most frequent attribute values get a weight of their own; rarer and unseen ones share the intercept.
-_TRAITS_WITH_WEIGHTS = 500
+# Every attribute value is hashed to two of these slots, so two values that share one can still be told apart.
+_TRAIT_SLOTS = 1024
 _LEAST_CHARGE, _GREATEST_CHARGE = 0.01, 1e10
 
 
@@ -29,12 +29,12 @@ def is_held_out() -> Column:
 
 
 def _traits(*columns: str) -> Column:
-    return F.array(*(F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in columns)).alias("traits")
+    return F.array(*(F.xxhash64(F.lit(f"{name}{copy}"), name) for name in columns for copy in (1, 2))).alias("traits")
 
 
 def _fit(learner: Estimator, training: DataFrame, numbers: Iterable[str]) -> PipelineModel:
-    """Learn ``label`` from the columns in ``numbers`` and a flag for each common entry of ``traits``."""
-    flags = CountVectorizer(inputCol="traits", outputCol="trait_flags", vocabSize=_TRAITS_WITH_WEIGHTS)
+    """Learn ``label`` from the columns in ``numbers`` and the hashed entries of ``traits``."""
+    flags = HashingTF(inputCol="traits", outputCol="trait_flags", numFeatures=_TRAIT_SLOTS)
     features = VectorAssembler(inputCols=[*numbers, "trait_flags"], outputCol="features")
     return Pipeline(stages=[flags, features, learner]).fit(training)
 
@@ -129,8 +129,12 @@ def predict_high_rating(prices: DataFrame) -> DataFrame:
     training = rows.where("subset = 'train'").withColumn("label", F.col("is_high").cast("double"))
     high, rated = training.agg(F.count_if("is_high"), F.count("*")).first()
     if 0 < high < rated:
-        rows = _fit(LogisticRegression(regParam=1e-2, tol=1e-4), training, numbers).transform(rows)
-        probability = vector_to_array(F.col("probability"))[1]
+        *preparation, fitted = _fit(LogisticRegression(regParam=1e-2, tol=1e-4), training, numbers).stages
+        rows = PipelineModel(preparation).transform(rows)
+        # The model itself holds on to the session, which Spark cannot send to tasks once it has observed any metrics.
+        terms = F.zip_with(vector_to_array(F.col("features")), F.lit(fitted.coefficients.toArray()), lambda x, w: x * w)
+        log_odds = F.aggregate(terms, F.lit(fitted.intercept), lambda total, term: total + term)
+        probability = 1 / (1 + F.exp(-log_odds))
     else:
         probability = F.lit((high + 1) / (rated + 2))
     return rows.select("provider_ccn", "subset", "is_high", probability.alias("high_probability"))

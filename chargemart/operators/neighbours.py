@@ -1,9 +1,9 @@
-"""Nearest neighbours by cosine among sparse, positive vectors, of a measured quality and with no all-pairs join.
+"""Approximate nearest neighbours by cosine among sparse, positive vectors, in work linear in their number.
 
 1. The vectors are sorted a few times by weighted min-hash signatures, which puts similar ones side by side (Bawa et
-   al., "LSH Forest", 2005), and compared within blocks. That is linear work however common a dimension is.
-2. A few hundred probe vectors are compared with all others, which is linear too and shows how good that was.
-3. If it was not good enough, :mod:`chargemart.operators.prefix_search` finds exactly what the blocks missed.
+   al., "LSH Forest", 2005), and compared within blocks, however common a dimension is.
+2. In a few more rounds each vector meets the neighbours of its neighbours (Dong, Charikar and Li, "Efficient K-Nearest
+   Neighbor Graph Construction", 2011), which finds what the blocks kept apart.
 """
 
 from __future__ import annotations
@@ -12,14 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargemart.functions.expressions import whole_quotient
+from chargemart.operators.joins import join_lookup
 from chargemart.operators.per_key import top_per_key
-from chargemart.operators.prefix_search import search_above_bars
 from chargemart.operators.ranking import number_rows
-from chargemart.operators.vectors import SIMILARITY_DECIMALS, compare_in_tiles, compare_with_all, unit_vectors
+from chargemart.operators.vectors import compare_in_tiles, compare_pairs, unit_vectors
 from chargemart.session import checkpoint
 
 _ORDERINGS = 4
-_PROBES = 400
 _HASH_RANGE = 2**30
 
 
@@ -36,9 +35,8 @@ def _signature(ordering: Column) -> Column:
 def _search_blocks(vectors: DataFrame, k: int, tile_rows: int) -> DataFrame:
     copies = vectors.withColumn("ordering", F.explode(F.lit(list(range(_ORDERINGS)))))
     signed = copies.withColumn("signature", _signature(F.col("ordering")))
-    blocks = number_rows(signed, ["ordering"], ["signature", "id"]).withColumns(
-        {"block": whole_quotient(F.col("row_no"), tile_rows), "seeking": F.lit(True), "offered": F.lit(True)}
-    )
+    numbered = number_rows(signed, ["ordering"], ["signature", "id"])
+    blocks = numbered.withColumn("block", whole_quotient(F.col("row_no"), tile_rows))
     return compare_in_tiles(blocks.drop("signature", "row_no"), ["ordering", "block"], k)
 
 
@@ -47,38 +45,24 @@ def _best(matches: DataFrame, k: int) -> DataFrame:
     return top_per_key(distinct, ["id"], [F.desc("similarity"), "neighbour"], k)
 
 
-def _share_well_served(vectors: DataFrame, found: DataFrame, k: int, quality: float, tile_rows: int) -> float:
-    """The share of the probes whose similarities in ``found`` add up to ``quality`` times their best possible."""
-    probes = vectors.orderBy(F.xxhash64("id"), "id").limit(_PROBES).toArrow()
-    if not probes.num_rows:
-        return 1.0
+def _untried_pairs(found: DataFrame) -> DataFrame:
+    """Each vector with those that chose it, and with the choices of those and of its own. Only few exist per vector."""
+    chosen = found.select("id", "neighbour")
+    chosen_by = found.select("neighbour", "id").toDF("id", "neighbour")
+    two_steps = join_lookup(chosen.union(chosen_by).toDF("id", "via"), chosen.toDF("via", "neighbour"), ["via"])
+    pairs = two_steps.select("id", "neighbour").union(chosen_by).where("id != neighbour").distinct()
+    return checkpoint(pairs.join(chosen, ["id", "neighbour"], "left_anti"))
 
-    def totals(matches: DataFrame) -> dict[str, float]:
-        return dict(matches.groupBy("id").sum("similarity").collect())
 
-    possible = totals(_best(compare_with_all(probes, vectors, k, tile_rows), k))
-    reached = totals(found.where(F.col("id").isin(probes["id"].to_pylist())))
-    return 1 - sum(reached.get(probe, 0) < quality * best for probe, best in possible.items()) / probes.num_rows
-
-
-def nearest_neighbours(
-    entries: DataFrame, k: int = 5, quality: float = 0.9, coverage: float = 0.95, tile_rows: int = 512
-) -> DataFrame:
+def nearest_neighbours(entries: DataFrame, k: int = 5, rounds: int = 2, tile_rows: int = 512) -> DataFrame:
     """Up to ``k`` neighbours of each vector, as ``id``, ``neighbour``, their true ``similarity`` and its ``rank``.
 
-    ``entries`` has one row per text ``id`` and text ``dimension``, with a positive ``weight``. A vector is well
-    served if its similarities add up to ``quality`` times the best possible. Either a share of ``coverage`` of the
-    probes is, or the exact search makes sure that every vector is; with both at 1 the result is exact.
+    ``entries`` has one row per text ``id`` and text ``dimension``, with a positive ``weight``. More ``rounds`` or
+    larger blocks bring the result closer to the exact one.
     """
-    if not (0 < quality <= 1 and 0 < coverage <= 1):
-        raise ValueError("quality and coverage must be above 0 and at most 1")
     vectors = checkpoint(unit_vectors(entries))
-    found = checkpoint(_best(_search_blocks(vectors, k, tile_rows), k))
-    if coverage < 1 and _share_well_served(vectors, found, k, quality, tile_rows) >= coverage:
-        return found
-
-    # A vector that was missed matters only if it beats the weakest one found by more than the quality allows.
-    bar = (F.col("similarity") - 10**-SIMILARITY_DECIMALS) / quality
-    bars = found.where(F.col("rank") == k).select("id", bar.alias("bar"))
-    missed = search_above_bars(vectors.join(bars, "id", "left").fillna({"bar": 0.0}), k, tile_rows)
-    return _best(found.drop("rank").union(missed), k)
+    found = _best(_search_blocks(vectors, k, tile_rows), k)
+    for _ in range(rounds):
+        found = checkpoint(found.drop("rank"))
+        found = _best(found.union(compare_pairs(_untried_pairs(found), vectors)), k)
+    return found

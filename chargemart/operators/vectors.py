@@ -10,11 +10,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chargemart.operators.joins import join_lookup
 from chargemart.session import spread
 
-VECTOR = ("id", "dimensions", "weights")
-SIMILARITY_DECIMALS = 6
-
+_SIMILARITY_DECIMALS = 6
 _MATCH_SCHEMA = "id string, neighbour string, cosine double"
 _DIMENSIONS_AT_ONCE = 2048
 
@@ -27,7 +26,7 @@ def unit_vectors(entries: DataFrame) -> DataFrame:
         F.sqrt(F.sum(weight * weight)).alias("norm"),
     )
     weights = F.transform("entries.weight", lambda unscaled: unscaled / F.col("norm"))
-    return gathered.select("id", "entries.dimension", weights).toDF(*VECTOR)
+    return gathered.select("id", "entries.dimension", weights).toDF("id", "dimensions", "weights")
 
 
 def _as_matrix(vectors: pa.Table, dimensions: pa.Array) -> np.ndarray:
@@ -39,45 +38,54 @@ def _as_matrix(vectors: pa.Table, dimensions: pa.Array) -> np.ndarray:
     return matrix[:, :-1]
 
 
-def _best_matches(seekers: pa.Table, offers: pa.Table, k: int) -> pa.Table:
-    """For each seeker, the ``k`` most similar of the other vectors in ``offers``, by matrix products."""
-    offers = offers.sort_by("id")
-    dimensions = pc.unique(pc.list_flatten(seekers["dimensions"]))
-    cosines = np.zeros((len(seekers), len(offers)))
+def _best_matches(tile: pa.Table, k: int) -> pa.Table:
+    """For each vector of a tile, the ``k`` most similar of the others, by matrix products."""
+    tile = tile.sort_by("id")
+    dimensions, size = pc.unique(pc.list_flatten(tile["dimensions"])), len(tile)
+    cosines = np.zeros((size, size))
     for start in range(0, len(dimensions), _DIMENSIONS_AT_ONCE):
-        some = dimensions[start : start + _DIMENSIONS_AT_ONCE]
-        cosines += _as_matrix(seekers, some) @ _as_matrix(offers, some).T
-    itself = pc.index_in(seekers["id"], offers["id"].combine_chunks()).fill_null(-1).to_numpy()
-    cosines[itself >= 0, itself[itself >= 0]] = 0
+        matrix = _as_matrix(tile, dimensions[start : start + _DIMENSIONS_AT_ONCE])
+        cosines += matrix @ matrix.T
+    np.fill_diagonal(cosines, 0)
     # Among equals the lesser id wins, so the choice does not depend on the order in which rows arrive.
-    preference = np.arange(len(offers)) - np.rint(cosines * 10**SIMILARITY_DECIMALS) * len(offers)
-    best = np.argpartition(preference, k)[:, :k] if len(offers) > k else np.argsort(preference)
-    rows, columns = np.repeat(np.arange(len(seekers)), best.shape[1]), best.ravel()
-    return pa.table(
-        {"id": seekers["id"].take(rows), "neighbour": offers["id"].take(columns), "cosine": cosines[rows, columns]}
-    )
+    preference = np.arange(size) - np.rint(cosines * 10**_SIMILARITY_DECIMALS) * size
+    best = np.argpartition(preference, k)[:, :k] if size > k else np.argsort(preference)
+    rows, columns = np.repeat(np.arange(size), best.shape[1]), best.ravel()
+    ids = tile["id"]
+    return pa.table({"id": ids.take(rows), "neighbour": ids.take(columns), "cosine": cosines[rows, columns]})
 
 
 def _similar(matches: DataFrame) -> DataFrame:
-    similarity = F.round("cosine", SIMILARITY_DECIMALS).alias("similarity")
+    similarity = F.round("cosine", _SIMILARITY_DECIMALS).alias("similarity")
     return matches.select("id", "neighbour", similarity).where("similarity > 0")
 
 
 def compare_in_tiles(members: DataFrame, tile_key: Sequence[str], k: int) -> DataFrame:
-    """Within each tile, the ``k`` most similar members that are ``offered`` for every member that is ``seeking``."""
+    """For every member of each tile, the ``k`` most similar of its other members."""
 
     def compare(tile: pa.Table) -> pa.Table:
-        return _best_matches(tile.filter(tile["seeking"]), tile.filter(tile["offered"]), k)
+        return _best_matches(tile, k)
 
     return _similar(spread(members, *tile_key).groupBy(*tile_key).applyInArrow(compare, _MATCH_SCHEMA))
 
 
-def compare_with_all(probes: pa.Table, vectors: DataFrame, k: int, tile_rows: int) -> DataFrame:
-    """For a few ``probes``, the ``k`` best matches in every stretch of ``vectors``, which are not shuffled."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, tile_rows):
-                yield from _best_matches(probes, pa.table(batch[start : start + tile_rows]), k).to_batches()
-
-    return _similar(vectors.mapInArrow(compare, _MATCH_SCHEMA))
+def _cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each pair, the sum of the products of the weights that its two vectors have in the same dimension."""
+    for batch in batches:
+        own, other = batch["dimensions"], batch["other_dimensions"]
+        codes = pa.concat_arrays([own.flatten(), other.flatten()]).dictionary_encode().indices.to_numpy()
+        pair = np.concatenate([side.value_parent_indices().to_numpy() for side in (own, other)])
+        weights = np.concatenate([batch[side].flatten().to_numpy() for side in ("weights", "other_weights")])
+        cells = pair << 32 | codes
+        order = np.argsort(cells)
+        shared = np.flatnonzero(np.diff(cells[order]) == 0)
+        first, second = order[shared], order[shared + 1]
+        cosines = np.bincount(pair[first], weights[first] * weights[second], batch.num_rows)
+        yield batch.select(["id", "neighbour"]).append_column("cosine", pa.array(cosines, pa.float64()))
+
+
+def compare_pairs(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The ``similarity`` of each ``id`` and ``neighbour`` in ``pairs``, where it is above 0."""
+    others = vectors.toDF("neighbour", "other_dimensions", "other_weights")
+    with_both = join_lookup(join_lookup(pairs, vectors, ["id"]), others, ["neighbour"])
+    return _similar(with_both.mapInArrow(_cosines, _MATCH_SCHEMA))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from chargemart.errors import ConvergenceError
 from chargemart.learning import queries
 from chargemart.learning.effects import fit_price_effects
 from chargemart.learning.regression import rating_price_regression
@@ -37,10 +38,9 @@ def test_price_effects(request, spark, tables):
     assert by_name(queries.hospital_price_effects(spark, data_dir)) == pytest.approx(expected, rel=1e-9)
 
 
-def test_price_effects_with_too_many_drgs_to_solve_directly(spark, odd_dir):
-    prices = defined_rows("current_prices", odd_dir).sort_by("drg_code").slice(0, 45)
-    effects = fit_price_effects(spark.createDataFrame(prices), direct_solve_drgs=1)
-    assert by_name(effects.factors()) == pytest.approx(ridge_factors(prices), rel=1e-9)
+def test_price_effects_that_have_not_converged_are_an_error(spark, odd_dir):
+    with pytest.raises(ConvergenceError, match="2 steps"):
+        fit_price_effects(spark.createDataFrame(defined_rows("current_prices", odd_dir)), max_steps=2)
 
 
 def test_rating_regression_equals_the_one_with_every_intercept(spark, odd_dir):

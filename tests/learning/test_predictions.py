@@ -83,3 +83,17 @@ def test_charges_are_predicted_with_next_to_nothing_to_learn_from(odd_prices, tr
     few = odd_prices.where(held_out).union(odd_prices.where(~held_out).limit(training_rows))
     predicted = prediction.predict_charges(few).toPandas()["predicted_charge"]
     assert len(predicted) > 0 and np.isfinite(np.log(predicted)).all()
+
+
+def test_the_rarest_of_many_attribute_values_is_learned(spark, odd_prices):
+    is_rare = F.col("id") < 10
+    columns = {
+        "provider_ccn": F.col("id").cast("string"),
+        "ownership": F.when(is_rare, "rare").otherwise((F.col("id") % 520).cast("string")),
+        CHARGE: F.when(is_rare, 1000).otherwise(100),
+    }
+    example = odd_prices.first()
+    alike = {field.name: F.lit(example[field.name]).cast(field.dataType) for field in odd_prices.schema}
+    found = prediction.predict_charges(spark.range(12_010).withColumns(alike | columns)).toPandas()
+    assert (found[CHARGE] == 1000).any()
+    assert np.allclose(found["predicted_charge"], found[CHARGE], rtol=0.2)

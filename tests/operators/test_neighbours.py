@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from random import Random
 
+import numpy as np
 import pytest
 
 from chargemart.operators.neighbours import nearest_neighbours
@@ -28,19 +29,19 @@ def search(spark, entries, **options):
     return neighbour_qualities(entries, found.select("id", "neighbour", "rank", "similarity").collect())
 
 
-def test_the_exact_search_finds_the_very_best(spark, entries):
-    assert min(search(spark, entries, quality=1, coverage=1, tile_rows=8)) == pytest.approx(1, abs=1e-5)
+def test_within_one_block_the_very_best_are_found(spark, entries):
+    assert min(search(spark, entries)) == pytest.approx(1, abs=1e-5)
+
 
+def test_rounds_make_up_for_blocks_that_are_far_too_small(spark, entries):
+    def well_served(**options) -> float:
+        return np.mean(np.array(search(spark, entries, tile_rows=3, **options)) >= 0.9)
 
-def test_blocks_that_serve_the_probes_badly_are_made_up_for(spark, entries):
-    assert min(search(spark, entries, tile_rows=3)) >= 0.9
+    assert well_served(rounds=0) < 0.5
+    assert well_served() >= 0.9
+    assert well_served(rounds=4) >= 0.95
 
 
 def test_vectors_with_thousands_of_dimensions(spark):
     entries = [(f"long{n}", f"d{d}", 1 + n * d % 7) for n in range(3) for d in range(n, 5000)]
     assert min(search(spark, entries)) == pytest.approx(1, abs=1e-5)
-
-
-def test_quality_is_a_share(spark):
-    with pytest.raises(ValueError, match="at most 1"):
-        search(spark, [], quality=90)
