@@ -4,43 +4,93 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargemart.operators.per_key import top_per_key
-from chargemart.sources.lake import Lake, parquet_writer
+from chargemart.sources import paths
+from chargemart.sources.lake import Lake, parquet_writer, small_table
+
+_MERGED_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A table partitioned by ``batch_id``, in which writing a batch again replaces it.
+    """A table partitioned by ``batch_id``, from 0 without gaps, in which writing a batch again replaces it.
 
-    That makes a replayed micro-batch harmless. A keyed table stores only what each batch changed and is read
-    with :meth:`current`, so an update costs as much as the change and never rewrites what is already stored.
+    That makes a replayed micro-batch harmless. A table with ``keys`` stores only what each batch changed and is read
+    with :meth:`current`, so an update costs as much as the change. :meth:`compact` merges batches by eights, and those
+    merges by eights again. A read then opens few parts, and a row is rewritten only once per level.
     """
 
     lake: Lake
     name: str
     schema: str
     partition_by: Sequence[str] = ()
+    keys: Sequence[str] = ()
+
+    def _root(self, merged: bool) -> str:
+        return self.lake.path(f"{self.name}_merged" if merged else self.name)
+
+    def _folder(self, span: range) -> str:
+        merged = len(span) > 1
+        return self._root(merged) + (f"/batches={span.start}_{span.stop}" if merged else f"/batch_id={span.start}")
+
+    def _spans(self) -> list[range]:
+        """The fewest completely written parts that hold all batches, in order."""
+        roots = map(self._root, (False, True))
+        names = [name for root in roots for name in paths.finished_folders(self.lake.spark, root)]
+        bounds = ([int(bound) for bound in name.partition("=")[2].split("_")] for name in names)
+        spans = (range(first, stop[0] if stop else first + 1) for first, *stop in bounds)
+        cover = []
+        for span in sorted(spans, key=lambda span: (span.start, -span.stop)):
+            if not cover or span.start >= cover[-1].stop:
+                cover.append(span)
+        return cover
+
+    def batch_count(self) -> int:
+        """How many batches have been written to the end."""
+        return max((span.stop for span in self._spans()), default=0)
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store one batch and return it as read back."""
-        folder = f"{self.lake.path(self.name)}/batch_id={batch_id}"
+        folder = self._folder(range(batch_id, batch_id + 1))
         parquet_writer(rows, self.partition_by).parquet(folder, mode="overwrite")
         return self.lake.spark.read.schema(self.schema).parquet(folder)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before the given one, with their ``batch_id``."""
-        rows = self.lake.read_or_empty(self.name, f"{self.schema}, batch_id bigint")
-        return rows if before is None else rows.where(F.col("batch_id") < before)
+    def read(self, since: int = 0, before: int = 2**62) -> DataFrame:
+        """The rows of all batches, or of those from ``since`` up to ``before``, with their ``batch_id``."""
+        spark, schema = self.lake.spark, f"{self.schema}, batch_id bigint"
+        spans = [span for span in self._spans() if span.stop > since and span.start < before]
+        parts = [small_table(spark, [], schema)]
+        for merged in (False, True):
+            if folders := [self._folder(span) for span in spans if (len(span) > 1) == merged]:
+                rows = spark.read.schema(schema).option("basePath", self._root(merged)).parquet(*folders)
+                parts.append(rows.select(*parts[0].columns))
+        return reduce(DataFrame.union, parts).where(F.col("batch_id").between(since, before - 1))
+
+    def newest(self, rows: DataFrame) -> DataFrame:
+        """Of rows that were read from this table, the last one written for each key."""
+        return top_per_key(rows, self.keys, [F.desc("batch_id")], 1, "_age").drop("_age")
 
-    def current(self, keys: Sequence[str]) -> DataFrame:
-        """The row that each key was given last."""
-        return newest_batch(self.read(), keys)
+    def current(self, before: int = 2**62) -> DataFrame:
+        """The row that each key was given last, by any batch or by one before the given."""
+        return self.newest(self.read(before=before)).drop("batch_id")
 
+    def compact(self) -> None:
+        """Merge the parts that are due, dropping overwritten rows. No batch so far may be written again afterwards.
 
-def newest_batch(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Of rows read from a keyed :class:`BatchTable`, the last one written for each key."""
-    return top_per_key(rows, keys, [F.desc("batch_id")], 1, "_age").drop("_age", "batch_id")
+        The parts that were merged are not read any more, and are left for the storage's retention rules.
+        """
+        spans, start = self._spans(), 0
+        while spans and spans[-1].stop - start >= _MERGED_AT_ONCE:
+            size = _MERGED_AT_ONCE
+            while size * _MERGED_AT_ONCE <= spans[-1].stop - start:
+                size *= _MERGED_AT_ONCE
+            if (span := range(start, start + size)) not in spans:
+                rows = self.read(span.start, span.stop)
+                merged = (self.newest(rows) if self.keys else rows).hint("rebalance", *self.partition_by)
+                parquet_writer(merged, self.partition_by).parquet(self._folder(span), mode="overwrite")
+            start = span.stop

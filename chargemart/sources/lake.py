@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -43,6 +45,11 @@ def parquet_writer(rows: DataFrame, partition_by: Sequence[str], overwrite_mode:
     return rows.write.partitionBy(*partition_by).options(partitionOverwriteMode=overwrite_mode, **options)
 
 
+def file_id() -> Column:
+    """For a row that is being read from a table, a hash of the path of its file."""
+    return F.xxhash64("_metadata.file_path").alias("file_id")
+
+
 def _partition_folder(columns: Sequence[str], values: Sequence[str]) -> str:
     """Values are escaped, so that none can name a folder outside its table."""
     return "/".join(f"{column}={quote(value, safe=' ')}" for column, value in zip(columns, values, strict=True))
@@ -97,11 +104,37 @@ class Lake:
         if paths.is_file(self.spark, location):
             # A file stream takes only a folder or a pattern.
             location = self.folder("{" + table + "}.parquet")
-        return self.spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(location)
+        return self.spark.readStream.schema(SCHEMAS[table]).options(ignoreMissingFiles=True, **limit).parquet(location)
+
+    def files(self, table: str) -> DataFrame:
+        """The ``file_id``, ``length`` and ``modificationTime`` of the files that a table has now. None is opened."""
+        listing = self.spark.read.format("binaryFile").load(self.path(table))
+        return listing.select(file_id(), "length", "modificationTime")
+
+    def create(self, table: str, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` as a table that does not exist yet, and return them as read back."""
+        parquet_writer(rows, ()).parquet(self.path(table))
+        return self.read(table, rows.schema)
+
+    @contextmanager
+    def replacing(self, *tables: str) -> Iterator[Lake]:
+        """A draft lake in which to create ``tables``; they take the place of this lake's only if the block succeeds.
+
+        The versions that they displace are kept in the folder ``_replaced`` for the storage's retention rules.
+        """
+        with paths.temporary_folder(self.spark, str(self.root).rstrip("/")) as folder:
+            draft = Lake(self.spark, folder)
+            yield draft
+            earlier = Lake(self.spark, self.folder(f"_replaced/{uuid.uuid4().hex}"))
+            for table in tables:
+                if self.exists(table):
+                    paths.move(self.spark, self.path(table), earlier.path(table))
+                paths.move(self.spark, draft.path(table), self.path(table))
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` in place of the table's earlier version, and return them as read back."""
-        parquet_writer(rows, ()).parquet(self.path(table), mode="overwrite")
+        """Put ``rows`` in place of the table, which a failed write leaves as it was, and return them as read back."""
+        with self.replacing(table) as draft:
+            parquet_writer(rows, ()).parquet(draft.path(table))
         return self.read(table, rows.schema)
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:

@@ -1,4 +1,4 @@
-"""Questions about paths, answered by the same Hadoop file systems that Spark reads and writes through."""
+"""Looking at and moving paths, with the same Hadoop file systems that Spark reads and writes through."""
 
 from __future__ import annotations
 
@@ -39,10 +39,26 @@ def any_data_file(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders directly inside ``path`` that a Spark job has written to the end."""
+    file_system, hadoop_path = _located(spark, path)
+    entries = file_system.listStatus(hadoop_path) if file_system.exists(hadoop_path) else []
+    names = (entry.getPath().getName() for entry in entries)
+    return [name for name in names if exists(spark, f"{path}/{name}/_SUCCESS")]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a ``target`` that does not exist yet."""
+    (file_system, source_path), (_, target_path) = _located(spark, source), _located(spark, target)
+    file_system.mkdirs(target_path.getParent())
+    if file_system.exists(target_path) or not file_system.rename(source_path, target_path):
+        raise OSError(f"{source} could not be moved to {target}")
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new folder with a random name inside ``parent``, and remove that folder afterwards."""
-    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+    folder = f"{parent}/_scratch-{uuid.uuid4().hex}"
     file_system, hadoop_path = _located(spark, folder)
     file_system.mkdirs(hadoop_path)
     try:

@@ -16,17 +16,17 @@ from chargemart.sources.paths import temporary_folder
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def stored(rows: DataFrame, *partition_by: str, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a new Parquet table, which outlives any executor and can be read column by column."""
     spark = rows.sparkSession
     path = f"{folder or shared_folder(spark)}/table-{uuid.uuid4().hex}"
     with overriding(spark, _FREE_SHUFFLES):
-        rows.write.parquet(path)
+        rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """A version of :func:`stored` whose tables last only until the block ends."""
     with temporary_folder(spark, shared_folder(spark)) as folder:
         yield partial(stored, folder=folder)

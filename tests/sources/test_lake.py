@@ -10,9 +10,11 @@ import pytest
 
 from chargemart.errors import LayoutError, NothingPublishedError, SettingError
 from chargemart.session import CHECKPOINT_DIR, shared_folder
+from chargemart.sources import paths
 from chargemart.sources.batches import BatchTable
 from chargemart.sources.lake import Lake, small_table
 from chargemart.sources.releases import Releases
+from chargemart.sources.scratch import scratch_tables
 
 SCHEMA = "run string, value int"
 
@@ -39,13 +41,38 @@ def test_large_pages_are_stored_in_small_row_groups(spark, lake):
 
 
 def test_a_batch_written_again_replaces_itself(spark, lake):
-    table = BatchTable(lake, "numbers", SCHEMA)
+    table = BatchTable(lake, "numbers", SCHEMA, keys=["run"])
     for batch_id, rows in [(0, [("a", 1), ("b", 1)]), (1, [("a", 2), ("c", 2)]), (1, [("a", 3)])]:
         table.write(small_table(spark, rows, SCHEMA), batch_id)
-    assert sorted(table.current(["run"]).collect()) == [("a", 3), ("b", 1)]
+    assert sorted(table.current().collect()) == [("a", 3), ("b", 1)]
     assert sorted(table.read(before=1).collect()) == [("a", 1, 0), ("b", 1, 0)]
 
 
+@pytest.mark.parametrize("partition_by", [[], ["run"]])
+def test_compaction_merges_batches_and_drops_overwritten_rows(spark, lake, partition_by):
+    table = BatchTable(lake, "numbers", SCHEMA, partition_by, keys=["run"])
+    for batch_id in range(10):
+        table.write(small_table(spark, [("ab"[batch_id > 2], batch_id)], SCHEMA), batch_id)
+    table.compact()
+    assert sorted(table.read().collect()) == [("a", 2, 2), ("b", 7, 7), ("b", 8, 8), ("b", 9, 9)]
+    assert sorted(table.current().collect()) == [("a", 2), ("b", 9)]
+    assert len(table.read().inputFiles()) <= 4 and table.batch_count() == 10
+
+
+def test_a_failed_write_leaves_the_table_as_it_was(spark, lake):
+    lake.replace("numbers", spark.range(5))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        lake.replace("numbers", spark.range(1).where("raise_error('stopped on purpose') IS NULL"))
+    assert lake.replace("numbers", lake.read("numbers").where("id > 0")).count() == 4
+
+
+def test_scratch_tables_last_until_their_block_ends(spark):
+    with scratch_tables(spark) as store:
+        (file,) = store(spark.range(3, numPartitions=1)).inputFiles()
+        assert paths.exists(spark, file)
+    assert not paths.exists(spark, file)
+
+
 def test_a_draft_counts_only_once_it_is_published(lake):
     releases = Releases(lake, "numbers")
     first, second = releases.draft(), releases.draft()
