@@ -42,6 +42,14 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def row_digest(*columns: str) -> Column:
+    """32 bytes that are equal only for rows that are equal in ``columns``."""
+    texts = [F.col(column).cast("string") for column in columns]
+    # The lengths keep neighbouring values from running together, and tell null from empty text.
+    lengths = F.array(*map(F.octet_length, texts)).cast("string")
+    return F.unhex(F.sha2(F.concat_ws("", lengths, *texts), 256))
+
+
 def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with an expensive ``value`` computed once however often ``use`` refers to it.
 

@@ -6,13 +6,26 @@ unquoted numbers (``1.50`` becomes ``1.5``). A raw zone can afford none of that.
 
 from __future__ import annotations
 
+import secrets
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chargemart.functions.expressions import evaluated_once
 
+# A word that no page can hold, since it is drawn only when the job starts.
+_SECRET = f"x{secrets.token_hex(16)}"
+_SEAL = f'{{"{_SECRET}":"{_SECRET}"}}'
+
+
+def object_with(*members: str) -> str:
+    """The type of a JSON object of which only ``members``, each given as ``name: type``, are wanted."""
+    return f"struct<{', '.join([*members, f'{_SECRET}: string'])}>"
+
+
 # How much of each record to build: nothing (to count), its text values, or its values with their JSON types.
-SKIPPED_RECORD = "struct<unused: string>"
+SKIPPED_RECORD = object_with()
 TEXT_RECORD = "map<string, string>"
 TYPED_RECORD = "map<string, variant>"
 
@@ -23,7 +36,6 @@ _FRAGILE_NUMBER = r"(?:-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++(?:[eE][+-]?[0-9]++)?|[eE
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 # Group 1 is everything up to the next such value, stepping over whole strings so as not to look inside them.
 _UP_TO_FRAGILE_NUMBER = rf'\G((?:{_JSON_STRING}|[^":]++|:(?!\s*+{_FRAGILE_NUMBER}))*+:\s*+)({_FRAGILE_NUMBER})'
-_UNQUOTED_MARK = "<unquoted number>"
 
 
 def _quote_fragile_numbers(text: Column, mark: str = "") -> Column:
@@ -39,25 +51,30 @@ def _has_only_objects(records: Column) -> Column:
     return F.forall(records, F.isnotnull)
 
 
-def parse_whole(text: Column, data_type: str) -> Column:
+def _parse_whole(text: Column, data_type: str, seal: str, sealed_object: Callable[[Column], Column]) -> Column:
     """``text`` as one JSON value of ``data_type``, or null if it is anything more, less or else.
 
-    The text is put in an envelope whose last member is only reached if the text ends where its value ends.
+    The text is put in an array with a ``seal`` of the same type after it. The array has just those two elements only if
+    the text ends where its value ends, and the text can forge neither the seal nor the name of the array.
     """
 
     def unpack(envelope: Column) -> Column:
-        content = envelope["content"]
-        intact = envelope["fault"].isNull() & envelope["end_of_envelope"] & (F.array_size(content) == 1)
-        return F.when(intact, content[0])
+        content = envelope[_SECRET]
+        is_sealed = sealed_object(F.get(content, 1))[_SECRET].isNotNull()
+        return F.when(envelope["fault"].isNull() & (F.array_size(content) == 2) & is_sealed, content[0])
+
+    enveloped = F.concat(F.lit(f'{{"{_SECRET}":['), text, F.lit(f",{seal}]}}"))
+    return evaluated_once(F.from_json(enveloped, f"{_SECRET} array<{data_type}>, fault string", _STRICT), unpack)
+
 
-    enveloped = F.concat(F.lit('{"content":['), text, F.lit('],"end_of_envelope":true}'))
-    schema = f"content array<{data_type}>, end_of_envelope boolean, fault string"
-    return evaluated_once(F.from_json(enveloped, schema, _STRICT), unpack)
+def parse_object(text: Column, *members: str) -> Column:
+    """The ``members``, each given as ``name: type``, of the one JSON object that ``text`` is; otherwise null."""
+    return _parse_whole(text, object_with(*members), _SEAL, lambda seal: seal)
 
 
 def page_records(text: Column, record_type: str = TEXT_RECORD) -> Column:
     """The records of a page, or null unless ``text`` is a JSON array of objects."""
-    items = parse_whole(text, f"array<{record_type}>")
+    items = _parse_whole(text, f"array<{record_type}>", f"[{_SEAL}]", lambda seal: F.get(seal, 0))
     return evaluated_once(items, lambda records: F.when(_has_only_objects(records), records))
 
 
@@ -77,15 +94,15 @@ def body_outline(body: Column) -> Column:
         return F.struct(F.lit(shape).alias("shape"), F.lit(count).cast("bigint").alias("record_count"))
 
     def of_array(records: Column) -> Column:
-        return F.when(_has_only_objects(records), outline("array", F.array_size(records)))
+        return F.when(records.isNotNull(), outline("array", F.array_size(records)))
 
     def of_object(wrapper: Column) -> Column:
         records = wrapper["results"]
         without_results = F.when(wrapper.isNotNull() & records.isNull(), outline("no_results", 0))
         return without_results.when(_has_only_objects(records), outline("wrapped", F.array_size(records)))
 
-    as_array = evaluated_once(parse_whole(body, f"array<{SKIPPED_RECORD}>"), of_array)
-    as_object = evaluated_once(parse_whole(body, f"struct<results: array<{SKIPPED_RECORD}>>"), of_object)
+    as_array = evaluated_once(page_records(body, SKIPPED_RECORD), of_array)
+    as_object = evaluated_once(parse_object(body, f"results: array<{SKIPPED_RECORD}>"), of_object)
     return F.coalesce(F.when(_is_object(body), as_object).otherwise(as_array), outline("invalid", None))
 
 
@@ -94,5 +111,5 @@ def bare_page(body: Column) -> Column:
 
     Taking ``results`` out writes it anew, so its fragile numbers make that trip as marked strings.
     """
-    results = F.from_json(_quote_fragile_numbers(body, _UNQUOTED_MARK), "results string")["results"]
-    return F.when(_is_object(body), F.regexp_replace(results, f'"{_UNQUOTED_MARK}([^"]++)"', "$1")).otherwise(body)
+    results = F.from_json(_quote_fragile_numbers(body, _SECRET), "results string")["results"]
+    return F.when(_is_object(body), F.regexp_replace(results, f'"{_SECRET}([^"]++)"', "$1")).otherwise(body)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargemart.datasets import API_RESPONSES, SCHEMAS, Dataset
-from chargemart.ingest.landing import replace_scans
+from chargemart.datasets import API_RESPONSES, LANDED_FILES, SCHEMAS, Dataset
+from chargemart.ingest.landing import FAILED_SCANS, FAILED_SCANS_SCHEMA, replace_scans
 from chargemart.ingest.scans import (
     SCAN_COLUMNS,
     records_received,
@@ -17,7 +18,7 @@ from chargemart.ingest.scans import (
     scan_summaries,
     walk_scans,
 )
-from chargemart.operators.runs import runs_in
+from chargemart.operators.runs import only_dataset, runs_in, select_run
 from chargemart.session import checkpoint, utc_today
 from chargemart.sources.batches import BatchTable
 from chargemart.sources.lake import Lake, small_table
@@ -29,13 +30,32 @@ _SCAN_SCHEMA = "dataset string, run_date string, source_id bigint, source_url st
 _FIRST_WAVE_PAGES = 4
 
 
+def source_id(url: str) -> int:
+    """The id of the source at an address. It never depends on which other sources are fetched with it."""
+    return int.from_bytes(sha256(url.encode()).digest()[:8]) >> 1
+
+
 def plan_scans(spark: SparkSession, dataset: Dataset, urls: Sequence[str], run_date: str | None = None) -> DataFrame:
-    """A scan of each of the dataset's addresses, with sources numbered from 0, dated today (UTC) by default."""
+    """A scan of each of the dataset's addresses, dated today (UTC) by default."""
     run_date = run_date or utc_today()
-    scans = [(dataset.name, run_date, source_id, url, dataset.page_size) for source_id, url in enumerate(urls)]
+    scans = [(dataset.name, run_date, source_id(url), url, dataset.page_size) for url in urls]
     return small_table(spark, scans, _SCAN_SCHEMA)
 
 
+def plan_retries(lake: Lake, dataset: Dataset, run_date: str | None = None) -> DataFrame:
+    """The scans in ``failed_scans``, under their own ids and day, of one run: by default the latest that has any."""
+    failures = only_dataset(lake.read_or_empty(FAILED_SCANS, FAILED_SCANS_SCHEMA), dataset.name)
+    scans = select_run(failures, run_date, "run_date").withColumn("page_size", F.lit(dataset.page_size))
+    return checkpoint(scans.select(*SCAN_COLUMNS))
+
+
+def give_up_scans(lake: Lake, scans: DataFrame) -> None:
+    """Take scans, such as those of a mistyped address, out of their runs so that the other sources can be loaded."""
+    runs = runs_in(scans)
+    for table, schema in ((API_RESPONSES, None), (LANDED_FILES, None), (FAILED_SCANS, FAILED_SCANS_SCHEMA)):
+        replace_scans(lake, table, lake.read_or_empty(table, schema).limit(0), scans, runs)
+
+
 def _waves(max_pages: int) -> Iterator[range]:
     """The page numbers from 0 on, up to ``max_pages`` unless that is 0, in stretches that double in length."""
     start, width = 0, _FIRST_WAVE_PAGES

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargemart.datasets import LANDED_FILES, RUN_KEY, RUN_MANIFESTS, SCAN_KEY, Run
-from chargemart.ingest.records import MANIFEST_NAME, page_name
+from chargemart.ingest.records import MANIFEST_NAME, UNFINISHED_NAME, page_name
 from chargemart.ingest.scans import failed_scans, page_texts, scan_summaries, walk_scans
 from chargemart.operators.joins import join_lookup
 from chargemart.operators.runs import only_dataset, only_runs, runs_in
@@ -21,6 +21,10 @@ from chargemart.session import checkpoint, run_together, utc_now
 from chargemart.sources.lake import Lake
 
 FAILED_SCANS = "failed_scans"
+FAILED_SCANS_SCHEMA = (
+    "dataset string, run_date string, source_id bigint, source_url string, failed_page bigint, http_status int, "
+    "reason string"
+)
 
 
 def replace_scans(lake: Lake, table: str, rows: DataFrame, scans: DataFrame, runs: Sequence[Run]) -> None:
@@ -53,21 +57,35 @@ def write_manifests(lake: Lake, scans: DataFrame) -> None:
     lake.append(RUN_MANIFESTS, manifests)
 
 
+def _without_needless_trials(pages: DataFrame, lake: Lake, runs: Sequence[Run]) -> DataFrame:
+    """``pages`` less those of cut scans whose folder already holds a complete one."""
+    manifests = only_runs(lake.read_or_empty(LANDED_FILES), runs).where(F.col("file_name") == MANIFEST_NAME)
+    needless = manifests.select(*SCAN_KEY, F.lit("cut").alias("status"))
+    return join_lookup(pages, needless, needless.columns, "left_anti")
+
+
 def ingest(responses: DataFrame, lake: Lake, dataset: str | None = None, max_pages: int = 0) -> DataFrame:
     """Land the scans of a response log, of one dataset or of both, and return a summary of each.
 
-    Every scan's folder is replaced as a whole, so a re-run leaves no stale page. A failed scan lands the pages
-    it did read but no manifest, which keeps its run from being loaded, and is listed in ``failed_scans``.
+    Every scan's folder is replaced as a whole, so a re-run leaves no stale page. A scan that failed, even on its first
+    page, or that ``max_pages`` cut short, lands what it read and a note of the reason instead of a manifest. That keeps
+    every loader from taking its run, and it is listed in ``failed_scans``. A cut scan never displaces a complete one.
     """
     if dataset is not None:
         responses = only_dataset(responses, dataset)
     pages = walk_scans(responses, max_pages)
-    scans = checkpoint(scan_summaries(pages))
+    scans = landing = checkpoint(scan_summaries(pages))
     runs = runs_in(scans)
+    if max_pages:
+        pages = _without_needless_trials(pages, lake, runs)
+        landing = checkpoint(scan_summaries(pages))
+    failures = failed_scans(pages)
+    notes = _as_files(failures, F.lit(UNFINISHED_NAME), F.to_json(F.struct("*"), {"pretty": "true"}))
+    files = page_files(page_texts(responses, pages)).union(notes)
     run_together(
         lake.spark,
-        lambda: replace_scans(lake, LANDED_FILES, page_files(page_texts(responses, pages)), scans, runs),
-        lambda: replace_scans(lake, FAILED_SCANS, failed_scans(pages), scans, runs),
+        lambda: replace_scans(lake, LANDED_FILES, files, landing, runs),
+        lambda: replace_scans(lake, FAILED_SCANS, failures, landing, runs),
     )
     write_manifests(lake, scans.where("status = 'complete'"))
     return scans

@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargemart.datasets import API_RESPONSES, HOSPITAL_INFO, INPATIENT, LANDED_FILES, RUN_KEY, Dataset
+from chargemart.datasets import API_RESPONSES, DATASETS, HOSPITAL_INFO, INPATIENT, LANDED_FILES, RUN_KEY, Dataset
 from chargemart.errors import NoRunError
-from chargemart.ingest import archive, audit, export, landing, load, scans
+from chargemart.ingest import archive, audit, export, landing, load, preview, scans
 from chargemart.operators.per_key import count_per_key
 from chargemart.operators.runs import latest_runs, only_dataset, only_runs, runs_in
 from chargemart.quality.loads import run_sizes, stored_lineage
+from chargemart.quality.profiles import field_contents
 from chargemart.session import checkpoint, run_together
 from chargemart.sources.database import open_database
 from chargemart.sources.lake import Lake
@@ -147,6 +148,28 @@ def reload_landed_runs(spark: SparkSession, data_dir: str, out_dir: str | None =
     return load.reload_outcomes(before, verdicts, run_sizes(stored_lineage(out)))
 
 
+def load_all_fields(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    dataset: str | None = None,
+    run_date: str | None = None,
+) -> DataFrame:
+    """Load the sound landed folders with every field that they hold, and profile each column of each stored run.
+
+    All runs are loaded, or with ``dataset`` just one of its runs, by default the latest.
+    """
+    files, out = Lake(spark, data_dir).read(LANDED_FILES), Lake.for_output(spark, out_dir)
+    load.load_sound_folders(files, out, [load.landed_run(files, dataset, run_date)] if dataset else runs_in(files))
+    of_charges, of_hospitals = (field_contents(load.read_all_fields(out, each), each) for each in DATASETS.values())
+    return of_charges.union(of_hospitals)
+
+
+def preview_rerun_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows that loading each landed re-run would add, remove or correct. Nothing is loaded."""
+    return preview.preview_reruns(Lake(spark, data_dir))
+
+
 def write_run_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild a raw zone of sorted pages and manifests from the raw tables, and list its pages as read back."""
     out = Lake.for_output(spark, out_dir)
@@ -154,7 +177,9 @@ def write_run_pages(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return export.page_index(out.read(LANDED_FILES))
 
 
-def export_raw_to_database(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_raw_to_database(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, schema: str = export.RAW_SCHEMA
+) -> DataFrame:
     """Copy both raw tables to a relational database run by run, and measure each run as the database returns it."""
     with open_database(spark, Lake.for_output(spark, out_dir).folder("database")) as database:
-        return export.export_raw_tables(Lake(spark, data_dir), database)
+        return export.export_raw_tables(Lake(spark, data_dir), database.in_schema(schema))

@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargemart.datasets import DATASETS, Dataset
+from chargemart.datasets import DATASETS, LINEAGE_COLUMNS, RUN_KEY, Dataset
 from chargemart.functions.expressions import any_of, reused
-from chargemart.functions.json_pages import verbatim_records
+from chargemart.functions.json_pages import page_records, verbatim_records
 from chargemart.operators.runs import only_dataset
 
 MANIFEST_NAME = "_manifest.json"
+# What a scan that did not finish leaves in place of its manifest.
+UNFINISHED_NAME = "_unfinished.json"
 
 
 def page_name(page_no: Column) -> Column:
@@ -32,26 +34,42 @@ def is_known_field(name: Column) -> Column:
     return any_of((F.col("dataset") == dataset.name) & column.isin(*dataset.columns) for dataset in DATASETS.values())
 
 
+def spellings(records: Column) -> Column:
+    """The distinct field names of a page's records, as they were sent."""
+    return F.array_distinct(F.flatten(F.transform(records, F.map_keys)))
+
+
+def sent_fields(files: DataFrame) -> DataFrame:
+    """Each run's lower-cased field names as ``column_name``. Lineage overrides fields of its names."""
+    names = F.explode(spellings(page_records(F.col("file_text")))).alias("name")
+    sent = files.where(is_page()).select(*RUN_KEY, names).select(*RUN_KEY, F.lower("name").alias("column_name"))
+    return sent.where(~F.col("column_name").isin(*LINEAGE_COLUMNS)).distinct()
+
+
 @reused
 def _field(name: str) -> Column:
     return F.get("_values", F.array_position("_names", name).cast("int") - 1).alias(name)
 
 
+def _records(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
+    records = pages.select(*keep, F.posexplode(verbatim_records(F.col("file_text"))).alias("record_no", "_record"))
+    members = {"_names": F.transform(F.map_keys("_record"), F.lower), "_values": F.map_values("_record")}
+    return records.withColumns(members)
+
+
 def page_rows(pages: DataFrame, dataset: Dataset, keep: Sequence[str]) -> DataFrame:
     """One row per record in ``file_text``: the columns in ``keep``, ``record_no`` and the dataset's source columns.
 
     Fields are matched by lower-cased name. Values stay text as sent; missing fields and JSON nulls are null.
     """
-    records = pages.select(*keep, F.posexplode(verbatim_records(F.col("file_text"))).alias("record_no", "_record"))
-    members = {"_names": F.transform(F.map_keys("_record"), F.lower), "_values": F.map_values("_record")}
-    return records.withColumns(members).select(*keep, "record_no", *map(_field, dataset.columns))
+    return _records(pages, keep).select(*keep, "record_no", *map(_field, dataset.columns))
 
 
 def raw_rows(files: DataFrame, dataset: Dataset, loaded_at: str) -> DataFrame:
     """The records in the dataset's landed pages as rows of its raw table, with their lineage."""
     pages = only_dataset(files, dataset.name).where(is_page())
-    return page_rows(pages, dataset, ["file_name", "run_date"]).select(
-        *dataset.columns,
+    return _records(pages, ["file_name", "run_date"]).select(
+        *map(_field, dataset.columns),
         F.col("file_name").alias("_source_file"),
         F.col("run_date").alias("_run_date"),
         F.lit(loaded_at).alias("_loaded_at"),

@@ -52,18 +52,21 @@ def _page_answers(responses: DataFrame) -> DataFrame:
 def walk_scans(responses: DataFrame, max_pages: int = 0) -> DataFrame:
     """One row for each page that a scan reads, from page 0 to its last, with the scan's ``status``.
 
-    A scan is ``complete`` at its first short page or after ``max_pages`` pages (0 for no cap). It has ``failed`` if
-    it first meets a page with no answer, a refusal or an invalid body; that page alone has no ``record_count``.
+    A scan is ``complete`` at its first short page. It has ``failed`` if it first meets a page with no answer, a
+    refusal or an invalid body; that page alone has no ``record_count``. It is ``cut`` if it first reads ``max_pages``
+    full pages (0 for no cap).
     No scan is walked in order, or by one task: its end is simply the least page that isn't full.
     """
     if max_pages < 0:
         raise ValueError("max_pages cannot be negative")
     pages = checkpoint(_page_answers(responses))
     has_failed = F.isnull("record_count")
-    is_last = has_failed | (F.col("record_count") < F.col("page_size")) | (F.col("page_no") == max_pages - 1)
-    status = F.when(F.min_by(has_failed, "page_no"), "failed").otherwise("complete")
+    is_full = F.col("record_count") >= F.col("page_size")
+    is_last = has_failed | ~is_full | (F.col("page_no") == max_pages - 1)
+    ended_early = F.when(F.min_by(has_failed, "page_no"), "failed").when(F.min_by(is_full, "page_no"), "cut")
+    status = ended_early.otherwise("complete")
     ends = pages.where(is_last).groupBy(*SCAN_KEY).agg(F.min("page_no").alias("last_page"), status.alias("status"))
-    return join_lookup(pages, ends, SCAN_KEY).where("page_no <= last_page").drop("last_page", "page_size")
+    return join_lookup(pages, ends, SCAN_KEY).where("page_no <= last_page").drop("page_size")
 
 
 def scan_summaries(pages: DataFrame) -> DataFrame:
@@ -74,7 +77,7 @@ def scan_summaries(pages: DataFrame) -> DataFrame:
 
 
 def require_complete(summaries: DataFrame, expected_rows: int | None = None) -> None:
-    """Fail unless every scan of :func:`scan_summaries` is complete and they read ``expected_rows``, if given.
+    """Fail if a scan of :func:`scan_summaries` has failed, or if they did not read ``expected_rows``, if given.
 
     A service that quietly sends smaller pages than were asked for seems to end at once; only the count shows it.
     """
@@ -86,9 +89,14 @@ def require_complete(summaries: DataFrame, expected_rows: int | None = None) ->
 
 
 def failed_scans(pages: DataFrame) -> DataFrame:
-    """One row per failed scan of :func:`walk_scans`, with the page at which it failed and why."""
-    reason = F.when(F.isnull("http_status"), "no_answer").when(succeeded(), "invalid_body").otherwise("refused")
-    return pages.where("record_count IS NULL").select(
+    """One row per scan of :func:`walk_scans` that is not complete, with the page at which it stopped and why."""
+    reason = (
+        F.when(F.col("status") == "cut", "page_cap")
+        .when(F.isnull("http_status"), "no_answer")
+        .when(succeeded(), "invalid_body")
+        .otherwise("refused")
+    )
+    return pages.where("status != 'complete' AND page_no = last_page").select(
         *SCAN_KEY, "source_url", F.col("page_no").alias("failed_page"), "http_status", reason.alias("reason")
     )
 

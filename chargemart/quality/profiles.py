@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargemart.datasets import INPATIENT, RAW_CHARGE_KEY, Dataset
-from chargemart.functions.expressions import all_of, sum_or_zero
-from chargemart.operators.joins import join_lookup
+from chargemart.datasets import INPATIENT, LINEAGE_COLUMNS, RAW_CHARGE_KEY, Dataset
+from chargemart.functions.expressions import all_of, row_digest, sum_or_zero
 from chargemart.operators.per_key import count_per_key, repeated_keys
 
 # 2^14 registers give a standard error of about 0.8 percent.
@@ -52,23 +51,41 @@ def approximate_profile(summaries: DataFrame) -> DataFrame:
     )
 
 
-def column_profile(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    """Nulls, blanks, distinct values and the greatest length of every source column, per run."""
-    cells = raw.unpivot(F.col("_run_date").alias("run_date"), list(dataset.columns), "column_name", "value")
-    occurrences = F.col("occurrences")
+def _profiled(raw: DataFrame, *measures: Column) -> DataFrame:
+    """Per run and source column, whatever its name: its rows, its nulls, and ``measures`` of its distinct values."""
+    plain_names = {name: f"column_{place}" for place, name in enumerate(raw.columns) if name not in LINEAGE_COLUMNS}
+    plain = raw.toDF(*(plain_names.get(name, name) for name in raw.columns))
+    values = F.posexplode(F.array(*plain_names.values()).cast("array<string>")).alias("place", "value")
+    cells = plain.select(F.col("_run_date").alias("run_date"), values)
+    column_name = F.get(F.lit(list(plain_names)).cast("array<string>"), "place").alias("column_name")
     return (
         count_per_key(cells, cells.columns, "occurrences")
-        .groupBy(F.lit(dataset.table).alias("table_name"), "run_date", "column_name")
-        .agg(
-            F.sum(occurrences).alias("row_count"),
-            sum_or_zero(F.when(F.isnull("value"), occurrences)).alias("null_count"),
-            sum_or_zero(F.when(F.trim("value") == "", occurrences)).alias("blank_count"),
-            F.count("value").alias("distinct_count"),
-            F.max(F.length("value")).alias("max_length"),
-        )
+        .groupBy("run_date", column_name)
+        .agg(F.sum("occurrences").alias("row_count"), _occurrences_if(F.isnull("value")).alias("null_count"), *measures)
     )
 
 
+def _occurrences_if(condition: Column) -> Column:
+    return sum_or_zero(F.when(condition, F.col("occurrences")))
+
+
+def column_profile(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    """Nulls, blanks, distinct values and the greatest length of every source column, per run."""
+    return _profiled(
+        raw,
+        _occurrences_if(F.trim("value") == "").alias("blank_count"),
+        F.count("value").alias("distinct_count"),
+        F.max(F.length("value")).alias("max_length"),
+    ).select(F.lit(dataset.table).alias("table_name"), "*")
+
+
+def field_contents(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    """Nulls, distinct values and bytes of text of every column but the lineage, per run."""
+    text_bytes = sum_or_zero(F.octet_length("value") * F.col("occurrences")).alias("text_bytes")
+    profile = _profiled(raw, F.count("value").alias("distinct_count"), text_bytes)
+    return profile.select(F.lit(dataset.name).alias("dataset"), "*")
+
+
 def duplicate_keys(rows: DataFrame, keys: Sequence[str] = RAW_CHARGE_KEY, n: int = 10) -> DataFrame:
     """The first ``n`` repeated keys, as a quick look after a load."""
     return repeated_keys(rows, keys).orderBy(*keys).limit(n)
@@ -77,15 +94,16 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str] = RAW_CHARGE_KEY, n: int
 def conflicting_keys(raw: DataFrame) -> DataFrame:
     """Every complete charge key that repeats in a run, with how many versions it has and how many loads brought it.
 
-    Repeats are found on the keys alone, so only the few rows behind them are compared in full.
+    The table is read once, and a digest stands for each row. Copies collapse first, which also spreads a hot key.
     """
-    versions = F.count_distinct(F.struct(*INPATIENT.columns))
-    return (
-        join_lookup(raw, repeated_keys(raw, RAW_CHARGE_KEY), RAW_CHARGE_KEY)
-        .groupBy(*RAW_CHARGE_KEY, "row_count")
-        .agg(
-            versions.alias("versions"),
-            (versions > 1).alias("conflicting"),
-            F.count_distinct("_loaded_at").alias("loads"),
-        )
+    complete = raw.dropna(subset=RAW_CHARGE_KEY)
+    versions = complete.groupBy(*RAW_CHARGE_KEY, row_digest(*INPATIENT.columns)).agg(
+        F.count("*").alias("copies"), F.sort_array(F.collect_set("_loaded_at")).alias("loads")
+    )
+    keys = versions.groupBy(*RAW_CHARGE_KEY).agg(
+        F.sum("copies").alias("row_count"),
+        F.count("*").alias("versions"),
+        (F.count("*") > 1).alias("conflicting"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("loads")))).cast("bigint").alias("loads"),
     )
+    return keys.where("row_count > 1")

@@ -17,15 +17,22 @@ BODIES = [
     *["", " ", "null", "3", '"text"', "<html>", "[1]", "[null]", '[""]', "[[]]", "[{},]", "[{}] x", "[{}] [{}]"],
     *["[{}],[{}]", "[{'a': 1}]", '[{"a": NaN}]', '[{"a": 01}]', "[{a: 1}]", '[{"a": "\t"}]', '[{"a": "\\x"}]'],
     *['{"results": {}}', '{"results": ""}', '{"results": "[]"}', '{"results": 0}', '{"results": [{}, 1]}'],
+    # Text that tries to close whatever it is wrapped in, and a string that looks like a mark of the parser's.
+    *['[{"a":1}]],"x":[1', '[]],"end_of_envelope":true} junk', '1],"content":[[{}]', "[],[{}]]} junk", "{},{}]}"],
+    '{"results": [{"a": "<unquoted number>x"}, {"b": 1.50}]}',
     '[{"big": 123456789012345678901234567890, "yes": true, "unused": 1}]',
 ]
 
 
 def bodies() -> list[str]:
-    """The listed bodies, the sound ones cut off at every point, and the sound ones with one sign changed."""
+    """The listed bodies, the sound ones cut off, changed in one sign or spliced, and random rows of JSON tokens."""
     random = Random(2)
     cuts = [(body[:end], body[end + 1 :]) for body in (RECORDS, WRAPPED) for end in range(len(body))]
-    return BODIES + [head for head, _ in cuts] + [head + random.choice('"[]{},: 1') + tail for head, tail in cuts]
+    changed = [head + random.choice('"[]{},: 1') + tail for head, tail in cuts]
+    spliced = [random.choice(cuts)[0] + random.choice(cuts)[1] for _ in range(500)]
+    tokens = ["[", "]", "{", "}", ",", "[{}]", "{}", '"results":', '"fault":', '"x":', "null", "1"]
+    soup = ["".join(random.choices(tokens, k=random.randrange(1, 8))) for _ in range(3000)]
+    return BODIES + [head for head, _ in cuts] + changed + spliced + soup
 
 
 def refuse(constant: str):

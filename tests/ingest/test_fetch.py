@@ -6,9 +6,11 @@ from dataclasses import replace
 
 import pytest
 
-from chargemart.datasets import API_RESPONSES, INPATIENT, dataset_named
-from chargemart.errors import IncompleteScanError
-from chargemart.ingest.fetch import fetch_into, fetch_scans, plan_scans, read_paged
+from chargemart.datasets import API_RESPONSES, INPATIENT, LANDED_FILES, dataset_named
+from chargemart.errors import IncompleteScanError, NoRunError
+from chargemart.ingest.fetch import fetch_into, fetch_scans, give_up_scans, plan_retries, plan_scans, read_paged
+from chargemart.ingest.landing import ingest
+from chargemart.ingest.load import load_run
 from chargemart.ingest.scans import scan_summaries, walk_scans
 from tests.support.rows import JANUARY, charge
 from tests.support.service import serving
@@ -22,7 +24,7 @@ SOURCES = {
 
 def endings(responses, max_pages=0):
     summaries = scan_summaries(walk_scans(responses, max_pages))
-    return summaries.orderBy("source_id").select("status", "page_count", "row_count").collect()
+    return summaries.orderBy("status", "row_count").select("status", "page_count", "row_count").collect()
 
 
 def test_every_source_is_read_to_its_end_despite_rate_limits(spark):
@@ -30,7 +32,7 @@ def test_every_source_is_read_to_its_end_despite_rate_limits(spark):
     responses = fetch_scans(scans, send=serving(SOURCES).send)
     complete = [("complete", 0, 0), ("complete", 2, 4), ("complete", 3, 5), ("complete", 10, 19)]
     assert endings(responses) == [*complete, ("failed", 0, 0)]
-    assert responses.where("page_offset >= 8").select("source_id").distinct().collect() == [(3,)]
+    assert responses.where("page_offset >= 8").select("source_url").distinct().collect() == [(list(SOURCES)[3],)]
 
 
 def test_one_address_read_as_a_table(spark):
@@ -52,7 +54,7 @@ def test_a_capped_fetch_replaces_the_log_of_an_earlier_one(spark, lake):
         fetch_into(lake, scans, max_pages, send=serving(SOURCES).send)
     logged = lake.read(API_RESPONSES)
     assert sorted(logged.select("page_offset", "http_status").collect()) == [(0, 200), (0, 429), (2, 200), (2, 429)]
-    assert endings(logged, max_pages=2) == [("complete", 2, 4)]
+    assert endings(logged, max_pages=2) == [("cut", 2, 4)]
 
 
 def test_a_fetch_that_falls_short_of_the_expected_count_stores_nothing(spark, lake):
@@ -62,6 +64,32 @@ def test_a_fetch_that_falls_short_of_the_expected_count_stores_nothing(spark, la
     assert not lake.exists(API_RESPONSES)
 
 
+def fetch_and_load(lake, scans, sources):
+    ingest(fetch_into(lake, scans, send=serving(sources).send), lake)
+    return load_run(lake.read(LANDED_FILES), lake, INPATIENT.name)
+
+
+@pytest.mark.parametrize("from_the_list", [False, True])
+def test_a_source_that_fails_at_once_holds_its_run_back_until_it_is_fetched_again(spark, lake, from_the_list):
+    first, second = list(SOURCES)[1:3]
+    verdict = fetch_and_load(lake, plan_scans(spark, IN_PAIRS, [first, second], JANUARY), {first: SOURCES[first]})
+    assert verdict.outcome == "rejected" and "did not finish (refused)" in verdict.reason
+
+    again = plan_retries(lake, IN_PAIRS) if from_the_list else plan_scans(spark, IN_PAIRS, [second], JANUARY)
+    assert fetch_and_load(lake, again, SOURCES).accepted
+    assert lake.raw_charges().count() == 4 + 5
+    with pytest.raises(NoRunError):
+        plan_retries(lake, IN_PAIRS)
+
+
+def test_a_mistyped_address_can_be_given_up(spark, lake):
+    scans = plan_scans(spark, IN_PAIRS, ["https://charges.example/4", "https://charges.example/typo"], JANUARY)
+    assert not fetch_and_load(lake, scans, SOURCES).accepted
+    give_up_scans(lake, plan_retries(lake, IN_PAIRS))
+    assert load_run(lake.read(LANDED_FILES), lake, INPATIENT.name).accepted
+    assert lake.raw_charges().count() == 4
+
+
 def test_bad_arguments(spark):
     with pytest.raises(ValueError, match="is empty"):
         INPATIENT.url("")

@@ -6,6 +6,7 @@ import json
 
 from chargemart.datasets import API_RESPONSES, HOSPITAL_INFO, INPATIENT, LANDED_FILES, RUN_MANIFESTS
 from chargemart.ingest.landing import FAILED_SCANS, ingest
+from chargemart.ingest.load import load_run
 from tests.support.rows import JANUARY, charge, complete_scan, facility, frame, page, response
 
 CHARGES = [charge("010001", f"00{number}", "738478.63636") for number in range(5)]
@@ -25,7 +26,7 @@ def test_pages_manifests_and_a_same_day_rerun(spark, lake):
 
     files = landed(lake)
     assert [files[1, f"page_000{n}.json"] for n in range(3)] == [page(CHARGES[n : n + 2]) for n in (0, 2, 4)]
-    assert [name for source, name in files if source == 2] == ["page_0000.json"]
+    assert {name for source, name in files if source == 2} == {"page_0000.json", "_unfinished.json"}
     assert lake.read(FAILED_SCANS).select("source_id", "failed_page", "reason").collect() == [(2, 1, "refused")]
     announced = {row.source_id: row.ingested_at for row in lake.read(RUN_MANIFESTS).collect()}
     assert announced.keys() == {1, 3}
@@ -49,8 +50,19 @@ def test_pages_manifests_and_a_same_day_rerun(spark, lake):
 def test_one_dataset_with_a_page_cap_then_a_rerun_that_fails_at_once(spark, lake):
     both = [*complete_scan(1, CHARGES), *complete_scan(2, [facility("010001")], dataset=HOSPITAL_INFO.name)]
     scans = ingest(frame(spark, API_RESPONSES, both), lake, INPATIENT.name, max_pages=1)
-    assert scans.select("source_id", "status", "page_count", "row_count").collect() == [(1, "complete", 1, 2)]
-    assert set(landed(lake)) == {(1, "page_0000.json"), (1, "_manifest.json")}
+    assert scans.select("source_id", "status", "page_count", "row_count").collect() == [(1, "cut", 1, 2)]
+    assert set(landed(lake)) == {(1, "page_0000.json"), (1, "_unfinished.json")}
+    assert "did not finish (page_cap)" in load_run(lake.read(LANDED_FILES), lake, INPATIENT.name).reason
+    assert not lake.exists(INPATIENT.table)
 
     ingest(frame(spark, API_RESPONSES, [response(1, 0, None, None)]), lake)
-    assert landed(lake) == {}
+    assert {name: json.loads(text)["reason"] for name, text in landed(lake).items()} == {
+        (1, "_unfinished.json"): "no_answer"
+    }
+
+
+def test_a_capped_scan_cannot_replace_a_stored_run(spark, lake):
+    for max_pages in (0, 1):
+        ingest(frame(spark, API_RESPONSES, complete_scan(1, CHARGES)), lake, max_pages=max_pages)
+        load_run(lake.read(LANDED_FILES), lake, INPATIENT.name)
+        assert lake.raw_charges().count() == len(CHARGES)

@@ -65,11 +65,50 @@ def test_loads_into_one_copy_add_up_and_leave_the_original_alone(spark, lake, tm
     assert {path: path.read_bytes() for path in (tmp_path / "source").glob("*/*")} == originals
 
 
-def test_a_new_field_stops_a_load_unless_it_is_to_be_ignored(spark, lake):
+def test_a_new_field_stops_a_load_unless_all_fields_are_kept(spark, lake):
     files = frame(spark, LANDED_FILES, folder(1, [charge("010001", "003", year="2026")]))
     assert "new_field" in load.check_run(files, INPATIENT.name).reason
-    assert load.load_run(files, lake, INPATIENT.name, ignore_new_fields=True).accepted
+    assert load.load_run(files, lake, INPATIENT.name, all_fields=True).accepted
     assert lake.raw_charges().select("drg_cd").collect() == [("003",)]
+    assert load.read_all_fields(lake, INPATIENT).select("drg_cd", "year").collect() == [("003", "2026")]
+
+
+def test_a_later_field_widens_the_table_and_a_bad_folder_is_left_out(spark, lake, tmp_path):
+    source = str(tmp_path / "source")
+    february = [{"drg_cd": "é", "a.b `c`": "x", "run_date": "", "": None}, {"drg_cd": "é", "run_date": " "}]
+    add_file(source, LANDED_FILES, [*folder(1, february, run_date=FEBRUARY), *folder(2, CHARGES, 9, run_date=FEBRUARY)])
+    lineage = landed_file(1, "page_0000.json", '[{"DRG_CD": 1.50, "_Run_Date": "sent"}]')
+    add_file(source, LANDED_FILES, [lineage, landed_file(1, "_manifest.json", '{"rows": 1}')])
+
+    for run_date in (JANUARY, None, None):
+        profile = queries.load_all_fields(spark, source, lake.root, INPATIENT.name, run_date)
+    assert sorted(profile.drop("dataset").collect()) == [
+        (JANUARY, "", 1, 1, 0, 0),
+        (JANUARY, "a.b `c`", 1, 1, 0, 0),
+        (JANUARY, "drg_cd", 1, 0, 1, 4),
+        (JANUARY, "run_date", 1, 1, 0, 0),
+        (FEBRUARY, "", 2, 2, 0, 0),
+        (FEBRUARY, "a.b `c`", 2, 1, 1, 1),
+        (FEBRUARY, "drg_cd", 2, 0, 1, 4),
+        (FEBRUARY, "run_date", 2, 0, 2, 1),
+    ]
+    assert lake.read(load.SKIPPED_FOLDERS).select("source_id", "status").collect() == [(2, "count_mismatch")]
+    outcomes = lake.read(load.LOAD_LOG).select("run_date", "outcome").distinct()
+    assert sorted(outcomes.collect()) == [(JANUARY, "loaded"), (FEBRUARY, "incomplete")]
+
+
+def test_a_preview_tells_corrections_from_repeats(spark, lake):
+    same, twice = charge("1", "001"), charge("2", "001")
+    stored = [same, twice, charge("3", "001", "1.5", drg_desc=None), charge(None, None), charge("9", "001", run=MARCH)]
+    landed = [same, twice, twice, charge("3", "001", "1.50"), charge("4", None)]
+    add_file(lake.root, INPATIENT.table, stored)
+    add_file(lake.root, LANDED_FILES, [*folder(1, landed, manifest_rows=9), *folder(1, CHARGES, run_date=FEBRUARY)])
+    assert set(queries.preview_rerun_changes(spark, lake.root).drop("dataset").collect()) == {
+        (JANUARY, "2", "001", "changed", 1, 2, "", False),
+        (JANUARY, "3", "001", "changed", 1, 1, "drg_desc,avg_submtd_cvrd_chrg", False),
+        (JANUARY, None, None, "removed", 1, 0, None, False),
+        (JANUARY, "4", None, "added", 0, 1, None, False),
+    }
 
 
 def test_nothing_to_load_is_an_error(spark, lake):

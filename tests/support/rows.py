@@ -51,7 +51,7 @@ def facility(ccn: str | None, rating: str | None = "3", run: str = JANUARY, **co
 
 def page(rows: Iterable[Mapping]) -> str:
     """Raw rows as the service would send them: without lineage, and with field names in mixed case."""
-    return json.dumps([{name.title(): value for name, value in row.items() if name[0] != "_"} for row in rows])
+    return json.dumps([{name.title(): value for name, value in row.items() if name[:1] != "_"} for row in rows])
 
 
 def response(
