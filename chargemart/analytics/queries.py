@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chargemart.analytics import headlines, indexes, outliers, percentiles, ratings, revenue
+from chargemart.session import run_together
+from chargemart.sources.scratch import stored
+from chargemart.warehouse.clean import CHARGE, PAIR_KEY
 from chargemart.warehouse.history import snapshot_changes
 from chargemart.warehouse.models import Models
 
@@ -23,13 +26,18 @@ def cost_by_rating_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 def costliest_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen dearest states across all DRGs."""
     models = Models.of(spark, data_dir)
-    return headlines.costliest_states(models.report, models.dim_hospital)
+    hospitals, _ = models.dimensions
+    return headlines.costliest_states(models.report, hospitals)
 
 
 def top_charge_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most extreme of the charges above three times their state's mean for the DRG."""
     models = Models.of(spark, data_dir)
-    return headlines.charge_outliers(models.fact, models.dim_hospital, models.dim_drg)
+    # The search looks at the charges twice, so the few columns that it needs are typed once and stored.
+    charges, dimensions = run_together(
+        spark, lambda: stored(models.stage_charges.select(*PAIR_KEY, CHARGE)), lambda: models.dimensions
+    )
+    return headlines.charge_outliers(charges, *dimensions)
 
 
 def hospital_outlier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

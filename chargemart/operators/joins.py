@@ -47,35 +47,45 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return salted_join(rows, lookup, keys, how)
 
 
-def _hot_buckets(rows: DataFrame, bucket: Column) -> DataFrame | None:
-    """The buckets, if any, with far more than their share of ``rows``, and the ``_pieces`` to cut each into."""
-    sizes = checkpoint(rows.groupBy(bucket.alias("_bucket")).count())
-    all_rows, fullest = sizes.agg(sum_or_zero("count"), F.max("count")).first()
-    piece_rows = max(all_rows // _BUCKETS, _setting(rows, HOT_KEY_ROWS))
-    if not all_rows or fullest < 2 * piece_rows:
-        return None
-    return sizes.select("_bucket", F.floor(F.col("count") / piece_rows).alias("_pieces")).where("_pieces > 1")
+class HotKeys:
+    """The keys of ``rows`` that are too frequent for one task, each to be cut into pieces.
 
-
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """A shuffle join that cuts each hot key of ``rows`` into pieces of ``spark.chargemart.hotKeyRows`` or more.
-
-    Keys are counted in 65,536 hash buckets, which bounds both the count's shuffle and the broadcast of its
-    outcome. Only the lookup rows of hot buckets are copied, once per piece. A row's piece follows from its
-    position, so identical rows spread out too. Each task sorts its rows first, so that it gives them the same
-    positions if it has to run again.
+    A piece has ``spark.chargemart.hotKeyRows`` or more. Keys are counted in 65,536 hash buckets, which bounds both the
+    count's shuffle and the broadcast of its outcome.
     """
-    bucket = F.pmod(F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)), F.lit(_BUCKETS))
-    hot = _hot_buckets(rows, bucket)
-    if hot is None:
-        return rows.join(lookup.hint("merge"), list(keys), how)
 
-    def with_piece(side: DataFrame, piece: Column) -> DataFrame:
-        marked = side.withColumn("_bucket", bucket).join(F.broadcast(hot), "_bucket", "left")
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        typed_keys = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
+        self._rows, self._bucket = rows, F.pmod(F.xxhash64(*typed_keys), F.lit(_BUCKETS))
+        sizes = checkpoint(rows.groupBy(self._bucket.alias("_bucket")).count())
+        all_rows, fullest = sizes.agg(sum_or_zero("count"), F.max("count")).first()
+        piece_rows = max(all_rows // _BUCKETS, _setting(rows, HOT_KEY_ROWS))
+        self.exist = bool(all_rows) and fullest >= 2 * piece_rows
+        self._hot = sizes.select("_bucket", F.floor(F.col("count") / piece_rows).alias("_pieces")).where("_pieces > 1")
+
+    def _with_piece(self, side: DataFrame, piece: Column) -> DataFrame:
+        marked = side.withColumn("_bucket", self._bucket).join(F.broadcast(self._hot), "_bucket", "left")
         return marked.select(*side.columns, piece.alias("_piece"))
 
-    pieces = F.coalesce("_pieces", F.lit(1))
-    numbered = rows.sortWithinPartitions(*rows.columns).withColumn("_position", F.monotonically_increasing_id())
-    salted = with_piece(numbered, F.pmod(F.xxhash64("_position"), pieces))
-    copies = with_piece(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(copies.hint("merge"), [*keys, "_piece"], how).drop("_position", "_piece")
+    def cut(self) -> DataFrame:
+        """The rows with their ``_piece``: 0 for an ordinary key, and from 1 for a hot one.
+
+        A row's piece follows from its position, so identical rows spread out too. Each task sorts its rows first, so
+        that it gives them the same positions if it has to run again.
+        """
+        ordered = self._rows.sortWithinPartitions(*self._rows.columns)
+        piece = F.coalesce(F.pmod(F.xxhash64("_position"), "_pieces") + 1, F.lit(0))
+        numbered = ordered.withColumn("_position", F.monotonically_increasing_id())
+        return self._with_piece(numbered, piece).drop("_position")
+
+    def copied(self, lookup: DataFrame) -> DataFrame:
+        """Each row of ``lookup`` once for every ``_piece`` of its key."""
+        return self._with_piece(lookup, F.explode(F.coalesce(F.sequence(F.lit(1), "_pieces"), F.array(F.lit(0)))))
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffle join that cuts the :class:`HotKeys` of ``rows`` into pieces, and copies only their lookup rows."""
+    hot_keys = HotKeys(rows, keys)
+    if not hot_keys.exist:
+        return rows.join(lookup.hint("merge"), list(keys), how)
+    return hot_keys.cut().join(hot_keys.copied(lookup).hint("merge"), [*keys, "_piece"], how).drop("_piece")

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chargemart.operators.joins import HotKeys
+from chargemart.sources.scratch import stored
+
 Order = Sequence[Column | str]
 
 
@@ -29,6 +32,25 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order = ()) -> Da
     return top_per_key(rows, keys, [*order, *tie_breakers] or keys, 1, "_rank").drop("_rank")
 
 
+def split_off_first(rows: DataFrame, keys: Sequence[str], order: Order) -> tuple[DataFrame, DataFrame]:
+    """The first row of each key under ``order``, which must leave only identical rows tied, and all the other rows.
+
+    The rows are shuffled once and stored by their side. A hot key is ranked in pieces, whose leaders meet in a final.
+    """
+
+    def leads(*group: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*group).orderBy(*order)) == 1
+
+    hot_keys = HotKeys(rows, keys)
+    pieces = hot_keys.cut() if hot_keys.exist else rows.withColumn("_piece", F.lit(0))
+    side = F.when(~leads(*keys, "_piece"), "other").when(F.col("_piece") > 0, "finalist").otherwise("first")
+    ranked = stored(pieces.select(*rows.columns, side.alias("_side")), "_side")
+    if hot_keys.exist:
+        finalists = ranked.where("_side = 'finalist'")
+        ranked = ranked.union(finalists.withColumn("_side", F.when(leads(*keys), "first").otherwise("other")))
+    return ranked.where("_side = 'first'").drop("_side"), ranked.where("_side = 'other'").drop("_side")
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], time: str, then: Order = ()) -> DataFrame:
     """The row with the greatest ``time`` for each key; ties are settled by ``then`` and :func:`first_per_key`."""
     return first_per_key(rows, keys, [F.desc(time), *then])

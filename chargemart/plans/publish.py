@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from chargemart.operators.per_key import first_per_key
-from chargemart.quality.rules import Rule
-from chargemart.quality.status import Status, check_and_record
+from chargemart.quality.rules import Rule, run_checks
+from chargemart.quality.status import Status, record_checks
 from chargemart.quality.suite import RELEASE_RULES
 from chargemart.session import checkpoint, run_together
 from chargemart.sources.lake import Lake
@@ -30,17 +30,17 @@ def publish_marts(
     charges = checkpoint(charges)
 
     def store_dimension(name: str, rows: DataFrame, key: str) -> DataFrame:
-        return draft.replace(name, first_per_key(rows, [key]))
+        return draft.create(name, first_per_key(rows, [key]))
 
     fact, dim_hospital, dim_drg = run_together(
         lake.spark,
-        lambda: draft.replace(marts.FACT, marts.fact_charges(charges)),
+        lambda: draft.create(marts.FACT, marts.fact_charges(charges)),
         lambda: store_dimension(marts.DIM_HOSPITAL, marts.dim_hospital(charges, hospitals), "provider_ccn"),
         lambda: store_dimension(marts.DIM_DRG, marts.dim_drg(charges), "drg_code"),
     )
     tables = {marts.FACT: fact, marts.DIM_HOSPITAL: dim_hospital, marts.DIM_DRG: dim_drg}
-    tables[marts.REPORT] = draft.replace(marts.REPORT, marts.charge_variation(fact, dim_hospital, dim_drg))
-    status = check_and_record(draft, "publish", tables, rules)
+    tables[marts.REPORT] = draft.create(marts.REPORT, marts.charge_variation(fact, dim_hospital, dim_drg))
+    status = record_checks(draft, "publish", run_checks(tables, rules))
     if status.passed:
         releases.publish(draft)
     return status

@@ -13,7 +13,7 @@ from chargemart.ingest.landing import ingest
 from chargemart.ingest.load import check_runs, store_runs
 from chargemart.operators.runs import latest_runs, only_runs, run_dates
 from chargemart.plans.build import Warehouse, build_warehouse
-from chargemart.quality.status import record_status
+from chargemart.quality.status import record_start, record_status
 from chargemart.session import run_together
 from chargemart.sources.lake import Lake
 
@@ -35,7 +35,7 @@ def _scan_problems(scans: DataFrame) -> list[str]:
 
 
 def refresh(
-    responses: DataFrame, lake: Lake, archive_dir: str, latest_only: bool = False, ignore_new_fields: bool = False
+    responses: DataFrame, lake: Lake, archive_dir: str, latest_only: bool = False, all_fields: bool = False
 ) -> Warehouse:
     """Bring ``lake`` up to date with each dataset's newest run in the response log.
 
@@ -43,13 +43,13 @@ def refresh(
     fault. The warehouse is rebuilt either way, from all charge runs or with ``latest_only`` from the newest. The
     verdict is stored as ``refresh_status``, and fails on a missing or unloaded run and on any failed data test.
     """
-    runs = latest_runs(responses)
+    runs, _ = run_together(lake.spark, lambda: latest_runs(responses), lambda: record_start(lake, REFRESH_JOB))
     scans = ingest(only_runs(responses, runs), lake)
     files = only_runs(lake.read_or_empty(LANDED_FILES), runs)
     _, verdicts, problems = run_together(
         lake.spark,
         lambda: archive_files(files, archive_dir),
-        lambda: check_runs(files, runs, ignore_new_fields),
+        lambda: check_runs(files, runs, all_fields),
         lambda: _scan_problems(scans),
     )
     problems += [f"{v.dataset} {v.run_date}: {v.reason or v.outcome}" for v in verdicts if not v.accepted]

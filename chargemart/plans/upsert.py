@@ -28,7 +28,7 @@ def merge_runs(clean: DataFrame, lake: Lake) -> None:
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("run_dates")))).alias("run_dates"),
     )
     draft = releases.draft()
-    draft.replace(FACT, fact_charges(merged.select(*PAIR_KEY, "newest.*", "run_dates"), "run_dates"))
+    draft.create(FACT, fact_charges(merged.select(*PAIR_KEY, "newest.*", "run_dates"), "run_dates"))
     releases.publish(draft)
 
 

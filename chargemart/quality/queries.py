@@ -6,16 +6,19 @@ Those that store something write to ``out_dir``, by default a new folder under `
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chargemart.datasets import HOSPITAL_INFO, INPATIENT, RUN_MANIFESTS
 from chargemart.quality import loads, profiles, violations
-from chargemart.quality.rules import Rule
-from chargemart.quality.status import CHECK_RESULTS, check_and_record, record_status
+from chargemart.quality.rules import Checks, Rule
+from chargemart.quality.status import CHECK_RESULTS, record_checks, record_status
 from chargemart.quality.suite import WAREHOUSE_RULES
+from chargemart.session import run_together
 from chargemart.sources.lake import Lake
-from chargemart.warehouse.marts import DIM_DRG, DIM_HOSPITAL
+from chargemart.sources.scratch import scratch_tables
+from chargemart.warehouse.marts import DIM_DRG, DIM_HOSPITAL, FACT, fact_charges
 from chargemart.warehouse.models import Models
 from chargemart.warehouse.staging import CHARGES, HOSPITALS
 
@@ -33,8 +36,19 @@ def run_data_checks(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Sequence[Rule] = WAREHOUSE_RULES
 ) -> DataFrame:
     """Run the data tests on raw, staged and mart rows; store and return their failures, and store the verdict."""
-    out = Lake.for_output(spark, out_dir)
-    check_and_record(out, "data_checks", _tested_tables(spark, data_dir, rules), rules)
+    models, out, checks = Models.of(spark, data_dir), Lake.for_output(spark, out_dir), Checks(rules)
+    names = sorted({rule.table for rule in rules})
+    with scratch_tables(spark) as store:
+
+        def prepared(name: str) -> DataFrame:
+            if name != FACT:
+                return models.table(name)
+            # One pass tests each charge as a raw row, as a staged row and as a fact.
+            staged = checks.watch(CHARGES.view, CHARGES.typed(checks.watch(INPATIENT.table, models.raw_charges)))
+            return store(checks.watch(FACT, fact_charges(staged)))
+
+        tables = run_together(spark, *(partial(prepared, name) for name in names))
+        record_checks(out, "data_checks", checks.results(dict(zip(names, tables, strict=True))))
     return out.read(CHECK_RESULTS)
 
 
@@ -81,7 +95,8 @@ def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def dimension_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hospitals and DRGs with several dimension rows, and how much they inflate joined facts."""
     models = Models.of(spark, data_dir)
-    dimensions = {DIM_HOSPITAL: (models.dim_hospital, "provider_ccn"), DIM_DRG: (models.dim_drg, "drg_code")}
+    hospitals, drgs = models.dimensions
+    dimensions = {DIM_HOSPITAL: (hospitals, "provider_ccn"), DIM_DRG: (drgs, "drg_code")}
     return violations.dimension_fanout(models.fact, dimensions)
 
 

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from chargemart.datasets import RAW_CHARGE_KEY
 from chargemart.functions.expressions import all_of, reused
 from chargemart.functions.labels import rating_tier
-from chargemart.operators.joins import join_lookup
-from chargemart.operators.per_key import first_per_key, repeated_keys
+from chargemart.operators.per_key import first_per_key, split_off_first
 from chargemart.operators.runs import run_dates
-from chargemart.session import checkpoint, run_together
+from chargemart.session import run_together
 from chargemart.warehouse.staging import CHARGES
 
 PAIR_KEY = ("provider_ccn", "drg_code")
@@ -55,11 +54,14 @@ def passing_charges(raw: DataFrame, *also: str) -> DataFrame:
     return CHARGES.convert(raw.where(charge_verdict() == PASSED), *also)
 
 
+def _with_verdict(raw: DataFrame, name: str) -> DataFrame:
+    # A plain column would be copied into what uses it, and the generated method would outgrow the JIT compiler.
+    return raw.withColumn(name, F.explode(F.array(charge_verdict())))
+
+
 def failing_charges(raw: DataFrame) -> DataFrame:
     """The other raw rows, unchanged, with their ``verdict``."""
-    # A plain column would be copied into the filter, and the generated method would outgrow the JIT compiler.
-    judged = raw.withColumn("verdict", F.explode(F.array(charge_verdict())))
-    return judged.where(F.col("verdict") != PASSED)
+    return _with_verdict(raw, "verdict").where(F.col("verdict") != PASSED)
 
 
 def clean_charges(raw: DataFrame) -> DataFrame:
@@ -97,20 +99,15 @@ def sort_out_charges(raw: DataFrame) -> SortedCharges:
     """The rows of :func:`clean_charges`, and every other raw row, unchanged, with its ``reason``.
 
     The reason is the test the row fails, or ``surplus`` if another row of its key was kept; of rows that are equal
-    once typed, the first one loaded counts as kept. Repeats are found on the keys alone, and only the rows behind
-    them are compared. Those are checkpointed with an id, which tells identical rows apart.
+    once typed, the first one loaded counts as kept. Both sides come from one ranking of the rows.
     """
-    verdict = charge_verdict()
-    marked = join_lookup(raw, repeated_keys(raw, RAW_CHARGE_KEY), RAW_CHARGE_KEY, "left")
-    beyond_doubt = F.isnull("row_count") & (verdict == PASSED)
-    doubtful = checkpoint(marked.where(~beyond_doubt).withColumn("_id", F.monotonically_increasing_id()))
-
-    tie_breakers = ["_loaded_at", "_source_file", *CHARGES.numbers, "_id"]
-    kept = first_per_key(CHARGES.convert(doubtful.where(verdict == PASSED), *tie_breakers), PRICE_KEY)
-    set_aside = doubtful.join(kept.select("_id"), "_id", "left_anti").select(*raw.columns, verdict.alias("reason"))
+    fails = F.col("reason") != PASSED
+    staged_values = [CHARGES.value(column) for column in CHARGES.names if column not in RAW_CHARGE_KEY]
+    order = [fails, *staged_values, "_loaded_at", "_source_file", *CHARGES.numbers]
+    best, others = split_off_first(_with_verdict(raw, "reason"), RAW_CHARGE_KEY, order)
     return SortedCharges(
-        clean=CHARGES.convert(marked.where(beyond_doubt)).union(kept.select(*CHARGES.columns)),
-        set_aside=set_aside.replace(PASSED, "surplus", "reason"),
+        clean=CHARGES.convert(best.where(~fails)),
+        set_aside=best.where(fails).union(others.replace(PASSED, "surplus", "reason")),
     )
 
 

@@ -21,20 +21,17 @@ MARTS = (DIM_HOSPITAL, DIM_DRG, FACT, REPORT)
 
 _PLACE = ("city", "state", "zip", "ruca_code", "ruca_description")
 _QUALITY = ("hospital_type", "ownership", "emergency_services", "overall_rating", "county", "phone")
+_BILLER = ("provider_ccn", "provider_name", *_PLACE)
+_LISTED = ("provider_ccn", "hospital_name", *_QUALITY)
+_DRG = ("drg_code", "drg_description")
 _AVERAGED = (CHARGE, "avg_medicare_payment", "medicare_pct_of_charge")
 
 
-def dim_hospital(charges: DataFrame, hospitals: DataFrame) -> DataFrame:
-    """The providers that have charges, with their quality data and rating tier.
+def _placed(charges: DataFrame) -> DataFrame:
+    return charges.withColumnsRenamed({"provider_city": "city", "provider_state": "state", "provider_zip": "zip"})
 
-    There is a row for each way in which the charges have described a provider, so one that moved or was renamed
-    has several. The place always comes from the charges; the name only if the quality data has none.
-    """
-    placed = charges.withColumnsRenamed({"provider_city": "city", "provider_state": "state", "provider_zip": "zip"})
-    listed, billing = checkpoint_together(
-        hospitals.select("provider_ccn", "hospital_name", *_QUALITY),
-        placed.select("provider_ccn", "provider_name", *_PLACE).distinct(),
-    )
+
+def _with_quality(billing: DataFrame, listed: DataFrame) -> DataFrame:
     return join_lookup(billing, listed, ["provider_ccn"], "left").select(
         "provider_ccn",
         F.coalesce("hospital_name", "provider_name").alias("hospital_name"),
@@ -44,10 +41,31 @@ def dim_hospital(charges: DataFrame, hospitals: DataFrame) -> DataFrame:
     )
 
 
+def _with_prefix(described: DataFrame) -> DataFrame:
+    return described.select(*_DRG, drg_prefix(F.col("drg_description")).alias("drg_prefix"))
+
+
+def dim_hospital(charges: DataFrame, hospitals: DataFrame) -> DataFrame:
+    """The providers that have charges, with their quality data and rating tier.
+
+    There is a row for each way in which the charges have described a provider, so one that moved or was renamed
+    has several. The place always comes from the charges; the name only if the quality data has none.
+    """
+    return _with_quality(*checkpoint_together(_placed(charges).select(*_BILLER).distinct(), hospitals.select(*_LISTED)))
+
+
 def dim_drg(charges: DataFrame) -> DataFrame:
     """Each DRG code with every description it has had, and the service line that the description starts with."""
-    described = charges.select("drg_code", "drg_description").distinct()
-    return described.withColumn("drg_prefix", drg_prefix(F.col("drg_description")))
+    return _with_prefix(charges.select(*_DRG).distinct())
+
+
+def dimensions(charges: DataFrame, hospitals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`dim_hospital` and :func:`dim_drg` from a single aggregation of the charges."""
+    grouped = _placed(charges).groupingSets([_BILLER, _DRG], *_BILLER, *_DRG)
+    described, listed = checkpoint_together(
+        grouped.agg((F.grouping("drg_code") == 0).alias("is_drg")), hospitals.select(*_LISTED)
+    )
+    return _with_quality(described.where("NOT is_drg"), listed), _with_prefix(described.where("is_drg"))
 
 
 def fact_charges(charges: DataFrame, *also: str) -> DataFrame:
@@ -75,13 +93,14 @@ def totals_by_hospital(
 
     A fact counts once for every dimension row of its provider. Instead of forming those pairs, which for one
     busy provider can outnumber the whole table, both sides are aggregated first and the number of dimension
-    rows travels along as ``copies``. Use the ``star_`` aggregates on the result.
+    rows travels along as ``copies``. Use the ``star_`` aggregates on the result, for the measures that ``fact`` has.
     """
+    measures = [measure for measure in ("total_discharges", *_AVERAGED) if measure in fact.columns]
     totals = fact.groupBy("provider_ccn", *fact_columns).agg(
         F.min(CHARGE).alias("least_charge"),
         F.max(CHARGE).alias("greatest_charge"),
-        *(F.sum(measure).alias(f"sum_{measure}") for measure in ("total_discharges", *_AVERAGED)),
-        *(F.count(measure).alias(f"count_{measure}") for measure in _AVERAGED),
+        *(F.sum(measure).alias(f"sum_{measure}") for measure in measures),
+        *(F.count(measure).alias(f"count_{measure}") for measure in measures if measure in _AVERAGED),
     )
     weights = hospitals.groupBy("provider_ccn", *hospital_columns).agg(F.count("*").alias("copies"))
     return totals.join(weights, "provider_ccn")

@@ -62,13 +62,18 @@ class Models:
     def dim_drg(self) -> DataFrame:
         return marts.dim_drg(self.stage_charges)
 
+    @cached_property
+    def dimensions(self) -> tuple[DataFrame, DataFrame]:
+        """The hospital and the DRG dimension, for the price of one pass over the charges."""
+        return marts.dimensions(self.stage_charges, self.stage_hospitals)
+
     @cached_property
     def fact(self) -> DataFrame:
         return marts.fact_charges(self.stage_charges)
 
     @cached_property
     def report(self) -> DataFrame:
-        return marts.charge_variation(self.fact, self.dim_hospital, self.dim_drg)
+        return marts.charge_variation(self.fact, *self.dimensions)
 
     @cached_property
     def clean_charges(self) -> DataFrame:

@@ -6,7 +6,7 @@ into a null, which would pass for a value the source left out.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -48,6 +48,11 @@ class Staging:
         types = {self.names[column]: number.data_type for column, number in self.numbers.items()} | {"run_date": "date"}
         return ", ".join(f"{name} {types.get(name, 'string')}" for name in self.columns)
 
+    @property
+    def quarantine(self) -> str:
+        """The table for the raw rows that the view lacks."""
+        return f"{self.view}_quarantine"
+
     def _text(self, column: str) -> Column:
         text = F.col(column)
         return F.when(text != PLACEHOLDER, text) if column in self.with_placeholder else text
@@ -87,6 +92,15 @@ class Staging:
         offenders = F.array_compact(F.array(*(F.when(~test, column) for column, test in tests.items())))
         return raw.where(~self.is_usual() & ~all_of(tests.values())).withColumn("unreadable_columns", offenders)
 
+    def type_once(self, raw: DataFrame, store: Callable[..., DataFrame]) -> tuple[DataFrame, DataFrame]:
+        """:meth:`typed` and :meth:`unreadable` from one pass, which is written out with ``store``."""
+        # A plain column would be worked out again by each expression that uses it.
+        judged = raw.withColumn("_readable", F.explode(F.array(self.is_readable().cast("int"))))
+        with_original = judged.withColumn("_raw", F.when(F.col("_readable") == 0, F.struct(*raw.columns)))
+        both = store(self.convert(with_original, "_raw", "_readable"), "_readable")
+        unreadable = self.unreadable(both.where("_readable = 0").select("_raw.*"))
+        return both.where("_readable = 1").select(*self.columns), unreadable
+
     def require_readable(self, raw: DataFrame) -> None:
         """Fail on any unreadable value, naming one and the file it came from."""
         row = self.unreadable(raw).first()
@@ -99,7 +113,7 @@ class Staging:
 
     def expose(self, staged: DataFrame, raw: DataFrame, lake: Lake) -> DataFrame:
         """Register ``staged`` as the staging view, and store the rows it lacks as table ``<view>_quarantine``."""
-        lake.replace(f"{self.view}_quarantine", self.unreadable(raw))
+        lake.replace(self.quarantine, self.unreadable(raw))
         staged.createOrReplaceTempView(self.view)
         return staged
 

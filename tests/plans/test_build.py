@@ -9,6 +9,7 @@ from chargemart.operators.runs import select_run
 from chargemart.plans.build import BUILD_JOB, build_warehouse
 from chargemart.plans.publish import publish_marts, published_marts
 from chargemart.quality.status import CHECK_RESULTS, read_status
+from chargemart.warehouse import marts
 from chargemart.warehouse.marts import FACT, MARTS, REPORT
 from chargemart.warehouse.staging import stage_charges, stage_hospitals
 from tests.support.rows import FEBRUARY, charge, facility, raw_charges, raw_hospitals
@@ -33,6 +34,22 @@ def test_a_strict_build_stops_before_it_writes(spark, lake):
     assert not any(map(lake.exists, MARTS))
 
 
+def test_a_build_that_stops_halfway_keeps_the_old_marts_but_not_their_verdict(spark, lake, monkeypatch):
+    def build(amount: str):
+        return build_warehouse(raw_charges(spark, charge("010001", "003", amount)), raw_hospitals(spark), lake)
+
+    def stop(*arguments):
+        raise InterruptedError
+
+    assert build("100").status.passed
+    monkeypatch.setattr(marts, "charge_variation", stop)
+    with pytest.raises(InterruptedError):
+        build("200")
+    assert lake.read(FACT).first().avg_submitted_charge == lake.read(REPORT).first().avg_charge == 100
+    assert not read_status(lake, BUILD_JOB).passed
+    assert lake.read(f"{BUILD_JOB}_status").first().status == "running"
+
+
 def test_readers_only_ever_see_marts_that_passed(spark, lake):
     def publish(amount: str) -> bool:
         charges = stage_charges(raw_charges(spark, charge("010001", "003", amount)))
