@@ -6,39 +6,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargemart.datasets import INPATIENT, SCHEMAS
+from chargemart.operators.joins import join_lookup
 from chargemart.operators.per_key import count_per_key
 from chargemart.session import run_together
 from chargemart.sources.batches import BatchTable
-from chargemart.sources.lake import Lake
+from chargemart.sources.lake import Lake, file_id
 from chargemart.streaming.runner import catch_up
 from chargemart.warehouse.clean import PASSED, failing_charges, passing_charges
 from chargemart.warehouse.staging import CHARGES
 
+_LIVE_FILES = "checked_charge_files"
+_FILE_ID = "file_id bigint"
+
 
 class ChargeChecks:
-    """Passes good rows on, typed, quarantines the rest with their verdict, and counts both per run."""
+    """Passes good rows on, typed, quarantines the rest with their verdict, and counts both per run.
+
+    Reloading a run replaces its files, of which a stream sees only the new ones. So every stored row names its file,
+    and counts only while the raw table still has that file. Repeats within the table all count.
+    """
 
     def __init__(self, lake: Lake) -> None:
         self.lake = lake
-        self.passed = BatchTable(lake, "passed_charges", CHARGES.schema)
-        self.quarantine = BatchTable(lake, "passed_charges_quarantine", f"{SCHEMAS[INPATIENT.table]}, verdict string")
-        self._counts = BatchTable(lake, "charge_verdict_counts", "run_date string, verdict string, row_count bigint")
+        self._passed = BatchTable(lake, "passed_charges", f"{CHARGES.schema}, {_FILE_ID}")
+        quarantined = f"{SCHEMAS[INPATIENT.table]}, {_FILE_ID}, verdict string"
+        self._quarantine = BatchTable(lake, "passed_charges_quarantine", quarantined)
+        counted = f"{_FILE_ID}, run_date string, verdict string, row_count bigint"
+        self._counts = BatchTable(lake, "charge_verdict_counts", counted)
 
-    def catch_up(self, raw: DataFrame) -> None:
-        """Process the rows of a stream of raw charges that have not been seen yet."""
+    def catch_up(self, source: Lake, files_per_batch: int | None = None) -> None:
+        """Process the raw charges of ``source`` that have not been seen yet, and withdraw those that are gone."""
+        raw = source.stream(INPATIENT.table, files_per_batch).select("*", file_id())
         catch_up(raw, self.lake, "charge_checks", self._sort_out)
+        self.lake.replace(_LIVE_FILES, source.files(INPATIENT.table).select("file_id"))
+        for table in (self._passed, self._quarantine, self._counts):
+            table.compact()
 
     def _sort_out(self, raw: DataFrame, batch_id: int) -> None:
         passed, quarantined = run_together(
             self.lake.spark,
-            lambda: self.passed.write(passing_charges(raw), batch_id),
-            lambda: self.quarantine.write(failing_charges(raw), batch_id),
+            lambda: self._passed.write(passing_charges(raw, "file_id"), batch_id),
+            lambda: self._quarantine.write(failing_charges(raw), batch_id),
         )
-        verdicts = quarantined.select(F.col("_run_date").alias("run_date"), "verdict").union(
-            passed.select(F.col("run_date").cast("string"), F.lit(PASSED))
+        verdicts = quarantined.select("file_id", F.col("_run_date").alias("run_date"), "verdict").union(
+            passed.select("file_id", F.col("run_date").cast("string"), F.lit(PASSED))
         )
         self._counts.write(count_per_key(verdicts, verdicts.columns, "row_count"), batch_id)
 
+    def _live(self, table: BatchTable) -> DataFrame:
+        files = self.lake.read_or_empty(_LIVE_FILES, _FILE_ID)
+        return join_lookup(table.read(), files, ["file_id"], "left_semi").drop("file_id", "batch_id")
+
+    def passed(self) -> DataFrame:
+        """The rows that passed, typed."""
+        return self._live(self._passed)
+
+    def quarantined(self) -> DataFrame:
+        """The other rows, with their raw text, lineage and ``verdict``."""
+        return self._live(self._quarantine)
+
     def counts(self) -> DataFrame:
-        """The rows seen so far, per run and verdict."""
-        return self._counts.read().groupBy("run_date", "verdict").agg(F.sum("row_count").alias("row_count"))
+        """The rows per run and verdict."""
+        return self._live(self._counts).groupBy("run_date", "verdict").agg(F.sum("row_count").alias("row_count"))

@@ -1,23 +1,22 @@
-"""The dashboard's charge figures per run, kept current as raw rows arrive."""
+"""The dashboard's charge figures per run, kept current as raw rows arrive and as ratings change."""
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargemart.functions.labels import rating_tier
+from chargemart.datasets import HOSPITAL_INFO
+from chargemart.functions.expressions import row_digest
+from chargemart.functions.labels import NOT_RATED, rating_tier
 from chargemart.functions.money import rounded_mean
 from chargemart.operators.joins import join_lookup
-from chargemart.operators.runs import run_dates
-from chargemart.sources.batches import BatchTable
 from chargemart.sources.lake import Lake
-from chargemart.streaming.runner import catch_up
+from chargemart.streaming.maintained import MaintainedResult, listing_version
 from chargemart.warehouse.clean import CHARGE, PAIR_KEY
-from chargemart.warehouse.staging import CHARGES
+from chargemart.warehouse.staging import CHARGES, stage_hospitals
 
 REPORT_BY_RUN = "charge_variation_by_run"
+_GROUP = ("run_date", "drg_code", "state")
 _REPORT_SCHEMA = (
     "run_date date, drg_code string, state string, rating_tier string, hospital_count bigint, "
     "total_discharges bigint, avg_charge decimal(12,2), min_charge decimal(12,2), max_charge decimal(12,2)"
@@ -28,45 +27,50 @@ _SEEN_SCHEMA = (
 )
 
 
-def _fingerprinted(raw: DataFrame) -> DataFrame:
-    """Readable rows with both keys, narrowed to what the report needs; a digest stands for the other columns."""
-    staged = CHARGES.typed(raw).dropna(subset=PAIR_KEY).withColumnRenamed("provider_state", "state")
-    kept = [*PAIR_KEY, "state", "total_discharges", CHARGE, "run_date"]
-    others = [F.col(column).cast("string") for column in staged.drop(*kept).columns]
-    # The lengths keep neighbouring values from running together, and tell null from empty text.
-    lengths = F.array(*map(F.octet_length, others)).cast("string")
-    return staged.select(F.unhex(F.sha2(F.concat_ws("", lengths, *others), 256)).alias("digest"), *kept)
-
+class ChargeVariation(MaintainedResult):
+    """One row per run, DRG, state and rating tier, with a row that is delivered twice counted once.
 
-def _report(rows: DataFrame, hospitals: DataFrame) -> DataFrame:
-    """The figures over fingerprinted ``rows``, each counted once however often it was delivered."""
-    rated = join_lookup(rows, hospitals.select("provider_ccn", "overall_rating"), ["provider_ccn"], "left").distinct()
-    tier = rating_tier(F.col("overall_rating")).alias("rating_tier")
-    return rated.groupBy("run_date", "drg_code", "state", tier).agg(
-        F.count_distinct("provider_ccn").alias("hospital_count"),
-        F.sum("total_discharges").alias("total_discharges"),
-        rounded_mean(CHARGE).alias("avg_charge"),
-        F.min(CHARGE).alias("min_charge"),
-        F.max(CHARGE).alias("max_charge"),
-    )
+    The hospitals are staged again only when their files change. The figures of a hospital whose tier moved are then
+    redone in all runs, whether or not a charge arrived.
+    """
 
+    def __init__(self, lake: Lake) -> None:
+        super().__init__(lake, REPORT_BY_RUN, _SEEN_SCHEMA, _GROUP, _REPORT_SCHEMA, [*_GROUP, "rating_tier"])
+        self._tier_versions = Lake(lake.spark, lake.folder("rating_tiers"))
 
-class ChargeVariation:
-    """Logs a fingerprint of every row, and rewrites the report of just those runs that a batch touches."""
+    def _to_log(self, raw: DataFrame) -> DataFrame:
+        """Readable rows with both keys, narrowed to what the report needs; a digest stands for the other columns."""
+        staged = CHARGES.typed(raw, "file_id").dropna(subset=PAIR_KEY).withColumnRenamed("provider_state", "state")
+        kept = [*PAIR_KEY, "state", "total_discharges", CHARGE, "run_date", "file_id"]
+        return staged.select(row_digest(*staged.drop(*kept).columns).alias("digest"), *kept)
 
-    def __init__(self, lake: Lake) -> None:
-        self.lake = lake
-        self._seen = BatchTable(lake, "charge_fingerprints", _SEEN_SCHEMA, partition_by=["run_date"])
+    def _tiers(self, version: int) -> DataFrame:
+        return self._tier_versions.read(str(version), "provider_ccn string, rating_tier string")
 
-    def catch_up(self, raw: DataFrame, hospitals: DataFrame) -> None:
-        """Process the new rows of a stream of raw charges, with tiers from the staged ``hospitals``."""
-        catch_up(_fingerprinted(raw), self.lake, "charge_variation", partial(self._update, hospitals))
+    def _side_version(self, source: Lake) -> int:
+        version = listing_version(source.files(HOSPITAL_INFO.table))
+        if not self._tier_versions.exists(str(version)):
+            rated = stage_hospitals(source.raw_hospitals()).where("overall_rating IS NOT NULL")
+            tier = rating_tier(F.col("overall_rating")).alias("rating_tier")
+            self._tier_versions.replace(str(version), rated.select("provider_ccn", tier))
+        return version
 
-    def _update(self, hospitals: DataFrame, rows: DataFrame, batch_id: int) -> None:
-        runs = run_dates(self._seen.write(rows, batch_id), "run_date")
-        seen = self._seen.read().where(F.col("run_date").isin(runs)).drop("batch_id")
-        self.lake.replace_partitions(REPORT_BY_RUN, _report(seen, hospitals), ["run_date"])
+    def _affected(self, logged: DataFrame, old_version: int, new_version: int) -> DataFrame:
+        both = self._tiers(old_version).union(self._tiers(new_version))
+        moved = both.groupBy(*both.columns).count().where("count = 1").select("provider_ccn")
+        return join_lookup(logged, moved, ["provider_ccn"], "left_semi")
 
-    def report(self) -> DataFrame:
-        """The stored report: one row per run, DRG, state and rating tier."""
-        return self.lake.read_or_empty(REPORT_BY_RUN, _REPORT_SCHEMA)
+    def _work_out(self, logged: DataFrame, side_version: int) -> DataFrame:
+        rated = join_lookup(logged, self._tiers(side_version), ["provider_ccn"], "left")
+        return (
+            rated.fillna({"rating_tier": NOT_RATED})
+            .distinct()
+            .groupBy(*_GROUP, "rating_tier")
+            .agg(
+                F.count_distinct("provider_ccn").alias("hospital_count"),
+                F.sum("total_discharges").alias("total_discharges"),
+                rounded_mean(CHARGE).alias("avg_charge"),
+                F.min(CHARGE).alias("min_charge"),
+                F.max(CHARGE).alias("max_charge"),
+            )
+        )

@@ -20,24 +20,20 @@ _SCHEMA = (
 class FetchHealth:
     """Counts each response once in its five-minute window. Only sizes and ids, never bodies, are shuffled or kept.
 
-    By default a response counts however late it is, and its id is remembered for good. ``max_lateness``, such as
-    ``"60 days"``, lets the job forget ids and windows that are older, and ignore what still arrives for them.
+    A response counts however late it is, so its id is remembered for good.
     """
 
-    def __init__(self, lake: Lake, max_lateness: str | None = None) -> None:
+    def __init__(self, lake: Lake) -> None:
         self.lake = lake
-        self.max_lateness = max_lateness
-        self._windows = BatchTable(lake, "fetch_health", _SCHEMA)
+        self._windows = BatchTable(lake, "fetch_health", _SCHEMA, keys=["dataset", "window_start"])
 
     def catch_up(self, responses: DataFrame) -> None:
         """Process the rows of a stream of responses that have not been seen yet."""
         sized = responses.select(
             "response_id", "dataset", "received_at", "attempt", "http_status", F.octet_length("body").alias("body_size")
         )
-        if self.max_lateness:
-            sized = sized.withWatermark("received_at", self.max_lateness)
         windows = (
-            sized.dropDuplicates(["response_id", "received_at"])
+            sized.dropDuplicates(["response_id"])
             .groupBy("dataset", F.window("received_at", "5 minutes"))
             .agg(
                 F.count("*").alias("responses"),
@@ -51,7 +47,8 @@ class FetchHealth:
             .drop("window")
         )
         catch_up(windows, self.lake, self._windows.name, self._windows.write, "update")
+        self._windows.compact()
 
     def windows(self) -> DataFrame:
         """The stored figures: one row per dataset and window that has a response."""
-        return self._windows.current(["dataset", "window_start"])
+        return self._windows.current()

@@ -22,7 +22,8 @@ class LatestHospitals:
         self.quarantine = BatchTable(
             lake, "latest_hospitals_quarantine", f"{SCHEMAS[HOSPITAL_INFO.table]}, unreadable_columns array<string>"
         )
-        self._latest = BatchTable(lake, "latest_hospitals", f"{HOSPITALS.schema}, rating_tier string")
+        tiered = f"{HOSPITALS.schema}, rating_tier string"
+        self._latest = BatchTable(lake, "latest_hospitals", tiered, keys=["provider_ccn"])
 
     def catch_up(self, raw: DataFrame) -> None:
         """Process the rows of a stream of raw hospital rows that have not been seen yet."""
@@ -41,7 +42,9 @@ class LatestHospitals:
             lambda: catch_up(winners, self.lake, self._latest.name, self._latest.write, "update"),
             lambda: catch_up(HOSPITALS.unreadable(raw), self.lake, self.quarantine.name, self.quarantine.write),
         )
+        self._latest.compact()
+        self.quarantine.compact()
 
     def hospitals(self) -> DataFrame:
         """The stored table: one row per facility, with its rating tier."""
-        return self._latest.current(["provider_ccn"])
+        return self._latest.current()

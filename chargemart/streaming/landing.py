@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargemart.datasets import LANDED_FILES, RUN_KEY, SCAN_KEY
+from chargemart.datasets import LANDED_FILES, RUN_KEY, SCAN_KEY, Run
 from chargemart.ingest.audit import FILE_FACTS_SCHEMA, file_facts, folder_statuses
-from chargemart.ingest.load import LOAD_LOG, LOAD_LOG_SCHEMA, load_runs
+from chargemart.ingest.load import LOAD_LOG, LOAD_LOG_SCHEMA, check_runs, store_runs, unload_runs
 from chargemart.operators.per_key import latest_per_key
 from chargemart.operators.runs import only_runs, runs_in
 from chargemart.quality.loads import run_sizes, stored_lineage
 from chargemart.sources.batches import BatchTable
-from chargemart.sources.lake import Lake
+from chargemart.sources.lake import Lake, small_table
 from chargemart.streaming.runner import catch_up
 
 PROGRESS = "landing_progress"
@@ -20,6 +20,9 @@ _PROGRESS_SCHEMA = (
     "dataset string, run_date string, folders bigint, ok_folders bigint, page_count bigint, record_count bigint, "
     "ready boolean, last_modified_at timestamp"
 )
+_RUN_SCHEMA = "dataset string, run_date string"
+_STORED_RUNS, _JUDGED_RUNS = "run_loader_stored", "run_loader_judged"
+_JUDGED_SCHEMA = f"{_RUN_SCHEMA}, version bigint"
 
 
 class LandingProgress:
@@ -36,6 +39,7 @@ class LandingProgress:
     def catch_up(self, files: DataFrame) -> None:
         """Process the rows of a stream of landed files that have not been seen yet."""
         catch_up(file_facts(files), self.lake, PROGRESS, self._update)
+        self._facts.compact()
 
     def _update(self, facts: DataFrame, batch_id: int) -> None:
         runs = runs_in(self._facts.write(facts, batch_id))
@@ -67,19 +71,53 @@ class RunLoader:
 
     The stream follows manifests rather than pages: a manifest comes after its pages, and a re-run adds a new one
     where it would only overwrite pages. A run is always loaded whole, so a replayed batch adds nothing twice.
+
+    An announced run is judged again when its landed files change, and only then. If it no longer passes, the rows that
+    this job stored for it are withdrawn. Runs that were loaded by other means are never emptied.
     """
 
-    def __init__(self, zone: Lake, lake: Lake, ignore_new_fields: bool = False) -> None:
+    def __init__(self, zone: Lake, lake: Lake, all_fields: bool = False) -> None:
         self.zone = zone
         self.lake = lake
-        self.ignore_new_fields = ignore_new_fields
+        self.all_fields = all_fields
+        self._announced = BatchTable(lake, "run_loader_announced", _RUN_SCHEMA, keys=RUN_KEY)
 
     def catch_up(self, manifests: DataFrame) -> None:
-        """Load the runs named by the new rows of a stream of manifests. A rejected run is logged and skipped."""
-        catch_up(manifests.select(*RUN_KEY), self.lake, "run_loader", self._load)
-
-    def _load(self, announced: DataFrame, batch_id: int) -> None:
-        load_runs(self.zone.read_or_empty(LANDED_FILES), self.lake, runs_in(announced), self.ignore_new_fields)
+        """Load the runs that a stream of manifests has named. A rejected run is logged and skipped."""
+        catch_up(manifests.select(*RUN_KEY), self.lake, "run_loader", self._announce)
+        self._settle()
+        self._announced.compact()
+
+    def _announce(self, announced: DataFrame, batch_id: int) -> None:
+        self._announced.write(announced.distinct(), batch_id)
+        self._settle()
+
+    def _versions(self, runs: list[Run]) -> dict[Run, int]:
+        """For each run, a number that changes with its landed files. Their text is not read."""
+        versions = dict.fromkeys(runs, 0)
+        if self.zone.exists(LANDED_FILES):
+            place = ("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+            files = self.zone.read(LANDED_FILES).select(*RUN_KEY, F.xxhash64("source_id", "file_name", *place))
+            hashed = only_runs(files.toDF(*RUN_KEY, "file"), runs).groupBy(*RUN_KEY).agg(F.bit_xor("file"))
+            versions |= {Run(*run): version for *run, version in hashed.collect()}
+        return versions
+
+    def _settle(self) -> None:
+        spark, versions = self.lake.spark, self._versions(runs_in(self._announced.read()))
+        judged = {tuple(row) for row in self.lake.read_or_empty(_JUDGED_RUNS, _JUDGED_SCHEMA).collect()}
+        changed = [run for run, version in versions.items() if (*run, version) not in judged]
+        if not changed:
+            return
+        files = self.zone.read_or_empty(LANDED_FILES)
+        verdicts = check_runs(files, changed, self.all_fields)
+        accepted = {run for run, verdict in zip(changed, verdicts, strict=True) if verdict.accepted}
+        own = set(runs_in(self.lake.read_or_empty(_STORED_RUNS, _RUN_SCHEMA)))
+        # Noted before the rows are written, so that no stop leaves rows behind that the job does not know as its own.
+        self.lake.append(_STORED_RUNS, small_table(spark, sorted(accepted - own), _RUN_SCHEMA))
+        unload_runs(self.lake, own.intersection(changed) - accepted)
+        store_runs(files, self.lake, verdicts, self.all_fields)
+        judged = [(*run, version) for run, version in versions.items()]
+        self.lake.replace(_JUDGED_RUNS, small_table(spark, judged, _JUDGED_SCHEMA))
 
     def outcomes(self) -> DataFrame:
         """The latest outcome of every announced run, with the rows and providers now stored for it."""

@@ -7,18 +7,15 @@ from pyspark.sql import functions as F
 
 from chargemart.functions.money import rounded_ratio
 from chargemart.operators.per_key import first_per_key
-from chargemart.operators.runs import run_dates
-from chargemart.session import checkpoint
-from chargemart.sources.batches import BatchTable, newest_batch
 from chargemart.sources.lake import Lake
-from chargemart.streaming.runner import catch_up
+from chargemart.streaming.maintained import MaintainedResult
 from chargemart.warehouse.clean import CHARGE, PAIR_KEY, PRICE_KEY, passing_charges
 from chargemart.warehouse.history import run_by_run
 from chargemart.warehouse.staging import CHARGES
 
 _ALERT_SCHEMA = (
     "provider_ccn string, drg_code string, run_date date, previous_run_date date, "
-    "old_charge decimal(12,2), new_charge decimal(12,2), change_pct decimal(18,2), withdrawn boolean"
+    "old_charge decimal(12,2), new_charge decimal(12,2), change_pct decimal(18,2)"
 )
 
 
@@ -37,59 +34,19 @@ def price_jumps(prices: DataFrame, min_percent: int = 25) -> DataFrame:
     return jumps.withColumn("change_pct", rounded_ratio(hundredfold_change, old, precision=18))
 
 
-def _revisions(standing: DataFrame, due: DataFrame) -> DataFrame:
-    """What turns the ``standing`` alerts into those now ``due``: new and altered alerts, and withdrawals."""
-    details = F.struct(*due.drop(*PRICE_KEY).columns)
-    return (
-        standing.select(*PRICE_KEY, details.alias("standing"))
-        .join(due.select(*PRICE_KEY, details.alias("due")), list(PRICE_KEY), "full")
-        .where(~F.equal_null("standing", "due"))
-        .withColumn("alert", F.coalesce("due", "standing"))
-        .select(*PRICE_KEY, "alert.*", F.isnull("due").alias("withdrawn"))
-    )
-
+class PriceAlerts(MaintainedResult):
+    """The alerts that follow from the clean price of every hospital, DRG and run.
 
-class PriceAlerts:
-    """Keeps the clean price of every hospital, DRG and run, and a feed of the alerts that follow from them.
-
-    A late run, or a row that wins over the stored one for its key, changes the history of its pair. Only the
-    pairs that a batch changed are judged again, and only the alerts raised, altered or withdrawn are written.
+    A late run, or a row that wins over the earlier ones of its key, changes the history of its pair. Only such pairs
+    are judged again, and the ``feed`` gets only the alerts that are raised, altered or withdrawn.
     """
 
     def __init__(self, lake: Lake, min_percent: int = 25) -> None:
-        self.lake = lake
+        super().__init__(lake, "price_alerts", CHARGES.schema, PAIR_KEY, _ALERT_SCHEMA, PRICE_KEY)
         self.min_percent = min_percent
-        self.feed = BatchTable(lake, "price_alerts", _ALERT_SCHEMA)
-        self._prices = BatchTable(lake, "alert_prices", CHARGES.schema, partition_by=["run_date"])
-
-    def catch_up(self, raw: DataFrame) -> None:
-        """Process the rows of a stream of raw charges that have not been seen yet."""
-        catch_up(passing_charges(raw), self.lake, "price_alerts", self._update)
-
-    def _update(self, passing: DataFrame, batch_id: int) -> None:
-        # With the run first, the rows leave the window in the order that a write partitioned by run needs.
-        offered = first_per_key(passing, ["run_date", *PAIR_KEY])
-        if batch_id == 0:
-            alerts = price_jumps(self._prices.write(offered, batch_id), self.min_percent)
-            self.feed.write(alerts.withColumn("withdrawn", F.lit(False)), batch_id)
-        else:
-            changed = self._prices.write(self._new_prices(checkpoint(offered), batch_id), batch_id)
-            self.feed.write(self._revise(changed.select(*PAIR_KEY), batch_id), batch_id)
-
-    def _new_prices(self, offered: DataFrame, batch_id: int) -> DataFrame:
-        """The offered rows that have a new key, or come before the row stored for theirs."""
-        stored = self._prices.read(before=batch_id).where(F.col("run_date").isin(run_dates(offered, "run_date")))
-        rivals = stored.drop("batch_id").withColumn("is_new", F.lit(False))
-        winners = first_per_key(offered.withColumn("is_new", F.lit(True)).unionByName(rivals), PRICE_KEY)
-        return winners.where("is_new").drop("is_new")
-
-    def _revise(self, pairs: DataFrame, batch_id: int) -> DataFrame:
-        def of_pairs(rows: DataFrame) -> DataFrame:
-            return newest_batch(rows.join(pairs.hint("merge"), list(PAIR_KEY), "left_semi"), PRICE_KEY)
 
-        standing = of_pairs(self.feed.read(before=batch_id)).where("NOT withdrawn")
-        return _revisions(standing, price_jumps(of_pairs(self._prices.read()), self.min_percent))
+    def _to_log(self, raw: DataFrame) -> DataFrame:
+        return passing_charges(raw, "file_id")
 
-    def alerts(self) -> DataFrame:
-        """The alerts that stand now."""
-        return self.feed.current(PRICE_KEY).where("NOT withdrawn").drop("withdrawn")
+    def _work_out(self, logged: DataFrame, side_version: int) -> DataFrame:
+        return price_jumps(first_per_key(logged, PRICE_KEY), self.min_percent)

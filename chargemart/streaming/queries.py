@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargemart.datasets import API_RESPONSES, HOSPITAL_INFO, INPATIENT, LANDED_FILES, RUN_MANIFESTS
+from chargemart.datasets import API_RESPONSES, HOSPITAL_INFO, LANDED_FILES, RUN_MANIFESTS
 from chargemart.sources.lake import Lake
 from chargemart.streaming.charge_checks import ChargeChecks
 from chargemart.streaming.charge_variation import ChargeVariation
@@ -16,28 +16,27 @@ from chargemart.streaming.fetch_health import FetchHealth
 from chargemart.streaming.hospitals import LatestHospitals
 from chargemart.streaming.landing import LandingProgress, RunLoader
 from chargemart.streaming.price_alerts import PriceAlerts
-from chargemart.warehouse.staging import stage_hospitals
 
 
 def stream_charge_checks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sort arriving charge rows into a typed table and a quarantine, and count the verdicts per run."""
     job = ChargeChecks(Lake.for_output(spark, out_dir))
-    job.catch_up(Lake(spark, data_dir).stream(INPATIENT.table))
+    job.catch_up(Lake(spark, data_dir))
     return job.counts()
 
 
 def stream_charge_variation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep charge figures per run, DRG, state and tier current, counting a redelivered row once."""
-    lake, job = Lake(spark, data_dir), ChargeVariation(Lake.for_output(spark, out_dir))
-    job.catch_up(lake.stream(INPATIENT.table), stage_hospitals(lake.raw_hospitals()))
-    return job.report()
+    job = ChargeVariation(Lake.for_output(spark, out_dir))
+    job.catch_up(Lake(spark, data_dir))
+    return job.result()
 
 
 def stream_price_change_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a list of the charges that moved by a quarter or more since their previous snapshot."""
     job = PriceAlerts(Lake.for_output(spark, out_dir))
-    job.catch_up(Lake(spark, data_dir).stream(INPATIENT.table))
-    return job.alerts()
+    job.catch_up(Lake(spark, data_dir))
+    return job.result()
 
 
 def stream_latest_hospitals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -47,11 +46,9 @@ def stream_latest_hospitals(spark: SparkSession, data_dir: str, out_dir: str | N
     return job.hospitals()
 
 
-def stream_fetch_health(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_lateness: str | None = None
-) -> DataFrame:
+def stream_fetch_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count successes, retryable faults, refusals and retries per dataset in five-minute windows."""
-    job = FetchHealth(Lake.for_output(spark, out_dir), max_lateness)
+    job = FetchHealth(Lake.for_output(spark, out_dir))
     job.catch_up(Lake(spark, data_dir).stream(API_RESPONSES))
     return job.windows()
 

@@ -3,27 +3,40 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
+from chargemart.session import overriding
 from chargemart.sources.lake import Lake
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# A query copies the session's settings when it starts, so starts take turns.
+_starting = Lock()
+
 
 def catch_up(
     rows: DataFrame, lake: Lake, job: str, handle: Callable[[DataFrame, int], object], output_mode: str = "append"
 ) -> None:
     """Pass everything that has arrived since the last call to ``handle``, batch by batch, then return.
 
-    Progress is kept in ``lake`` under the name of the job. A batch that was cut short is handed over again with
-    the same id and rows, so ``handle`` must replace rather than add to what it wrote for that id.
+    Progress is kept in ``lake`` under the name of the job, and any state in RocksDB unless the session names another
+    store. A batch that was cut short is handed over again with the same id and rows, so ``handle`` must replace rather
+    than add to what it wrote for that id.
     """
-    query = (
+    writer = (
         rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", lake.folder(f"checkpoints/{job}"))
         .foreachBatch(handle)
         .trigger(availableNow=True)
-        .start()
     )
+    spark = rows.sparkSession
+    with _starting, overriding(spark, {name: spark.conf.get(name, value) for name, value in _ROCKSDB.items()}):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql.streaming import DataStreamWriter
 
 from chargemart.catalog import QUERIES
-from chargemart.datasets import API_RESPONSES, HOSPITAL_INFO, INPATIENT, LANDED_FILES, RUN_MANIFESTS
+from chargemart.datasets import API_RESPONSES, INPATIENT, LANDED_FILES, RUN_MANIFESTS
 from chargemart.ingest.landing import ingest
 from chargemart.sources.lake import Lake
 from chargemart.streaming.charge_checks import ChargeChecks
@@ -22,15 +23,7 @@ from tests.support.comparing import assert_same_rows, defined_rows
 from tests.support.odd_tables import odd_rows
 from tests.support.rows import FEBRUARY, JANUARY, MARCH, NOON, add_file, charge, complete_scan, frame, response
 
-STREAMED_TABLES = {
-    "stream_charge_checks": INPATIENT.table,
-    "stream_charge_variation": INPATIENT.table,
-    "stream_price_change_alerts": INPATIENT.table,
-    "stream_latest_hospitals": HOSPITAL_INFO.table,
-    "stream_fetch_health": API_RESPONSES,
-    "stream_landing_progress": LANDED_FILES,
-    "stream_load_completed_runs": RUN_MANIFESTS,
-}
+STREAMS = [name for name in QUERIES if name.startswith("stream_")]
 
 
 def crash_before_commit(patch: pytest.MonkeyPatch) -> None:
@@ -49,21 +42,18 @@ def crash_before_commit(patch: pytest.MonkeyPatch) -> None:
 
 @pytest.fixture(scope="module")
 def streamed(spark, tmp_path_factory):
-    """Each stream's output lake and result after three deliveries, with a crash in the second."""
+    """Each stream's output lake and result after three deliveries to every table, with a crash in the second."""
     root, tables = tmp_path_factory.mktemp("streams"), odd_rows()
-    for name, arriving in STREAMED_TABLES.items():
-        for table in tables.keys() - {arriving}:
-            add_file(f"{root}/{name}", table, tables[table])
-    outputs = {name: Lake(spark, f"{root}/{name}/out") for name in STREAMED_TABLES}
+    outputs = {name: Lake(spark, f"{root}/{name}/out") for name in STREAMS}
 
     def deliver(name: str, part: int):
-        table = STREAMED_TABLES[name]
-        add_file(f"{root}/{name}", table, tables[table][part::3])
+        for table, rows in tables.items():
+            add_file(f"{root}/{name}", table, rows[part::3])
         return QUERIES[name](spark, f"{root}/{name}", outputs[name].root)
 
     def deliver_to_all(part: int):
         with ThreadPoolExecutor() as pool:
-            return {name: pool.submit(deliver, name, part) for name in STREAMED_TABLES}
+            return {name: pool.submit(deliver, name, part) for name in STREAMS}
 
     assert not any(run.exception() for run in deliver_to_all(0).values())
     with pytest.MonkeyPatch.context() as patch:
@@ -72,7 +62,7 @@ def streamed(spark, tmp_path_factory):
     return {name: (outputs[name], run.result()) for name, run in deliver_to_all(2).items()}
 
 
-@pytest.mark.parametrize("name", STREAMED_TABLES)
+@pytest.mark.parametrize("name", STREAMS)
 def test_final_result(streamed, odd_dir, name):
     _, result = streamed[name]
     assert_same_rows(result, defined_rows(name, odd_dir))
@@ -81,7 +71,7 @@ def test_final_result(streamed, odd_dir, name):
 def test_every_charge_row_is_stored_exactly_once(streamed):
     lake, counts = streamed["stream_charge_checks"]
     job = ChargeChecks(lake)
-    stored = dict(job.quarantine.read().groupBy("verdict").count().collect()) | {"passed": job.passed.read().count()}
+    stored = dict(job.quarantined().groupBy("verdict").count().collect()) | {"passed": job.passed().count()}
     assert stored == dict(counts.groupBy("verdict").sum("row_count").collect())
     assert sum(stored.values()) == len(odd_rows()[INPATIENT.table])
 
@@ -96,18 +86,20 @@ def test_a_late_run_withdraws_an_alert(lake):
     for prices in ({JANUARY: "100", MARCH: "125"}, {FEBRUARY: "110"}):
         add_file(lake.root, INPATIENT.table, [charge("010001", "003", amount, run) for run, amount in prices.items()])
     job = PriceAlerts(lake)
-    job.catch_up(lake.stream(INPATIENT.table, files_per_batch=1))
+    job.catch_up(lake, files_per_batch=1)
     feed = job.feed.read().select("batch_id", "change_pct", "withdrawn")
     assert sorted(feed.collect()) == [(0, 25, False), (1, 25, True)]
-    assert job.alerts().isEmpty()
+    assert job.result().isEmpty()
 
 
-def test_a_limit_on_lateness_ignores_older_responses(lake):
-    for days in (90, 91, 0):
-        add_file(lake.root, API_RESPONSES, [response(1, 0, "[]", received_at=NOON + timedelta(days))])
-    job = FetchHealth(lake, max_lateness="60 days")
+def test_a_response_counts_once_however_late_with_its_id_kept_in_rocksdb(lake):
+    responses = [response(1, 0, "[]", received_at=NOON + timedelta(days)) for days in (900, 901, 0)]
+    for arriving in (*responses, responses[0]):
+        add_file(lake.root, API_RESPONSES, [arriving])
+    job = FetchHealth(lake)
     job.catch_up(lake.stream(API_RESPONSES, files_per_batch=1))
-    assert [window.responses for window in job.windows().collect()] == [1, 1]
+    assert [window.responses for window in job.windows().collect()] == [1, 1, 1]
+    assert any(Path(lake.root).glob("checkpoints/*/state/**/*.changelog"))
 
 
 def test_a_shorter_rerun_of_the_ingest_is_followed_into_the_raw_table(spark, lake):
