@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -13,14 +14,17 @@ from chargemart.analytics import headlines
 from chargemart.datasets import API_RESPONSES, DATASETS, LANDED_FILES
 from chargemart.errors import ChargemartError
 from chargemart.ingest.archive import archive_run, read_run_folders
-from chargemart.ingest.fetch import fetch_into, plan_scans
+from chargemart.ingest.export import RAW_SCHEMA, export_run
+from chargemart.ingest.fetch import fetch_into, give_up_scans, plan_retries, plan_scans
 from chargemart.ingest.landing import ingest
 from chargemart.ingest.load import load_run
 from chargemart.ingest.scans import require_complete
 from chargemart.operators.runs import select_run
 from chargemart.plans.build import build_warehouse, open_warehouse
+from chargemart.plans.handover import MARTS_SCHEMA, archive_and_load, export_marts, read_marts
 from chargemart.plans.refresh import refresh
 from chargemart.session import build_session
+from chargemart.sources.database import open_database
 from chargemart.sources.lake import Lake
 from chargemart.sources.web import PageClient
 from chargemart.warehouse.marts import MARTS
@@ -29,6 +33,9 @@ log = logging.getLogger(__name__)
 
 # Standard quoting, and no trimming: a trailing space can be what tells two keys apart.
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# The folder of the lake that serves as the database of a local session that names no other.
+_EMBEDDED_DATABASE = "database"
+_FOLDERS_HELP = "read plain files under ROOT/DATASET/RUN_DATE"
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
@@ -41,7 +48,10 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
 def _fetch(lake: Lake, args: Namespace) -> bool:
     """Pull today's run of a dataset from its web service, and land its pages and manifests."""
     dataset = DATASETS[args.dataset]
-    planned = plan_scans(lake.spark, dataset, args.url or [dataset.url(args.id)])
+    if args.failed:
+        planned = plan_retries(lake, dataset, args.run_date)
+    else:
+        planned = plan_scans(lake.spark, dataset, args.url or [dataset.url(args.id)], args.run_date)
     client = PageClient(connections=args.connections)
     responses = fetch_into(lake, planned, args.max_pages, args.expect_rows, client.send)
     scans = ingest(responses, lake, max_pages=args.max_pages)
@@ -50,19 +60,29 @@ def _fetch(lake: Lake, args: Namespace) -> bool:
     return True
 
 
+def _give_up(lake: Lake, args: Namespace) -> bool:
+    """Take the failed scans out of a run, so that it can be loaded without their sources."""
+    scans = plan_retries(lake, DATASETS[args.dataset], args.run_date)
+    scans.show(truncate=False)
+    give_up_scans(lake, scans)
+    return True
+
+
+def _landed_files(lake: Lake, args: Namespace) -> DataFrame:
+    if args.folders:
+        return read_run_folders(lake.spark, args.folders, args.dataset, args.run_date)
+    return lake.read_or_empty(LANDED_FILES)
+
+
 def _archive(lake: Lake, args: Namespace) -> bool:
     """Back up a landed run as plain files."""
-    archive_run(lake.read_or_empty(LANDED_FILES), args.destination, args.dataset, args.run_date)
+    archive_run(_landed_files(lake, args), args.destination, args.dataset, args.run_date)
     return True
 
 
 def _load(lake: Lake, args: Namespace) -> bool:
     """Check a landed run against its manifests, and load it into its raw table."""
-    if args.folders:
-        files = read_run_folders(lake.spark, args.folders, args.dataset, args.run_date)
-    else:
-        files = lake.read_or_empty(LANDED_FILES)
-    return load_run(files, lake, args.dataset, args.run_date, args.ignore_new_fields).accepted
+    return load_run(_landed_files(lake, args), lake, args.dataset, args.run_date, args.all_fields).accepted
 
 
 def _build(lake: Lake, args: Namespace) -> bool:
@@ -74,12 +94,32 @@ def _build(lake: Lake, args: Namespace) -> bool:
 def _refresh(lake: Lake, args: Namespace) -> bool:
     """Land, back up and load the newest fetched runs, then rebuild and test the marts."""
     responses = lake.read_or_empty(API_RESPONSES)
-    return refresh(responses, lake, args.destination, args.latest, args.ignore_new_fields).status.passed
+    return refresh(responses, lake, args.destination, args.latest, args.all_fields).status.passed
 
 
-def _findings(lake: Lake, args: Namespace) -> bool:
-    """Print the four headline analyses of the stored marts."""
-    hospitals, drgs, fact, report = map(lake.read, MARTS)
+def _export_run(lake: Lake, args: Namespace) -> bool:
+    """Put one stored raw run in the relational database."""
+    with open_database(lake.spark, lake.folder(_EMBEDDED_DATABASE)) as database:
+        export_run(lake, database.in_schema(args.schema), DATASETS[args.dataset], args.run_date)
+    return True
+
+
+def _export_marts(lake: Lake, args: Namespace) -> bool:
+    """Put the four stored marts in the relational database."""
+    with open_database(lake.spark, lake.folder(_EMBEDDED_DATABASE)) as database:
+        export_marts(lake, database, args.schema)
+    return True
+
+
+def _hand_over(lake: Lake, args: Namespace) -> bool:
+    """Back up a run that lies in plain folders, and load it straight into the relational database."""
+    with open_database(lake.spark, lake.folder(_EMBEDDED_DATABASE)) as database:
+        verdict = archive_and_load(database, args.folders, args.destination, args.dataset, args.run_date, args.schema)
+    return verdict.accepted
+
+
+def _print_findings(marts: Iterable[DataFrame]) -> None:
+    hospitals, drgs, fact, report = marts
     findings = {
         "Widest charge spread": headlines.widest_spread(report),
         "Cost by rating tier": headlines.cost_by_rating(fact, hospitals),
@@ -89,6 +129,15 @@ def _findings(lake: Lake, args: Namespace) -> bool:
     for title, rows in findings.items():
         print(title)
         rows.show(truncate=False)
+
+
+def _findings(lake: Lake, args: Namespace) -> bool:
+    """Print the four headline analyses of the stored marts."""
+    if args.schema:
+        with open_database(lake.spark, lake.folder(_EMBEDDED_DATABASE)) as database:
+            _print_findings(read_marts(database, args.schema).values())
+    else:
+        _print_findings(map(lake.read, MARTS))
     return True
 
 
@@ -106,13 +155,17 @@ def _query(lake: Lake, args: Namespace) -> bool:
     return True
 
 
+def _day(text: str) -> str:
+    return date.fromisoformat(text).isoformat()
+
+
 def _add_run(options: ArgumentParser) -> None:
     options.add_argument("dataset", choices=DATASETS)
     options.add_argument("--run-date", help="the run's day (default: the latest)")
 
 
-def _add_new_fields(options: ArgumentParser) -> None:
-    options.add_argument("--ignore-new-fields", action="store_true", help="load runs without their unknown fields")
+def _add_all_fields(options: ArgumentParser) -> None:
+    options.add_argument("--all-fields", action="store_true", help="keep unknown fields instead of rejecting them")
 
 
 def _add_output(options: ArgumentParser) -> None:
@@ -136,18 +189,23 @@ def _parser() -> ArgumentParser:
     address = fetch.add_mutually_exclusive_group(required=True)
     address.add_argument("--id", help="the publisher's id for the edition to pull")
     address.add_argument("--url", action="append", help="address of a source; may be given several times")
-    fetch.add_argument("--max-pages", type=int, default=0, help="pages per source for a trial (default: all)")
+    address.add_argument("--failed", action="store_true", help="fetch the failed scans of a run again")
+    fetch.add_argument("--run-date", type=_day, help="the run's day (default: today, or the latest that has failures)")
+    fetch.add_argument("--max-pages", type=int, default=0, help="pages per source for a trial, which never loads")
     fetch.add_argument("--connections", type=int, default=8, help="requests under way at a time")
     fetch.add_argument("--expect-rows", type=int, help="fail unless exactly this many records arrive")
 
+    _add_run(command("give-up", _give_up))
+
     archive = command("archive", _archive)
     _add_run(archive)
     archive.add_argument("destination", help="folder or bucket of the backup")
+    archive.add_argument("--folders", metavar="ROOT", help=_FOLDERS_HELP)
 
     load = command("load", _load)
     _add_run(load)
-    _add_new_fields(load)
-    load.add_argument("--folders", metavar="ROOT", help="read plain files under ROOT/DATASET/RUN_DATE")
+    _add_all_fields(load)
+    load.add_argument("--folders", metavar="ROOT", help=_FOLDERS_HELP)
 
     build = command("build", _build)
     build.add_argument("--latest", action="store_true", help="build from the newest charge run alone")
@@ -155,11 +213,23 @@ def _parser() -> ArgumentParser:
     build.add_argument("--strict", action="store_true", help="fail on unreadable numbers; don't quarantine them")
 
     monthly = command("refresh", _refresh)
-    _add_new_fields(monthly)
+    _add_all_fields(monthly)
     monthly.add_argument("destination", help="folder or bucket of the backup")
     monthly.add_argument("--latest", action="store_true", help="build from the newest charge run alone")
 
-    command("findings", _findings)
+    export = command("export-run", _export_run)
+    _add_run(export)
+    export.add_argument("--schema", default=RAW_SCHEMA)
+
+    command("export-marts", _export_marts).add_argument("--schema", default=MARTS_SCHEMA)
+
+    hand_over = command("hand-over", _hand_over)
+    _add_run(hand_over)
+    hand_over.add_argument("folders", metavar="ROOT", help=_FOLDERS_HELP)
+    hand_over.add_argument("destination", help="folder or bucket of the backup")
+    hand_over.add_argument("--schema", default=RAW_SCHEMA)
+
+    command("findings", _findings).add_argument("--schema", help="read the marts from this schema of the database")
 
     sql = command("sql", _sql)
     sql.add_argument("statement")

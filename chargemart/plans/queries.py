@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from chargemart.datasets import API_RESPONSES
 from chargemart.ingest.load import copy_raw_tables
 from chargemart.operators.runs import run_dates, select_run
-from chargemart.plans import build, publish, refresh, upsert
+from chargemart.plans import build, handover, publish, refresh, upsert
 from chargemart.quality.status import CHECK_RESULTS
+from chargemart.session import checkpoint
+from chargemart.sources.database import open_database
 from chargemart.sources.lake import Lake
 from chargemart.warehouse.clean import clean_charges
 from chargemart.warehouse.marts import REPORT
@@ -49,6 +51,16 @@ def publish_checked_marts(spark: SparkSession, data_dir: str, out_dir: str | Non
     return publish.published_marts(out).read(REPORT)
 
 
+def publish_marts_to_database(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, schema: str = handover.MARTS_SCHEMA
+) -> DataFrame:
+    """Build and test the marts, put them in a relational database, and sum up each column as it reads back."""
+    lake, out = Lake(spark, data_dir), Lake.for_output(spark, out_dir)
+    with open_database(spark, out.folder("database")) as database:
+        build.build_warehouse(lake.raw_charges(), lake.raw_hospitals(), out)
+        return checkpoint(handover.mart_contents(handover.export_marts(out, database, schema)))
+
+
 def upsert_fact_by_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge all clean runs into a fact of one row per hospital and DRG, and return it.
 

@@ -1,11 +1,12 @@
-"""Raw tables in a relational database, over JDBC."""
+"""Raw tables and marts in a relational database, over JDBC."""
 
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, closing, contextmanager, nullcontext, suppress
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from pathlib import Path
 from urllib.parse import unquote, urlsplit
 
@@ -26,6 +27,8 @@ JDBC_SETTINGS = "spark.chargemart.jdbc"
 BATCH_ROWS = 10_000
 DEFAULT_CONNECTIONS = 8
 _WRITE_ATTEMPTS = 3
+_LABEL_TYPE = "VARCHAR(10)"
+_IS_RUN = '"_run_date" = ?'
 
 # Derby's defaults suit small transactions: they would wait for the disk after every 32 KB of a bulk load.
 _DERBY_SETTINGS = {
@@ -37,19 +40,23 @@ _DERBY_SETTINGS = {
 
 @dataclass(frozen=True)
 class Database:
-    """A database that holds all-text copies of raw tables, written and read over ``connections`` at a time.
+    """One ``schema`` of a database, by default the login's own, written and read over ``connections`` at a time.
 
-    Besides the raw columns each table has ``_slice``, a short label that cuts it into even parts for reading.
+    Besides its own columns each table has ``_slice``, a short indexed label that cuts it into even parts for reading.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = DEFAULT_CONNECTIONS
+    schema: str | None = None
 
     @property
-    def _text_type(self) -> str:
-        return "CLOB" if self.url.startswith("jdbc:derby:") else "TEXT"
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
+    def _qualified(self, table: str) -> str:
+        return f"{self.schema}.{table}" if self.schema else table
 
     def connect(self) -> AbstractContextManager[JavaObject]:
         """A JDBC connection for the statements that Spark's reader and writer cannot send."""
@@ -58,62 +65,133 @@ class Database:
             properties.setProperty(name, value)
         return closing(self.spark._jvm.java.sql.DriverManager.getConnection(self.url, properties))
 
+    def _execute(self, *statements: str) -> None:
+        """Run ``statements`` as one transaction."""
+        with self.connect() as connection, closing(connection.createStatement()) as sender:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    sender.execute(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def has_table(self, table: str) -> bool:
+        """Whether the table can be read."""
+        try:
+            self._execute(f"SELECT 1 FROM {self._qualified(table)} WHERE 1 = 0")
+        except Py4JJavaError:
+            return False
+        return True
+
+    def in_schema(self, schema: str) -> Database:
+        """The same database with its tables in ``schema``, which is created if it is absent."""
+        if not re.fullmatch("[A-Za-z][A-Za-z0-9_]*", schema):
+            raise ValueError(f"{schema!r} is not a plain schema name")
+        with self.connect() as connection, closing(connection.getMetaData().getSchemas()) as listed:
+            existing = {listed.getString(1).lower() for _ in iter(listed.next, False)}
+        if schema.lower() not in existing:
+            self._execute(f"CREATE SCHEMA {schema}")
+        return replace(self, schema=schema)
+
+    def _index(self, table: str, column: str) -> str:
+        return f'CREATE INDEX {table}_by{column} ON {self._qualified(table)} ("{column}")'
+
+    def _insert(self, table: str, rows: DataFrame, mode: str) -> None:
+        """Write in batches, an even share and one transaction per connection."""
+        sliced = rows.repartition(self.connections).withColumn("_slice", F.spark_partition_id().cast("string"))
+        writer = sliced.write.options(batchsize=BATCH_ROWS, createTableColumnTypes=f"_slice {_LABEL_TYPE}")
+        writer.jdbc(self.url, self._qualified(table), mode, dict(self.properties))
+
+    @contextmanager
+    def _prepared(self, statement: str, *values: str) -> Iterator[JavaObject]:
+        with self.connect() as connection, closing(connection.prepareStatement(statement)) as prepared:
+            for place, value in enumerate(values, start=1):
+                prepared.setString(place, value)
+            yield prepared
+
+    def _count(self, table: str, condition: str = "1 = 1", *values: str) -> int:
+        with self._prepared(f"SELECT COUNT(*) FROM {self._qualified(table)} WHERE {condition}", *values) as count:
+            counted = count.executeQuery()
+            counted.next()
+            return counted.getLong(1)
+
+    def read_table(self, table: str) -> DataFrame:
+        """The stored rows, one slice per task. The first task also takes any slices that this setup doesn't know."""
+        others = [f"'{number}'" for number in range(1, self.connections)]
+        rest = f'"_slice" IS NULL OR "_slice" NOT IN ({", ".join(others)})' if others else "1 = 1"
+        predicates = [rest, *(f'"_slice" = {label}' for label in others)]
+        # Derby cannot compare long text.
+        properties = {**self.properties, "pushDownPredicate": str(not self._is_derby), "fetchsize": str(BATCH_ROWS)}
+        stored = self.spark.read.jdbc(self.url, self._qualified(table), predicates=predicates, properties=properties)
+        return stored.drop("_slice")
+
+    def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
+        """Put typed ``tables`` in place of their earlier versions, all together or not at all.
+
+        Each is written under a draft name and recounted, as in :meth:`replace_runs`. One transaction switches them in.
+        """
+        switch = []
+        for table, rows in tables.items():
+            draft, expected = f"{table}_draft", rows.count()
+            for _ in range(_WRITE_ATTEMPTS):
+                self._insert(draft, rows, "overwrite")
+                if (stored := self._count(draft)) == expected:
+                    break
+            else:
+                raise RowCountError(f"{expected} rows were written to {draft}, but it holds {stored}")
+            rename = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
+            switch += [f"DROP TABLE {self._qualified(table)}"] if self.has_table(table) else []
+            switch += [rename.format(self._qualified(draft), table), self._index(table, "_slice")]
+        self._execute(*switch)
+
     def create_table(self, dataset: Dataset) -> None:
-        """Create the dataset's table unless it can already be read."""
-        labels = dict.fromkeys(["_run_date", "_slice"], "VARCHAR(10)")
-        types = dict.fromkeys(dataset.raw_columns, self._text_type) | labels
+        """Create the dataset's all-text table, indexed by run and by slice, unless it can already be read."""
+        labels = dict.fromkeys(["_run_date", "_slice"], _LABEL_TYPE)
+        types = dict.fromkeys(dataset.raw_columns, "CLOB" if self._is_derby else "TEXT") | labels
         columns = ", ".join(f'"{name}" {column_type}' for name, column_type in types.items())
-        with self.connect() as connection, closing(connection.createStatement()) as statement:
-            try:
-                statement.executeQuery(f"SELECT 1 FROM {dataset.table} WHERE 1 = 0")
-            except Py4JJavaError:
-                statement.executeUpdate(f"CREATE TABLE {dataset.table} ({columns})")
+        if not self.has_table(dataset.table):
+            indexes = (self._index(dataset.table, label) for label in labels)
+            self._execute(f"CREATE TABLE {self._qualified(dataset.table)} ({columns})", *indexes)
 
     def _delete_run(self, dataset: Dataset, run_date: str) -> None:
-        delete = f'DELETE FROM {dataset.table} WHERE "_run_date" = ?'
-        with self.connect() as connection, closing(connection.prepareStatement(delete)) as statement:
-            statement.setString(1, run_date)
-            statement.executeUpdate()
+        with self._prepared(f"DELETE FROM {self._qualified(dataset.table)} WHERE {_IS_RUN}", run_date) as delete:
+            delete.executeUpdate()
 
-    def append(self, dataset: Dataset, raw: DataFrame) -> None:
-        """Insert raw rows in batches, an even share and one transaction per connection."""
-        shares = raw.select(*dataset.raw_columns).repartition(self.connections)
-        sliced = shares.withColumn("_slice", F.spark_partition_id().cast("string"))
-        sliced.write.option("batchsize", BATCH_ROWS).jdbc(self.url, dataset.table, "append", dict(self.properties))
+    def run_count(self, dataset: Dataset, run_date: str) -> int:
+        """The rows stored for one run, as counted by the database."""
+        return self._count(dataset.table, _IS_RUN, run_date)
 
-    def run_counts(self, dataset: Dataset) -> dict[str, int]:
-        """The rows stored for each run, as counted by the database."""
-        counts = f'(SELECT "_run_date", COUNT(*) AS stored_rows FROM {dataset.table} GROUP BY "_run_date") run_counts'
-        return dict(self.spark.read.jdbc(self.url, counts, properties=dict(self.properties)).collect())
+    def append(self, dataset: Dataset, raw: DataFrame) -> None:
+        """Insert raw rows."""
+        self._insert(dataset.table, raw.select(*dataset.raw_columns), "append")
 
     def read(self, dataset: Dataset) -> DataFrame:
-        """The stored rows, one slice per task. The first task also takes any slices that this setup doesn't know."""
-        others = [f"'{number}'" for number in range(1, self.connections)]
-        rest = f'"_slice" IS NULL OR "_slice" NOT IN ({", ".join(others)})' if others else "1 = 1"
-        predicates = [rest, *(f'"_slice" = {label}' for label in others)]
-        stored = self.spark.read.jdbc(self.url, dataset.table, predicates=predicates, properties=dict(self.properties))
-        return stored.drop("_slice")
+        """The stored raw rows."""
+        return self.read_table(dataset.table)
 
-    def replace_runs(self, dataset: Dataset, raw: DataFrame) -> dict[str, int]:
-        """Put the runs of ``raw`` in place of their stored rows, keep other runs, and return each run's row count.
+    def replace_runs(
+        self, dataset: Dataset, raw: DataFrame, sizes: Mapping[str, int] | None = None
+    ) -> Mapping[str, int]:
+        """Put the runs of ``raw`` in place of their stored rows, in one job, and return each run's row count.
 
-        An executor that is lost just after its commit has its rows inserted twice. The recount shows this, and
-        the runs concerned are written again; a count that stays wrong is an error.
+        ``sizes`` names the runs and the rows that each must end up with, by default those of ``raw``. Other runs are
+        not touched. An executor that is lost just after its commit has its rows inserted twice. The recount shows this,
+        and the runs concerned are written again; a count that stays wrong is an error.
         """
         self.create_table(dataset)
-        expected, stored = rows_per_run(raw), self.run_counts(dataset)
+        expected = rows_per_run(raw) if sizes is None else sizes
         pending = sorted(expected)
         for _ in range(_WRITE_ATTEMPTS):
+            log.info("writing runs %s to %s", ", ".join(pending), dataset.table)
             for run_date in pending:
-                log.info("writing run %s to %s", run_date, dataset.table)
-                if run_date in stored:
-                    self._delete_run(dataset, run_date)
-                self.append(dataset, raw.where(F.col("_run_date") == run_date))
-            stored = self.run_counts(dataset)
-            pending = [run_date for run_date in pending if stored.get(run_date, 0) != expected[run_date]]
+                self._delete_run(dataset, run_date)
+            self.append(dataset, raw.where(F.col("_run_date").isin(pending)))
+            stored = {run_date: self.run_count(dataset, run_date) for run_date in pending}
+            pending = [run_date for run_date in pending if stored[run_date] != expected[run_date]]
             if not pending:
                 return expected
-        raise RowCountError.of(dataset.table, pending[0], expected[pending[0]], stored.get(pending[0], 0))
+        raise RowCountError.of(dataset.table, pending[0], expected[pending[0]], stored[pending[0]])
 
 
 @contextmanager

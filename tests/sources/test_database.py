@@ -6,10 +6,10 @@ import pytest
 
 from chargemart.datasets import HOSPITAL_INFO
 from chargemart.errors import RowCountError
+from chargemart.session import overriding
 from chargemart.sources.database import JDBC_SETTINGS, Database, open_database
 from tests.support.comparing import assert_same_rows
 from tests.support.rows import FEBRUARY, JANUARY, MARCH, facility, raw_hospitals
-from tests.support.settings import configured
 
 
 @pytest.fixture(scope="module")
@@ -37,15 +37,35 @@ def test_a_doubled_insert_is_repaired_and_a_lasting_one_is_reported(spark, datab
 
     monkeypatch.setattr(Database, "append", unreliable)
     database.replace_runs(HOSPITAL_INFO, march)
-    assert database.run_counts(HOSPITAL_INFO)[MARCH] == 1
+    assert database.run_count(HOSPITAL_INFO, MARCH) == 1
     with pytest.raises(RowCountError, match="1 rows of run 2026-03-01 .* holds 2"):
         database.replace_runs(HOSPITAL_INFO, march)
 
 
+def test_schemas_are_created_once_and_keep_tables_apart(spark, database):
+    for schema, ccn in (("north", "1"), ("south", "2"), ("NORTH", "3")):
+        database.in_schema(schema).replace_runs(HOSPITAL_INFO, raw_hospitals(spark, facility(ccn)))
+    stored = [database.in_schema(schema).read(HOSPITAL_INFO).select("facility_id") for schema in ("north", "south")]
+    assert [rows.collect() for rows in stored] == [[("3",)], [("2",)]]
+    with pytest.raises(ValueError, match="not a plain schema name"):
+        database.in_schema("raw; DROP TABLE x")
+
+
+def test_tables_are_replaced_together_or_not_at_all(spark, database):
+    typed = spark.sql("SELECT 1 AS n, 12345678901234567890.25 AS amount, DATE'2026-01-31' AS day, '' AS note")
+    database.replace_tables({"one": typed.limit(0), "two": typed.limit(0)})
+    database.replace_tables({"one": typed, "two": typed})
+    broken = spark.range(1).selectExpr("CAST(raise_error('stopped on purpose') AS int) AS n")
+    with pytest.raises(Exception, match="stopped on purpose"):
+        database.replace_tables({"one": typed.limit(0), "two": broken})
+    for table in ("one", "two"):
+        assert_same_rows(database.read_table(table), typed)
+
+
 def test_the_session_names_a_real_database_whose_login_is_never_printed(spark):
     # The address and login are made up for the test, and nothing connects to them.
     login = {"url": "jdbc:postgresql://db.example/prices", "user": "loader", "password": "made-up"}
     settings = {f"{JDBC_SETTINGS}.{name}": value for name, value in login.items()}
-    with configured(spark, settings), open_database(spark, "unused") as database:
+    with overriding(spark, settings), open_database(spark, "unused") as database:
         assert {"url": database.url, **database.properties} == login
         assert "made-up" not in repr(database)

@@ -22,15 +22,20 @@ def test_a_month_step_by_step(lake, tmp_path, monkeypatch, capsys):
         ["fetch", "hospital_info", "--id", "hospitals"],
         ["archive", "hospital_info", backup],
         ["load", "inpatient"],
-        ["load", "hospital_info", "--folders", f"{backup}/raw", "--ignore-new-fields"],
+        ["load", "hospital_info", "--folders", f"{backup}/raw", "--all-fields"],
         ["build", "--latest"],
         ["findings"],
+        ["archive", "hospital_info", f"{backup}-of-folders", "--folders", f"{backup}/raw"],
+        ["export-run", "inpatient", "--schema", "landing"],
+        ["export-marts"],
+        ["findings", "--schema", "public_marts"],
         ["query", "profile_raw_charges"],
         ["sql", "SELECT min(rating_tier) || ' ' AS tier FROM dim_hospital", "--save", str(tiers), "--format", "csv"],
     ):
         assert cli.main([command, lake.root, *options]) == 0, command
     printed = capsys.readouterr().out
-    assert "|12345 " in printed and "total_rows" in printed
+    assert printed.count("|12345 ") == 2 and "total_rows" in printed
+    assert len(list(tmp_path.glob("backup-of-folders/raw/hospital_info/*/*/*.json"))) == 2
     assert [part.read_text() for part in tiers.glob("*.csv")] == ["tier\nHigh \n"]
 
 
