@@ -6,15 +6,16 @@ from itertools import pairwise
 from random import Random
 
 from chargemart.operators.components import connected_components
+from chargemart.session import overriding
 from chargemart.sources.lake import small_table
-from tests.support.settings import KEEP_PARTITIONS, configured
+from tests.support.settings import KEEP_PARTITIONS
 
 
 def test_a_long_chain_a_star_and_a_ring_spread_over_several_tasks(spark):
     names = [f"{number:04d}" for number in Random(5).sample(range(10_000), 400)]
     chain, star, ring = names[:250], names[250:395], names[395:]
     edges = [*pairwise(chain), *((leaf, star[0]) for leaf in star), *pairwise(ring * 2), ("alone", "alone")]
-    with configured(spark, KEEP_PARTITIONS):
+    with overriding(spark, KEEP_PARTITIONS):
         found = connected_components(small_table(spark, edges, "a string, b string"), "a", "b").collect()
     groups = map(sorted, (chain, star, ring))
     assert sorted(found) == sorted((node, root) for root, *others in groups for node in others)

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from chargemart.operators.joins import BROADCAST_BYTES, join_lookup, salted_join
+from chargemart.session import overriding
 from chargemart.sources.lake import small_table
 from tests.support.comparing import assert_same_rows, physical_plan
-from tests.support.settings import AS_IF_LARGE, KEEP_PARTITIONS, configured
+from tests.support.settings import AS_IF_LARGE, KEEP_PARTITIONS
 
 
 @pytest.fixture
@@ -25,12 +26,12 @@ def lookup(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_row(spark, rows, lookup, how):
-    with configured(spark, AS_IF_LARGE):
+    with overriding(spark, AS_IF_LARGE):
         assert_same_rows(salted_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 
 
 def test_identical_rows_of_a_hot_or_null_key_reach_several_tasks(spark, rows, lookup):
-    with configured(spark, {**AS_IF_LARGE, **KEEP_PARTITIONS, "spark.sql.shuffle.partitions": "16"}):
+    with overriding(spark, {**AS_IF_LARGE, **KEEP_PARTITIONS, "spark.sql.shuffle.partitions": "16"}):
         tasks = salted_join(rows, lookup, ["key"], "left").select("key", F.spark_partition_id()).distinct().collect()
     keys = [key for key, _ in tasks]
     assert min(keys.count(0), keys.count(None)) >= 4
@@ -42,12 +43,12 @@ def test_a_row_reaches_the_same_task_in_whatever_order_it_is_read(spark, lookup)
         rows = ids.withColumn("key", F.col("id") % 2)
         return salted_join(rows, lookup, ["key"], "left_semi").withColumn("task", F.spark_partition_id())
 
-    with configured(spark, {**AS_IF_LARGE, **KEEP_PARTITIONS}):
+    with overriding(spark, {**AS_IF_LARGE, **KEEP_PARTITIONS}):
         assert_same_rows(placed(spark.range(0, 200, 1, 1)), placed(spark.range(199, -1, -1, 1)))
 
 
 def test_the_measured_size_decides_on_a_broadcast(spark, rows, lookup):
     bulky = lookup.withColumn("notes", F.array(F.repeat("name", 1000)))
-    with configured(spark, {BROADCAST_BYTES: "10000"}):
+    with overriding(spark, {BROADCAST_BYTES: "10000"}):
         assert "SortMergeJoin" not in physical_plan(join_lookup(rows, lookup, ["key"]))
         assert "SortMergeJoin" in physical_plan(join_lookup(rows, bulky, ["key"]))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from chargemart.operators.per_key import first_per_key, latest_per_key
 from chargemart.operators.ranking import amount_at, amount_positions, number_rows
+from chargemart.session import overriding
 from chargemart.sources.lake import small_table
-from tests.support.settings import KEEP_PARTITIONS, configured
+from tests.support.settings import KEEP_PARTITIONS
 
 
 def test_positions_run_on_across_bands(spark):
@@ -31,7 +32,7 @@ def test_positions_run_on_across_bands(spark):
 def test_row_numbers_have_no_gaps_although_equal_rows_lie_in_several_partitions(spark):
     random = Random(4)
     values = [(random.choice("aaab"), random.choice([None, *[7] * 8, random.randrange(20)])) for _ in range(600)]
-    with configured(spark, KEEP_PARTITIONS):
+    with overriding(spark, KEEP_PARTITIONS):
         numbered = number_rows(small_table(spark, values, "key string, value int").coalesce(1), ["key"], ["value"])
         found = numbered.select("key", "row_no", "value", F.spark_partition_id().alias("task")).collect()
     for key in "ab":

@@ -1,29 +1,9 @@
-"""Changing session settings for the length of a test."""
+"""Session settings that steer small tables down particular paths."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-
-from pyspark.sql import SparkSession
-
 from chargemart.operators.joins import BROADCAST_BYTES, HOT_KEY_ROWS
 
 # Makes small tables take the paths meant for large ones: nothing fits a broadcast, and a few rows make a key hot.
 AS_IF_LARGE = {BROADCAST_BYTES: "-1", HOT_KEY_ROWS: "10", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-
-
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
