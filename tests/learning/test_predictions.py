@@ -90,10 +90,11 @@ def test_the_rarest_of_many_attribute_values_is_learned(spark, odd_prices):
     columns = {
         "provider_ccn": F.col("id").cast("string"),
         "ownership": F.when(is_rare, "rare").otherwise((F.col("id") % 520).cast("string")),
-        CHARGE: F.when(is_rare, 1000).otherwise(100),
+        "drg_code": (F.col("id") % 7).cast("string"),
+        CHARGE: F.when(is_rare, 1000).otherwise(100) * (1 + F.col("id") % 7),
     }
     example = odd_prices.first()
     alike = {field.name: F.lit(example[field.name]).cast(field.dataType) for field in odd_prices.schema}
     found = prediction.predict_charges(spark.range(12_010).withColumns(alike | columns)).toPandas()
-    assert (found[CHARGE] == 1000).any()
+    assert (found[CHARGE] >= 1000).any()
     assert np.allclose(found["predicted_charge"], found[CHARGE], rtol=0.2)
