@@ -12,17 +12,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from chargemart.datasets import SCHEMAS
 from chargemart.definitions import standalone_sql
 
 
 def query_duckdb(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect(config={"threads": 2}) as connection:
-        for table in SCHEMAS:
-            path = Path(data_dir) / f"{table}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
 
 
