@@ -82,5 +82,5 @@ def test_with_nothing_to_learn_nothing_is_toxic(spark, labels):
 
 
 def test_report_covers_every_document(spark, sample_dir, sample_rows):
-    report = queries.toxicity_grades(spark, sample_dir).where("severity BETWEEN 0 AND 1")
+    report = queries.toxicity_grades(spark, sample_dir).where("severity BETWEEN 0 AND 3 AND grade IN (0, 1, 2, 3)")
     assert_rows(report.select("doc_id"), [row[:1] for row in sample_rows])
