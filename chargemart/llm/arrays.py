@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -11,8 +12,8 @@ import pyarrow.compute as pc
 
 Batches = Iterator[pa.RecordBatch]
 
-# Working arrays take some twenty times the text that they describe.
-_SLICE_BYTES = 4 * 1024**2
+# Working arrays take some forty times the text that they describe.
+_SLICE_BYTES = 1024**2
 
 
 def offsets_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:
@@ -28,16 +29,27 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
-def text_slices(texts: pa.Array) -> list[slice]:
-    """Cut a column between rows into slices of a few megabytes, or of one text if that is longer."""
-    filled = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // _SLICE_BYTES
+def text_slices(texts: pa.Array, size: int = _SLICE_BYTES) -> list[slice]:
+    """Cut a column between rows into slices of about ``size`` bytes, or of one text if that is longer."""
+    filled = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // size
     cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(texts)]
     return [slice(first, end) for first, end in pairwise(cuts) if end > first]
 
 
-def sliced(batches: Batches) -> Batches:
-    """The same rows in :func:`text_slices` of their ``text``."""
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
+def then_free_memory[T](items: Iterable[T]) -> Iterator[T]:
+    """The items of a task, after which freed memory goes back to the system.
+
+    A Python worker outlives its task, and what its allocators keep counts against the executor in later stages.
+    """
+    yield from items
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
+def sliced(batches: Batches, size: int = _SLICE_BYTES) -> Batches:
+    """The rows of a task in :func:`text_slices` of their ``text``."""
+    return then_free_memory(batch[rows] for batch in batches for rows in text_slices(batch["text"], size))
 
 
 def filled_to[T](items: Iterable[T], size: Callable[[T], int], limit: int) -> Iterator[list[T]]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from chargemart.llm.arrays import Batches, cut_bytes, ranges, sliced
 from chargemart.llm.documents import texts
-from chargemart.llm.tokenizer import Encoder, once_per_worker
+from chargemart.llm.tokenizer import SLICE_BYTES, Encoder, once_per_worker
 
 _ID = np.dtype("<u4")
 
@@ -68,7 +68,7 @@ def _cut(docs: DataFrame, window: int, end_id: int, tokenizer_path: str | None)
     encoder = once_per_worker(docs.sparkSession, tokenizer_path, Encoder)
 
     def cut(batches: Batches) -> Batches:
-        for batch in sliced(batches):
+        for batch in sliced(batches, SLICE_BYTES):
             ids, offsets = encoder().encode(batch["text"], end_id)
             doc_tokens = np.diff(offsets)
             pieces = -(-doc_tokens // window)

@@ -11,7 +11,7 @@ the last token of a prefix is the one token that ends there and may follow the l
 from __future__ import annotations
 
 import re
-from functools import lru_cache
+from functools import lru_cache, partial
 from operator import sub
 
 import numpy as np
@@ -19,14 +19,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers.models import Model
 
 from chargemart.llm.arrays import Batches, sliced
 from chargemart.llm.documents import texts
-from chargemart.llm.tokenizer import Encoder, PieceMemo, once_per_worker
+from chargemart.llm.tokenizer import SLICE_BYTES, Encoder, PieceMemo, once_per_worker
 
 _REMEMBERED_PAIRS = 200_000
 
 
+def _encodes_as_itself(model: Model, before: int | None, token: int) -> bool:
+    ids = [token] if before is None else [before, token]
+    return [found.id for found in model.tokenize("".join(map(model.id_to_token, ids)))] == ids
+
+
 class PrefixCounter:
     """The dynamic program for one byte-level BPE tokenizer. Each distinct piece of text is solved once."""
 
@@ -35,15 +41,10 @@ class PrefixCounter:
         if not self._encoder.is_byte_level:
             raise ValueError("prefix counts need a byte-level BPE tokenizer that does not normalise text")
         self._split = self._encoder.library.pre_tokenizer.pre_tokenize_str
-        self._model = self._encoder.library.model
         self._vocabulary = self._encoder.library.get_vocab(with_added_tokens=False)
         self._specials = re.compile(self._encoder.special_pattern)
-        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._encodes_as_itself)
-        self._steps = PieceMemo(lambda pieces: [self._piece_steps(piece) for piece in pieces], np.int16)
-
-    def _encodes_as_itself(self, before: int | None, token: int) -> bool:
-        ids = [token] if before is None else [before, token]
-        return [found.id for found in self._model.tokenize("".join(map(self._model.id_to_token, ids)))] == ids
+        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(partial(_encodes_as_itself, self._encoder.library.model))
+        self._steps = PieceMemo(np.int16)
 
     def _word_counts(self, word: str) -> list[int]:
         """The count after 0, 1, 2... bytes of a word that is spelled in the tokenizer's alphabet of bytes."""
@@ -87,7 +88,8 @@ class PrefixCounter:
 
     def tables(self, column: pa.Array) -> pa.Array:
         """For each text, the token counts of its first 0, 1, 2... characters."""
-        steps, offsets = self._steps(*self._encoder.pieces(column))
+        pieces, text_offsets = self._encoder.pieces(column)
+        steps, offsets = self._steps.look_up(pieces, text_offsets, lambda new: list(map(self._piece_steps, new)))
         counts = np.cumsum(np.insert(steps, offsets[:-1], 0), dtype=np.int32)
         offsets = offsets + np.arange(len(offsets))
         counts -= np.repeat(counts[offsets[:-1]], np.diff(offsets))
@@ -104,7 +106,7 @@ def count_prefix_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> D
     counter = once_per_worker(docs.sparkSession, tokenizer_path, PrefixCounter)
 
     def count(batches: Batches) -> Batches:
-        for batch in sliced(batches):
+        for batch in sliced(batches, SLICE_BYTES):
             tables = counter().tables(batch["text"])
             sizes = pc.binary_length(batch["text"]).cast(pa.int64())
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": sizes, "prefix_tokens": tables})

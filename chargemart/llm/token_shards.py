@@ -29,7 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from chargemart.llm.arrays import Batches, cut_bytes, filled_to, offsets_of, sliced
 from chargemart.llm.documents import texts
 from chargemart.llm.grammar import Grammar
-from chargemart.llm.tokenizer import Encoder, once_per_worker
+from chargemart.llm.tokenizer import SLICE_BYTES, Encoder, once_per_worker
 from chargemart.session import checkpoint, spread
 from chargemart.sources.files import Folder
 from chargemart.sources.lake import Lake
@@ -116,7 +116,7 @@ def write_token_shards(
     encoder, folder = once_per_worker(spark, tokenizer_path, Encoder), Folder.at(spark, out_dir)
 
     def encoded(batches: Batches) -> Iterator[tuple[int | None, np.ndarray]]:
-        for batch in sliced(batches):
+        for batch in sliced(batches, SLICE_BYTES):
             ids, offsets = encoder().encode(batch["text"], end_id)
             yield from zip(batch["doc_id"].to_pylist(), np.split(ids, offsets[1:-1]), strict=True)
 

@@ -22,11 +22,15 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from chargemart.llm.arrays import cut_bytes, offsets_of, text_bytes
 
 DEFAULT_FILE = "byte_bpe_50k.json"
+# The whole memo is searched once per call, so a call should bring this much text.
+SLICE_BYTES = 3 * 1024**2
 
 # Enough for over a million pieces. One that is forgotten is simply worked out again.
 _MEMO_BYTES = 64 * 1024**2
 _PIECES_PER_CALL = 2_000
 
+Compute = Callable[[list[str]], list[list[int]]]
+
 
 def once_per_worker[T](spark: SparkSession, path: str | None, build: Callable[[str], T]) -> Callable[[], T]:
     """Send a tokenizer file, by default ``$TOKENIZER_DIR/byte_bpe_50k.json``, to the executors.
@@ -64,10 +68,10 @@ def _certain_splits(data: np.ndarray) -> np.ndarray:
 
 
 class PieceMemo:
-    """Remembers the list of numbers that ``compute`` gives for each piece."""
+    """Remembers a list of numbers of one ``kind`` for each piece."""
 
-    def __init__(self, compute: Callable[[list[str]], list[list[int]]], kind: type[np.integer]):
-        self._compute, self._kind = compute, kind
+    def __init__(self, kind: type[np.integer]):
+        self._kind = kind
         self._pieces = pa.array([], pa.large_binary())
         self._lists = self._as_arrow([])
 
@@ -75,24 +79,24 @@ class PieceMemo:
         values = np.fromiter(chain.from_iterable(lists), self._kind)
         return pa.LargeListArray.from_arrays(offsets_of(np.fromiter(map(len, lists), np.int64)), values)
 
-    def _lists_of(self, distinct: pa.Array) -> pa.Array:
+    def _lists_of(self, distinct: pa.Array, compute: Compute) -> pa.Array:
         known = pc.index_in(self._pieces, distinct)
         places = np.full(len(distinct), -1)
         places[known.drop_null().to_numpy()] = pc.indices_nonzero(known.is_valid()).to_numpy()
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._pieces) + np.arange(len(new))
         calls = batched(new.cast(pa.large_string()).to_pylist(), _PIECES_PER_CALL)
-        lists = pa.concat_arrays([self._lists, *(self._as_arrow(self._compute(list(call))) for call in calls)])
+        lists = pa.concat_arrays([self._lists, *(self._as_arrow(compute(list(call))) for call in calls)])
         pieces = pa.concat_arrays([self._pieces, new])
         # The commonest pieces turn up first, so it is the later half that is forgotten.
         kept = len(pieces) if pieces.nbytes + lists.nbytes <= _MEMO_BYTES else len(self._pieces) // 2
         self._pieces, self._lists = pieces[:kept], lists[:kept]
         return lists.take(places)
 
-    def __call__(self, pieces: pa.Array, text_offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of all ``pieces`` end to end, and the offsets of the texts among those numbers."""
+    def look_up(self, pieces: pa.Array, text_offsets: np.ndarray, compute: Compute) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all ``pieces`` end to end, from ``compute`` if new, and the texts' offsets among them."""
         coded = pieces.dictionary_encode()
-        lists = self._lists_of(coded.dictionary).take(coded.indices)
+        lists = self._lists_of(coded.dictionary, compute).take(coded.indices)
         return lists.values.to_numpy(), lists.offsets.to_numpy()[text_offsets]
 
 
@@ -116,7 +120,7 @@ class Encoder:
             and not (splitter.add_prefix_space or self.library.normalizer)
             and not any(token.lstrip or token.rstrip or token.single_word for token in added)
         )
-        self._ids = PieceMemo(self._library_ids, np.uint32)
+        self._ids = PieceMemo(np.uint32)
 
     def _library_ids(self, pieces: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self.library.encode_batch_fast(pieces, add_special_tokens=False)]
@@ -133,5 +137,5 @@ class Encoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` end to end, each text's followed by ``end_id``, and the texts' offsets in them."""
-        ids, offsets = self._ids(*self.pieces(texts))
+        ids, offsets = self._ids.look_up(*self.pieces(texts), self._library_ids)
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))

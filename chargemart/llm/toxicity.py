@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargemart.llm.arrays import Batches, Words, offsets_of, ranges, sliced, text_slices
+from chargemart.llm.arrays import Batches, Words, offsets_of, ranges, sliced, text_slices, then_free_memory
 from chargemart.llm.documents import texts, whole_text
 from chargemart.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from chargemart.sources.scratch import scratch_tables
@@ -75,7 +75,7 @@ class ToxicityModel:
 
         @F.arrow_udf("array<double>")
         def grade_probabilities(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for column in columns:
+            for column in then_free_memory(columns):
                 slices = (_features(column[rows], self.vocabulary) for rows in text_slices(column))
                 chances = np.vstack([self.regression.probabilities(features) for features in slices])
                 yield pa.FixedSizeListArray.from_arrays(chances.ravel(), chances.shape[1]).cast(pa.list_(pa.float64()))
