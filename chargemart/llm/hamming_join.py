@@ -3,8 +3,9 @@
 A pair of nodes is abandoned as soon as the bits in which they are sure to differ exceed the budget. Two things make
 this distribute:
 
-- Fingerprints within ``budget`` bits agree on at least one of ``budget + 1`` blocks. There is one trie per block, with
-  that block rotated to the top, where it allows no error. The subtries below are then independent.
+- Fingerprints within ``budget`` bits agree on at least r of ``budget + r`` blocks. There is one trie for each choice of
+  r blocks, with those at the top, where they allow no error. The subtries below are then independent. With a budget
+  of 4, five tries serve 400 million fingerprints, and fifteen serve a hundred billion.
 - A node pair with too many fingerprints for a task is walked further down by Spark, a few levels per shuffle, until it
   fits. The tasks walk the remaining levels with arrays.
 """
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +27,12 @@ from chargemart.operators.joins import join_lookup
 from chargemart.session import checkpoint
 
 _BITS = 64
+_MOST_TOP_BLOCKS = 2
 _LEVELS_PER_SHUFFLE = 3
 _PAIRS_AT_ONCE = 2**18
 
-# Two nodes of the trie whose keys are rotated by ``turn`` bits, each named by its first ``depth`` bits.
-_NODE_PAIR = ["turn", "depth", "left", "right"]
+# Two nodes of one trie, each named by the first ``depth`` bits of its keys.
+_NODE_PAIR = ["trie", "depth", "left", "right"]
 
 
 class _Tries:
@@ -93,10 +96,27 @@ def _prefix(depth: int) -> Column:
     return F.shiftleft(F.shiftright("key", _BITS - depth), _BITS - depth)
 
 
-def _top_pairs(fingerprints: DataFrame, budget: int, depth: int) -> DataFrame:
-    turned = fingerprints.select("node", F.explode(F.lit([depth * block for block in range(budget + 1)])).alias("turn"))
-    keyed = turned.withColumn("key", F.expr(f"shiftleft(node, turn) | shiftrightunsigned(node, {_BITS} - turn)"))
-    return keyed.withColumns({"depth": F.lit(depth), "left": _prefix(depth), "right": _prefix(depth)})
+def _with_blocks_on_top(chosen: tuple[int, ...], blocks: int) -> Column:
+    """The fingerprint with its blocks reordered. The few bits that fill no block stay at the bottom."""
+    width, spare = divmod(_BITS, blocks)
+    key = F.col("node").bitwiseAND(2**spare - 1)
+    for place, block in enumerate(sorted(range(blocks), key=lambda block: block not in chosen)):
+        bits = F.shiftrightunsigned(F.shiftleft("node", block * width), _BITS - width)
+        key = key.bitwiseOR(F.shiftleft(bits, _BITS - (place + 1) * width))
+    return key
+
+
+def _top_pairs(fingerprints: DataFrame, budget: int, task_keys: int) -> tuple[DataFrame, int]:
+    """Each key in each trie, in the node below the blocks without error paired with itself, and that node's depth."""
+    count = fingerprints.count()
+    for on_top in range(1, min(_MOST_TOP_BLOCKS, _BITS - budget) + 1):
+        blocks = budget + on_top
+        depth = _BITS // blocks * on_top
+        if count / 2**depth <= task_keys / 2:
+            break
+    keys = F.array(*(_with_blocks_on_top(chosen, blocks) for chosen in combinations(range(blocks), on_top)))
+    keyed = fingerprints.select("node", F.posexplode(keys).alias("trie", "key"))
+    return keyed.withColumns({"depth": F.lit(depth), "left": _prefix(depth), "right": _prefix(depth)}), depth
 
 
 def _child_pairs(rows: DataFrame, budget: int, depth: int, deeper: int) -> DataFrame:
@@ -117,8 +137,7 @@ def hamming_links(fingerprints: DataFrame, budget: int, task_keys: int = 200_000
     """
     if not 0 <= budget < _BITS or task_keys < 2:
         raise ValueError(f"the budget must be from 0 to {_BITS - 1} bits, and a task must hold two keys or more")
-    depth = _BITS // (budget + 1)
-    rows, ready = _top_pairs(fingerprints, budget, depth), []
+    (rows, depth), ready = _top_pairs(fingerprints, budget, task_keys), []
     while True:
         has_both = (F.col("left") == F.col("right")) | (F.min(_prefix(depth)) != F.max(_prefix(depth)))
         sizes = rows.groupBy(*_NODE_PAIR).agg(F.count("*").alias("keys"), has_both.alias("has_both"))

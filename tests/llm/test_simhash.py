@@ -32,7 +32,7 @@ def test_report_matches_brute_force(spark, tmp_path, rows):
     assert_rows(report, simhash_groups(rows))
 
 
-@pytest.mark.parametrize(("budget", "task_keys"), [(0, 1000), (1, 1000), (4, 1000), (9, 1000), (4, 12)])
+@pytest.mark.parametrize(("budget", "task_keys"), [(0, 1000), (1, 1000), (4, 1000), (9, 1000), (4, 12), (9, 14)])
 def test_trie_join_connects_what_all_pairs_connect(spark, budget, task_keys):
     values = clustered_fingerprints(budget)
     links = as_tuples(hamming_links(small_table(spark, zip(values), "node bigint"), budget, task_keys))
