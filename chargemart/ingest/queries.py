@@ -13,7 +13,7 @@ from chargemart.datasets import API_RESPONSES, DATASETS, HOSPITAL_INFO, INPATIEN
 from chargemart.errors import NoRunError
 from chargemart.ingest import archive, audit, export, landing, load, preview, scans
 from chargemart.operators.per_key import count_per_key
-from chargemart.operators.runs import latest_runs, only_dataset, only_runs, runs_in
+from chargemart.operators.runs import latest_runs, only_dataset, only_runs, runs_in, select_run
 from chargemart.quality.loads import run_sizes, stored_lineage
 from chargemart.quality.profiles import field_contents
 from chargemart.session import checkpoint, run_together
@@ -157,10 +157,12 @@ def load_all_fields(
 ) -> DataFrame:
     """Load the sound landed folders with every field that they hold, and profile each column of each stored run.
 
-    All runs are loaded, or with ``dataset`` just one of its runs, by default the latest.
+    All runs are loaded, or those of ``run_date``. With ``dataset`` it is just one of its runs, by default the latest.
     """
     files, out = Lake(spark, data_dir).read(LANDED_FILES), Lake.for_output(spark, out_dir)
-    load.load_sound_folders(files, out, [load.landed_run(files, dataset, run_date)] if dataset else runs_in(files))
+    if run_date:
+        files = select_run(files, run_date, "run_date")
+    load.load_sound_folders(files, out, [load.landed_run(files, dataset)] if dataset else runs_in(files))
     of_charges, of_hospitals = (field_contents(load.read_all_fields(out, each), each) for each in DATASETS.values())
     return of_charges.union(of_hospitals)
 

@@ -14,6 +14,7 @@ from chargemart.sources import paths
 from chargemart.sources.lake import Lake, parquet_writer, small_table
 
 _MERGED_AT_ONCE = 8
+_MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,7 @@ class BatchTable:
 
     def _folder(self, span: range) -> str:
         merged = len(span) > 1
-        return self._root(merged) + (f"/batches={span.start}_{span.stop}" if merged else f"/batch_id={span.start}")
+        return self._root(merged) + (f"/batch_ids={span.start}_{span.stop}" if merged else f"/batch_id={span.start}")
 
     def _spans(self) -> list[range]:
         """The fewest completely written parts that hold all batches, in order."""
@@ -54,11 +55,17 @@ class BatchTable:
         """How many batches have been written to the end."""
         return max((span.stop for span in self._spans()), default=0)
 
+    def _write_part(self, rows: DataFrame, span: range) -> None:
+        parquet_writer(rows, self.partition_by).options(**_MARK_FINISHED).parquet(self._folder(span), mode="overwrite")
+
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store one batch and return it as read back."""
-        folder = self._folder(range(batch_id, batch_id + 1))
-        parquet_writer(rows, self.partition_by).parquet(folder, mode="overwrite")
-        return self.lake.spark.read.schema(self.schema).parquet(folder)
+        self._write_part(rows, range(batch_id, batch_id + 1))
+        return self.batch(batch_id)
+
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch that has not been merged."""
+        return self.lake.spark.read.schema(self.schema).parquet(self._folder(range(batch_id, batch_id + 1)))
 
     def read(self, since: int = 0, before: int = 2**62) -> DataFrame:
         """The rows of all batches, or of those from ``since`` up to ``before``, with their ``batch_id``."""
@@ -67,8 +74,8 @@ class BatchTable:
         parts = [small_table(spark, [], schema)]
         for merged in (False, True):
             if folders := [self._folder(span) for span in spans if (len(span) > 1) == merged]:
-                rows = spark.read.schema(schema).option("basePath", self._root(merged)).parquet(*folders)
-                parts.append(rows.select(*parts[0].columns))
+                reader = spark.read.schema(f"{schema}, batch_ids string").option("basePath", self._root(merged))
+                parts.append(reader.parquet(*folders).select(*parts[0].columns))
         return reduce(DataFrame.union, parts).where(F.col("batch_id").between(since, before - 1))
 
     def newest(self, rows: DataFrame) -> DataFrame:
@@ -92,5 +99,5 @@ class BatchTable:
             if (span := range(start, start + size)) not in spans:
                 rows = self.read(span.start, span.stop)
                 merged = (self.newest(rows) if self.keys else rows).hint("rebalance", *self.partition_by)
-                parquet_writer(merged, self.partition_by).parquet(self._folder(span), mode="overwrite")
+                self._write_part(merged, span)
             start = span.stop

@@ -1,8 +1,9 @@
 """Jobs that keep tables up to date as responses, files, manifests and raw rows arrive.
 
 Data may be weeks late and must still count, so nothing here drops rows by a watermark. A job that is resumed ends with
-the same result as a new one on the same tables, also after a run was reloaded or a rating changed.
+the same result as a new one on the same tables, also after a run was reloaded or a rating changed. Only the
+monitor of fetches goes on counting the responses that a later fetch has replaced, since they did happen.
 
 What has to be remembered per raw row is kept in Parquet, and a batch shuffles only the stored rows that share a key
-with its own. Small entries per facility, response or time window are kept in RocksDB, off the heap.
+with its own. Small entries per response and time window are kept in RocksDB, off the heap.
 """

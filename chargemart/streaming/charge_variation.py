@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargemart.datasets import HOSPITAL_INFO
+from chargemart.datasets import HOSPITAL_INFO, INPATIENT
 from chargemart.functions.expressions import row_digest
 from chargemart.functions.labels import NOT_RATED, rating_tier
 from chargemart.functions.money import rounded_mean
@@ -15,17 +15,6 @@ from chargemart.streaming.maintained import MaintainedResult, listing_version
 from chargemart.warehouse.clean import CHARGE, PAIR_KEY
 from chargemart.warehouse.staging import CHARGES, stage_hospitals
 
-REPORT_BY_RUN = "charge_variation_by_run"
-_GROUP = ("run_date", "drg_code", "state")
-_REPORT_SCHEMA = (
-    "run_date date, drg_code string, state string, rating_tier string, hospital_count bigint, "
-    "total_discharges bigint, avg_charge decimal(12,2), min_charge decimal(12,2), max_charge decimal(12,2)"
-)
-_SEEN_SCHEMA = (
-    "digest binary, provider_ccn string, drg_code string, state string, total_discharges int, "
-    "avg_submitted_charge decimal(12,2), run_date date"
-)
-
 
 class ChargeVariation(MaintainedResult):
     """One row per run, DRG, state and rating tier, with a row that is delivered twice counted once.
@@ -34,8 +23,21 @@ class ChargeVariation(MaintainedResult):
     redone in all runs, whether or not a charge arrived.
     """
 
+    name = "charge_variation_by_run"
+    table = INPATIENT.table
+    group = ("run_date", "drg_code", "state")
+    keys = (*group, "rating_tier")
+    log_schema = (
+        "digest binary, provider_ccn string, drg_code string, state string, total_discharges int, "
+        "avg_submitted_charge decimal(12,2), run_date date"
+    )
+    result_schema = (
+        "run_date date, drg_code string, state string, rating_tier string, hospital_count bigint, "
+        "total_discharges bigint, avg_charge decimal(12,2), min_charge decimal(12,2), max_charge decimal(12,2)"
+    )
+
     def __init__(self, lake: Lake) -> None:
-        super().__init__(lake, REPORT_BY_RUN, _SEEN_SCHEMA, _GROUP, _REPORT_SCHEMA, [*_GROUP, "rating_tier"])
+        super().__init__(lake)
         self._tier_versions = Lake(lake.spark, lake.folder("rating_tiers"))
 
     def _to_log(self, raw: DataFrame) -> DataFrame:
@@ -65,7 +67,7 @@ class ChargeVariation(MaintainedResult):
         return (
             rated.fillna({"rating_tier": NOT_RATED})
             .distinct()
-            .groupBy(*_GROUP, "rating_tier")
+            .groupBy(*self.keys)
             .agg(
                 F.count_distinct("provider_ccn").alias("hospital_count"),
                 F.sum("total_discharges").alias("total_discharges"),

@@ -7,44 +7,39 @@ from pyspark.sql import functions as F
 
 from chargemart.datasets import HOSPITAL_INFO, SCHEMAS
 from chargemart.functions.labels import rating_tier
-from chargemart.session import run_together
 from chargemart.sources.batches import BatchTable
-from chargemart.sources.lake import Lake
+from chargemart.sources.lake import Lake, file_id
+from chargemart.streaming.maintained import MaintainedResult
 from chargemart.streaming.runner import catch_up
-from chargemart.warehouse.staging import HOSPITALS
+from chargemart.warehouse.staging import HOSPITALS, newest_hospital_rows
 
 
-class LatestHospitals:
-    """Holds the winning row of each facility as streaming state, and stores those that a batch touches."""
+class LatestHospitals(MaintainedResult):
+    """One row per facility, chosen as staging would, with its rating tier. Unreadable rows are quarantined."""
+
+    name = "latest_hospitals"
+    table = HOSPITAL_INFO.table
+    group = keys = ("provider_ccn",)
+    log_schema = f"{HOSPITALS.schema}, _source_file string"
+    result_schema = f"{HOSPITALS.schema}, rating_tier string"
 
     def __init__(self, lake: Lake) -> None:
-        self.lake = lake
-        self.quarantine = BatchTable(
-            lake, "latest_hospitals_quarantine", f"{SCHEMAS[HOSPITAL_INFO.table]}, unreadable_columns array<string>"
-        )
-        tiered = f"{HOSPITALS.schema}, rating_tier string"
-        self._latest = BatchTable(lake, "latest_hospitals", tiered, keys=["provider_ccn"])
-
-    def catch_up(self, raw: DataFrame) -> None:
-        """Process the rows of a stream of raw hospital rows that have not been seen yet."""
-        attributes = [column for column in HOSPITALS.columns if column != "provider_ccn"]
-        # The order in which staging picks a row: newest run, then least file name, then least attributes.
-        precedence = F.struct((-F.unix_date("run_date")).alias("age"), "_source_file", *attributes)
-        winners = (
-            HOSPITALS.typed(raw, "_source_file")
-            .groupBy("provider_ccn")
-            .agg(F.min(precedence).alias("winner"))
-            .select("provider_ccn", *(f"winner.{column}" for column in attributes))
-            .withColumn("rating_tier", rating_tier(F.col("overall_rating")))
-        )
-        run_together(
-            self.lake.spark,
-            lambda: catch_up(winners, self.lake, self._latest.name, self._latest.write, "update"),
-            lambda: catch_up(HOSPITALS.unreadable(raw), self.lake, self.quarantine.name, self.quarantine.write),
-        )
-        self._latest.compact()
-        self.quarantine.compact()
-
-    def hospitals(self) -> DataFrame:
-        """The stored table: one row per facility, with its rating tier."""
-        return self._latest.current()
+        super().__init__(lake)
+        unreadable = f"{SCHEMAS[self.table]}, file_id bigint, unreadable_columns array<string>"
+        self._quarantine = BatchTable(lake, f"{self.name}_quarantine", unreadable)
+
+    def _to_log(self, raw: DataFrame) -> DataFrame:
+        return HOSPITALS.typed(raw, "_source_file", "file_id")
+
+    def _work_out(self, logged: DataFrame, side_version: int) -> DataFrame:
+        return newest_hospital_rows(logged).withColumn("rating_tier", rating_tier(F.col("overall_rating")))
+
+    def catch_up(self, source: Lake, files_per_batch: int | None = None) -> None:
+        unreadable = HOSPITALS.unreadable(source.stream(self.table, files_per_batch).select("*", file_id()))
+        catch_up(unreadable, self.lake, self._quarantine.name, self._quarantine.write)
+        self._quarantine.compact()
+        super().catch_up(source, files_per_batch)
+
+    def quarantined(self) -> DataFrame:
+        """The rows whose rating cannot be read, with their raw text and lineage."""
+        return self._live(self._quarantine.read(), self._bases.batch_count() - 1)

@@ -1,4 +1,4 @@
-"""Keeping a result over the raw charges up to date, by working out again only the groups of rows that changed."""
+"""Keeping a result over a raw table up to date, by working out again only the groups of rows that changed."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargemart.datasets import INPATIENT
 from chargemart.operators.joins import join_lookup
 from chargemart.session import checkpoint
 from chargemart.sources.batches import BatchTable
@@ -34,7 +33,7 @@ def listing_version(files: DataFrame) -> int:
 
 
 class MaintainedResult(ABC):
-    """A result of which each row depends only on the raw charges of one *group*.
+    """A result of which each row depends only on the raw rows that agree with it in the columns of ``group``.
 
     Arriving rows go to a log, bucketed by a hash of their group and marked with their file. A group is worked out again
     if it got a row, if it lost one because a reload replaced the file, or if a side table changed for it. Only the
@@ -44,13 +43,21 @@ class MaintainedResult(ABC):
     basis is stored, which is done last, so one that was cut short is simply made again.
     """
 
-    def __init__(self, lake: Lake, name: str, logged: str, group: Sequence[str], result: str, keys: Sequence[str]):
-        self.lake, self._name = lake, name
-        self._group_id = F.xxhash64(*group, *map(F.isnull, group))
-        self.feed = BatchTable(lake, name, f"{result}, withdrawn boolean", keys=keys)
-        self._log = BatchTable(lake, f"{name}_input", f"{logged}, file_id bigint, bucket bigint", ["bucket"])
-        self._files = BatchTable(lake, f"{name}_files", "file_id bigint")
-        self._bases = BatchTable(lake, f"{name}_bases", ", ".join(f"{field} bigint" for field in Basis._fields))
+    name: str
+    table: str
+    group: Sequence[str]
+    keys: Sequence[str]
+    log_schema: str
+    result_schema: str
+
+    def __init__(self, lake: Lake) -> None:
+        self.lake = lake
+        self.feed = BatchTable(lake, self.name, f"{self.result_schema}, withdrawn boolean", keys=self.keys)
+        logged = f"{self.log_schema}, file_id bigint, bucket bigint"
+        self._log = BatchTable(lake, f"{self.name}_input", logged, partition_by=["bucket"])
+        self._files = BatchTable(lake, f"{self.name}_files", "file_id bigint")
+        self._bases = BatchTable(lake, f"{self.name}_bases", ", ".join(f"{field} bigint" for field in Basis._fields))
+        self._group_id = F.xxhash64(*self.group, *map(F.isnull, self.group))
 
     @abstractmethod
     def _to_log(self, raw: DataFrame) -> DataFrame:
@@ -78,26 +85,30 @@ class MaintainedResult(ABC):
                 self._log.write(bucketed.hint("rebalance", "bucket"), batch_id)
             settle()
 
-        raw = source.stream(INPATIENT.table, files_per_batch).select("*", file_id())
-        catch_up(self._to_log(raw), self.lake, self._name, handle)
+        raw = source.stream(self.table, files_per_batch).select("*", file_id())
+        catch_up(self._to_log(raw), self.lake, self.name, handle)
         settle()
-        self._log.compact()
-        self.feed.compact()
+        for batches in (self._log, self.feed, self._bases):
+            batches.compact()
 
     def result(self) -> DataFrame:
         """The rows that stand now."""
         return self.feed.current(before=self._bases.batch_count()).where("NOT withdrawn").drop("withdrawn")
 
+    def _live(self, rows: DataFrame, revision: int) -> DataFrame:
+        """Those of the stored ``rows`` whose files the raw table still had at a revision."""
+        live = join_lookup(rows, self._files.batch(revision), ["file_id"], "left_semi")
+        return live.drop("file_id", "bucket", "batch_id")
+
     def _settle(self, source: Lake, side_version: int) -> None:
-        revision, listing = self._bases.batch_count(), source.files(INPATIENT.table)
+        revision, listing = self._bases.batch_count(), source.files(self.table)
         new = Basis(self._log.batch_count(), listing_version(listing), side_version)
         old = Basis(*self._bases.read(revision - 1).drop("batch_id").first()) if revision else None
         if new == old and self.feed.batch_count() == revision:
             return
-        files = self._files.write(listing.select("file_id"), revision)
-        narrow = self._to_changed_groups(old, new, files, revision) if old else lambda rows: rows
-        live = join_lookup(narrow(self._log.read()), files, ["file_id"], "left_semi")
-        due = self._work_out(live.drop("file_id", "bucket", "batch_id"), side_version)
+        self._files.write(listing.select("file_id"), revision)
+        narrow = self._to_changed_groups(old, new, revision) if old else lambda rows: rows
+        due = self._work_out(self._live(narrow(self._log.read()), revision), side_version)
         if old:
             standing = self.feed.newest(narrow(self.feed.read(before=revision))).where("NOT withdrawn")
             self.feed.write(self._differences(standing, due), revision)
@@ -105,14 +116,12 @@ class MaintainedResult(ABC):
             self.feed.write(due.withColumn("withdrawn", F.lit(False)), revision)
         self._bases.write(small_table(self.lake.spark, [new], self._bases.schema), revision)
 
-    def _to_changed_groups(
-        self, old: Basis, new: Basis, files: DataFrame, revision: int
-    ) -> Callable[[DataFrame], DataFrame]:
+    def _to_changed_groups(self, old: Basis, new: Basis, revision: int) -> Callable[[DataFrame], DataFrame]:
         """A filter, for the log and for the feed, that keeps the groups that may have changed between two bases."""
         causes, earlier = [self._log.read(since=old.batches)], self._log.read(before=old.batches)
-        gone = self._files.read(revision - 1, revision).join(files, "file_id", "left_anti")
+        gone = self._files.batch(revision - 1).join(self._files.batch(revision), "file_id", "left_anti")
         if not gone.isEmpty():
-            causes.append(join_lookup(earlier, gone.select("file_id"), ["file_id"], "left_semi"))
+            causes.append(join_lookup(earlier, gone, ["file_id"], "left_semi"))
         if old.side_version != new.side_version:
             causes.append(self._affected(earlier, old.side_version, new.side_version))
         group_ids = (rows.select(self._group_id.alias("group_id")) for rows in causes)
@@ -128,7 +137,7 @@ class MaintainedResult(ABC):
 
     def _differences(self, standing: DataFrame, due: DataFrame) -> DataFrame:
         """What turns the ``standing`` rows into those now ``due``: new and altered rows, and withdrawals."""
-        keys = self.feed.keys
+        keys = self.keys
         details = F.struct(*due.drop(*keys).columns)
         sides = standing.select(*keys, details.alias("standing")), due.select(*keys, details.alias("due"))
         return (

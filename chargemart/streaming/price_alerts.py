@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chargemart.datasets import INPATIENT
 from chargemart.functions.money import rounded_ratio
 from chargemart.operators.per_key import first_per_key
 from chargemart.sources.lake import Lake
@@ -13,11 +14,6 @@ from chargemart.warehouse.clean import CHARGE, PAIR_KEY, PRICE_KEY, passing_char
 from chargemart.warehouse.history import run_by_run
 from chargemart.warehouse.staging import CHARGES
 
-_ALERT_SCHEMA = (
-    "provider_ccn string, drg_code string, run_date date, previous_run_date date, "
-    "old_charge decimal(12,2), new_charge decimal(12,2), change_pct decimal(18,2)"
-)
-
 
 def price_jumps(prices: DataFrame, min_percent: int = 25) -> DataFrame:
     """The prices that differ by ``min_percent`` or more from the same pair's last earlier one, however old."""
@@ -41,8 +37,17 @@ class PriceAlerts(MaintainedResult):
     are judged again, and the ``feed`` gets only the alerts that are raised, altered or withdrawn.
     """
 
+    name = "price_alerts"
+    table = INPATIENT.table
+    group, keys = PAIR_KEY, PRICE_KEY
+    log_schema = CHARGES.schema
+    result_schema = (
+        "provider_ccn string, drg_code string, run_date date, previous_run_date date, "
+        "old_charge decimal(12,2), new_charge decimal(12,2), change_pct decimal(18,2)"
+    )
+
     def __init__(self, lake: Lake, min_percent: int = 25) -> None:
-        super().__init__(lake, "price_alerts", CHARGES.schema, PAIR_KEY, _ALERT_SCHEMA, PRICE_KEY)
+        super().__init__(lake)
         self.min_percent = min_percent
 
     def _to_log(self, raw: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargemart.datasets import API_RESPONSES, HOSPITAL_INFO, LANDED_FILES, RUN_MANIFESTS
+from chargemart.datasets import API_RESPONSES, LANDED_FILES, RUN_MANIFESTS
 from chargemart.sources.lake import Lake
 from chargemart.streaming.charge_checks import ChargeChecks
 from chargemart.streaming.charge_variation import ChargeVariation
@@ -42,8 +42,8 @@ def stream_price_change_alerts(spark: SparkSession, data_dir: str, out_dir: str
 def stream_latest_hospitals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each facility's newest attributes and tier, whatever order its rows come in."""
     job = LatestHospitals(Lake.for_output(spark, out_dir))
-    job.catch_up(Lake(spark, data_dir).stream(HOSPITAL_INFO.table))
-    return job.hospitals()
+    job.catch_up(Lake(spark, data_dir))
+    return job.result()
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

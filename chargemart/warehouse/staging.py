@@ -176,12 +176,16 @@ def stage_charges(raw: DataFrame, strict: bool = False) -> DataFrame:
     return CHARGES.typed(raw)
 
 
+def newest_hospital_rows(typed: DataFrame) -> DataFrame:
+    """Of typed rows with their ``_source_file``, each facility's: newest run, then least file, then least values."""
+    return latest_per_key(typed, ["provider_ccn"], "run_date", then=["_source_file"]).drop("_source_file")
+
+
 def stage_hospitals(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Each facility's newest readable row, even if later runs no longer list it. ``strict`` fails on any other row."""
     if strict:
         HOSPITALS.require_readable(raw)
-    typed = HOSPITALS.typed(raw, "_source_file")
-    return latest_per_key(typed, ["provider_ccn"], "run_date", then=["_source_file"]).drop("_source_file")
+    return newest_hospital_rows(HOSPITALS.typed(raw, "_source_file"))
 
 
 def hospital_snapshots(raw: DataFrame) -> DataFrame:

@@ -57,6 +57,19 @@ def test_a_reloaded_run_counts_only_as_it_stands(spark, lake, name):
     assert not assert_as_if_new(name, lake).isEmpty()
 
 
+def test_a_reloaded_hospital_run_brings_older_rows_back(spark, lake):
+    def load(run: str, *rows: dict) -> None:
+        files = folder(1, rows, run_date=run, dataset=HOSPITAL_INFO.name)
+        load_run(frame(spark, LANDED_FILES, files), lake, HOSPITAL_INFO.name)
+
+    load(JANUARY, facility("1", "1"))
+    load(FEBRUARY, facility("1", "5"), facility("2"), facility(None, "1"))
+    resumed("stream_latest_hospitals", lake)
+    load(FEBRUARY, facility(None, "4"))
+    latest = assert_as_if_new("stream_latest_hospitals", lake)
+    assert dict(latest.select("provider_ccn", "rating_tier").collect()) == {"1": "Low", None: "High"}
+
+
 @pytest.mark.parametrize("announced_again", [False, True])
 def test_a_late_bad_folder_withdraws_its_run(lake, announced_again):
     add_file(lake.root, LANDED_FILES, folder(1, [charge("1", "003")] * 3))

@@ -78,7 +78,7 @@ def test_every_charge_row_is_stored_exactly_once(streamed):
 
 def test_every_unreadable_hospital_row_is_quarantined_exactly_once(spark, streamed, odd_dir):
     lake, _ = streamed["stream_latest_hospitals"]
-    quarantined = LatestHospitals(lake).quarantine.read().drop("batch_id")
+    quarantined = LatestHospitals(lake).quarantined()
     assert_same_rows(quarantined, HOSPITALS.unreadable(Lake(spark, odd_dir).raw_hospitals()))
 
 
