@@ -82,19 +82,21 @@ def _tiles(placed: DataFrame, block_size: int) -> DataFrame:
     members = placed.select("*", F.posexplode("leaves").alias("place", "leaf"))
     members = members.withColumn("earlier", F.slice("leaves", 1, F.col("place"))).drop("leaves", "place")
 
-    in_clique = F.when(F.col("clique") > 0, F.col("count")).otherwise(0)
-    sizes = members.groupBy("leaf", "clique").count().groupBy("leaf")
-    sizes = sizes.agg(F.sum("count").alias("all"), F.max(F.struct(in_clique.alias("size"), "clique")).alias("core"))
+    # Nodes of one clique, or with the same first leaf, need not meet here. The largest such circle is the leaf's core.
+    circles = F.array(F.when(F.col("clique") > 0, -F.col("clique")), F.get("earlier", 0))
+    size = F.when(F.isnotnull("circle"), F.col("count")).otherwise(0).alias("size")
+    sizes = members.select("leaf", F.explode(circles).alias("circle")).groupBy("leaf", "circle").count().groupBy("leaf")
+    sizes = sizes.agg((F.sum("count") / 2).alias("all"), F.max(F.struct(size, "circle")).alias("core"))
     crowded = sizes.where(F.col("all") > block_size).select(
         "leaf",
-        F.nullif("core.clique", F.lit(0)).alias("core"),
+        F.col("core.circle").alias("core"),
         F.ceil(F.col("core.size") / block_size).alias("core_blocks"),
         F.ceil((F.col("all") - F.col("core.size")) / block_size).alias("loose_blocks"),
     )
     sized = join_lookup(members, crowded, ["leaf"], "left").fillna({"core_blocks": 0, "loose_blocks": 1})
 
-    # The blocks of the leaf's largest clique come after the loose ones, and meet only those.
-    is_core, loose, core = F.col("clique").eqNullSafe(F.col("core")), F.col("loose_blocks"), F.col("core_blocks")
+    # The blocks of the core come after the loose ones, and meet only those.
+    is_core, loose, core = F.array_contains(circles, F.col("core")), F.col("loose_blocks"), F.col("core_blocks")
     block = F.when(is_core, loose + F.pmod(F.xxhash64("node"), core)).otherwise(F.pmod(F.xxhash64("node"), loose))
     partners = F.when(is_core, loose).otherwise(loose + core)
     paired = sized.withColumn("block", block).where(partners > 0)
