@@ -60,10 +60,11 @@ class OrdinalModel:
 
 
 def fit_ordinal(features: SparseRows, grades: np.ndarray, l1: float, l2: float) -> OrdinalModel:
-    """Maximise the likelihood, less an elastic-net penalty, over weights that are not negative.
+    """Maximise the likelihood, less an elastic-net penalty, by projected steps of Adam.
 
-    The steps are Adam's, projected. The thresholds are kept in order by fitting the logarithms of their gaps. With
-    fewer than two distinct grades there is nothing to learn, and the model always answers that grade, or 0.
+    Neither the weights nor the thresholds may be negative, so a row without features is never more likely than not to
+    be above the lowest grade. The thresholds are kept in order by fitting the logarithms of their gaps. With fewer than
+    two distinct grades there is nothing to learn, and the model always answers that grade, or 0.
     """
     distinct, levels = np.unique(grades, return_inverse=True)
     n_weights = features.shape[1]
@@ -85,4 +86,5 @@ def fit_ordinal(features: SparseRows, grades: np.ndarray, l1: float, l2: float)
         scale += (1 - _SCALE_MEMORY) * (gradient**2 - scale)
         values -= _STEP_SIZE * (1 - step / _STEPS) * momentum / (np.sqrt(scale) + 1e-9)
         np.maximum(weights, 0, out=weights)
+        np.maximum(lowest, 0, out=lowest)
     return model()

@@ -73,7 +73,7 @@ def test_only_toxic_rows_are_dropped(spark, graded_model):
     assert drop_toxic(documents(spark, []), graded_model).isEmpty()
 
 
-@pytest.mark.parametrize("labels", [[], [(4, 0), (5, 0)], [(4, 0), (5, 0), (9, 1)]])
+@pytest.mark.parametrize("labels", [[], [(4, 0), (5, 0)], [(4, 0), (5, 0), (9, 1)], [(4, 0), (5, 1), (9, 1)]])
 def test_with_nothing_to_learn_nothing_is_toxic(spark, labels):
     docs = documents(spark, ODD_ROWS)
     model = train_toxicity_model(docs, small_table(spark, labels, "doc_id bigint, toxic int"))
