@@ -11,8 +11,8 @@ the walks there, which takes a fixed number of joins however long the paths are:
 3. The junctions are joined back to their source coordinates, and each path between two of them becomes one row.
 4. A path is verified as repeated if the words found at two of its source coordinates have the same SHA-256.
 
-Every grouping is a partial aggregate and every join on a hash is broadcast or salted, so a passage may be in every
-document. A collision between node hashes only adds a junction, which changes no result.
+Every grouping is a partial aggregate and every join on a hash is salted, so a passage may be in every document.
+A collision between node hashes only adds a junction, which changes no result.
 """
 
 from __future__ import annotations
@@ -23,13 +23,13 @@ from hashlib import sha256
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargemart.llm.arrays import Batches, Words, cut_bytes, offsets_of, sliced
 from chargemart.llm.de_bruijn import Walks
 from chargemart.llm.documents import ROW_KEY, row_key, texts
-from chargemart.operators.joins import join_lookup
+from chargemart.operators.joins import salted_join
 from chargemart.session import checkpoint
 from chargemart.sources.scratch import scratch_tables
 
@@ -98,27 +98,29 @@ def _without_spans(batches: Batches) -> Batches:
         yield pa.record_batch(columns)
 
 
-def _at_forks(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` recurs in other surroundings, or recurs and lies at the end of a walk."""
-    differ = (F.min("surroundings") != F.max("surroundings")) | (F.count("surroundings") < F.count("*"))
-    forks = rows.groupBy(key).agg(((F.count("*") > 1) & differ).alias("forks")).where("forks").select(key)
-    return join_lookup(rows.drop("surroundings"), forks, [key], "left_semi")
+def _marks_where(rows: DataFrame, key: list[str], test: Column, *coordinates: str) -> DataFrame:
+    """The ``coordinates`` of the rows whose ``key`` recurs and passes the aggregate ``test``, gathered per document.
 
-
-def _marks(rows: DataFrame, *columns: str) -> DataFrame:
-    """Source coordinates gathered per document, which has at most one for each of its words."""
-    return rows.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set(F.struct(*columns))).alias("marks"))
+    A document has at most one such mark for each of its words.
+    """
+    with scratch_tables(rows.sparkSession) as store:
+        rows = store(rows)
+        keys = rows.groupBy(*key).agg(((F.count("*") > 1) & test).alias("passes")).where("passes").select(*key)
+        chosen = salted_join(rows.select(*key, *ROW_KEY, *coordinates), store(keys), key, "left_semi")
+        marks = F.sort_array(F.collect_set(F.struct(*coordinates)))
+        return checkpoint(chosen.groupBy(*ROW_KEY).agg(marks.alias("marks")))
 
 
 def _repeated_paths(corpus: DataFrame, window: int) -> DataFrame:
+    at_an_end = F.count("surroundings") < F.count("*")
+    forks = at_an_end | (F.min("surroundings") != F.max("surroundings"))
     with scratch_tables(corpus.sparkSession) as store:
-        stretches = store(corpus.mapInArrow(partial(_stretches, window=window), _STRETCH_DDL))
-        suspects = store(corpus.join(_marks(_at_forks(stretches, "minimizer"), "first", "count"), ROW_KEY))
-        visits = store(suspects.mapInArrow(partial(_visits, window=window), _VISIT_DDL))
-        with_junctions = suspects.drop("marks").join(_marks(_at_forks(visits, "node"), "position"), ROW_KEY)
-        paths = store(with_junctions.mapInArrow(partial(_paths, window=window), _PATH_DDL))
-        verified = paths.groupBy(*_DIGEST).count().where("count > 1").select(*_DIGEST)
-        return checkpoint(_marks(join_lookup(paths, verified, _DIGEST, "left_semi"), "start", "end"))
+        stretches = corpus.mapInArrow(partial(_stretches, window=window), _STRETCH_DDL)
+        suspects = store(corpus.join(_marks_where(stretches, ["minimizer"], forks, "first", "count"), ROW_KEY))
+        visits = suspects.mapInArrow(partial(_visits, window=window), _VISIT_DDL)
+        with_junctions = suspects.drop("marks").join(_marks_where(visits, ["node"], forks, "position"), ROW_KEY)
+        paths = with_junctions.mapInArrow(partial(_paths, window=window), _PATH_DDL)
+        return _marks_where(paths, _DIGEST, F.lit(True), "start", "end")
 
 
 def remove_repeated_spans(docs: DataFrame, window: int = 35) -> DataFrame:
