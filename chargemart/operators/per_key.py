@@ -32,14 +32,16 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order = ()) -> Da
     return top_per_key(rows, keys, [*order, *tie_breakers] or keys, 1, "_rank").drop("_rank")
 
 
-def split_off_first(rows: DataFrame, keys: Sequence[str], order: Order) -> tuple[DataFrame, DataFrame]:
-    """The first row of each key under ``order``, which must leave only identical rows tied, and all the other rows.
+def split_off_first(
+    rows: DataFrame, keys: Sequence[str], eligible: Column, order: Order
+) -> tuple[DataFrame, DataFrame]:
+    """The first ``eligible`` row of each key under ``order``, which may tie only identical rows, and all other rows.
 
     The rows are shuffled once and stored by their side. A hot key is ranked in pieces, whose leaders meet in a final.
     """
 
     def leads(*group: str) -> Column:
-        return F.row_number().over(Window.partitionBy(*group).orderBy(*order)) == 1
+        return eligible & (F.row_number().over(Window.partitionBy(*group).orderBy(eligible.desc(), *order)) == 1)
 
     hot_keys = HotKeys(rows, keys)
     pieces = hot_keys.cut() if hot_keys.exist else rows.withColumn("_piece", F.lit(0))

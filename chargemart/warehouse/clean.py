@@ -101,14 +101,10 @@ def sort_out_charges(raw: DataFrame) -> SortedCharges:
     The reason is the test the row fails, or ``surplus`` if another row of its key was kept; of rows that are equal
     once typed, the first one loaded counts as kept. Both sides come from one ranking of the rows.
     """
-    fails = F.col("reason") != PASSED
     staged_values = [CHARGES.value(column) for column in CHARGES.names if column not in RAW_CHARGE_KEY]
-    order = [fails, *staged_values, "_loaded_at", "_source_file", *CHARGES.numbers]
-    best, others = split_off_first(_with_verdict(raw, "reason"), RAW_CHARGE_KEY, order)
-    return SortedCharges(
-        clean=CHARGES.convert(best.where(~fails)),
-        set_aside=best.where(fails).union(others.replace(PASSED, "surplus", "reason")),
-    )
+    order = [*staged_values, "_loaded_at", "_source_file", *CHARGES.numbers]
+    kept, others = split_off_first(_with_verdict(raw, "reason"), RAW_CHARGE_KEY, F.col("reason") == PASSED, order)
+    return SortedCharges(clean=CHARGES.convert(kept), set_aside=others.replace(PASSED, "surplus", "reason"))
 
 
 def current_prices(latest: DataFrame, hospitals: DataFrame) -> DataFrame:

@@ -8,8 +8,10 @@ import pytest
 
 from chargemart.datasets import HOSPITAL_INFO, INPATIENT
 from chargemart.errors import UnreadableValueError
+from chargemart.session import overriding
 from chargemart.warehouse import clean, queries, staging
 from tests.support.rows import FEBRUARY, JANUARY, MARCH, add_file, charge, facility, raw_charges, raw_hospitals
+from tests.support.settings import AS_IF_LARGE
 
 
 def test_unreadable_charges_are_quarantined_whole_and_the_rest_is_a_view(spark, lake):
@@ -53,3 +55,13 @@ def test_every_row_that_is_not_clean_has_a_reason(spark):
     set_aside = charges.set_aside.select("avg_submtd_cvrd_chrg", "reason").collect()
     assert len(set_aside) == 6
     assert dict(set_aside) == reasons | {"7": "null_key"}
+
+
+def test_a_key_with_a_third_of_all_rows_keeps_its_least_passing_row(spark):
+    versions = [charge("1", "003", str(amount % 50)) for amount in range(200)]
+    raw = raw_charges(spark, *versions, *(charge(str(ccn), "004") for ccn in range(400)))
+    with overriding(spark, AS_IF_LARGE):
+        kept, set_aside = clean.sort_out_charges(raw)
+    assert [row.avg_submitted_charge for row in kept.where("drg_code = '003'").collect()] == [1]
+    assert kept.count() == 401
+    assert dict(set_aside.groupBy("reason").count().collect()) == {"out_of_range": 4, "surplus": 195}
