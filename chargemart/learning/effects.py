@@ -83,10 +83,15 @@ def _base_prices(rows: DataFrame, max_steps: int) -> DataFrame:
 def fit_price_effects(prices: DataFrame, max_steps: int = 500) -> PriceEffects:
     """Fit both effects to a clean run, which has one positive charge per hospital and DRG.
 
-    A fit that has not converged after ``max_steps`` is an error. Some twenty steps are usual.
+    A fit that has not converged after ``max_steps`` is an error. A dozen steps are usual.
     """
     rows = checkpoint(prices.select(*PAIR_KEY, F.ln(CHARGE).alias("log_charge")))
-    drgs = _base_prices(rows, max_steps)
+    # Every step needs the rows hospital by hospital, so they are shuffled once and kept that way.
+    by_hospital = rows.repartition("provider_ccn").sortWithinPartitions("provider_ccn").persist()
+    try:
+        drgs = _base_prices(by_hospital, max_steps)
+    finally:
+        by_hospital.unpersist()
     level = F.sum(F.col("log_charge") - F.col("d")) / (F.count("*") + 1)
     hospitals = (
         join_lookup(rows, drgs.select("drg_code", "d"), ["drg_code"])
