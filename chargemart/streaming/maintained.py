@@ -23,7 +23,7 @@ class Basis(NamedTuple):
     """What a revision of the result was worked out from: so many batches of the log, and the state of two listings."""
 
     batches: int
-    charges_version: int
+    table_version: int
     side_version: int
 
 
