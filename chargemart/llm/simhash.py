@@ -19,7 +19,7 @@ from chargemart.llm.arrays import Batches, Words, ranges, sliced
 from chargemart.llm.documents import ROW_KEY, keyed_rows, row_key, texts, without_repeats
 from chargemart.llm.groups import least_in_component
 from chargemart.llm.hamming_join import hamming_links
-from chargemart.operators.joins import join_lookup
+from chargemart.operators.joins import salted_join
 from chargemart.session import checkpoint
 
 _SEED = 42
@@ -54,8 +54,8 @@ def _with_least(docs: DataFrame, rank: Column, shingle_words: int, max_distance:
     nodes = checkpoint(rows.groupBy("node").agg(F.min(rank).alias("least"), F.count("*").alias("copies")))
     linked = least_in_component(nodes, hamming_links(nodes, max_distance))
     shared = linked.union(nodes.where("copies > 1").select("node", "least"))
-    labelled = join_lookup(rows, shared.groupBy("node").agg(F.min("least").alias("least")), ["node"], "left")
-    return labelled.withColumn("least", F.coalesce("least", rank))
+    leaders = checkpoint(shared.groupBy("node").agg(F.min("least").alias("least")))
+    return salted_join(rows, leaders, ["node"], "left").withColumn("least", F.coalesce("least", rank))
 
 
 def simhash_components(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
