@@ -1,6 +1,7 @@
 """Token ids on disk: grammar-compressed shards in id order, from which any document can be decoded on its own.
 
-A folder holds the files and a Parquet table ``shards`` that lists them. A file is, all little-endian:
+A folder holds files of consecutive shards, and a Parquet table ``shards`` that says where each one lies. A shard is,
+all little-endian:
 
     header     magic ``RPG1``, bytes per symbol, and the numbers of documents, terminals, rules and symbols
     documents  their ids (i64), the offsets of their tokens (i64, one more), and whether the id is null (u8)
@@ -16,6 +17,7 @@ import struct
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +38,7 @@ from chargemart.sources.lake import Lake
 
 _MAGIC = b"RPG1"
 _HEADER, _TRAILER = "<4sI4Q", "<I"
-_NUMBERS = ("part", "place", "first_doc_id", "last_doc_id", "n_docs", "n_tokens", "n_bytes")
+_NUMBERS = ("part", "place", "offset", "n_bytes", "first_doc_id", "last_doc_id", "n_docs", "n_tokens")
 _LISTING = pa.schema({"file": pa.string()} | dict.fromkeys(_NUMBERS, pa.int64()))
 
 
@@ -90,23 +92,37 @@ class Shard:
         return cls(pa.array(doc_ids, mask=is_null), offsets, Grammar(terminals, rules, lengths, sequence))
 
 
+def _compressed(documents: Sequence[tuple[int | None, np.ndarray]]) -> dict:
+    """The ``content`` of a shard of these documents, and what the table of shards says about it."""
+    shard = Shard.of(documents)
+    content, ids = shard.to_bytes(), pc.min_max(shard.doc_ids).as_py()
+    sizes = {"n_bytes": len(content), "n_docs": len(documents), "n_tokens": shard.offsets[-1]}
+    return {"content": content, "first_doc_id": ids["min"], "last_doc_id": ids["max"], **sizes}
+
+
 def _with_starts(shards: DataFrame) -> DataFrame:
     """Add the tokens before each shard. Only one total per writing task is summed up in one place."""
     tokens = F.col("n_tokens")
     parts = shards.groupBy("part").agg(F.sum(tokens).alias("n_tokens"))
     parts = parts.select("part", (F.sum(tokens).over(Window.orderBy("part")) - tokens).alias("start"))
-    within_part = F.sum(tokens).over(Window.partitionBy("part").orderBy("place")) - tokens
+    within_part = F.sum(tokens).over(Window.partitionBy("part").orderBy("place", "offset")) - tokens
     return shards.join(parts, "part").withColumn("start", F.col("start") + within_part).drop("part", "place")
 
 
 def write_token_shards(
-    docs: DataFrame, out_dir: str, end_id: int = 2, tokenizer_path: str | None = None, shard_tokens: int = 2**21
+    docs: DataFrame,
+    out_dir: str,
+    end_id: int = 2,
+    tokenizer_path: str | None = None,
+    shard_tokens: int = 2**21,
+    file_bytes: int = 64 * 1024**2,
 ) -> DataFrame:
     """Encode ``docs`` into shards in ascending ``doc_id`` order, and return the table that lists the shards.
 
-    It has ``file``, ``first_doc_id``, ``last_doc_id``, ``n_docs``, ``n_tokens``, ``n_bytes`` and ``start``, the tokens
-    of all earlier shards. A shard is closed by the document that brings it to ``shard_tokens``, so no document is
-    split however long it is. A task needs about 40 bytes of memory per token of a shard.
+    It has each one's ``file``, ``offset``, ``n_bytes``, ``first_doc_id``, ``last_doc_id``, ``n_docs``, ``n_tokens`` and
+    ``start``, the tokens of all earlier shards. A shard is closed by the document that brings it to ``shard_tokens``,
+    so no document is split however long it is, and a file by the shard that brings it to ``file_bytes``. A task needs
+    about 40 bytes of memory per token of a shard.
 
     Every document ends with ``end_id``, which is all that a null or empty text gets. Null ids come first, and rows
     that repeat an id are all written, in the order of a hash of their texts. Other columns are ignored, and no rows
@@ -122,14 +138,14 @@ def write_token_shards(
 
     def write(batches: Batches) -> Batches:
         part = TaskContext.get().partitionId()
-        for place, documents in enumerate(filled_to(encoded(batches), lambda doc: len(doc[1]), shard_tokens)):
-            shard = Shard.of(documents)
-            content = shard.to_bytes()
-            file = f"tokens-{part:06d}-{place:05d}-{xxhash.xxh64_hexdigest(content)}.rpg"
+        shards = map(_compressed, filled_to(encoded(batches), lambda document: len(document[1]), shard_tokens))
+        for place, together in enumerate(filled_to(shards, itemgetter("n_bytes"), file_bytes)):
+            content = b"".join(shard.pop("content") for shard in together)
+            file = f"tokens-{part:06d}-{place:04d}-{xxhash.xxh64_hexdigest(content)}.rpg"
             folder.put(file, content)
-            ids = pc.min_max(shard.doc_ids).as_py()
-            row = (file, part, place, ids["min"], ids["max"], len(documents), shard.offsets[-1], len(content))
-            yield pa.record_batch([[value] for value in row], schema=_LISTING)
+            for shard, offset in zip(together, offsets_of([shard["n_bytes"] for shard in together]), strict=False):
+                shard.update(file=file, part=part, place=place, offset=offset)
+            yield pa.RecordBatch.from_pylist(together, _LISTING)
 
     order = ["doc_id", "tie"]
     ordered = texts(docs).withColumn("tie", F.xxhash64("text")).repartitionByRange(*order).sortWithinPartitions(*order)
@@ -140,7 +156,7 @@ def write_token_shards(
 def read_token_shards(spark: SparkSession, out_dir: str, between: tuple[int, int] | None = None) -> DataFrame:
     """Per document: ``doc_id``, ``start`` among all tokens, ``n_tokens`` and ``ids`` as little-endian 32-bit integers.
 
-    With ``between``, only the shards that hold those ids, both included, are opened, and only those documents are
+    With ``between``, only the shards that hold those ids, both included, are read, and only those documents are
     expanded. A damaged file is an error.
     """
     folder, shards = Folder.at(spark, out_dir), Lake(spark, out_dir).read("shards")
@@ -156,7 +172,8 @@ def read_token_shards(spark: SparkSession, out_dir: str, between: tuple[int, int
 
     def read(batches: Batches) -> Batches:
         for listed in (row for batch in batches for row in batch.to_pylist()):
-            shard = Shard.from_bytes(folder.get(listed["file"]))
+            with folder.open(listed["file"]) as file:
+                shard = Shard.from_bytes(file.read_at(listed["n_bytes"], listed["offset"]))
             first, end = wanted(shard.doc_ids)
             offsets = shard.offsets[first : end + 1]
             ids = shard.grammar.expand(offsets[0], offsets[-1])
@@ -164,5 +181,5 @@ def read_token_shards(spark: SparkSession, out_dir: str, between: tuple[int, int
             columns = [shard.doc_ids[first:end], listed["start"] + offsets[:-1], np.diff(offsets), content]
             yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])
 
-    files = spread(shards.select("file", "start"), "file")
-    return files.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    places = spread(shards.select("file", "offset", "n_bytes", "start"), "start")
+    return places.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")

@@ -73,10 +73,12 @@ def test_report_is_read_from_the_files_in_id_order(spark, tmp_path, rows, encode
 
 def test_a_range_of_documents_needs_only_its_own_shards(spark, tmp_path, encode):
     rows = [(None, "unnamed"), *((doc_id, prose(doc_id, 40)) for doc_id in range(100, 0, -2))]
-    shards = write_token_shards(documents(spark, rows), str(tmp_path), shard_tokens=500).collect()
-    assert len(shards) > 5
+    shards = write_token_shards(documents(spark, rows), str(tmp_path), shard_tokens=500, file_bytes=5000).collect()
+    assert len(shards) > len({shard.file for shard in shards}) > 1
     for shard in shards:
         if shard.first_doc_id > 30:
-            (tmp_path / shard.file).write_bytes(b"")
+            with (tmp_path / shard.file).open("r+b") as file:
+                file.seek(shard.offset)
+                file.write(bytes(shard.n_bytes))
     expected = [(doc_id, as_bytes([*encode(prose(doc_id, 40)), 2])) for doc_id in range(4, 31, 2)]
     assert_rows(read_token_shards(spark, str(tmp_path), between=(3, 30)).select("doc_id", "ids"), expected)
