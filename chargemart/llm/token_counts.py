@@ -96,24 +96,25 @@ class PrefixCounter:
         return pa.ListArray.from_arrays(offsets, counts)
 
 
-def count_prefix_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+def count_prefix_tokens(docs: DataFrame, tokenizer_path: str | None = None, with_text: bool = False) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes``, ``n_tokens``, and ``prefix_tokens`` whose element i counts i characters.
 
     No begin or end ids are counted. A null or empty text has no bytes, no tokens and the table ``[0]``. Texts are
     counted whole, in time linear in their length. Rows with null or repeated ids are counted like any other, other
-    columns are ignored, and no rows give no rows. Nothing is shuffled.
+    columns are ignored, and no rows give no rows. Nothing is shuffled. ``with_text`` passes the text on as well.
     """
     counter = once_per_worker(docs.sparkSession, tokenizer_path, PrefixCounter)
+    rows, kept = texts(docs), ["doc_id", "text"] if with_text else ["doc_id"]
 
     def count(batches: Batches) -> Batches:
         for batch in sliced(batches, SLICE_BYTES):
             tables = counter().tables(batch["text"])
             sizes = pc.binary_length(batch["text"]).cast(pa.int64())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": sizes, "prefix_tokens": tables})
+            yield batch.select(kept).append_column("n_bytes", sizes).append_column("prefix_tokens", tables)
 
-    counted = texts(docs).mapInArrow(count, "doc_id bigint, n_bytes bigint, prefix_tokens array<int>")
+    counted = rows.mapInArrow(count, f"{rows.select(*kept).schema.toDDL()}, n_bytes bigint, prefix_tokens array<int>")
     n_tokens = F.element_at("prefix_tokens", -1).cast("bigint")
-    return counted.select("doc_id", "n_bytes", n_tokens.alias("n_tokens"), "prefix_tokens")
+    return counted.select(*kept, "n_bytes", n_tokens.alias("n_tokens"), "prefix_tokens")
 
 
 def tokens_in_prefix(characters: Column | int, table: str = "prefix_tokens") -> Column:
@@ -126,3 +127,10 @@ def longest_prefix_within(budget: Column | int, table: str = "prefix_tokens") ->
     from_the_end = F.array_position(F.reverse(F.transform(table, lambda count: count <= budget)), True)
     fits_whole = F.element_at(table, -1) <= budget
     return F.size(table) - F.when(fits_whole, 1).when(F.lit(budget) >= 0, from_the_end)
+
+
+def truncate_to_budget(docs: DataFrame, budget: int, tokenizer_path: str | None = None) -> DataFrame:
+    """Per row: ``doc_id``, the longest beginning of its ``text`` that fits ``budget``, and the ``n_tokens`` of that."""
+    counted = count_prefix_tokens(docs, tokenizer_path, with_text=True)
+    measured, fits = counted.withColumn("fits", longest_prefix_within(budget).cast("int")), F.col("fits")
+    return measured.select("doc_id", F.left("text", fits).alias("text"), tokens_in_prefix(fits).alias("n_tokens"))

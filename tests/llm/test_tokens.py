@@ -8,7 +8,13 @@ import pyarrow as pa
 import pytest
 
 from chargemart.llm import queries, tokenizer
-from chargemart.llm.token_counts import PrefixCounter, count_prefix_tokens, longest_prefix_within, tokens_in_prefix
+from chargemart.llm.token_counts import (
+    PrefixCounter,
+    count_prefix_tokens,
+    longest_prefix_within,
+    tokens_in_prefix,
+    truncate_to_budget,
+)
 from chargemart.llm.tokenizer import Encoder
 from tests.llm.brute_force import assert_rows
 from tests.llm.corpora import documents, documents_table, write_lake
@@ -64,3 +70,10 @@ def test_budgets_allow_for_longer_prefixes_with_fewer_tokens(spark, encode):
     longest = [max((end for end, count in enumerate(counts) if count <= most), default=None) for most in budgets]
     assert list(table.select(*map(longest_prefix_within, budgets)).first()) == longest
     assert list(table.select(*map(tokens_in_prefix, (0, 9, 1000))).first()) == [0, counts[9], counts[-1]]
+
+
+def test_truncation_keeps_the_longest_beginning_that_fits(spark, encode):
+    rows = list(enumerate(awkward_texts(100)))
+    beginnings = ([text[:end] for end in range(len(text) + 1) if len(encode(text[:end])) <= 4] for _, text in rows)
+    expected = [(doc_id, fitting[-1], len(encode(fitting[-1]))) for doc_id, fitting in enumerate(beginnings)]
+    assert_rows(truncate_to_budget(documents(spark, rows), 4), expected)
