@@ -7,6 +7,8 @@ in ``chargemart.llm`` say what else happens to odd rows.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chargemart.llm.decontamination import drop_contaminated
@@ -14,6 +16,7 @@ from chargemart.llm.packing import pack_documents
 from chargemart.llm.secret_scan import redact_secrets
 from chargemart.llm.simhash import drop_near_duplicates
 from chargemart.llm.toxicity import drop_toxic, train_toxicity_model
+from chargemart.session import build_session
 from chargemart.sources.lake import Lake
 
 
@@ -62,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for name, stage in STAGES:
         docs = results.replace(name, stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("corpus", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("out", help="folder for the table of each stage")
+    args = parser.parse_args()
+    run(build_session(), args.corpus, args.out)
+
+
+if __name__ == "__main__":
+    main()
