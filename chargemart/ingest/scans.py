@@ -114,6 +114,6 @@ def page_texts(responses: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def scan_records(responses: DataFrame, pages: DataFrame, dataset: Dataset) -> DataFrame:
-    """The records of the dataset's complete scans, as text columns, with the page and position of each."""
-    complete = only_dataset(pages, dataset.name).where("status = 'complete'")
-    return page_rows(page_texts(responses, complete), dataset, ["run_date", "source_id", "page_no"])
+    """The records of the dataset's scans that did not fail, as text columns, with the page and position of each."""
+    sound = only_dataset(pages, dataset.name).where("status != 'failed'")
+    return page_rows(page_texts(responses, sound), dataset, ["run_date", "source_id", "page_no"])

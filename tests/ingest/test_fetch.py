@@ -42,6 +42,11 @@ def test_one_address_read_as_a_table(spark):
     ]
 
 
+def test_a_trial_read_gives_the_first_pages(spark):
+    records = read_paged(spark, IN_PAIRS, "https://charges.example/19", max_pages=2, send=serving(SOURCES).send)
+    assert sorted(record.drg_cd for record in records.collect()) == ["0", "1", "2", "3"]
+
+
 @pytest.mark.parametrize(("source", "complaint"), [("gone", "1 scans failed"), ("5", "read 5 records, but 6 were")])
 def test_an_incomplete_read_is_an_error(spark, source, complaint):
     with pytest.raises(IncompleteScanError, match=complaint):
