@@ -15,7 +15,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -43,12 +43,14 @@ class Search:
 
     ``recall`` is the chance to find a pair whose cosine is just ``min_cosine``; closer pairs fare better. The depth of
     the trees and the centres of cliques are fitted on ``sample_size`` vectors, and every vector is then indexed.
+    ``trees_at_once`` are searched per shuffle, which bounds the disk that the search takes however many trees it has.
     """
 
     min_cosine: float = 0.95
     recall: float = 0.999
     leaf_size: int = 256
     block_size: int = 1024
+    trees_at_once: int = 2
     sample_size: int = 2048
     seed: int = 0
 
@@ -77,26 +79,36 @@ def _place(batches: Batches, forest: Forest, centres: np.ndarray, min_cosine: fl
         yield placed.append_column("leaves", pa.ListArray.from_arrays(offsets_of(counts), leaves))
 
 
-def _tiles(placed: DataFrame, block_size: int) -> DataFrame:
-    """Each node once for every tile that it is in, with its ``block`` and its ``earlier`` leaves."""
+def _leaf_members(placed: DataFrame) -> DataFrame:
+    """Each node once for every ``leaf`` that it is in, with its ``earlier`` leaves and its two ``circles``.
+
+    Nodes that share a circle, which is their clique or their first leaf, need not meet in this leaf.
+    """
     members = placed.select("*", F.posexplode("leaves").alias("place", "leaf"))
     members = members.withColumn("earlier", F.slice("leaves", 1, F.col("place"))).drop("leaves", "place")
+    return members.withColumn("circles", F.array(F.when(F.col("clique") > 0, -F.col("clique")), F.get("earlier", 0)))
+
 
-    # Nodes of one clique, or with the same first leaf, need not meet here. The largest such circle is the leaf's core.
-    circles = F.array(F.when(F.col("clique") > 0, -F.col("clique")), F.get("earlier", 0))
+def _crowded_leaves(members: DataFrame, block_size: int) -> DataFrame:
+    """The leaves of more than a block, with their ``core``, the largest circle, and the blocks in and outside it."""
     size = F.when(F.isnotnull("circle"), F.col("count")).otherwise(0).alias("size")
-    sizes = members.select("leaf", F.explode(circles).alias("circle")).groupBy("leaf", "circle").count().groupBy("leaf")
-    sizes = sizes.agg((F.sum("count") / 2).alias("all"), F.max(F.struct(size, "circle")).alias("core"))
-    crowded = sizes.where(F.col("all") > block_size).select(
+    circles = members.select("leaf", F.explode("circles").alias("circle")).groupBy("leaf", "circle").count()
+    largest = F.max(F.struct(size, "circle"))
+    sizes = circles.groupBy("leaf").agg((F.sum("count") / 2).alias("all"), largest.alias("core"))
+    return sizes.where(F.col("all") > block_size).select(
         "leaf",
         F.col("core.circle").alias("core"),
         F.ceil(F.col("core.size") / block_size).alias("core_blocks"),
         F.ceil((F.col("all") - F.col("core.size")) / block_size).alias("loose_blocks"),
     )
+
+
+def _tiles(members: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each member of a leaf once for every tile that it is in, with its ``block``."""
     sized = join_lookup(members, crowded, ["leaf"], "left").fillna({"core_blocks": 0, "loose_blocks": 1})
 
     # The blocks of the core come after the loose ones, and meet only those.
-    is_core, loose, core = F.array_contains(circles, F.col("core")), F.col("loose_blocks"), F.col("core_blocks")
+    is_core, loose, core = F.array_contains("circles", F.col("core")), F.col("loose_blocks"), F.col("core_blocks")
     block = F.when(is_core, loose + F.pmod(F.xxhash64("node"), core)).otherwise(F.pmod(F.xxhash64("node"), loose))
     partners = F.when(is_core, loose).otherwise(loose + core)
     paired = sized.withColumn("block", block).where(partners > 0)
@@ -144,14 +156,17 @@ def _links(nodes: DataFrame, count: int, search: Search, store: Callable[[DataFr
     nodes = nodes.select("node", "weight", "vector")
     placed = store(nodes.mapInArrow(place, f"{nodes.schema.toDDL()}, clique bigint, leaves array<bigint>"))
 
-    tiles = _tiles(placed, search.block_size).repartition(*_TILE).sortWithinPartitions(*_TILE, "node")
-    compare = partial(_compare, min_cosine=search.min_cosine)
-    compared = tiles.mapInArrow(compare, "node bigint, other bigint, links bigint")
+    in_cliques = placed.where("clique > 0").select("node", "weight", "clique")
+    cliques = in_cliques.groupBy("clique").agg(F.min("node").alias("other"), F.sum("weight").alias("all"))
+    found = [join_lookup(in_cliques, cliques, ["clique"]).select("node", "other", F.col("all") - F.col("weight"))]
 
-    members = placed.where("clique > 0").select("node", "weight", "clique")
-    cliques = members.groupBy("clique").agg(F.min("node").alias("other"), F.sum("weight").alias("all"))
-    counted = join_lookup(members, cliques, ["clique"]).select("node", "other", F.col("all") - F.col("weight"))
-    return compared.union(counted)
+    members, compare = _leaf_members(placed), partial(_compare, min_cosine=search.min_cosine)
+    crowded = checkpoint(_crowded_leaves(members, search.block_size))
+    for roots in batched(forest.roots, search.trees_at_once):
+        tiles = _tiles(members.where(F.shiftright("leaf", forest.depth).isin(*roots)), crowded)
+        gathered = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "node")
+        found.append(store(gathered.mapInArrow(compare, "node bigint, other bigint, links bigint")))
+    return reduce(DataFrame.union, found)
 
 
 def _keyed(embeddings: DataFrame) -> DataFrame:
@@ -171,11 +186,12 @@ def embedding_components(embeddings: DataFrame, search: Search = Search()) -> Da
     equal ones always do. Every row gets a result; a null id is never the least unless its component has no other, and a
     repeated id does not join components. Only ``vec_id`` and ``embedding`` are read, and no rows give no rows.
     """
+    rows = _keyed(embeddings)
+    equal = rows.where("vector IS NOT NULL").groupBy(*_VECTOR_KEY, "vector")
+    distinct = equal.agg(F.count("*").alias("weight"), F.min("vec_id").alias("least"))
     with scratch_tables(embeddings.sparkSession) as store:
-        rows = store(_keyed(embeddings))
-        equal = rows.where("vector IS NOT NULL").groupBy(*_VECTOR_KEY, "vector")
-        distinct = store(equal.agg(F.count("*").alias("weight"), F.min("vec_id").alias("least")))
-        nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()))
+        # Sorting makes a task that has to run again give its nodes the same numbers.
+        nodes = store(distinct.sortWithinPartitions(*_VECTOR_KEY).withColumn("node", F.monotonically_increasing_id()))
 
         copies = nodes.where("weight > 1").select("node", F.col("node").alias("other"), F.expr("weight - 1 AS links"))
         widths = nodes.groupBy(F.size("vector")).count().collect()

@@ -56,6 +56,11 @@ class Forest:
         missed = max(1 - chance_together(cosine) ** depth, 1e-9)
         return cls(sample.shape[1], depth, max(_LEAST_TREES, math.ceil(math.log(1 - recall) / math.log(missed))), seed)
 
+    @property
+    def roots(self) -> range:
+        """The numbers of the roots. The children of n are 2n and 2n + 1, so no two nodes of the forest share one."""
+        return range(self.trees, 2 * self.trees)
+
     @cached_property
     def _directions(self) -> np.ndarray:
         return np.random.default_rng(self.seed).standard_normal((2**_DIRECTION_BITS, self.width))
@@ -71,6 +76,5 @@ class Forest:
 
     def leaves(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The leaves of each vector in ascending order, one vector after another, and how many each has."""
-        # With roots from ``trees`` on, and children 2n and 2n + 1, no two nodes of the forest share a number.
-        rows, leaves = np.hstack([self._descend(units, root) for root in range(self.trees, 2 * self.trees)])
+        rows, leaves = np.hstack([self._descend(units, root) for root in self.roots])
         return leaves[np.lexsort((leaves, rows))], np.bincount(rows, minlength=len(units))
