@@ -2,7 +2,7 @@
 
 An operator reads only ``doc_id`` and ``text``, so no other column can clash with its own. A null text is empty.
 Ids are meant to be unique and not null, but nothing relies on it: every row is a document of its own, and is found
-again by its id together with a hash of its text.
+again by its id together with a 64-bit hash of its text.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chargemart.operators.joins import HotKeys
+
 ROW_KEY = ["id_key", "text_key"]
 
 
@@ -23,6 +25,17 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"))
 
 
+def texts_in_shares(docs: DataFrame) -> DataFrame:
+    """The :func:`texts` with a ``share``: 0, except that an id with too many rows for one task is dealt into several.
+
+    Shuffling by it spreads even identical rows. Only the ids are read to find out.
+    """
+    rows = texts(docs)
+    hot_ids = HotKeys(rows, ["doc_id"])
+    shared = hot_ids.cut() if hot_ids.exist else rows.withColumn("_piece", F.lit(0))
+    return shared.select("doc_id", "text", F.col("_piece").cast("bigint").alias("share"))
+
+
 def id_key() -> Column:
     """The id in a form that is never null, so that it joins."""
     return F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(2**63))).alias("id_key")
@@ -30,7 +43,7 @@ def id_key() -> Column:
 
 def row_key() -> list[Column]:
     """The columns of ``ROW_KEY``."""
-    return [id_key(), F.hash(whole_text()).alias("text_key")]
+    return [id_key(), F.xxhash64(whole_text()).alias("text_key")]
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargemart.llm.arrays import Batches, cut_bytes, ranges, sliced
-from chargemart.llm.documents import texts
+from chargemart.llm.documents import texts_in_shares
 from chargemart.llm.tokenizer import SLICE_BYTES, Encoder, once_per_worker
 
 _ID = np.dtype("<u4")
@@ -76,11 +76,12 @@ def _cut(docs: DataFrame, window: int, end_id: int, tokenizer_path: str | None)
             start = window * ranges(np.zeros_like(pieces), pieces)
             bounds = np.append(offsets[row] + start, len(ids))
             content = cut_bytes(ids.astype(_ID, copy=False), bounds * _ID.itemsize).cast(pa.binary())
-            columns = [batch["doc_id"].take(row), start, np.diff(bounds), doc_tokens[row], content]
-            yield pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
+            columns = {"start": start, "length": np.diff(bounds), "doc_tokens": doc_tokens[row], "ids": content}
+            yield pa.record_batch({name: batch[name].take(row) for name in ("doc_id", "share")} | columns)
 
-    pieces = texts(docs).mapInArrow(cut, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary")
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
+    schema = "doc_id bigint, share bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
+    pieces = texts_in_shares(docs).mapInArrow(cut, schema)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids", "share")
 
 
 def _best_fit(pieces: DataFrame, window: int, groups: int) -> DataFrame:
@@ -98,9 +99,9 @@ def _best_fit(pieces: DataFrame, window: int, groups: int) -> DataFrame:
             yield placed.append_column("offset", pa.array(offsets))
 
     identity = ["doc_id", "start", "ids_crc32", "doc_tokens"]
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64(*identity), F.lit(groups))).repartition("group")
-    longest_first = dealt.sortWithinPartitions("group", F.desc("length"), *identity)
-    return longest_first.mapInArrow(place, f"{pieces.schema.toDDL()}, sequence_id bigint, offset bigint")
+    dealt = pieces.withColumn("group", F.pmod(F.xxhash64(*identity, "share"), F.lit(groups))).drop("share")
+    longest_first = dealt.repartition("group").sortWithinPartitions("group", F.desc("length"), *identity)
+    return longest_first.mapInArrow(place, f"{dealt.drop('group').schema.toDDL()}, sequence_id bigint, offset bigint")
 
 
 def pack_documents(
@@ -120,7 +121,8 @@ def pack_documents(
 
     Every document ends with ``end_id``, so a null or empty text is one piece of length 1. Rows with null or repeated
     ids are packed like any other. Equal lengths go in the order of their ids, so the layout does not depend on
-    partitioning. Other columns are ignored, and no rows give no pieces.
+    partitioning, unless one id has too many rows for a task and they are dealt out. Other columns are ignored, and no
+    rows give no pieces.
     """
     pieces = _cut(docs, window, end_id, tokenizer_path)
     groups = max(1, math.ceil(docs.count() / group_docs))

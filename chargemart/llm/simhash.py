@@ -49,7 +49,7 @@ def _fingerprint(batches: Batches, shingle_words: int) -> Batches:
 def _with_least(docs: DataFrame, rank: Column, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's id, key and fingerprint (``node``), and the ``least`` value of ``rank`` in its component."""
     keyed = texts(docs).select("doc_id", *row_key(), "text")
-    schema = "doc_id bigint, id_key bigint, text_key int, node bigint"
+    schema = "doc_id bigint, id_key bigint, text_key bigint, node bigint"
     rows = checkpoint(keyed.mapInArrow(partial(_fingerprint, shingle_words=shingle_words), schema))
     nodes = checkpoint(rows.groupBy("node").agg(F.min(rank).alias("least"), F.count("*").alias("copies")))
     linked = least_in_component(nodes, hamming_links(nodes, max_distance))

@@ -33,7 +33,7 @@ from chargemart.operators.joins import salted_join
 from chargemart.session import checkpoint
 from chargemart.sources.scratch import scratch_tables
 
-_KEY_DDL = "id_key bigint, text_key int"
+_KEY_DDL = "id_key bigint, text_key bigint"
 _STRETCH_DDL = f"{_KEY_DDL}, minimizer bigint, surroundings bigint, first int, count int"
 _VISIT_DDL = f"{_KEY_DDL}, node bigint, surroundings bigint, position int"
 _PATH_DDL = f"{_KEY_DDL}, digest_a bigint, digest_b bigint, start int, end int"

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from chargemart.llm.arrays import Batches, cut_bytes, filled_to, offsets_of, sliced
-from chargemart.llm.documents import texts
+from chargemart.llm.documents import texts_in_shares
 from chargemart.llm.grammar import Grammar
 from chargemart.llm.tokenizer import SLICE_BYTES, Encoder, once_per_worker
 from chargemart.session import checkpoint, spread
@@ -147,8 +147,8 @@ def write_token_shards(
                 shard.update(file=file, part=part, place=place, offset=offset)
             yield pa.RecordBatch.from_pylist(together, _LISTING)
 
-    order = ["doc_id", "tie"]
-    ordered = texts(docs).withColumn("tie", F.xxhash64("text")).repartitionByRange(*order).sortWithinPartitions(*order)
+    rows, order = texts_in_shares(docs).withColumn("tie", F.xxhash64("text")), ["doc_id", "tie", "share"]
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     written = checkpoint(ordered.mapInArrow(write, from_arrow_schema(_LISTING)))
     return Lake(spark, out_dir).replace("shards", _with_starts(written))
 
