@@ -26,9 +26,9 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def benchmark_matches(postings: DataFrame, benchmark: DataFrame, window: int = 13, slop: int = 0) -> DataFrame:
-    """Each occurrence of a window in the indexed documents: row key, ``start`` word, ``length`` and ``item_ids``."""
+    """Each occurrence of a window in the indexed documents: row key, ``start``, ``positions`` and ``item_ids``."""
     windows = checkpoint(_windows(benchmark, window))
-    described = windows.select("phrase", F.size("terms").alias("length"), "item_ids")
+    described = windows.select("phrase", "item_ids")
     return join_lookup(find_phrases(postings, windows, slop), described, ["phrase"]).drop("phrase")
 
 
@@ -36,14 +36,13 @@ def _judged(docs: DataFrame, benchmark: DataFrame, window: int, min_percent: int
     with scratch_tables(docs.sparkSession) as store:
         postings = store(build_postings(docs))
         matches = benchmark_matches(postings, benchmark, window, slop)
-        hit = matches.withColumn("word", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)))
+        hit = matches.withColumn("word", F.explode("positions"))
         hits = hit.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set("word")).alias("hit_words"))
         quoted = matches.withColumn("item_id", F.explode("item_ids"))
         items = quoted.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
 
         rows = document_lengths(postings).join(hits, ROW_KEY, "left").join(items, ROW_KEY, "left")
-        in_text = F.filter(F.coalesce("hit_words", F.array()), lambda word: word.between(0, F.col("n_words") - 1))
-        rows = rows.withColumns({"hit_words": in_text, "item_ids": F.coalesce("item_ids", F.array())})
+        rows = rows.withColumns({found: F.coalesce(found, F.array()) for found in ("hit_words", "item_ids")})
         n_hit = F.size("hit_words").cast("bigint")
         contaminated = (n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words"))
         return checkpoint(rows.withColumns({"n_hit": n_hit, "contaminated": contaminated}))

@@ -64,35 +64,62 @@ def _by_rarity(postings: DataFrame, phrases: DataFrame) -> DataFrame:
     return checkpoint(ranked.where("present = length").select("phrase", "length", "offset", "term", "rank"))
 
 
-def _intersect(candidates: DataFrame, terms: DataFrame, lists: DataFrame, slop: int) -> DataFrame:
-    """The candidates for which each of the phrase's ``terms`` is in ``lists`` at its offset, give or take ``slop``."""
-    wanted = terms.groupBy("phrase").agg(F.collect_list(F.struct("offset", "term")).alias("wanted"))
-    described = join_lookup(candidates, wanted, ["phrase"])
-    probes = described.select(*_MATCH, F.size("wanted").alias("all"), F.inline("wanted"))
+def _fits(candidates: DataFrame, terms: DataFrame, lists: DataFrame, slop: int) -> DataFrame:
+    """Each ``position`` where ``lists`` has one of a candidate's ``terms`` at its ``offset``, give or take ``slop``."""
+    wanted = terms.groupBy("phrase", "length").agg(F.collect_list(F.struct("offset", "term")).alias("wanted"))
+    described = join_lookup(candidates.select(*_MATCH), wanted, ["phrase"])
+    probes = described.select(*_MATCH, "length", F.size("wanted").alias("all"), F.inline("wanted"))
     expected = F.col("start") + F.col("offset")
     probes = probes.withColumn("position", F.explode(F.sequence(expected - slop, expected + slop)))
-    found = probes.join(lists, [*ROW_KEY, "position", "term"], "left_semi")
-    counted = found.groupBy(*_MATCH, "all").agg(F.count_distinct("offset").alias("found"))
-    return checkpoint(counted.where(F.col("found") == F.col("all")).select(*_MATCH))
+    return probes.join(lists, [*ROW_KEY, "position", "term"], "left_semi")
+
+
+def _with_every_term(fits: DataFrame) -> DataFrame:
+    """The candidates that have a fit for each term that was looked for."""
+    counted = fits.groupBy(*_MATCH, "length", "all").agg(F.count_distinct("offset").alias("found"))
+    complete = checkpoint(counted.where(F.col("found") == F.col("all")).select(*_MATCH, "length"))
+    return complete.select(*_MATCH, F.sequence("start", F.col("start") + F.col("length") - 1).alias("positions"))
+
+
+def _with_a_word_per_term(fits: DataFrame) -> DataFrame:
+    """The candidates in which no word has to stand for two terms, with the ``positions`` of all the words that fit.
+
+    All terms have the same leeway, so if there is such a choice of words, giving each the first free one finds it.
+    """
+
+    def take(taken: Column, fit: Column) -> Column:
+        is_first_free = (F.size(taken) == fit["offset"]) & ~F.array_contains(taken, fit["position"])
+        return F.when(is_first_free, F.array_append(taken, fit["position"])).otherwise(taken)
+
+    in_order = F.sort_array(F.collect_set(F.struct("offset", "position")))
+    gathered = fits.groupBy(*_MATCH, "length").agg(in_order.alias("fits"))
+    complete = gathered.where(F.size(F.aggregate("fits", F.array().cast("array<int>"), take)) == F.col("length"))
+    return checkpoint(complete.select(*_MATCH, F.sort_array(F.array_distinct("fits.position")).alias("positions")))
 
 
 def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
-    """Every occurrence of ``phrases`` (a unique ``phrase`` and its array of ``terms``): row key, phrase and ``start``.
+    """Every occurrence of ``phrases`` (a unique ``phrase`` and its array of ``terms``) in the indexed documents.
 
-    The postings of a phrase's rarest term, moved back by that term's offset, say where it could start. They are
-    intersected with the list of the next rarest, and what remains with all the other lists. The lists of common words
-    are thus needed only for the few documents that are still in question.
+    An occurrence has its row key, ``phrase``, ``start`` and the ``positions`` of its words. The postings of a phrase's
+    rarest term, moved back by that term's offset, say where it could start. They are intersected with the list of the
+    next rarest, and what remains with all the other lists. The lists of common words are thus needed only for the few
+    documents that are still in question.
 
-    With ``slop``, each term may stand up to that many words from where the rarest term would have it.
+    With ``slop``, each term may stand up to that many words from where the rarest term would have it, but needs a word
+    of its own: "very rare" is no match for "very very rare". Of equally rare terms the first counts as the rarest.
     """
+    if slop < 0:
+        raise ValueError("the slop cannot be negative")
     terms, rank = _by_rarity(postings, phrases), F.col("rank")
     rarest = terms.where(rank == 1).select("term", "phrase", "offset")
     seeds = join_lookup(_lists(postings, rarest), rarest, ["term"])
-    candidates = seeds.withColumn("start", F.col("position") - F.col("offset")).select(*_MATCH)
+    candidates = seeds.withColumn("start", F.col("position") - F.col("offset"))
 
     second = terms.where(rank == F.least(F.lit(2), "length"))
-    candidates = _intersect(candidates, second, _lists(postings, second), slop)
+    candidates = _with_every_term(_fits(candidates, second, _lists(postings, second), slop))
 
-    others = terms.where(rank >= F.least(F.lit(3), "length"))
+    # With slop the two rarest terms compete with the others for words, so they are looked up again.
+    others = terms if slop else terms.where(rank >= F.least(F.lit(3), "length"))
     in_question = join_lookup(_lists(postings, others), candidates.select(*ROW_KEY).distinct(), ROW_KEY, "left_semi")
-    return _intersect(candidates, others, in_question, slop)
+    fits = _fits(candidates, others, in_question, slop)
+    return _with_a_word_per_term(fits) if slop else _with_every_term(fits)

@@ -6,7 +6,7 @@ import re
 import string
 from collections import Counter, defaultdict
 from hashlib import sha256
-from itertools import combinations
+from itertools import combinations, product
 
 import xxhash
 from pyspark.sql import DataFrame
@@ -92,6 +92,19 @@ def contamination(rows: list[tuple], items: list[tuple]) -> list[tuple]:
     return results
 
 
+def words_near(rows: list[tuple], items: list[tuple], slop: int) -> dict:
+    """Per id, the places of the words that fit a whole item within ``slop`` of where its rarest word would have them."""
+    counts, hits = Counter(word for _, text in rows for word in terms(text)), {doc_id: set() for doc_id, _ in rows}
+    for (doc_id, text), (_, item) in product(rows, items):
+        words, phrase = list(enumerate(terms(text))), list(enumerate(terms(item)))
+        anchor, rarest = min(phrase, key=lambda placed: counts[placed[1]])
+        for start in (at - anchor for at, word in words if word == rarest):
+            fits = [[at for at, word in words if word == own and abs(at - start - by) <= slop] for by, own in phrase]
+            if any(len(set(chosen)) == len(phrase) for chosen in product(*fits)):
+                hits[doc_id].update(*fits)
+    return {doc_id: sorted(places) for doc_id, places in hits.items()}
+
+
 def shaped_secrets(text: str | None) -> list[tuple[str, int, int]]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     text = text or ""

@@ -8,11 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from chargemart.llm import queries
-from chargemart.llm.decontamination import benchmark_matches, drop_contaminated
+from chargemart.llm.decontamination import benchmark_matches, drop_contaminated, measure_contamination
 from chargemart.llm.postings import build_postings
 from chargemart.session import overriding
 from chargemart.sources.scratch import stored
-from tests.llm.brute_force import assert_rows, contamination
+from tests.llm.brute_force import assert_rows, contamination, words_near
 from tests.llm.corpora import CLASHING, PASSAGE, benchmark_table, documents, documents_table, prose, write_lake
 from tests.support.comparing import as_tuples, physical_plan
 from tests.support.settings import AS_IF_LARGE
@@ -71,6 +71,22 @@ def test_proximity(spark, slop, matching):
     assert {row.id_key for row in matches.collect()} == matching
 
 
+def test_proximity_needs_a_word_for_each_term_and_hits_only_those_words(spark):
+    rows = [(1, "very rare"), (2, "very very x rare"), (3, "so very very rare"), (4, "very very very")]
+    benchmark = spark.createDataFrame(benchmark_table([(7, "very very rare")]))
+    found = measure_contamination(documents(spark, rows), benchmark, slop=1).collect()
+    assert {row.doc_id: row.hit_words for row in found} == {1: [], 2: [0, 1, 3], 3: [1, 2, 3], 4: []}
+
+
+@pytest.mark.parametrize("slop", [1, 2])
+def test_proximity_matches_trying_every_assignment(spark, slop):
+    rng = random.Random(slop)
+    rows = [(at, " ".join(rng.choices("abcdefg", k=rng.randrange(40)))) for at in range(40)]
+    items = [(at, " ".join(rng.choices("abc", k=rng.randrange(3, 6)))) for at in range(6)]
+    found = measure_contamination(documents(spark, rows), spark.createDataFrame(benchmark_table(items)), slop=slop)
+    assert {row.doc_id: row.hit_words for row in found.collect()} == words_near(rows, items, slop)
+
+
 def test_the_index_is_built_without_python_or_a_shuffle(spark, sample_dir):
     plan = physical_plan(build_postings(spark.read.parquet(f"{sample_dir}/documents.parquet")))
     assert not any(node in plan for node in ("Python", "Arrow", "Exchange"))
