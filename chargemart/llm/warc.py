@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import string
 import uuid
-from itertools import chain
+from collections.abc import Iterable
+from itertools import chain, groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import numpy as np
@@ -23,13 +25,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from chargemart.llm import warc_format
 from chargemart.llm.arrays import Batches, filled_to, offsets_of, text_slices
 from chargemart.llm.documents import whole_text
-from chargemart.operators.joins import join_lookup
-from chargemart.session import spread, utc_now
+from chargemart.operators.joins import join_lookup, salted_join
+from chargemart.session import checkpoint, spread, utc_now
 from chargemart.sources.files import Folder
 from chargemart.sources.lake import Lake
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BATCH_BYTES = 8 * 1024**2
+_PLACE = pa.schema(
+    {"page_id": pa.int64(), "file": pa.string(), "offset": pa.int64(), "length": pa.int64(), "refers_to": pa.int64()}
+)
 _RECORD = pa.schema(
     {
         "page_id": pa.int64(),
@@ -90,8 +95,9 @@ def write_warc(
     archive_bytes: int = 64 * 1024**2,
     level: int = 3,
 ) -> DataFrame:
-    """Archive ``pages`` (``page_id``, ``url``, ``html``), and return each record's page, file, offset and length.
+    """Archive ``pages`` (``page_id``, ``url``, ``html``), and return the table that lists the records.
 
+    It has each one's ``page_id``, ``file``, ``offset``, ``length`` and, for a revisit, the page that it ``refers_to``.
     Of pages with equal payloads of ``min_revisit_bytes`` or more, the least id is a response and the others revisit it.
     An archive is closed by the record that brings it to ``archive_bytes`` before compression, so a page of any length
     stays whole. ``captured_at`` is the records' date, by default now.
@@ -105,18 +111,17 @@ def write_warc(
 
     def write(batches: Batches) -> Batches:
         rows = chain.from_iterable(b[some].to_pylist() for b in batches for some in text_slices(b["payload"]))
-        formatted = ((page["page_id"], _record(page, date)) for page in rows)
-        for place, archive in enumerate(filled_to(formatted, lambda entry: len(entry[1]), archive_bytes)):
-            page_ids, records = zip(*archive, strict=True)
+        formatted = ((_record(page, date), page["page_id"], page["refers_to"]) for page in rows)
+        for place, archive in enumerate(filled_to(formatted, lambda entry: len(entry[0]), archive_bytes)):
+            records, page_ids, originals = zip(*archive, strict=True)
             frames = warc_format.compress_archive(records, level)
             content, offsets = b"".join(frames), offsets_of([len(frame) for frame in frames])[1:]
             file = f"pages-{TaskContext.get().partitionId():06d}-{place:04d}-{xxhash.xxh64_hexdigest(content)}.warc.zst"
             folder.put(file, content)
-            columns = [pa.array(page_ids, pa.int64()), pa.repeat(file, len(records)), offsets[:-1], np.diff(offsets)]
-            yield pa.record_batch(columns, ["page_id", "file", "offset", "length"])
+            yield pa.record_batch([page_ids, [file] * len(records), offsets[:-1], np.diff(offsets), originals], _PLACE)
 
-    schema = "page_id bigint, file string, offset bigint, length bigint"
-    return Lake(spark, out_dir).replace("records", _with_originals(pages, min_revisit_bytes).mapInArrow(write, schema))
+    places = _with_originals(pages, min_revisit_bytes).mapInArrow(write, from_arrow_schema(_PLACE))
+    return Lake(spark, out_dir).replace("records", places)
 
 
 def _parsed(file: str, offset: int, record: bytes) -> dict:
@@ -139,6 +144,11 @@ def _parsed(file: str, offset: int, record: bytes) -> dict:
     }
 
 
+def _in_batches(file: str, records: Iterable[tuple[int, bytes]]) -> Batches:
+    for together in filled_to(records, lambda found: len(found[1]), _BATCH_BYTES):
+        yield pa.RecordBatch.from_pylist([_parsed(file, *found) for found in together], _RECORD)
+
+
 def read_warc(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every record that :func:`write_warc` wrote, parsed from the archives themselves.
 
@@ -150,8 +160,43 @@ def read_warc(spark: SparkSession, out_dir: str) -> DataFrame:
     def read(batches: Batches) -> Batches:
         for file in chain.from_iterable(batch["file"].to_pylist() for batch in batches):
             with folder.open(file) as archive:
-                for records in filled_to(warc_format.read_records(archive), lambda found: len(found[1]), _BATCH_BYTES):
-                    yield pa.RecordBatch.from_pylist([_parsed(file, *found) for found in records], _RECORD)
+                yield from _in_batches(file, warc_format.read_records(archive))
 
     files = Lake(spark, out_dir).read("records").select("file").distinct()
     return spread(files, "file").mapInArrow(read, from_arrow_schema(_RECORD))
+
+
+def _records_at(places: DataFrame, folder: Folder) -> DataFrame:
+    def read(batches: Batches) -> Batches:
+        listed = chain.from_iterable(batch.to_pylist() for batch in batches)
+        for file, in_file in groupby(listed, itemgetter("file")):
+            with folder.open(file) as archive:
+                frames = warc_format.read_frames(archive, map(itemgetter("offset", "length"), in_file))
+                yield from _in_batches(file, frames)
+
+    in_order = spread(places.select("file", "offset", "length"), "file").sortWithinPartitions("file", "offset")
+    return in_order.mapInArrow(read, from_arrow_schema(_RECORD))
+
+
+def restore_pages(spark: SparkSession, out_dir: str, wanted: DataFrame | None = None) -> DataFrame:
+    """The archived pages (``page_id``, ``url``, ``html``), each revisit with the payload of its response.
+
+    With ``wanted``, a table with a column ``page_id``, only the frames of those pages and of the responses that they
+    revisit are read. An id that is null or not archived finds nothing, and one that is listed twice counts once.
+    Only payloads that are revisited are shuffled, and their revisits are split if they are very many.
+    """
+    folder, listed = Folder.at(spark, out_dir), Lake(spark, out_dir).read("records")
+    is_response = F.isnull("refers_to")
+
+    def among(places: DataFrame, page_ids: DataFrame) -> DataFrame:
+        return join_lookup(places, page_ids.toDF("page_id").distinct(), ["page_id"], "left_semi")
+
+    places = listed if wanted is None else among(listed, wanted.select(F.col("page_id").cast("bigint")))
+    responses = _records_at(places.where(is_response), folder)
+    revisits = _records_at(places.where(~is_response), folder).drop("payload")
+
+    key = ["refers_to", "payload_digest"]
+    revisited = _records_at(among(listed.where(is_response), places.select("refers_to")), folder)
+    payloads = revisited.withColumn("refers_to", F.col("page_id")).select(*key, "payload").dropDuplicates(key)
+    pages = responses.unionByName(salted_join(checkpoint(revisits), payloads, key))
+    return pages.select("page_id", "url", F.col("payload").cast("string").alias("html"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import struct
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import BinaryIO
 
 import zstandard
@@ -103,3 +103,11 @@ def read_records(archive: BinaryIO, offset: int | None = None) -> Iterator[tuple
         yield position, b"".join(parts)
         unread = frame.unused_data
         position += consumed - len(unread)
+
+
+def read_frames(archive: BinaryIO, places: Iterable[tuple[int, int]]) -> Iterator[tuple[int, bytes]]:
+    """The offset and the bytes of the record at each offset and length. Besides those only the dictionary is read."""
+    decompressor = _primed(archive)
+    for offset, length in places:
+        archive.seek(offset)
+        yield offset, decompressor.decompress(archive.read(length))

@@ -13,7 +13,7 @@ import pytest
 import zstandard
 
 from chargemart.llm import queries, warc_format
-from chargemart.llm.warc import read_warc, write_warc
+from chargemart.llm.warc import read_warc, restore_pages, write_warc
 from chargemart.session import overriding
 from tests.llm.brute_force import assert_rows
 from tests.llm.corpora import prose, write_lake
@@ -94,6 +94,28 @@ def test_a_revisit_names_the_record_of_its_response(spark, tmp_path):
     assert fields["revisit"]["warc-refers-to"] == fields["response"]["warc-record-id"]
 
 
+@pytest.mark.parametrize("kind", ["odd", "copies", "empty"])
+def test_restoring_gives_revisits_their_payloads_back(spark, tmp_path, kind):
+    copies = [(at, "u", "same" if at % 3 else f"page {at}") for at in range(90)]
+    pages = {"odd": ODD_PAGES, "copies": copies, "empty": []}[kind]
+    write_warc(spark.createDataFrame(pages_table(pages)), str(tmp_path))
+    with overriding(spark, AS_IF_LARGE):
+        restored = restore_pages(spark, str(tmp_path))
+        assert_rows(restored.drop("url"), [(page_id, html or "") for page_id, _, html in pages])
+
+
+def test_chosen_pages_need_only_their_own_frames_and_those_they_revisit(spark, tmp_path):
+    pages = [(at, f"http://example.com/{at}", prose(at % 20, 50)) for at in range(40)]
+    for entry in write_warc(spark.createDataFrame(pages_table(pages)), str(tmp_path), archive_bytes=5000).collect():
+        # Every other frame is wiped on purpose, so reading it would fail.
+        if entry.page_id not in (3, 7, 27):
+            with (tmp_path / entry.file).open("r+b") as file:
+                file.seek(entry.offset)
+                file.write(bytes(entry.length))
+    wanted = spark.createDataFrame(pa.table({"page_id": [3, 3, 27, 99, None]}))
+    assert_rows(restore_pages(spark, str(tmp_path), wanted), [pages[3], pages[27]])
+
+
 def test_a_cut_archive_is_an_error():
     content = b"".join(warc_format.compress_archive([warc_format.format_record({}, prose(1, 100).encode())], 3))
     with pytest.raises(ValueError, match="ends inside"):
