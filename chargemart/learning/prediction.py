@@ -20,6 +20,7 @@ from chargemart.warehouse.clean import CHARGE, PAIR_KEY
 
 # Every attribute value is hashed to two of these slots, so two values that share one can still be told apart.
 _TRAIT_SLOTS = 1024
+_FOLDS = 10
 _LEAST_CHARGE, _GREATEST_CHARGE = 0.01, 1e10
 
 
@@ -50,16 +51,18 @@ def _beside_drg_figures(prices: DataFrame, *figures: Column) -> DataFrame:
 def _charge_inputs(prices: DataFrame) -> tuple[DataFrame, list[str]]:
     """The prices with the inputs of the charge model, and the names of those that are numbers.
 
-    The DRG enters through what Medicare pays for it and through its markup at the other training hospitals. A
-    row's own charge is left out of that markup, so training rows know no more than held-out ones, and a markup
-    seen at few hospitals counts for less.
+    The DRG enters through what Medicare pays for it and through its markup at other training hospitals; a markup
+    seen at few of them counts for less. Hospitals are dealt into folds, and each sees only the charges outside its
+    own. Leaving out just a row's own charge would give that charge away, as what is missing from the DRG's total.
     """
-    known_charge = F.when(~is_held_out(), F.col("log_charge"))
+    fold, known_charge = F.col("fold"), F.when(F.col("is_known"), F.col("log_charge"))
+    outside = [F.when(fold != own, known_charge) for own in range(_FOLDS)]
     priced = _beside_drg_figures(
-        prices, F.count(known_charge).alias("known_rows"), sum_or_zero(known_charge).alias("known_total")
+        prices.withColumns({"fold": F.pmod(F.hash("provider_ccn"), F.lit(_FOLDS)), "is_known": ~is_held_out()}),
+        F.array(*map(F.count, outside)).alias("rows_outside"),
+        F.array(*map(sum_or_zero, outside)).alias("total_outside"),
     )
-    others = F.col("known_rows") - known_charge.isNotNull().cast("int")
-    others_total = F.col("known_total") - F.coalesce(known_charge, F.lit(0.0))
+    others, others_total = F.get("rows_outside", fold), F.get("total_outside", fold)
     log_payment, drg_log_payment = F.col("log_payment"), F.col("drg_log_payment")
     beyond_medicare = F.ln("avg_total_payment") - log_payment
     hospital = Window.partitionBy("provider_ccn")

@@ -85,16 +85,17 @@ def test_charges_are_predicted_with_next_to_nothing_to_learn_from(odd_prices, tr
     assert len(predicted) > 0 and np.isfinite(np.log(predicted)).all()
 
 
-def test_the_rarest_of_many_attribute_values_is_learned(spark, odd_prices):
+@pytest.mark.parametrize("drgs", [1, 7])
+def test_the_rarest_of_many_attribute_values_is_learned(spark, odd_prices, drgs):
     is_rare = F.col("id") < 10
     columns = {
         "provider_ccn": F.col("id").cast("string"),
         "ownership": F.when(is_rare, "rare").otherwise((F.col("id") % 520).cast("string")),
-        "drg_code": (F.col("id") % 7).cast("string"),
-        CHARGE: F.when(is_rare, 1000).otherwise(100) * (1 + F.col("id") % 7),
+        "drg_code": (F.col("id") % drgs).cast("string"),
+        CHARGE: F.when(is_rare, 1000).otherwise(100) * (1 + F.col("id") % drgs),
     }
     example = odd_prices.first()
     alike = {field.name: F.lit(example[field.name]).cast(field.dataType) for field in odd_prices.schema}
     found = prediction.predict_charges(spark.range(12_010).withColumns(alike | columns)).toPandas()
     assert (found[CHARGE] >= 1000).any()
-    assert np.allclose(found["predicted_charge"], found[CHARGE], rtol=0.2)
+    assert np.allclose(found["predicted_charge"], found[CHARGE], rtol=0.1)
