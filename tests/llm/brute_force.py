@@ -93,7 +93,7 @@ def contamination(rows: list[tuple], items: list[tuple]) -> list[tuple]:
 
 
 def words_near(rows: list[tuple], items: list[tuple], slop: int) -> dict:
-    """Per id, the places of the words that fit a whole item within ``slop`` of where its rarest word would have them."""
+    """Per id, the places of the words that fit a whole item within ``slop`` of where its rarest word puts them."""
     counts, hits = Counter(word for _, text in rows for word in terms(text)), {doc_id: set() for doc_id, _ in rows}
     for (doc_id, text), (_, item) in product(rows, items):
         words, phrase = list(enumerate(terms(text))), list(enumerate(terms(item)))
