@@ -100,7 +100,7 @@ def _refresh(lake: Lake, args: Namespace) -> bool:
 def _export_run(lake: Lake, args: Namespace) -> bool:
     """Put one stored raw run in the relational database."""
     with open_database(lake.spark, lake.folder(_EMBEDDED_DATABASE)) as database:
-        export_run(lake, database.in_schema(args.schema), DATASETS[args.dataset], args.run_date)
+        export_run(lake, database.in_schema(args.schema), DATASETS[args.dataset], args.run_date, args.all_fields)
     return True
 
 
@@ -219,6 +219,7 @@ def _parser() -> ArgumentParser:
 
     export = command("export-run", _export_run)
     _add_run(export)
+    export.add_argument("--all-fields", action="store_true", help="also export the unknown fields that loads have kept")
     export.add_argument("--schema", default=RAW_SCHEMA)
 
     command("export-marts", _export_marts).add_argument("--schema", default=MARTS_SCHEMA)

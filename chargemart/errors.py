@@ -32,7 +32,7 @@ class RowCountError(ChargemartError):
 
 
 class LayoutError(ChargemartError):
-    """A table whose runs are to be replaced in place is not partitioned by run."""
+    """A table cannot take its rows: it is not partitioned by run, or a field's name cannot be a column's."""
 
 
 class NothingPublishedError(ChargemartError):

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargemart.datasets import Dataset
-from chargemart.errors import RowCountError, SettingError
+from chargemart.errors import LayoutError, RowCountError, SettingError
 from chargemart.operators.runs import rows_per_run
 from chargemart.session import is_local
 from chargemart.sources.paths import to_uri
@@ -29,6 +29,8 @@ DEFAULT_CONNECTIONS = 8
 _WRITE_ATTEMPTS = 3
 _LABEL_TYPE = "VARCHAR(10)"
 _IS_RUN = '"_run_date" = ?'
+# Field names come from the publisher, so only plain ones, short enough for PostgreSQL, get into a statement.
+_PLAIN_COLUMN = re.compile("[a-z0-9][a-z0-9_ -]{0,62}")
 
 # Derby's defaults suit small transactions: they would wait for the disk after every 32 KB of a bulk load.
 _DERBY_SETTINGS = {
@@ -146,13 +148,19 @@ class Database:
         self._execute(*switch)
 
     def create_table(self, dataset: Dataset) -> None:
-        """Create the dataset's all-text table, indexed by run and by slice, unless it can already be read."""
-        labels = dict.fromkeys(["_run_date", "_slice"], _LABEL_TYPE)
+        """Create the dataset's all-text table, indexed by run and by slice, or add the columns that it lacks."""
+        if unfit := [name for name in dataset.columns if not _PLAIN_COLUMN.fullmatch(name)]:
+            raise LayoutError(f"the fields {unfit} of {dataset.name} cannot be columns of a database table")
+        table, labels = self._qualified(dataset.table), dict.fromkeys(["_run_date", "_slice"], _LABEL_TYPE)
         types = dict.fromkeys(dataset.raw_columns, "CLOB" if self._is_derby else "TEXT") | labels
-        columns = ", ".join(f'"{name}" {column_type}' for name, column_type in types.items())
-        if not self.has_table(dataset.table):
+        columns = {name: f'"{name}" {column_type}' for name, column_type in types.items()}
+        if self.has_table(dataset.table):
+            present = self.read(dataset).columns
+            lacking = (columns[name] for name in dataset.raw_columns if name not in present)
+            self._execute(*(f"ALTER TABLE {table} ADD COLUMN {column}" for column in lacking))
+        else:
             indexes = (self._index(dataset.table, label) for label in labels)
-            self._execute(f"CREATE TABLE {self._qualified(dataset.table)} ({columns})", *indexes)
+            self._execute(f"CREATE TABLE {table} ({', '.join(columns.values())})", *indexes)
 
     def _delete_run(self, dataset: Dataset, run_date: str) -> None:
         with self._prepared(f"DELETE FROM {self._qualified(dataset.table)} WHERE {_IS_RUN}", run_date) as delete:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from chargemart.datasets import HOSPITAL_INFO
-from chargemart.errors import RowCountError
+from chargemart.datasets import HOSPITAL_INFO, INPATIENT, LANDED_FILES
+from chargemart.errors import LayoutError, RowCountError
+from chargemart.ingest.export import export_run
+from chargemart.ingest.load import load_run
 from chargemart.session import overriding
 from chargemart.sources.database import JDBC_SETTINGS, Database, open_database
 from tests.support.comparing import assert_same_rows
-from tests.support.rows import FEBRUARY, JANUARY, MARCH, facility, raw_hospitals
+from tests.support.rows import FEBRUARY, JANUARY, MARCH, charge, facility, folder, frame, raw_hospitals
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +53,24 @@ def test_schemas_are_created_once_and_keep_tables_apart(spark, database):
         database.in_schema("raw; DROP TABLE x")
 
 
+def test_an_export_of_all_fields_widens_the_table_unless_a_name_is_unfit(spark, database, lake):
+    widening = database.in_schema("widening")
+
+    def load_and_export(run_date, fields):
+        files = frame(spark, LANDED_FILES, folder(1, [{"drg_cd": "003", **fields}], run_date=run_date))
+        load_run(files, lake, INPATIENT.name, all_fields=True)
+        export_run(lake, widening, INPATIENT, run_date, all_fields=True)
+
+    load_and_export(JANUARY, {})
+    load_and_export(FEBRUARY, {"Fiscal Year": "2026"})
+    # A field name that tries to pass for SQL, made up for the test.
+    with pytest.raises(LayoutError, match="cannot be columns"):
+        load_and_export(FEBRUARY, {'x" CLOB; DROP TABLE y': "1"})
+    stored = widening.read(INPATIENT).select("_run_date", "drg_cd", "fiscal year")
+    assert sorted(stored.collect()) == [(JANUARY, "003", None), (FEBRUARY, "003", "2026")]
+    assert export_run(lake, widening, INPATIENT, FEBRUARY) == 1
+
+
 def test_tables_are_replaced_together_or_not_at_all(spark, database):
     typed = spark.sql("SELECT 1 AS n, 12345678901234567890.25 AS amount, DATE'2026-01-31' AS day, '' AS note")
     database.replace_tables({"one": typed.limit(0), "two": typed.limit(0)})

@@ -27,6 +27,7 @@ def test_a_month_step_by_step(lake, tmp_path, monkeypatch, capsys):
         ["findings"],
         ["archive", "hospital_info", f"{backup}-of-folders", "--folders", f"{backup}/raw"],
         ["export-run", "inpatient", "--schema", "landing"],
+        ["export-run", "hospital_info", "--all-fields"],
         ["export-marts"],
         ["findings", "--schema", "public_marts"],
         ["query", "profile_raw_charges"],
