@@ -108,7 +108,7 @@ def words_near(rows: list[tuple], items: list[tuple], slop: int) -> dict:
 def shaped_secrets(text: str | None) -> list[tuple[str, int, int]]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     text = text or ""
-    found = [("assign", *match.span(2)) for match in re.finditer(assign, text) if len(match[2]) >= 8]
+    found = [("assign", *match.span()) for match in re.finditer(assign, text) if len(match[2]) >= 8]
     found += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 16]
     found += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 32]
     return sorted(found, key=lambda span: span[1])
