@@ -5,11 +5,12 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from datetime import UTC, datetime
 from functools import partial
+from threading import Lock
 from typing import Any
 from weakref import WeakSet
 
@@ -36,7 +37,11 @@ RECOMMENDED_SETTINGS = {
 }
 
 _ACTIONS_AT_ONCE = 8
+_OPEN_FILES_PER_TASK = 16
 _checkpoints: WeakSet[DataFrame] = WeakSet()
+# For each overridden setting of a session, its own value followed by those of the blocks that are still open.
+_overrides: dict[tuple[SparkSession, str], list[str | None]] = {}
+_overrides_lock = Lock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -55,20 +60,46 @@ def is_local(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` to the jobs that start inside the block, then put the session back as it was."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    changed = [name for name, value in settings.items() if before[name] != value]
-    for name in changed:
-        spark.conf.set(name, settings[name])
+def _overriding_one(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    with _overrides_lock:
+        values = _overrides.get((spark, name)) or [spark.conf.get(name, None)]
+        if values[-1] != value:
+            spark.conf.set(name, value)
+        _overrides[spark, name] = [*values, value]
     try:
         yield
     finally:
-        for name in changed:
-            if before[name] is None:
+        with _overrides_lock:
+            values = _overrides.pop((spark, name))
+            current = values[-1]
+            del values[-1 - values[::-1].index(value)]
+            if len(values) > 1:
+                _overrides[spark, name] = values
+            if values[-1] is None:
                 spark.conf.unset(name)
-            else:
-                spark.conf.set(name, before[name])
+            elif values[-1] != current:
+                spark.conf.set(name, values[-1])
+
+
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` to the jobs that start inside the block, then put the session back as it was.
+
+    Blocks of several threads may overlap: a setting holds until the last block that asked for it ends.
+    """
+    with ExitStack() as applied:
+        for name, value in settings.items():
+            applied.enter_context(_overriding_one(spark, name, value))
+        yield
+
+
+def writing_unsorted(spark: SparkSession, partition_by: Sequence[str]) -> AbstractContextManager[None]:
+    """Inside the block, a task keeps a file open for each partition instead of holding all its rows to sort them.
+
+    Only a task that meets 16 partitions or more still sorts, and only the rows that it has left by then.
+    """
+    settings = {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES_PER_TASK)}
+    return overriding(spark, settings if partition_by else {})
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from chargemart.datasets import HOSPITAL_INFO, INPATIENT, PAGE_TEXT_COLUMNS, SCHEMAS
 from chargemart.errors import LayoutError
-from chargemart.session import shared_folder
+from chargemart.session import shared_folder, writing_unsorted
 from chargemart.sources import paths
 
 # Keeps one micro-batch of a long backlog to a size that a restart can afford to redo.
@@ -139,7 +139,8 @@ class Lake:
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add ``rows`` to the table, creating it if absent."""
-        parquet_writer(rows, partition_by).parquet(self.path(table), mode="append")
+        with writing_unsorted(rows.sparkSession, partition_by):
+            parquet_writer(rows, partition_by).parquet(self.path(table), mode="append")
 
     def replace_partitions(
         self, table: str, rows: DataFrame, partition_by: Sequence[str], even_if_empty: Iterable[Sequence[str]] = ()
@@ -155,7 +156,8 @@ class Lake:
             raise LayoutError(f"{location} is not partitioned by {', '.join(partition_by)}; write to a new folder")
         folders = (f"{location}/{_partition_folder(partition_by, values)}" for values in even_if_empty)
         old_files = {folder: paths.any_data_file(self.spark, folder) for folder in folders}
-        parquet_writer(rows, partition_by, "dynamic").parquet(location, mode="overwrite")
+        with writing_unsorted(rows.sparkSession, partition_by):
+            parquet_writer(rows, partition_by, "dynamic").parquet(location, mode="overwrite")
         for folder, old_file in old_files.items():
             if old_file and paths.exists(self.spark, old_file):
                 rows.drop(*partition_by).limit(0).write.parquet(folder, mode="overwrite")

@@ -12,8 +12,12 @@ from chargemart.errors import NoPagesError, NoRunError, RowCountError
 from chargemart.ingest import load, queries
 from chargemart.ingest.records import raw_rows
 from chargemart.operators.runs import rows_per_run
+from chargemart.session import overriding
+from chargemart.sources.lake import Lake
 from tests.support.comparing import assert_same_rows, query_duckdb
 from tests.support.rows import FEBRUARY, JANUARY, MARCH, add_file, charge, folder, frame, landed_file
+from tests.support.settings import ONE_OPEN_FILE
+from tests.support.work import Work
 
 CHARGES = [charge("010001", f"00{number}") for number in range(3)]
 
@@ -123,3 +127,15 @@ def test_rows_lost_in_the_write_are_noticed(spark, lake, monkeypatch):
     monkeypatch.setattr(load, "raw_rows", lambda *arguments: raw_rows(*arguments).limit(2))
     with pytest.raises(RowCountError, match="3 rows .* holds 2"):
         load.load_run(frame(spark, LANDED_FILES, folder(1, CHARGES)), lake, INPATIENT.name)
+
+
+def test_no_task_of_a_load_holds_its_rows_in_memory(spark, tmp_path):
+    data_dir, runs = str(tmp_path / "data"), [f"2025-{month:02d}-01" for month in range(1, 13)]
+    add_file(data_dir, INPATIENT.table, [charge("010001", drg, run=run) for drg in ("001", "002") for run in runs])
+    add_file(data_dir, LANDED_FILES, folder(1, CHARGES))
+    out = Lake(spark, str(tmp_path / "out"))
+    with overriding(spark, ONE_OPEN_FILE):
+        work = Work(spark, tmp_path / "events", lambda: queries.load_inpatient_run(spark, data_dir, out.root))
+        assert {name: spark.conf.get(name) for name in ONE_OPEN_FILE} == ONE_OPEN_FILE
+    assert work.memory_of_writes(INPATIENT.table) == work.memory_of_writes(LANDED_FILES) == 0
+    assert rows_per_run(out.raw_charges()) == dict.fromkeys(runs, 2) | {JANUARY: 3}

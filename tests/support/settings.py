@@ -7,3 +7,5 @@ from chargemart.operators.joins import BROADCAST_BYTES, HOT_KEY_ROWS
 # Makes small tables take the paths meant for large ones: nothing fits a broadcast, and a few rows make a key hot.
 AS_IF_LARGE = {BROADCAST_BYTES: "-1", HOT_KEY_ROWS: "10", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+# Spark's own default, under which a task sorts all its rows before it writes them by partition.
+ONE_OPEN_FILE = {"spark.sql.maxConcurrentOutputFileWriters": "0"}

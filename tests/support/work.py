@@ -43,10 +43,20 @@ class Work:
         metrics = (task["Task Metrics"] for task in self._tasks if "Task Metrics" in task)
         return sum(each["Shuffle Write Metrics"]["Shuffle Records Written"] for each in metrics)
 
-    def rows_scanned(self, table: str) -> int:
+    def _row_counters(self, table: str) -> set[int]:
         plans = (event["sparkPlanInfo"] for event in self._events if "sparkPlanInfo" in event)
         nodes = (node for plan in plans for node in _plan_nodes(plan))
         scans = (node for node in nodes if f"/{table}.parquet" in node["metadata"].get("Location", ""))
-        ids = {m["accumulatorId"] for scan in scans for m in scan["metrics"] if m["name"] == "number of output rows"}
+        return {m["accumulatorId"] for scan in scans for m in scan["metrics"] if m["name"] == "number of output rows"}
+
+    def rows_scanned(self, table: str) -> int:
+        ids = self._row_counters(table)
         updates = (update for task in self._tasks for update in task["Task Info"]["Accumulables"])
         return sum(int(update["Update"]) for update in updates if update["ID"] in ids)
+
+    def memory_of_writes(self, source: str) -> int:
+        """The most bytes held for sorting or grouping by a task that wrote out rows as it read table ``source``."""
+        ids = self._row_counters(source)
+        readers = (task for task in self._tasks if ids & {update["ID"] for update in task["Task Info"]["Accumulables"]})
+        metrics = (task["Task Metrics"] for task in readers)
+        return max(each["Peak Execution Memory"] for each in metrics if each["Output Metrics"]["Records Written"])
