@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargemart.functions.expressions import whole_quotient
-from chargemart.operators.joins import join_lookup
+from chargemart.operators.joins import HotKeys, salted_join
 from chargemart.operators.per_key import top_per_key
 from chargemart.operators.ranking import number_rows
-from chargemart.operators.vectors import compare_in_tiles, compare_pairs, unit_vectors
+from chargemart.operators.vectors import compare_in_tiles, compare_with_candidates, unit_vectors
 from chargemart.session import checkpoint
 
 _ORDERINGS = 4
@@ -45,13 +45,31 @@ def _best(matches: DataFrame, k: int) -> DataFrame:
     return top_per_key(distinct, ["id"], [F.desc("similarity"), "neighbour"], k)
 
 
-def _untried_pairs(found: DataFrame) -> DataFrame:
-    """Each vector with those that chose it, and with the choices of those and of its own. Only few exist per vector."""
-    chosen = found.select("id", "neighbour")
-    chosen_by = found.select("neighbour", "id").toDF("id", "neighbour")
-    two_steps = join_lookup(chosen.union(chosen_by).toDF("id", "via"), chosen.toDF("via", "neighbour"), ["via"])
-    pairs = two_steps.select("id", "neighbour").union(chosen_by).where("id != neighbour").distinct()
-    return checkpoint(pairs.join(chosen, ["id", "neighbour"], "left_anti"))
+def _circles(found: DataFrame) -> DataFrame:
+    """Around each vector as ``centre``: its choices, which are the candidates, and the vectors that chose it.
+
+    A crowded circle is cut up, and each ``piece`` of it holds all the candidates.
+    """
+    choices = found.select("id", "neighbour", F.lit(True)).toDF("centre", "id", "is_candidate")
+    both_ways = choices.union(found.select("neighbour", "id", F.lit(False)))
+    members = checkpoint(both_ways.groupBy("centre", "id").agg(F.bool_or("is_candidate").alias("is_candidate")))
+    crowded = HotKeys(members.where("NOT is_candidate"), ["centre"])
+    if not crowded.exist:
+        return members.withColumn("piece", F.lit(0))
+    return crowded.cut().unionByName(crowded.copied(members.where("is_candidate"))).withColumnRenamed("_piece", "piece")
+
+
+def _improved(found: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    """``found`` after each vector has met those that chose it, and the choices of those and of its own.
+
+    A vector travels once to each of its circles, on average at most ``2 * k``, rather than with each of its pairs. Of
+    its new matches only those travel on that are as good as its ``k``-th best so far.
+    """
+    floors = found.where(F.col("rank") == k).select("id", F.col("similarity").alias("floor"))
+    with_floor = vectors.join(floors.hint("merge"), "id", "left").fillna({"floor": 0})
+    met = compare_with_candidates(salted_join(_circles(found), with_floor, ["id"]), ["centre", "piece"])
+    chosen_by = found.select("neighbour", "id", "similarity")
+    return _best(found.drop("rank").union(chosen_by).union(met), k)
 
 
 def nearest_neighbours(entries: DataFrame, k: int = 5, rounds: int = 2, tile_rows: int = 512) -> DataFrame:
@@ -63,6 +81,5 @@ def nearest_neighbours(entries: DataFrame, k: int = 5, rounds: int = 2, tile_row
     vectors = checkpoint(unit_vectors(entries))
     found = _best(_search_blocks(vectors, k, tile_rows), k)
     for _ in range(rounds):
-        found = checkpoint(found.drop("rank"))
-        found = _best(found.union(compare_pairs(_untried_pairs(found), vectors)), k)
+        found = _improved(checkpoint(found), vectors, k)
     return found

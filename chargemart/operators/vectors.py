@@ -7,10 +7,9 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargemart.operators.joins import join_lookup
 from chargemart.session import spread
 
 _SIMILARITY_DECIMALS = 6
@@ -70,7 +69,10 @@ def compare_in_tiles(members: DataFrame, tile_key: Sequence[str], k: int) -> Dat
 
 
 def _cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each pair, the sum of the products of the weights that its two vectors have in the same dimension."""
+    """For each pair, the sum of the products of the weights that its two vectors have in the same dimension.
+
+    Pairs that cannot reach their ``floor``, even once rounded, are left out.
+    """
     for batch in batches:
         own, other = batch["dimensions"], batch["other_dimensions"]
         codes = pa.concat_arrays([own.flatten(), other.flatten()]).dictionary_encode().indices.to_numpy()
@@ -81,11 +83,18 @@ def _cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = np.flatnonzero(np.diff(cells[order]) == 0)
         first, second = order[shared], order[shared + 1]
         cosines = np.bincount(pair[first], weights[first] * weights[second], batch.num_rows)
-        yield batch.select(["id", "neighbour"]).append_column("cosine", pa.array(cosines, pa.float64()))
+        matches = batch.select(["id", "neighbour"]).append_column("cosine", pa.array(cosines, pa.float64()))
+        yield matches.filter(cosines >= batch["floor"].to_numpy() - 10**-_SIMILARITY_DECIMALS)
+
 
+def compare_with_candidates(members: DataFrame, group_key: Sequence[str]) -> DataFrame:
+    """The ``similarity`` of each member to those few of its group that are marked ``is_candidate``.
 
-def compare_pairs(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The ``similarity`` of each ``id`` and ``neighbour`` in ``pairs``, where it is above 0."""
-    others = vectors.toDF("neighbour", "other_dimensions", "other_weights")
-    with_both = join_lookup(join_lookup(pairs, vectors, ["id"]), others, ["neighbour"])
-    return _similar(with_both.mapInArrow(_cosines, _MATCH_SCHEMA))
+    Matches clearly below a member's ``floor`` are left out. Pairs are formed in the task that compares them, so only
+    the members are shuffled.
+    """
+    names = {"id": "neighbour", "dimensions": "other_dimensions", "weights": "other_weights"}
+    candidate = F.when(F.col("is_candidate"), F.struct(*(F.col(own).alias(other) for own, other in names.items())))
+    offered = members.withColumn("candidates", F.collect_list(candidate).over(Window.partitionBy(*group_key)))
+    pairs = offered.select(*names, "floor", F.inline("candidates")).where("id != neighbour")
+    return _similar(pairs.mapInArrow(_cosines, _MATCH_SCHEMA))

@@ -7,9 +7,14 @@ from random import Random
 import numpy as np
 import pytest
 
+from chargemart.operators.joins import BROADCAST_BYTES, HOT_KEY_ROWS
 from chargemart.operators.neighbours import nearest_neighbours
+from chargemart.session import overriding
 from chargemart.sources.lake import small_table
 from tests.support.brute_force import neighbour_qualities
+from tests.support.comparing import assert_same_rows
+from tests.support.settings import AS_IF_LARGE
+from tests.support.work import Work
 
 
 @pytest.fixture(scope="module")
@@ -45,3 +50,23 @@ def test_rounds_make_up_for_blocks_that_are_far_too_small(spark, entries):
 def test_vectors_with_thousands_of_dimensions(spark):
     entries = [(f"long{n}", f"d{d}", 1 + n * d % 7) for n in range(3) for d in range(n, 5000)]
     assert min(search(spark, entries)) == pytest.approx(1, abs=1e-5)
+
+
+def test_cutting_up_the_crowds_around_popular_vectors_changes_nothing(spark, entries):
+    table = small_table(spark, entries, "id string, dimension string, weight int")
+    whole = nearest_neighbours(table, rounds=1, tile_rows=8).toArrow()
+    with overriding(spark, {**AS_IF_LARGE, HOT_KEY_ROWS: "1"}):
+        assert_same_rows(nearest_neighbours(table, rounds=1, tile_rows=8), whole)
+
+
+def test_a_round_shuffles_fewer_rows_than_it_has_pairs_to_compare(spark, tmp_path):
+    random, size, k = Random(3), 1000, 10
+    entries = [(f"v{n}", f"d{d}", random.randint(1, 60)) for n in range(size) for d in random.sample(range(100), 8)]
+    table = small_table(spark, entries, "id string, dimension string, weight int")
+
+    def shuffled(rounds: int) -> int:
+        work = Work(spark, tmp_path / str(rounds), lambda: nearest_neighbours(table, k, rounds).toArrow())
+        return work.shuffled_rows()
+
+    with overriding(spark, {BROADCAST_BYTES: "10000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled(1) - shuffled(0) < size * k * k
