@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargemart.session import overriding, shared_folder
+from chargemart.session import overriding, shared_folder, writing_unsorted
 from chargemart.sources.paths import temporary_folder
 
 # Once a table is written nothing needs the shuffles behind it, which would otherwise stay until a garbage collection.
@@ -20,7 +20,7 @@ def stored(rows: DataFrame, *partition_by: str, folder: str | None = None) -> Da
     """Compute ``rows`` once into a new Parquet table, which outlives any executor and can be read column by column."""
     spark = rows.sparkSession
     path = f"{folder or shared_folder(spark)}/table-{uuid.uuid4().hex}"
-    with overriding(spark, _FREE_SHUFFLES):
+    with overriding(spark, _FREE_SHUFFLES), writing_unsorted(spark, partition_by):
         rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -8,10 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from chargemart.catalog import QUERIES
-from chargemart.datasets import HOSPITAL_INFO, INPATIENT
+from chargemart.datasets import API_RESPONSES, HOSPITAL_INFO, INPATIENT
 from chargemart.operators.joins import BROADCAST_BYTES
 from chargemart.session import overriding
-from tests.support.rows import add_file
+from tests.support.rows import FEBRUARY, add_file, charge, complete_scan, facility
+from tests.support.settings import ONE_OPEN_FILE
 from tests.support.work import Work
 
 NO_BROADCASTS = {BROADCAST_BYTES: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -48,3 +49,13 @@ def test_one_more_row_shuffles_under_a_hundredth_of_the_history(spark, large_dir
     catch_up()
     add_file(str(tmp_path), INPATIENT.table, [history.slice(1000, 1).to_pylist()[0] | {"avg_submtd_cvrd_chrg": "7"}])
     assert 0 < Work(spark, tmp_path / "events", catch_up).shuffled_rows() < history.num_rows / 100
+
+
+def test_a_refresh_copies_and_types_the_raw_charges_without_sorting_them(spark, tmp_path):
+    data_dir = str(tmp_path / "data")
+    add_file(data_dir, INPATIENT.table, [charge("010001", "001"), charge("010001", "002", "N/A")])
+    add_file(data_dir, HOSPITAL_INFO.table, [facility("010001")])
+    add_file(data_dir, API_RESPONSES, complete_scan(1, [charge("010001", "001")], run_date=FEBRUARY))
+    with overriding(spark, ONE_OPEN_FILE):
+        work = Work(spark, tmp_path / "events", lambda: QUERIES["monthly_refresh"](spark, data_dir))
+    assert work.memory_of_writes(INPATIENT.table) == 0
