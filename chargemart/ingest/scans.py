@@ -38,11 +38,11 @@ def _page_answers(responses: DataFrame) -> DataFrame:
     """
     page_no = whole_quotient(F.col("page_offset"), F.col("page_size"))
     answer = F.struct("attempt", "response_id", "http_status", records_received().alias("record_count"))
-    final = responses.where((F.col("attempt") <= MAX_RETRIES + 1) & ~is_retryable())
-    expected = responses.select(*SCAN_COLUMNS, F.explode(F.array(F.lit(0), page_no + 1)).alias("page_no"))
+    is_final = (F.col("attempt") <= MAX_RETRIES + 1) & ~is_retryable()
+    logged = (page_no, F.when(is_final, answer))
+    first, following = (F.lit(0).cast("bigint"), F.lit(None)), (page_no + 1, F.lit(None))
     return (
-        final.select(*SCAN_COLUMNS, page_no.alias("page_no"), answer.alias("answer"))
-        .unionByName(expected, allowMissingColumns=True)
+        responses.select(*SCAN_COLUMNS, F.stack(F.lit(3), *logged, *first, *following).alias("page_no", "answer"))
         .groupBy(*SCAN_COLUMNS, "page_no")
         .agg(F.min("answer").alias("answer"))
         .select(*SCAN_COLUMNS, "page_no", "answer.response_id", "answer.http_status", "answer.record_count")

@@ -8,10 +8,13 @@ from chargemart.errors import UnreadableValueError
 from chargemart.operators.runs import select_run
 from chargemart.plans.build import BUILD_JOB, build_warehouse
 from chargemart.plans.publish import publish_marts, published_marts
+from chargemart.quality.rules import run_checks, unique
 from chargemart.quality.status import CHECK_RESULTS, read_status
+from chargemart.quality.suite import WAREHOUSE_RULES
 from chargemart.warehouse import marts
 from chargemart.warehouse.marts import FACT, MARTS, REPORT
 from chargemart.warehouse.staging import stage_charges, stage_hospitals
+from tests.support.comparing import assert_same_rows
 from tests.support.rows import FEBRUARY, charge, facility, raw_charges, raw_hospitals
 
 
@@ -28,6 +31,26 @@ def test_two_runs_add_up_and_fail_the_build_until_one_is_selected(spark, lake):
     assert [result.passed for result in lake.read(CHECK_RESULTS).collect()] == [True] * 21
 
 
+def test_a_build_finds_the_failures_that_its_stored_tables_have(spark, lake):
+    # Damaged keys and numbers, made up for the test. The two pairs with a hyphen share one charge_id.
+    repeated = [("1", "003"), (None, "003"), ("1", None), (None, None), ("", "")]
+    single = [charge("2-0", "04"), charge("2", "0-04"), charge("3", "003"), charge("3", "003", "*")]
+    charges = [*(charge(*pair) for pair in repeated), *(charge(*pair, None, FEBRUARY) for pair in repeated), *single]
+    hospitals = [facility("1"), facility("1"), facility(None), facility(None, "N/A")]
+    rules = [*WAREHOUSE_RULES, unique(FACT, "charge_id", where="avg_submitted_charge IS NOT NULL")]
+
+    warehouse = build_warehouse(raw_charges(spark, *charges), raw_hospitals(spark, *hospitals), lake, rules)
+    tables = warehouse.tables
+    assert_same_rows(lake.read(CHECK_RESULTS), run_checks(tables, rules))
+    dimensions = tables[marts.DIM_HOSPITAL], tables[marts.DIM_DRG]
+    assert_same_rows(tables[REPORT], marts.charge_variation(tables[FACT], *dimensions))
+    assert set(warehouse.status.problems) >= {
+        "fact_procedure_charges.charge_id fails unique 6 times",
+        "fact_procedure_charges.charge_id fails unique 1 times",
+        "raw_hospital_info.facility_id fails not_null 2 times",
+    }
+
+
 def test_a_strict_build_stops_before_it_writes(spark, lake):
     with pytest.raises(UnreadableValueError):
         build_warehouse(raw_charges(spark, charge("010001", "003", "*")), raw_hospitals(spark), lake, strict=True)

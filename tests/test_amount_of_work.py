@@ -11,6 +11,7 @@ from chargemart.catalog import QUERIES
 from chargemart.datasets import API_RESPONSES, HOSPITAL_INFO, INPATIENT
 from chargemart.operators.joins import BROADCAST_BYTES
 from chargemart.session import overriding
+from chargemart.warehouse.marts import FACT
 from tests.support.rows import FEBRUARY, add_file, charge, complete_scan, facility
 from tests.support.settings import ONE_OPEN_FILE
 from tests.support.work import Work
@@ -59,3 +60,15 @@ def test_a_refresh_copies_and_types_the_raw_charges_without_sorting_them(spark,
     with overriding(spark, ONE_OPEN_FILE):
         work = Work(spark, tmp_path / "events", lambda: QUERIES["monthly_refresh"](spark, data_dir))
     assert work.memory_of_writes(INPATIENT.table) == 0
+
+
+def test_a_refresh_shares_its_scans_between_steps(spark, tmp_path):
+    data_dir, responses = str(tmp_path / "data"), complete_scan(1, [charge("010001", "001")], run_date=FEBRUARY)
+    add_file(data_dir, INPATIENT.table, [charge("010001", "001"), charge("010001", "002")])
+    add_file(data_dir, HOSPITAL_INFO.table, [facility("010001")])
+    add_file(data_dir, API_RESPONSES, responses)
+    work = Work(spark, tmp_path / "events", lambda: QUERIES["monthly_refresh"](spark, data_dir))
+    sizes = {FACT: 3, HOSPITAL_INFO.table: 1, API_RESPONSES: len(responses)}
+    scans = {table: work.rows_scanned(table) / size for table, size in sizes.items()}
+    # Hospitals are copied, staged and quarantined; responses are searched for runs, walked and landed.
+    assert scans == {FACT: 1, HOSPITAL_INFO.table: 3, API_RESPONSES: 3}
