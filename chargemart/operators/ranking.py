@@ -53,13 +53,17 @@ def amount_at(amount: str, position: Column) -> Column:
     return F.max(F.when(F.col("below") <= position, F.col(amount)))
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], number: str = "row_no") -> DataFrame:
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], number: str = "row_no", return_counts: bool = False
+) -> DataFrame | tuple[DataFrame, DataFrame]:
     """Number the rows of each group from 0 in ascending ``order``, nulls first. Keys must not be null.
 
     The rows are range-partitioned and sorted once; each partition's numbers then start where those of the
     partitions before it end. The sorted rows are checkpointed because range boundaries are sampled, and must not
     move between counting and numbering. Equal rows are spread by their position in the input, so ``rows`` must
     come from files or a checkpoint without a shuffle between: a task that runs again then finds the same order.
+
+    ``return_counts`` also returns those counts: the ``keys`` and ``row_count`` of each group's share of a partition.
     """
     placed = checkpoint(
         rows.withColumn("_origin", F.monotonically_increasing_id())
@@ -67,10 +71,11 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], numb
         .sortWithinPartitions(*keys, *order)
         .select(*rows.columns, F.monotonically_increasing_id().alias("_id"))
     ).withColumn("_range", F.shiftright("_id", _POSITION_BITS))
-    shifts = (
+    shifts = checkpoint(
         placed.groupBy(*keys, "_range")
         .agg(F.count("*").alias("_rows"), F.min("_id").alias("_first_id"))
-        .select(*keys, "_range", (sum_before("_rows", keys, "_range") - F.col("_first_id")).alias("_shift"))
+        .select(*keys, "_range", "_rows", (sum_before("_rows", keys, "_range") - F.col("_first_id")).alias("_shift"))
     )
     shifted = join_lookup(placed, shifts, [*keys, "_range"])
-    return shifted.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(number))
+    numbered = shifted.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(number))
+    return (numbered, shifts.select(*keys, F.col("_rows").alias("row_count"))) if return_counts else numbered

@@ -26,6 +26,7 @@ MOST_SCANS = {
     "run_data_checks": 2,
     "clean_charges": 2,
     "conflicting_charge_keys": 1,
+    "write_run_pages": 2,
 }
 
 
