Keep text out of the shuffles of stream_price_change_alerts

Symptom: stream_price_change_alerts shuffled every charge twice with all its names and descriptions, which matter only where the rows of one key differ in their charge.
Evidence: At 0.06 GB it shuffled 538 MB: 235 to put the log into buckets, 257 to choose each key's row and 46 to compare runs.
Fix: A batch is logged as it comes and bucketed when it is merged, so until then later batches scan it whole; prices are grouped without their text, and only disputed keys, found through a fixed number of hash slots, are ranked with it. Existing logs resume.
Effect: at 1 GB of input CPU 622 -> 531 s, shuffle 6.07 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.18 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 738 -> 235 MB; at 6 GB of input CPU 2656 -> 2235 s, shuffle 37.87 -> 7.27 GB, spill 0.00 -> 0.00 GB, read 10.48 -> 7.15 GB, longest task 21 -> 29 s, peak JVM execution memory of a task 839 -> 436 MB; with hot keys, at 1 GB of input CPU 668 -> 631 s, shuffle 5.63 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.19 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 738 -> 336 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -24,6 +25,8 @@ class BatchTable:
     That makes a replayed micro-batch harmless. A table with ``keys`` stores only what each batch changed and is read
     with :meth:`current`, so an update costs as much as the change. :meth:`compact` merges batches by eights, and those
     merges by eights again. A read then opens few parts, and a row is rewritten only once per level.
+
+    With ``partition_when_merged`` a batch is stored as it comes, and only merged parts are split by ``partition_by``.
     """
 
     lake: Lake
@@ -31,6 +34,7 @@ class BatchTable:
     schema: str
     partition_by: Sequence[str] = ()
     keys: Sequence[str] = ()
+    partition_when_merged: bool = False
 
     def _root(self, merged: bool) -> str:
         return self.lake.path(f"{self.name}_merged" if merged else self.name)
@@ -56,7 +60,8 @@ class BatchTable:
         return max((span.stop for span in self._spans()), default=0)
 
     def _write_part(self, rows: DataFrame, span: range) -> None:
-        parquet_writer(rows, self.partition_by).options(**_MARK_FINISHED).parquet(self._folder(span), mode="overwrite")
+        partition_by = () if self.partition_when_merged and len(span) == 1 else self.partition_by
+        parquet_writer(rows, partition_by).options(**_MARK_FINISHED).parquet(self._folder(span), mode="overwrite")
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store one batch and return it as read back."""
@@ -71,11 +76,15 @@ class BatchTable:
         """The rows of all batches, or of those from ``since`` up to ``before``, with their ``batch_id``."""
         spark, schema = self.lake.spark, f"{self.schema}, batch_id bigint"
         spans = [span for span in self._spans() if span.stop > since and span.start < before]
+        # One scan cannot mix layouts, and a table may hold partitioned batches from before it stored them whole.
+        layouts = defaultdict(list)
+        for span in spans:
+            is_whole = self.partition_when_merged and bool(paths.any_data_file(spark, self._folder(span)))
+            layouts[len(span) > 1, is_whole].append(self._folder(span))
         parts = [small_table(spark, [], schema)]
-        for merged in (False, True):
-            if folders := [self._folder(span) for span in spans if (len(span) > 1) == merged]:
-                reader = spark.read.schema(f"{schema}, batch_ids string").option("basePath", self._root(merged))
-                parts.append(reader.parquet(*folders).select(*parts[0].columns))
+        for (merged, _), folders in layouts.items():
+            reader = spark.read.schema(f"{schema}, batch_ids string").option("basePath", self._root(merged))
+            parts.append(reader.parquet(*folders).select(*parts[0].columns))
         return reduce(DataFrame.union, parts).where(F.col("batch_id").between(since, before - 1))
 
     def newest(self, rows: DataFrame) -> DataFrame:

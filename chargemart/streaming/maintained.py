@@ -39,6 +39,9 @@ class MaintainedResult(ABC):
     if it got a row, if it lost one because a reload replaced the file, or if a side table changed for it. Only the
     buckets of such groups are read, and only their own rows are shuffled.
 
+    With ``bucket_when_merged``, which suits wide rows, a batch is logged without a shuffle. It is read whole until it
+    is merged with others, which shuffles it anyway and puts it into buckets.
+
     The ``feed`` gets the rows that each revision adds, alters or marks as ``withdrawn``. A revision counts once its
     basis is stored, which is done last, so one that was cut short is simply made again.
     """
@@ -49,12 +52,15 @@ class MaintainedResult(ABC):
     keys: Sequence[str]
     log_schema: str
     result_schema: str
+    bucket_when_merged = False
 
     def __init__(self, lake: Lake) -> None:
         self.lake = lake
         self.feed = BatchTable(lake, self.name, f"{self.result_schema}, withdrawn boolean", keys=self.keys)
         logged = f"{self.log_schema}, file_id bigint, bucket bigint"
-        self._log = BatchTable(lake, f"{self.name}_input", logged, partition_by=["bucket"])
+        self._log = BatchTable(
+            lake, f"{self.name}_input", logged, partition_by=["bucket"], partition_when_merged=self.bucket_when_merged
+        )
         self._files = BatchTable(lake, f"{self.name}_files", "file_id bigint")
         self._bases = BatchTable(lake, f"{self.name}_bases", ", ".join(f"{field} bigint" for field in Basis._fields))
         self._group_id = F.xxhash64(*self.group, *map(F.isnull, self.group))
@@ -82,7 +88,7 @@ class MaintainedResult(ABC):
         def handle(rows: DataFrame, batch_id: int) -> None:
             if batch_id >= self._log.batch_count():
                 bucketed = rows.withColumn("bucket", F.pmod(self._group_id, F.lit(_BUCKETS)))
-                self._log.write(bucketed.hint("rebalance", "bucket"), batch_id)
+                self._log.write(bucketed if self.bucket_when_merged else bucketed.hint("rebalance", "bucket"), batch_id)
             settle()
 
         raw = source.stream(self.table, files_per_batch).select("*", file_id())

@@ -7,13 +7,34 @@ from pyspark.sql import functions as F
 
 from chargemart.datasets import INPATIENT
 from chargemart.functions.money import rounded_ratio
+from chargemart.operators.joins import join_lookup
 from chargemart.operators.per_key import first_per_key
+from chargemart.session import checkpoint
 from chargemart.sources.lake import Lake
 from chargemart.streaming.maintained import MaintainedResult
 from chargemart.warehouse.clean import CHARGE, PAIR_KEY, PRICE_KEY, passing_charges
 from chargemart.warehouse.history import run_by_run
 from chargemart.warehouse.staging import CHARGES
 
+_KEY_SLOTS = 2**21
+
+
+def clean_prices(passing: DataFrame) -> DataFrame:
+    """The charge of each hospital, DRG and run, as the least of its ``passing`` rows has it.
+
+    Names and descriptions decide between rows, but matter only where those differ in their charge, so the other keys
+    are shuffled without them. Disputed keys are looked up by one of a fixed number of hash slots, which bounds the
+    broadcast. A key that merely shares such a slot is ranked too, with the same outcome.
+    """
+    least, slot = F.min(CHARGE), F.pmod(F.xxhash64(*PRICE_KEY), F.lit(_KEY_SLOTS))
+    prices = checkpoint(passing.groupBy(*PRICE_KEY).agg(least.alias(CHARGE), (least < F.max(CHARGE)).alias("disputed")))
+    disputed = checkpoint(prices.where("disputed").select(slot.alias("slot")).distinct())
+    deciding = passing.columns[: passing.columns.index(CHARGE) + 1]
+    rivals = join_lookup(passing.select(*deciding, "run_date", slot.alias("slot")), disputed, ["slot"], "left_semi")
+    chosen = first_per_key(rivals.drop("slot"), PRICE_KEY)
+    agreed = join_lookup(prices.withColumn("slot", slot), disputed, ["slot"], "left_anti")
+    return agreed.select(*PRICE_KEY, CHARGE).union(chosen.select(*PRICE_KEY, CHARGE))
+
 
 def price_jumps(prices: DataFrame, min_percent: int = 25) -> DataFrame:
     """The prices that differ by ``min_percent`` or more from the same pair's last earlier one, however old."""
@@ -41,6 +62,7 @@ class PriceAlerts(MaintainedResult):
     table = INPATIENT.table
     group, keys = PAIR_KEY, PRICE_KEY
     log_schema = CHARGES.schema
+    bucket_when_merged = True
     result_schema = (
         "provider_ccn string, drg_code string, run_date date, previous_run_date date, "
         "old_charge decimal(12,2), new_charge decimal(12,2), change_pct decimal(18,2)"
@@ -54,4 +76,4 @@ class PriceAlerts(MaintainedResult):
         return passing_charges(raw, "file_id")
 
     def _work_out(self, logged: DataFrame, side_version: int) -> DataFrame:
-        return price_jumps(first_per_key(logged, PRICE_KEY), self.min_percent)
+        return price_jumps(clean_prices(logged), self.min_percent)

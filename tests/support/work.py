@@ -43,6 +43,10 @@ class Work:
         metrics = (task["Task Metrics"] for task in self._tasks if "Task Metrics" in task)
         return sum(each["Shuffle Write Metrics"]["Shuffle Records Written"] for each in metrics)
 
+    def shuffled_bytes(self) -> int:
+        metrics = (task["Task Metrics"] for task in self._tasks if "Task Metrics" in task)
+        return sum(each["Shuffle Write Metrics"]["Shuffle Bytes Written"] for each in metrics)
+
     def _row_counters(self, table: str) -> set[int]:
         plans = (event["sparkPlanInfo"] for event in self._events if "sparkPlanInfo" in event)
         nodes = (node for plan in plans for node in _plan_nodes(plan))
